@@ -1,0 +1,201 @@
+"""K-means as DataFrame aggregations, with a result that does not depend on how the data is laid out.
+
+MLlib's k-means samples its start partition by partition, so the same data on another cluster gets other
+labels, and it cannot be given a start. Here an iteration is one aggregation over all points, shared by
+any number of fits, and only one row per cluster leaves the executors.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.functions.draws import Draws
+
+Point = tuple[float, ...]
+
+MAX_ITERATIONS = 100
+# A fit has settled once an iteration would move at most this share of the points.
+TOLERANCE = 0.01
+# Bands are cut from a histogram of this many bins per standard deviation, out to this many deviations.
+BINS_PER_DEVIATION, HISTOGRAM_REACH = 100, 4
+# Squared distances below this are rounding noise between a point and the mean of its own copies.
+SAME_POINT = 1e-22
+
+
+@dataclass(frozen=True)
+class Cluster:
+    """The points nearest to ``centre``. ``cost`` sums their squared distances to their ``mean``."""
+
+    centre: Point
+    mean: Point
+    size: int
+    cost: float
+    rank_value: float
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The non-empty clusters of a fit. They are labelled from 0 by ascending ``rank_value``."""
+
+    features: Sequence[str]
+    clusters: Sequence[Cluster] = ()
+
+    @property
+    def cost(self) -> float:
+        return float(sum(cluster.cost for cluster in self.clusters))
+
+    def membership(self) -> Column:
+        """The label, size, rank_value and mean of the cluster that a row belongs to, as a struct."""
+        labels = ranks([cluster.rank_value for cluster in self.clusters])
+        described = _constant(
+            [{"label": label, **vars(cluster)} for label, cluster in zip(labels, self.clusters, strict=True)],
+            "array<struct<label: int, size: bigint, rank_value: double, mean: array<double>>>",
+        )
+        distances = [distance_to(self.features, cluster.centre) for cluster in self.clusters]
+        return F.get(described, F.expr(index_of_least(distances)))
+
+
+class KMeans:
+    """Fits on ``points``, whose ``features`` are standardized and not null. Cache the points first."""
+
+    def __init__(self, points: DataFrame, features: Sequence[str], rank_by: str):
+        self.points = points
+        self.features = features
+        self.rank_by = rank_by
+
+    def band_starts(self, along: str, ks: Sequence[int]) -> list[list[Point]]:
+        """For each k, the means of k equally large bands of the feature ``along``, all from one pass."""
+        clipped = f"least(greatest({along}, {-HISTOGRAM_REACH}), {HISTOGRAM_REACH})"
+        bins = self.points.groupBy(F.expr(f"floor({clipped} * {BINS_PER_DEVIATION} + 0.5)"))
+        histogram = np.array(sorted(bins.agg(F.count("*"), *map(F.avg, self.features)).collect()))
+        if not len(histogram):
+            return [[] for _ in ks]
+        edges, means = np.cumsum([0, *histogram[:, 1]]), histogram[:, 2:]
+
+        def band(number: int, k: int) -> Point:
+            members = np.diff(np.clip(edges, edges[-1] * number / k, edges[-1] * (number + 1) / k))
+            return tuple(np.average(means, axis=0, weights=members).round(9).tolist())
+
+        return [[band(number, k) for number in range(k)] for k in ks]
+
+    def spread_start(self, centres: Sequence[Point], k: int, seed: int) -> list[Point]:
+        """Add centres up to k as k-means++ does: points drawn by their squared distance to the others.
+
+        There are fewer than k only if every point is a centre already.
+        """
+        centres = list(centres)
+        while len(centres) < k:
+            gap = F.expr(f"array_min(array({', '.join(distance_to(self.features, c) for c in centres)}))")
+            luck = Draws(seed, *[F.round(name, 6) for name in self.features]).uniform(f"centre {len(centres)}")
+            winner = F.min_by(F.array(*self.features), -F.log(luck) / gap)
+            drawn = self.points.where(gap > SAME_POINT).agg(winner).first()[0]
+            if drawn is None:
+                break
+            centres.append(tuple(drawn))
+        return centres
+
+    def fit(
+        self,
+        starts: Sequence[Sequence[Point]],
+        seed: int | None,
+        max_iterations: int = MAX_ITERATIONS,
+        tolerance: float = TOLERANCE,
+    ) -> list[Clustering]:
+        """Run Lloyd's iterations from each start until at most ``tolerance`` of the points would move.
+
+        A centre that loses all its points is drawn anew with ``seed``; without a seed it stays in place.
+        """
+        results = [Clustering(self.features) for _ in starts]
+        running = {fit: list(start) for fit, start in enumerate(starts) if start}
+        previous: dict[int, list[Point]] = {}
+        for _ in range(max_iterations):
+            if not running:
+                break
+            clusters, moved = self._assign(running, previous)
+            for fit, found in clusters.items():
+                centres = running.pop(fit)
+                if previous.pop(fit, None) and moved[fit] <= tolerance * sum(c.size for c in found.values()):
+                    continue
+                results[fit] = Clustering(self.features, list(found.values()))
+                if seed is not None and len(found) < len(centres):
+                    running[fit] = self.spread_start([c.mean for c in found.values()], len(centres), seed)
+                else:
+                    running[fit] = [found[i].mean if i in found else old for i, old in enumerate(centres)]
+                    previous[fit] = centres
+        return results
+
+    def _assign(
+        self, centres: Mapping[int, list[Point]], previous: Mapping[int, list[Point]]
+    ) -> tuple[dict[int, dict[int, Cluster]], Counter[int]]:
+        """One pass: per fit, the clusters around its centres and how many points ``previous`` put elsewhere.
+
+        The centres enter as data and not as code, so all iterations reuse one compiled stage. Short lists
+        are padded with their last centre, whose copies lose every tie.
+        """
+        k = max(map(len, centres.values()))
+
+        def flat(points: list[Point]) -> list[float]:
+            return [value for point in points + points[-1:] * (k - len(points)) for value in point]
+
+        def nearest(column: str) -> str:
+            width = len(self.features)
+            located = [[f"{column}[{i * width + j}]" for j in range(width)] for i in range(k)]
+            return index_of_least([_squared_distance(self.features, centre) for centre in located])
+
+        fits = _constant(
+            [{"fit": fit, "now": flat(now), "before": flat(previous.get(fit, now))} for fit, now in centres.items()],
+            "array<struct<fit: int, now: array<double>, before: array<double>>>",
+        )
+        summaries = (
+            self.points.select("*", F.inline(fits))
+            .groupBy("fit", F.expr(f"{nearest('now')} AS cluster"))
+            .agg(
+                F.expr("count(*) AS size"),
+                F.expr(f"count_if({nearest('now')} <> {nearest('before')}) AS moved"),
+                F.expr(f"array({', '.join(f'avg({name})' for name in self.features)}) AS mean"),
+                F.expr(f"{' + '.join(f'var_pop({name})' for name in self.features)} AS variance"),
+                F.expr(f"avg({self.rank_by}) AS rank_value"),
+            )
+        )
+        clusters: dict[int, dict[int, Cluster]] = defaultdict(dict)
+        moved: Counter[int] = Counter()
+        for row in sorted(summaries.collect()):
+            centre, cost = centres[row.fit][row.cluster], row.size * row.variance
+            clusters[row.fit][row.cluster] = Cluster(centre, tuple(row.mean), row.size, cost, row.rank_value)
+            moved[row.fit] += row.moved
+        return clusters, moved
+
+
+def distance_to(features: Sequence[str], point: Point) -> str:
+    """SQL for a row's squared Euclidean distance to a point."""
+    return _squared_distance(features, [f"({value!r}D)" for value in point])
+
+
+def index_of_least(values: Sequence[str]) -> str:
+    """SQL for the index of the least of some SQL values. Ties go to the earlier one."""
+    if len(values) < 2:
+        return "0"
+    candidates = [f"named_struct('value', {value}, 'index', {index})" for index, value in enumerate(values)]
+    return f"least({', '.join(candidates)}).index"
+
+
+def ranks(values: Sequence[float]) -> list[int]:
+    """Each value's place in ascending order, from 0. Ties go to the earlier one."""
+    order = sorted(range(len(values)), key=values.__getitem__)
+    return [order.index(index) for index in range(len(values))]
+
+
+def _squared_distance(features: Sequence[str], coordinates: Sequence[str]) -> str:
+    gaps = [f"({name} - {coordinate})" for name, coordinate in zip(features, coordinates, strict=True)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _constant(value: object, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,0 +1,129 @@
+"""K-means over numeric features plus a 0-or-1 feature for every tag, such as every genre name.
+
+Tags are free text, so there may be any number of them. A centre's coordinate for a tag is the share of
+its cluster that has the tag; these stay in a table with one row per tag, and meet the points in a join.
+The tag part of a squared distance is then, up to a constant per point,
+``(sum of all squared shares) - 2 * (sum of the shares of the point's own tags)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmart.functions.draws import Draws
+from reelmart.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeans, Point, distance_to, index_of_least, ranks
+from reelmart.scratch import cached, materialize
+
+# Squared distances below this are rounding noise from adding and subtracting the shares of tags.
+SAME_POINT = 1e-12
+
+
+@dataclass(frozen=True)
+class _Centre:
+    mean: Point
+    size: int
+    squared_shares: float
+    rank_value: float
+
+
+@dataclass(frozen=True)
+class _Model:
+    """Centres by cluster number, and a table of how many members of each cluster have each tag."""
+
+    centres: dict[int, _Centre]
+    tag_counts: DataFrame
+
+
+class TaggedKMeans:
+    """Fits on ``points``, which have a unique ``key``, standardized ``features`` and an array ``tags``."""
+
+    def __init__(self, points: DataFrame, key: str, features: Sequence[str], rank_by: str):
+        self.points = points
+        self.key = key
+        self.features = features
+        self.rank_by = rank_by
+
+    def labels(self, k: int, along: str, seed: int, name: str) -> DataFrame:
+        """Each key with its cluster, numbered by ascending ``rank_by``. The start is k bands of ``along``."""
+        (start,) = KMeans(self.points, self.features, self.rank_by).band_starts(along, [k])
+        nearest_start = F.expr(index_of_least([distance_to(self.features, centre) for centre in start]))
+        # A point becomes one row per tag, and one without a tag that stands for the point itself.
+        rows = self.points.withColumn("tags", F.expr("array_distinct(nvl(tags, array()))"))
+        rows = rows.selectExpr("* EXCEPT (tags)", "size(tags) AS tag_count", "explode(array_prepend(tags, NULL)) AS tag")
+        with cached(rows.repartition(self.key).sortWithinPartitions(self.key)) as rows:
+            members = rows.withColumn("cluster", nearest_start)
+            model, _ = self._summarize(members.withColumn("before", F.col("cluster")), k)
+            for _ in range(MAX_ITERATIONS):
+                if not model.centres:
+                    break
+                moved_on = self._assign(members.withColumnRenamed("cluster", "before"), model)
+                if len(model.centres) < k and (refilled := self._refill(rows, model, k, seed)) is not None:
+                    members = refilled
+                    model, _ = self._summarize(members.withColumn("before", F.col("cluster")), k)
+                    continue
+                following, moved = self._summarize(moved_on, k)
+                if moved <= TOLERANCE * sum(centre.size for centre in model.centres.values()):
+                    break
+                members, model = self._assign(rows, model), following
+        label = F.lit(None).cast("int")
+        for number, rank in zip(model.centres, ranks([c.rank_value for c in model.centres.values()]), strict=True):
+            label = F.when(F.col("cluster") == number, rank).otherwise(label)
+        return members.where("tag IS NULL").select(self.key, label.alias(name))
+
+    def _assign(self, rows: DataFrame, model: _Model) -> DataFrame:
+        """Add the nearest ``cluster``, and the squared distance to it as ``gap``, to all rows of each point."""
+        own_tags = Window.partitionBy(self.key)
+        shares = {
+            f"shares_{number}": F.coalesce(F.sum(f"members_{number}").over(own_tags), F.lit(0)) / centre.size
+            for number, centre in model.centres.items()
+        }
+        distances = [
+            f"{distance_to(self.features, centre.mean)} + tag_count + {centre.squared_shares!r}D - 2 * shares_{number}"
+            for number, centre in model.centres.items()
+        ]
+        numbers = ", ".join(map(str, model.centres))
+        return (
+            rows.join(model.tag_counts, "tag", "left")
+            .withColumns(shares)
+            .selectExpr(
+                *[column for column in rows.columns if column != "gap"],
+                f"array({numbers})[{index_of_least(distances)}] AS cluster",
+                f"array_min(array({', '.join(distances)})) AS gap",
+            )
+        )
+
+    def _refill(self, rows: DataFrame, model: _Model, k: int, seed: int) -> DataFrame | None:
+        """Give an empty cluster a point drawn by its squared distance; None if all points are centres."""
+        members = self._assign(rows, model)
+        luck = Draws(seed, self.key).uniform(f"centre {len(model.centres)}")
+        candidates = members.where(f"tag IS NULL AND gap > {SAME_POINT}D")
+        drawn = candidates.agg(F.min_by(self.key, -F.log(luck) / F.col("gap"))).first()[0]
+        if drawn is None:
+            return None
+        empty = min(set(range(k)) - set(model.centres))
+        return members.withColumn("cluster", F.when(F.col(self.key) == drawn, empty).otherwise(F.col("cluster")))
+
+    def _summarize(self, members: DataFrame, k: int) -> tuple[_Model, int]:
+        """The centres of the members' clusters, and how many points are not where they were ``before``."""
+        values = [*self.features, self.rank_by]
+        per_tag, totals = ["count_if(cluster <> before) AS moved"], ["max(if(tag IS NULL, moved, 0))"]
+        for number in range(k):
+            means = ", ".join(f"avg(if(cluster = {number}, {value}, NULL))" for value in values)
+            per_tag += [f"count_if(cluster = {number}) AS members_{number}", f"array({means}) AS means_{number}"]
+            totals.append(
+                f"""struct(max(members_{number}),
+                           max(if(tag IS NULL, means_{number}, NULL)),
+                           sum(if(tag IS NULL, 0D, pow(members_{number}, 2))))"""
+            )
+        summary = materialize(members.groupBy("tag").agg(*map(F.expr, per_tag)))
+        moved, *clusters = summary.selectExpr(*totals).first()
+        centres = {
+            number: _Centre(tuple(means[:-1]), size, squared_counts / size**2, means[-1])
+            for number, (size, means, squared_counts) in enumerate(clusters)
+            if size
+        }
+        return _Model(centres, summary.select("tag", *[f"members_{number}" for number in centres])), moved
