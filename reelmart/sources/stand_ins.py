@@ -77,7 +77,7 @@ def ratings(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     per_movie, per_vote = Draws(seed, "movie_id"), Draws(seed, "movie_id", "vote")
     ids = catalogue.select("movie_id").dropna().distinct()
     # Each id becomes about a hundred rows, so partitions sized by the ids alone would be far too few.
-    spread = ids.repartition(int(catalogue.sparkSession.conf.get("spark.sql.shuffle.partitions")), "movie_id")
+    spread = ids.repartition(int(catalogue.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rated = spread.select(
         "movie_id",
         per_movie.normal("quality", 3.4, 0.7).alias("quality"),
