@@ -11,13 +11,18 @@ from pyspark.sql import types as T
 
 from reelmart.functions.dates import month_key
 from reelmart.operators import facts
+from reelmart.operators.ratings import join_movies
 from reelmart.schemas import MONEY, TEXT, declare
-from reelmart.sources.tables import Tables
+from reelmart.scratch import materialize
+from reelmart.session import sql_settings
+from reelmart.sources.tables import ParquetFolder, Tables
 
 AUDIENCE_SKETCHES = declare("audience_sketches", genre_name=TEXT, period=TEXT, users=T.BinaryType())
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 AUDIENCE_SKETCH_BITS = 14
+# A task may hold 64 MB of them. With Spark's default of 128 sketches it would sort all its votes instead.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 2000
 # Counters kept per possible heavy hitter. The error is then at most 3.5 / 16 of the reporting threshold.
@@ -26,16 +31,18 @@ COUNTERS_PER_HEAVY_HITTER = 16
 MERGE_GROUPS = 64
 
 
-def monthly_audience_sketches(ratings: DataFrame, star: Tables) -> DataFrame:
-    """A HyperLogLog sketch of the users who rated each genre in each month."""
-    votes = ratings.dropna(subset=["user_id", "rated_at"])
-    months = votes.select("movie_id", "user_id", F.trunc(F.col("rated_at").cast("date"), "month").alias("month"))
-    return (
-        months.join(facts.genres_by_id(star), "movie_id")
-        .groupBy("genre_name", "month")
+def save_audience_sketches(ratings: DataFrame, star: Tables, folder: ParquetFolder) -> DataFrame:
+    """Write a HyperLogLog sketch of the users who rated each genre in each month, and return them as written."""
+    votes = ratings.where("user_id IS NOT NULL AND rated_at IS NOT NULL")
+    sketches = (
+        join_movies(votes, materialize(facts.genres_by_id(star)))
+        .groupBy("genre_name", F.trunc(F.col("rated_at").cast("date"), "month").alias("month"))
         .agg(F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("users"))
         .select("genre_name", month_key("month").alias("period"), "users")
     )
+    with sql_settings(folder.spark, SKETCHES_IN_MEMORY):
+        folder.overwrite(AUDIENCE_SKETCHES, sketches)
+    return folder.read(AUDIENCE_SKETCHES)
 
 
 def audiences(monthly_sketches: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.aggregates import rating_total, ratio
 from reelmart.functions.values import tier_label
 from reelmart.operators.facts import genres_by_key
+from reelmart.operators.skew import skew_join
 from reelmart.schemas import DIM_CPI, DIM_DATE, DIM_MOVIE, FACTS, MONEY_TOTAL, VALIDATION_LOG
 from reelmart.sources.tables import Tables
 
@@ -46,9 +47,9 @@ def genre_revenue(star: Tables) -> DataFrame:
 
 def top_rated_clusters(star: Tables) -> DataFrame:
     """Every fact of a known movie, with its title and the name of its rating tier."""
+    titles = star.read(DIM_MOVIE).select("movie_key", "title", "release_date")
     return (
-        star.read(FACTS)
-        .join(star.read(DIM_MOVIE).select("movie_key", "title", "release_date"), "movie_key")
+        skew_join(star.read(FACTS), titles, "movie_key", spread="fact_key")
         .select("title", "release_date", "avg_rating", "rating_count", "revenue_usd", "rating_cluster")
         .withColumn("cluster_label", tier_label("rating_cluster"))
     )

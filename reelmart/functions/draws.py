@@ -39,6 +39,10 @@ class Draws:
     def lognormal(self, name: str, mean: float, deviation: float) -> Column:
         return F.exp(self.normal(name, mean, deviation))
 
+    def exponential(self, name: str, rate: Column) -> Column:
+        """A waiting time. Among many rows, the chance of having the shortest is in proportion to ``rate``."""
+        return -F.log(self.uniform(name)) / rate
+
     def weighted_choice(self, name: str, weights: Mapping[str, int]) -> Column:
         urn = F.concat(*[F.array_repeat(F.lit(value), weight) for value, weight in weights.items()])
         return F.element_at(urn, self.integer(name, 1, sum(weights.values())))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import side_by_side
 from reelmart.functions.values import RATING_SCALE
 from reelmart.models.evaluation import Evaluated, evaluate
-from reelmart.operators.skew import SaltedRows, lookup
-from reelmart.scratch import checkpoint, materialize
+from reelmart.operators.skew import HotKeys, skew_join
+from reelmart.scratch import cached, checkpoint, materialize
+from reelmart.session import shuffle_partitions
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
@@ -29,37 +31,49 @@ class Offsets:
 
 
 def usable_votes(ratings: DataFrame) -> DataFrame:
+    """The votes that name a movie and a user and lie on the rating scale."""
     return ratings.where("movie_id IS NOT NULL AND user_id IS NOT NULL").where(F.col("rating").between(*RATING_SCALE))
 
 
 def fit_offsets(votes: DataFrame, iterations: int, damping: float) -> Offsets:
     """Alternate between the movies' offsets given the users', and the users' given the movies'.
 
-    All iterations form one query. Spark therefore shuffles the votes once by movie and once by user and
-    reuses both shuffles; only the offsets move in each step.
+    The votes are laid out once by movie and once by user; after that only offsets and partial sums move.
+    Each iteration ends in a checkpoint, so losing an executor never repeats more than one of them.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    pairs = materialize(
-        votes.groupBy("movie_id", "user_id").agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
-    )
-    mean, by_movie, by_user = side_by_side(
-        votes.sparkSession,
-        lambda: pairs.selectExpr("sum(stars) / sum(votes)").first()[0] or sum(RATING_SCALE) / 2,
-        lambda: SaltedRows(pairs, "movie_id", spread="user_id"),
-        lambda: SaltedRows(pairs, "user_id", spread="movie_id"),
-    )
-    solution = [
-        F.expr("sum(votes) AS vote_count"),
-        F.expr("sum(stars) / sum(votes) AS avg_rating"),
-        F.expr(f"sum(stars - votes * ({mean!r}D + offset)) / (sum(votes) + {damping}) AS offset"),
-    ]
-    rated = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations):
-        movies = rated.groupBy("movie_id").agg(*solution)
-        users = by_movie.left_join(movies.select("movie_id", "offset")).groupBy("user_id").agg(*solution)
-        rated = by_user.left_join(users.select("user_id", "offset"))
-    return Offsets(mean, movies, users)
+    votes = votes.select("movie_id", "user_id", "rating")
+    mean = votes.agg(F.avg("rating")).first()[0] or sum(RATING_SCALE) / 2
+
+    def solve(key: str, with_other_offset: DataFrame) -> DataFrame:
+        unexplained = F.col("rating") - mean - F.col("offset")
+        return with_other_offset.groupBy(key).agg(
+            F.count("*").alias("vote_count"),
+            F.avg("rating").alias("avg_rating"),
+            (F.sum(unexplained) / (F.count("*") + damping)).alias("offset"),
+        )
+
+    with _laid_out(votes, "movie_id") as with_movie_offset, _laid_out(votes, "user_id") as with_user_offset:
+        movies = solve("movie_id", votes.withColumn("offset", F.lit(0.0)))
+        for _ in range(iterations - 1):
+            users = checkpoint(solve("user_id", with_movie_offset(movies)).select("user_id", "offset"))
+            movies = solve("movie_id", with_user_offset(users))
+        movies = materialize(movies)
+        return Offsets(mean, movies, materialize(solve("user_id", with_movie_offset(movies))))
+
+
+@contextmanager
+def _laid_out(votes: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the votes partitioned by ``key``, hot keys salted, and yield a function that joins offsets to them."""
+    hot = HotKeys.find(votes, [key])
+    salted = hot.salt(votes, F.hash(*votes.columns, F.spark_partition_id()))
+    with cached(salted.repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)) as partitioned:
+
+        def join_offsets(offsets: DataFrame) -> DataFrame:
+            return partitioned.join(hot.repeat(offsets.select(key, "offset")).hint("shuffle_hash"), hot.join_keys, "left")
+
+        yield join_offsets
 
 
 def adjusted_ratings(ratings: DataFrame) -> DataFrame:
@@ -76,13 +90,15 @@ def predict_newest_month(ratings: DataFrame) -> Evaluated:
     held_out = F.col("received_on") >= F.lit(newest_month).cast("date")
     offsets = fit_offsets(votes.where(~held_out), FORECAST_ITERATIONS, FORECAST_DAMPING)
 
-    actual = votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating"))
+    actual = materialize(votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating")))
     movies = offsets.movies.selectExpr("movie_id", "offset AS movie_offset", "avg_rating")
     users = offsets.users.selectExpr("user_id", "offset AS user_offset")
+    with_movie = skew_join(actual, movies, "movie_id", "left", spread="user_id")
+    with_both = skew_join(with_movie, users, "user_id", "left", spread="movie_id")
     estimate = F.expr("nvl(movie_offset, 0) + nvl(user_offset, 0)") + offsets.mean
     lowest, highest = map(F.lit, RATING_SCALE)
-    scored = checkpoint(
-        lookup(lookup(actual, movies, "movie_id"), users, "user_id").select(
+    scored = materialize(
+        with_both.select(
             *actual.columns,
             F.least(F.greatest(estimate, lowest), highest).alias("predicted_rating"),
             F.coalesce("avg_rating", F.lit(offsets.mean)).alias("movie_mean"),

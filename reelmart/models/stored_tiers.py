@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.functions.aggregates import deviation, varies
-from reelmart.models.tiers import FEATURES, HAS_FEATURES, TIER_COUNT
+from reelmart.models.tiers import HAS_MEASURES, MEASURES, TIER_COUNT
 from reelmart.operators import facts
 from reelmart.schemas import BIGINT, DIM_MOVIE, DOUBLE, INT, declare
-from reelmart.scratch import checkpoint
+from reelmart.scratch import materialize
 from reelmart.sources.tables import Tables
 
-MEASURES = list(FEATURES.values())
-
 # One row per tier, and one with a null tier for all movies together. The arrays follow MEASURES.
 TIER_STATISTICS = declare(
     "tier_statistics",
@@ -35,7 +33,7 @@ def members(star: Tables) -> DataFrame:
     return (
         facts.current(star, "rating_cluster", "avg_rating", "rating_count")
         .join(popularity, "movie_key")
-        .where(f"rating_cluster BETWEEN 0 AND {TIER_COUNT - 1} AND {HAS_FEATURES}")
+        .where(f"rating_cluster BETWEEN 0 AND {TIER_COUNT - 1} AND {HAS_MEASURES}")
         .select("rating_cluster", *[F.col(name).cast("double") for name in MEASURES])
     )
 
@@ -84,7 +82,7 @@ class TierModel:
         ]
         nearest = F.array_min(F.array(*options).cast("array<struct<sq_distance: double, rating_cluster: int>>"))
         return (
-            measures.where(F.expr(HAS_FEATURES) & F.lit(bool(self.tiers)))
+            measures.where(F.expr(HAS_MEASURES) & F.lit(bool(self.tiers)))
             .withColumn("nearest", nearest)
             .select("movie_id", "nearest.rating_cluster", "nearest.sq_distance")
         )
@@ -92,7 +90,7 @@ class TierModel:
 
 def silhouettes(star: Tables) -> DataFrame:
     """The exact mean silhouette of each tier under squared distance, in two passes and without any pairs."""
-    movies = checkpoint(members(star))
+    movies = materialize(members(star))
     model = TierModel.from_statistics(statistics(movies))
     silhouette = F.lit(0.0)
     for tier in model.tiers:

@@ -9,33 +9,39 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.ml import clustering as mllib
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import side_by_side
+from reelmart.clustering.geometry import Point, squared_distance
+from reelmart.clustering.kmeans import Clustering, KMeans
+from reelmart.clustering.starts import Grid
+from reelmart.clustering.tagged import TaggedKMeans
 from reelmart.functions.values import TIER_LABELS, genre_names
-from reelmart.operators.kmeans import KMeans, Point
 from reelmart.operators.ordering import with_position
 from reelmart.operators.scaling import z_scores
-from reelmart.operators.tagged_kmeans import TaggedKMeans
-from reelmart.scratch import cached, checkpoint
+from reelmart.scratch import cached, materialize
 
 TIER_COUNT = len(TIER_LABELS)
 SEED = 42
 FIXED_ITERATIONS = 20
-FEATURES = {"z_rating": "avg_rating", "z_count": "rating_count", "z_popularity": "popularity"}
-HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES.values())
+# The measures, and the names of their z-scores. The rating comes first: bands are cut along the first feature.
+MEASURES = ("avg_rating", "rating_count", "popularity")
+FEATURES = ("z_rating", "z_count", "z_popularity")
+HAS_MEASURES = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
 
 
 def clusterable(measures: DataFrame, *extra: str) -> DataFrame:
     """movie_id, the three measures and ``extra`` of the movies that have all three, computed once."""
-    return checkpoint(measures.where(HAS_FEATURES).select("movie_id", *FEATURES.values(), *extra))
+    return materialize(measures.where(HAS_MEASURES).select("movie_id", *MEASURES, *extra))
 
 
 def standardized(measures: DataFrame) -> DataFrame:
     """Add the three z-scores, taken over the movies that have all three measures."""
-    return measures.withColumns(z_scores(measures.where(HAS_FEATURES), FEATURES))
+    return measures.withColumns(z_scores(measures.where(HAS_MEASURES), dict(zip(FEATURES, MEASURES, strict=True))))
 
 
 def with_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> DataFrame:
@@ -44,20 +50,19 @@ def with_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> Da
     ``measures`` is read several times, so it should be stored. The label is an expression, not a join.
     """
     scored = standardized(measures)
-    with cached(_points(scored)) as points:
-        kmeans = KMeans(points, list(FEATURES), "avg_rating")
-        (tiers,) = kmeans.fit(kmeans.band_starts("z_rating", [k]), seed)
-    label = F.when(F.expr(HAS_FEATURES), tiers.membership()["label"])
-    return scored.select(*measures.columns, label.alias("rating_cluster"))
+    points = scored.where(HAS_MEASURES)
+    start = Grid.count(points, FEATURES).band_start(k)
+    (tiers,) = KMeans(points, FEATURES, "avg_rating").fit([start], seed)
+    label = F.when(F.expr(HAS_MEASURES), F.col("tier.label"))
+    return tiers.assign(scored, "tier").select(*measures.columns, label.alias("rating_cluster"))
 
 
 def repeatable_tiers(measures: DataFrame) -> DataFrame:
     """Tiers that any other tool can reproduce: twenty plain iterations from the exact rating terciles."""
     scored = standardized(clusterable(measures))
-    with cached(_points(scored)) as points:
-        kmeans = KMeans(points, list(FEATURES), "avg_rating")
-        (tiers,) = kmeans.fit([_tercile_means(scored)], None, FIXED_ITERATIONS, tolerance=0)
-    return scored.withColumn("tier", tiers.membership()).selectExpr(
+    with cached(scored.select(*FEATURES, "avg_rating")) as points:
+        tiers = KMeans(points, FEATURES, "avg_rating").run(_tercile_means(scored), FIXED_ITERATIONS)
+    return tiers.assign(scored, "tier").selectExpr(
         "movie_id",
         "tier.label AS rating_cluster",
         "tier.size AS cluster_size",
@@ -65,54 +70,62 @@ def repeatable_tiers(measures: DataFrame) -> DataFrame:
     )
 
 
+def mllib_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> DataFrame:
+    """Tiers by MLlib's own k-means, to compare with jobs that use it.
+
+    Its start is drawn per partition, so labels can change with the layout, and outliers get tiers of their own.
+    """
+    scored = standardized(clusterable(measures))
+    if scored.isEmpty():
+        return scored.select("movie_id", *MEASURES, F.lit(None).cast("int").alias("rating_cluster"))
+    vectors = scored.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    labelled = mllib.KMeans(k=k, seed=seed, predictionCol="rating_cluster").fit(vectors).transform(vectors)
+    means = labelled.groupBy("rating_cluster").agg(F.avg("avg_rating").alias("mean")).select("mean", "rating_cluster")
+    relabelling = {cluster: label for label, (_, cluster) in enumerate(sorted(means.collect()))}
+    return labelled.replace(relabelling, subset="rating_cluster").select("movie_id", *MEASURES, "rating_cluster")
+
+
 def extended_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> DataFrame:
     """Tiers that also weigh the budget's order of magnitude, the release decade and every genre."""
     movies = clusterable(measures, "budget", "release_date", "genres")
-    features = FEATURES | {
+    signals = dict(zip(FEATURES, MEASURES, strict=True)) | {
         "z_budget": F.length(F.col("budget").cast("string")),
         "z_decade": F.floor(F.year("release_date") / 10) * 10,
     }
-    scores = [F.coalesce(score, F.lit(0.0)).alias(name) for name, score in z_scores(movies, features).items()]
+    scores = [F.coalesce(score, F.lit(0.0)).alias(name) for name, score in z_scores(movies, signals).items()]
     points = movies.select("movie_id", "avg_rating", *scores, genre_names("genres").alias("tags"))
-    kmeans = TaggedKMeans(points, "movie_id", list(features), "avg_rating")
-    return kmeans.labels(k, "z_rating", seed, "rating_cluster")
+    start = Grid.count(points, list(signals)).band_start(k)
+    return TaggedKMeans(points, "movie_id", list(signals), "avg_rating").labels(start, seed, "rating_cluster")
 
 
 def sweep(measures: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int = SEED) -> DataFrame:
     """Every movie's cluster and squared distance for each number of tiers, with the cost of that fit.
 
-    Costs can only be compared if each is near its best, so every k is fitted from both the band start
-    and a k-means++ start, and the cheaper fit is kept. All fits share their passes over the movies.
+    Costs can only be compared if each is near its best, so every k takes the cheapest of several starts.
+    All fits share their passes over the movies.
     """
     scored = standardized(clusterable(measures))
-    with cached(_points(scored)) as points:
-        kmeans = KMeans(points, list(FEATURES), "avg_rating")
-        bands, spread = side_by_side(
-            measures.sparkSession,
-            lambda: kmeans.band_starts("z_rating", ks),
-            lambda: kmeans.spread_start([(0.0,) * len(FEATURES)], max(ks), seed),
+    grid = Grid.count(scored, FEATURES)
+    fits = KMeans(scored, FEATURES, "avg_rating").fit([grid.cheapest_start(k, seed) for k in ks], seed)
+    own_mean = [f"tier.mean[{axis}]" for axis in range(len(FEATURES))]
+
+    def outcome(k: int, fit: Clustering) -> DataFrame:
+        return fit.assign(scored, "tier").select(
+            F.lit(k).alias("k"),
+            "movie_id",
+            F.col("tier.label").alias("rating_cluster"),
+            squared_distance(FEATURES, own_mean).alias("sq_distance"),
+            F.lit(fit.cost).alias("cost"),
         )
-        # Repeating the last centre keeps k places; those left empty are drawn anew if the points allow.
-        fits = kmeans.fit([*bands, *[(spread + spread[-1:] * k)[:k] for k in ks]], seed)
-    outcomes = []
-    for place, k in enumerate(ks):
-        best = min(fits[place :: len(ks)], key=lambda fit: round(fit.cost, 6))
-        outcomes.append(F.struct(F.lit(k).alias("k"), best.membership().alias("tier"), F.lit(best.cost).alias("cost")))
-    distance = " + ".join(f"pow({name} - tier.mean[{place}], 2)" for place, name in enumerate(FEATURES))
-    return scored.select("*", F.inline(F.array(*outcomes))).selectExpr(
-        "k", "movie_id", "tier.label AS rating_cluster", f"{distance} AS sq_distance", "cost"
-    )
-
 
-def _points(scored: DataFrame) -> DataFrame:
-    return scored.where(HAS_FEATURES).select(*FEATURES, "avg_rating")
+    return reduce(DataFrame.union, map(outcome, ks, fits))
 
 
 def _tercile_means(scored: DataFrame) -> list[Point]:
     """Mean features of the movies rated up to the first tercile, up to the second, and above it."""
-    placed = with_position(scored.select("avg_rating", "movie_id"), ["avg_rating", "movie_id"])
-    count = placed.count()
+    count = scored.count()
     places = [math.ceil(count * third / 3) for third in (1, 2)]
+    placed = with_position(scored.select("avg_rating", "movie_id"), ["avg_rating", "movie_id"])
     cuts = {row.avg_rating for row in placed.where(F.col("position").isin(places)).collect()}
     band = sum(((F.col("avg_rating") > cut).cast("int") for cut in cuts), F.lit(0)).alias("band")
     return [tuple(means) for _, *means in sorted(scored.groupBy(band).agg(*map(F.avg, FEATURES)).collect())]

@@ -11,10 +11,9 @@ from reelmart import schemas
 from reelmart.functions.dates import month_key, utc_time
 from reelmart.operators import merge
 from reelmart.operators.cpi import with_yoy_by_rows
+from reelmart.operators.skew import skew_join
 
-MOVIE_ATTRIBUTES = [
-    name for name in schemas.DIM_MOVIE.columns if name not in ("movie_key", "movie_id", "created_at")
-]
+MOVIE_ATTRIBUTES = [name for name in schemas.DIM_MOVIE.columns if name not in ("movie_key", "movie_id", "created_at")]
 
 
 def movie_attributes(movies: DataFrame, *extra: Column | str) -> DataFrame:
@@ -72,17 +71,23 @@ def extended_genres(movie_genres: DataFrame, dim_genre: DataFrame) -> DataFrame:
     return dim_genre.unionByName(merge.new_rows(names, dim_genre, "genre_name", "genre_key"))
 
 
+def with_movie_keys(rows: DataFrame, dim_movie: DataFrame) -> DataFrame:
+    """Add movie_key to rows of which each movie_id has few. An id stored under two keys gets rows for both."""
+    return skew_join(dim_movie.select("movie_id", "movie_key"), rows, "movie_id", spread="movie_key")
+
+
+def keys_by_month(dim_date: DataFrame, dim_cpi: DataFrame) -> DataFrame:
+    """One row per year_month with its date_key and cpi_key, so that a month stored twice cannot double a fact."""
+    months = dim_date.unionByName(dim_cpi, allowMissingColumns=True)
+    return months.groupBy("year_month").agg(F.min("date_key").alias("date_key"), F.min("cpi_key").alias("cpi_key"))
+
+
 def delivered_pairs(movie_genres: DataFrame, dim_movie: DataFrame, dim_genre: DataFrame) -> DataFrame:
-    """Delivered genres as distinct pairs of keys. A movie stored under two keys gets pairs for both."""
-    listed = movie_genres.distinct().join(dim_genre, "genre_name")
-    return dim_movie.select("movie_id", "movie_key").join(listed, "movie_id").select(*schemas.BRIDGE.columns)
+    """Delivered genres as distinct pairs of keys."""
+    listed = skew_join(movie_genres, dim_genre, "genre_name", spread="movie_id")
+    return with_movie_keys(listed, dim_movie).select(*schemas.BRIDGE.columns).distinct()
 
 
 def new_pairs(delivered: DataFrame, bridge: DataFrame) -> DataFrame:
     """The delivered pairs that the bridge lacks. Pairs that are no longer delivered are not removed."""
     return delivered.join(bridge, schemas.BRIDGE.columns, "left_anti")
-
-
-def key_by_month(dimension: DataFrame, key: str) -> DataFrame:
-    """One key per month, so that a month that is wrongly stored twice cannot double a fact."""
-    return dimension.groupBy("year_month").agg(F.min(key).alias(key))

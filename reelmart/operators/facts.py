@@ -1,4 +1,4 @@
-"""Building a batch of facts, and the ways in which reports reach facts and genres."""
+"""Building a batch of facts, and the ways in which reports reach facts, genres and months."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.dates import utc_time
-from reelmart.operators.dimensions import key_by_month
+from reelmart.operators.dimensions import keys_by_month, with_movie_keys
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.merge import highest_key
+from reelmart.operators.skew import skew_join
 from reelmart.sources.tables import Tables
 
 LOAD_ORDER = ("loaded_at", "fact_key")
@@ -23,16 +24,13 @@ def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> Data
     A batch has one fact per movie_key, so shifting that key above all stored fact keys gives distinct
     ones. That takes no sort and no shuffle, and a retried task gives the same keys again.
     """
+    months = keys_by_month(star.read(schemas.DIM_DATE), star.read(schemas.DIM_CPI))
+    dated = skew_join(movie_facts, months, "year_month", "left", spread="movie_id")
     dim_movie = star.read(schemas.DIM_MOVIE)
     place = F.col("movie_key") - dim_movie.agg(F.min("movie_key")).scalar() + 1
-    floor = highest_key("fact_key", star.read(schemas.FACTS), star.read(schemas.FACT_ARCHIVE))
-    resolved = (
-        movie_facts.join(dim_movie.select("movie_id", "movie_key"), "movie_id")
-        .join(key_by_month(star.read(schemas.DIM_DATE), "date_key"), "year_month", "left")
-        .join(key_by_month(star.read(schemas.DIM_CPI), "cpi_key"), "year_month", "left")
-    )
-    return resolved.select(
-        (floor + place).alias("fact_key"),
+    highest_stored = highest_key("fact_key", star.read(schemas.FACTS), star.read(schemas.FACT_ARCHIVE))
+    return with_movie_keys(dated, dim_movie).select(
+        (highest_stored + place).alias("fact_key"),
         "movie_key",
         "date_key",
         "cpi_key",
@@ -58,9 +56,21 @@ def current_with_revenue(star: Tables, *columns: str) -> DataFrame:
     return current(star, "revenue_usd", *columns).where("revenue_usd IS NOT NULL")
 
 
+def with_calendar(facts: DataFrame, star: Tables, *columns: str) -> DataFrame:
+    """Add columns of the date dimension. They are null where a fact's date_key leads nowhere."""
+    months = star.read(schemas.DIM_DATE).select("date_key", *columns)
+    return skew_join(facts, months, "date_key", "left", spread="movie_key")
+
+
+def with_prices(facts: DataFrame, star: Tables, *columns: str) -> DataFrame:
+    """Add columns of the CPI dimension. They are null where a fact's cpi_key leads nowhere."""
+    months = star.read(schemas.DIM_CPI).select("cpi_key", *columns)
+    return skew_join(facts, months, "cpi_key", "left", spread="movie_key")
+
+
 def genres_by_key(star: Tables) -> DataFrame:
     """movie_key and genre_name of every bridge pair whose genre is known."""
-    pairs = star.read(schemas.BRIDGE).join(star.read(schemas.DIM_GENRE), "genre_key")
+    pairs = skew_join(star.read(schemas.BRIDGE), star.read(schemas.DIM_GENRE), "genre_key", spread="movie_key")
     return pairs.select("movie_key", "genre_name")
 
 

@@ -13,9 +13,9 @@ def latest_per_key(
 ) -> DataFrame:
     """The keys and ``columns`` (by default all others) of each key's row that comes last in ``order``.
 
-    An aggregate and not a window: every task sends on one row per key, however hot the key is.
+    This is an aggregate, so every task sends on one row per key, however hot the key is.
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+    latest = F.max(F.struct(*order, *[name for name in columns if name not in order]))
+    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, *[f"latest.{name}" for name in columns])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import with_position
-from reelmart.operators.skew import lookup
+from reelmart.operators.skew import skew_join
 
 
 class RepeatedMergeKey(ValueError):
@@ -17,6 +17,7 @@ class RepeatedMergeKey(ValueError):
 
 
 def require_unique(source: DataFrame, column: str) -> None:
+    """Raise ``RepeatedMergeKey`` if a value of the column stands on several rows."""
     repeated = source.groupBy(column).count().where("count > 1")
     how_many, example = repeated.agg(F.count("*"), F.min(column)).first()
     if how_many:
@@ -53,12 +54,12 @@ def upsert(
     are added as by ``new_rows``, with ``on_insert`` giving the columns that only the target has.
     """
     attributes = [name for name in source.columns if name != on]
-    delivered = F.col("_delivered")
+    changes = source.select(on, F.struct(*attributes).alias("_change"))
+    change = F.col("_change")
     updated = (
-        lookup(target, source.select(on, F.struct(*attributes).alias("_delivered")), on)
-        .withColumns(
-            {name: F.when(delivered.isNull(), F.col(name)).otherwise(delivered[name]) for name in attributes}
-        )
+        skew_join(target, changes, on, "left", spread=key)
+        .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in attributes})
         .select(*target.columns)
     )
-    return updated.unionByName(new_rows(source, target, on, key, above).withColumns(dict(on_insert or {})))
+    inserted = new_rows(source, target, on, key, above).withColumns(dict(on_insert or {}))
+    return updated.unionByName(inserted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import values
@@ -30,12 +30,13 @@ def valid_rows(delivered: DataFrame) -> DataFrame:
 
 
 def one_row_per_movie(rows: DataFrame) -> DataFrame:
-    """Keep each movie's least row, column by column with nulls last, so that row order never matters."""
-    sort_key: list[Column | str] = []
-    for name in ATTRIBUTES:
-        sort_key += [F.isnull(name).alias(f"lacks_{name}"), name]
-    kept = rows.groupBy("movie_id").agg(F.min(F.struct(*sort_key)).alias("kept"))
-    return kept.select("movie_id", *[f"kept.{name}" for name in ATTRIBUTES])
+    """Keep each movie's least row, column by column with nulls last, so that row order never matters.
+
+    Spark applies the limit of one inside every task before the shuffle, so even an id that is delivered
+    millions of times brings at most one row per task to its window.
+    """
+    least_first = Window.partitionBy("movie_id").orderBy(*map(F.asc_nulls_last, ATTRIBUTES))
+    return rows.withColumn("place", F.row_number().over(least_first)).where("place = 1").select(*RAW_MOVIES.columns)
 
 
 def clean_values(rows: DataFrame) -> DataFrame:

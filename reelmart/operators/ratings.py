@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import finite
+from reelmart.operators.skew import skew_join
 
 
 def of_movies(ratings: DataFrame) -> DataFrame:
@@ -13,6 +14,14 @@ def of_movies(ratings: DataFrame) -> DataFrame:
     return ratings.where("movie_id IS NOT NULL").withColumn("rating", finite("rating"))
 
 
+def join_movies(votes: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
+    """Join single votes, as read from files, to a table with few rows per movie_id.
+
+    Votes have no key, so the input split helps to deal them out: even exact copies end up in many tasks.
+    """
+    return skew_join(votes, movies, "movie_id", how, spread=F.hash("user_id", "rated_at", F.spark_partition_id()))
+
+
 def aggregate(ratings: DataFrame) -> DataFrame:
     """Mean and number of each movie's ratings. Every row counts, repeats and off-scale values too."""
     measures = [F.avg("rating").alias("avg_rating"), F.count("rating").alias("rating_count")]

@@ -1,44 +1,81 @@
-"""Joins in which one key may hold a large share of the rows, and the rows cannot be aggregated first."""
+"""Joins in which one key may hold a large share of the rows, and the rows cannot be aggregated first.
+
+Adaptive execution splits a skewed join only in some plan shapes, and only once a partition is very large.
+These joins do not count on it: the other side is either small enough to broadcast, or hot keys are salted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only the most frequent keys are salted: any other holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 100_000
-SALTS = 256
+from reelmart.session import fits_broadcast, shuffle_partitions
 
+SALT = "_salt"
+# Hot keys are cut into slices so small that this many of them fill an average shuffle partition.
+SLICES_PER_PARTITION = 8
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, in a shape whose hot partitions Spark can split.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a side
-    that was just aggregated by the key does not. A null-safe condition is hashed in its own way, so that
-    both sides do. Null keys still match nothing.
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread: Column | str
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a table with few rows per key.
+
+    ``spread`` deals out the rows of a hot key. It must differ between them, and be the same for a row
+    when its task is run again; a surrogate key is ideal. If the table is too large to broadcast, the keys
+    of ``rows`` are counted right away.
     """
-    known = table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key")
-    return rows.join(known, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    hot = HotKeys.find(rows, keys)
+    return hot.salt(rows, spread).join(hot.repeat(table), hot.join_keys, how).drop(SALT)
 
 
-class SaltedRows:
-    """Rows that will be joined on ``key`` many times, with their hot keys found once and salted.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that fill more than a slice, as hashes listed under the number of slices that each is cut into.
 
-    A hot key's rows are dealt out by ``spread``, and only its own partner row is repeated to meet them.
+    A null key has a hash like any other. A cold key that shares a hash with a hot one is salted too, which
+    changes no result.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread: str, min_hot_rows: int = MIN_HOT_ROWS):
-        frequent = rows.groupBy(key).count().where(F.col("count") >= min_hot_rows)
-        self.hot_keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-        self.rows = rows
-        self.key = key
-        self.spread = spread
-
-    def left_join(self, table: DataFrame) -> DataFrame:
-        if not self.hot_keys:
-            return self.rows.join(table, self.key, "left")
-        salts = F.when(F.col(self.key).isin(self.hot_keys), SALTS).otherwise(1)
-        salted = self.rows.withColumn("_salt", F.pmod(F.hash(self.spread), salts))
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [self.key, "_salt"], "left").drop("_salt")
+    keys: Sequence[str]
+    hashes_by_slices: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the keys. Fewer can be hot than there are slices, however many rows there are."""
+        all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        filled = F.col("count") / counts.agg(F.sum("count")).scalar() * all_slices
+        hashes_by_slices = defaultdict(list)
+        for key_hash, slices in counts.where(filled > 1).select("key_hash", filled).collect():
+            hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(key_hash)
+        return cls(keys, dict(hashes_by_slices))
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys, SALT] if self.hashes_by_slices else list(self.keys)
+
+    def salt(self, rows: DataFrame, spread: Column | str) -> DataFrame:
+        """Put each row in one slice of its key."""
+        if not self.hashes_by_slices:
+            return rows
+        return rows.withColumn(SALT, F.pmod(F.hash(spread), self._slices()))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Put each row in every slice of its key."""
+        if not self.hashes_by_slices:
+            return table
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
+
+    def _slices(self) -> Column:
+        key_hash = F.xxhash64(*self.keys)
+        cases = [F.when(key_hash.isin(hashes), slices) for slices, hashes in self.hashes_by_slices.items()]
+        return F.coalesce(*cases, F.lit(1))

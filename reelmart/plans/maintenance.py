@@ -9,8 +9,8 @@ from reelmart.analytics.tiers import labels_by_rating
 from reelmart.concurrency import side_by_side
 from reelmart.operators.facts import LOAD_ORDER
 from reelmart.operators.latest import latest_per_key
-from reelmart.operators.skew import lookup
-from reelmart.quality.history import cpi_gaps
+from reelmart.operators.skew import skew_join
+from reelmart.quality.offenders import cpi_gaps
 from reelmart.schemas import BRIDGE, DIM_MOVIE, FACT_ARCHIVE, FACTS, Table
 from reelmart.scratch import materialize
 from reelmart.sources.warehouse import Warehouse
@@ -37,8 +37,9 @@ def retire_movies(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         def remove_from(table: Table) -> None:
             star.overwrite(table, star.read(table).join(deleted, "movie_key", "left_anti"))
 
+        listed = delivered.select("movie_id").distinct()
         verdicts = materialize(
-            lookup(star.read(DIM_MOVIE), delivered.select("movie_id").distinct(), "movie_id", "left_anti")
+            skew_join(star.read(DIM_MOVIE), listed, "movie_id", "left_anti", spread="movie_key")
             .join(uses(FACTS, "facts"), "movie_key", "left")
             .join(uses(BRIDGE, "pairs"), "movie_key", "left")
             .selectExpr(
@@ -58,7 +59,8 @@ def link_late_cpi(warehouse: Warehouse) -> DataFrame:
     """Give facts the CPI key of their month where the index value arrived after they were loaded."""
     with warehouse.transaction() as star:
         gaps = materialize(cpi_gaps(star))
-        linked = star.read(FACTS).join(gaps.select("date_key", "found_cpi_key"), "date_key", "left")
+        found = gaps.select("date_key", "found_cpi_key")
+        linked = skew_join(star.read(FACTS), found, "date_key", "left", spread="fact_key")
         star.overwrite(FACTS, linked.withColumn("cpi_key", F.coalesce("cpi_key", "found_cpi_key")))
     return gaps
 
@@ -68,6 +70,7 @@ def relabel_tiers(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as star:
         labels = materialize(labels_by_rating(star))
         mapping = labels.selectExpr("load_batch_id", "old_cluster AS rating_cluster", "new_cluster")
-        relabelled = star.read(FACTS).join(mapping, ["load_batch_id", "rating_cluster"], "left")
+        cluster = ["load_batch_id", "rating_cluster"]
+        relabelled = skew_join(star.read(FACTS), mapping, cluster, "left", spread="fact_key")
         star.overwrite(FACTS, relabelled.withColumn("rating_cluster", F.col("new_cluster")))
     return labels

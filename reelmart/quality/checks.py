@@ -49,17 +49,32 @@ class Check:
     unit: str = "rows"
 
 
-FACTS_WITHOUT_CPI = Rows(FACTS, "date_key IS NOT NULL AND cpi_key IS NULL")
-
 # Run after every load. The names and units are the texts that the validation log and dashboard show.
+ENOUGH_MOVIES = Check("row_count_min_threshold", Rows(DIM_MOVIE), AtLeast(MIN_ROWS), unit="movies loaded")
+TITLES_FILLED = Check("no_null_movie_titles", Rows(DIM_MOVIE, "nvl(title, '') = ''"), unit="rows with null/blank title")
+NO_ORPHANED_FACTS = Check(
+    "fact_referential_integrity", Orphans(FACTS, "movie_key", DIM_MOVIE), unit="orphaned fact rows"
+)
+NO_NEGATIVE_REVENUE = Check("revenue_non_negative", Rows(FACTS, "revenue_usd < 0"), unit="negative revenue rows")
+RATINGS_IN_BOUNDS = Check(
+    "rating_within_bounds", Rows(FACTS, "avg_rating < 0 OR avg_rating > 5"), unit="ratings outside [0,5]"
+)
+CPI_COVERAGE = Check(
+    "cpi_coverage",
+    Rows(FACTS, "date_key IS NOT NULL AND cpi_key IS NULL"),
+    NoneAllowed(WARN),
+    unit="fact rows missing a CPI match",
+)
+UNIQUE_MOVIE_IDS = Check("duplicate_movie_ids", Repeats(DIM_MOVIE, "movie_id"), unit="duplicate movie_ids")
+
 WAREHOUSE_CHECKS = (
-    Check("row_count_min_threshold", Rows(DIM_MOVIE), AtLeast(MIN_ROWS), unit="movies loaded"),
-    Check("no_null_movie_titles", Rows(DIM_MOVIE, "nvl(title, '') = ''"), unit="rows with null/blank title"),
-    Check("fact_referential_integrity", Orphans(FACTS, "movie_key", DIM_MOVIE), unit="orphaned fact rows"),
-    Check("revenue_non_negative", Rows(FACTS, "revenue_usd < 0"), unit="negative revenue rows"),
-    Check("rating_within_bounds", Rows(FACTS, "avg_rating < 0 OR avg_rating > 5"), unit="ratings outside [0,5]"),
-    Check("cpi_coverage", FACTS_WITHOUT_CPI, NoneAllowed(WARN), unit="fact rows missing a CPI match"),
-    Check("duplicate_movie_ids", Repeats(DIM_MOVIE, "movie_id"), unit="duplicate movie_ids"),
+    ENOUGH_MOVIES,
+    TITLES_FILLED,
+    NO_ORPHANED_FACTS,
+    NO_NEGATIVE_REVENUE,
+    RATINGS_IN_BOUNDS,
+    CPI_COVERAGE,
+    UNIQUE_MOVIE_IDS,
 )
 
 # For deliveries, before anything is loaded.
@@ -98,22 +113,3 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         .select(F.array(*results).alias("results"))
         .select(F.inline("results"), overall(F.array_contains("results.status", FAIL)).alias("overall"))
     )
-
-
-def failing_rows(star: Tables) -> DataFrame:
-    """The movies and facts that the warehouse checks object to, one row per check and offending row."""
-
-    def offenders(table_name: str, *columns: str) -> DataFrame:
-        found = [
-            check.count.offenders(star)
-            .selectExpr(*columns)
-            .withColumns({"check_name": F.lit(check.name), "severity": F.lit(check.rule.severity)})
-            for check in WAREHOUSE_CHECKS
-            if isinstance(check.rule, NoneAllowed) and check.count.table.name == table_name
-        ]
-        return reduce(DataFrame.union, found)
-
-    movies = offenders(DIM_MOVIE.name, "movie_key AS row_key", "movie_key", "movie_id")
-    facts = offenders(FACTS.name, "fact_key AS row_key", "movie_key")
-    identified = facts.join(star.read(DIM_MOVIE).select("movie_key", "movie_id"), "movie_key", "left")
-    return movies.unionByName(identified).select("check_name", "row_key", "movie_key", "movie_id", "severity")

@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import lookup
 from reelmart.schemas import Table
 from reelmart.sources.tables import Tables
 
@@ -31,9 +30,6 @@ class Rows:
     def __call__(self, tables: Tables) -> DataFrame:
         return tables.read(self.table).agg(self.tally)
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        return tables.read(self.table).where(self.condition)
-
 
 @dataclass(frozen=True)
 class Repeats:
@@ -43,16 +39,8 @@ class Repeats:
     value: str
 
     def __call__(self, tables: Tables) -> DataFrame:
-        return self._repeated(tables).agg(F.count("*"))
-
-    def offenders(self, tables: Tables) -> DataFrame:
-        return lookup(self._rows(tables), self._repeated(tables), "_value", "left_semi").drop("_value")
-
-    def _rows(self, tables: Tables) -> DataFrame:
-        return tables.read(self.table).withColumn("_value", F.expr(self.value))
-
-    def _repeated(self, tables: Tables) -> DataFrame:
-        return self._rows(tables).groupBy("_value").count().where("_value IS NOT NULL AND count > 1")
+        values = tables.read(self.table).groupBy(F.expr(self.value).alias("value")).count()
+        return values.where("value IS NOT NULL AND count > 1").agg(F.count("*"))
 
 
 @dataclass(frozen=True)
@@ -64,18 +52,10 @@ class Orphans:
     parent: Table
 
     def __call__(self, tables: Tables) -> DataFrame:
-        per_key = self._rows(tables).groupBy(self.key).count()
-        unknown = per_key.join(self._known(tables), self.key, "left_anti")
-        return unknown.agg(F.coalesce(F.sum("count"), F.lit(0)))
-
-    def offenders(self, tables: Tables) -> DataFrame:
-        return lookup(self._rows(tables), self._known(tables), self.key, "left_anti")
-
-    def _rows(self, tables: Tables) -> DataFrame:
-        return tables.read(self.table).where(F.col(self.key).isNotNull())
-
-    def _known(self, tables: Tables) -> DataFrame:
-        return tables.read(self.parent).select(self.key).distinct()
+        # Both sides are reduced to one row per key before the join, so a hot key costs nothing extra.
+        per_key = tables.read(self.table).where(F.col(self.key).isNotNull()).groupBy(self.key).count()
+        known = tables.read(self.parent).select(self.key).distinct()
+        return per_key.join(known, self.key, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)))
 
 
 def measure(tables: Tables, counts: Mapping[str, Count]) -> DataFrame:

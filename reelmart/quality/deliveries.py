@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from reelmart import schemas
 from reelmart.functions.values import genre_names
 from reelmart.operators import dimensions, movies
-from reelmart.operators.skew import lookup
+from reelmart.operators.skew import skew_join
 from reelmart.quality.counts import as_one_row
 
 NULLED_METRICS = {
@@ -92,7 +92,7 @@ def reconcile(clean_movies: DataFrame, dim_movie: DataFrame) -> DataFrame:
     delivered = dimensions.movie_attributes(clean_movies).select("movie_id", F.struct(*attributes).alias("new"))
     differing = [F.expr(f"if({name} <=> new.{name}, NULL, '{name}')") for name in attributes]
     stored = (
-        lookup(dim_movie, delivered, "movie_id")
+        skew_join(dim_movie, delivered, "movie_id", "left", spread="movie_key")
         .withColumn("differing", F.concat_ws(",", *differing))
         .selectExpr(
             "movie_id",

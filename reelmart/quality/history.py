@@ -1,4 +1,4 @@
-"""Health of the warehouse over time: validation outcomes, drift between batches, and CPI gaps."""
+"""Health of the warehouse over time: validation outcomes, drift between batches, and changed rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.dimensions import key_by_month
 from reelmart.operators.ordering import with_group_start, with_position, with_position_in_group
-from reelmart.quality.checks import FACTS_WITHOUT_CPI, FAIL, FAILED, PASS, WARN, overall
-from reelmart.schemas import DIM_CPI, DIM_DATE, MONEY_TOTAL, Table
+from reelmart.operators.skew import skew_join
+from reelmart.quality.checks import FAIL, FAILED, PASS, WARN, overall
+from reelmart.schemas import MONEY_TOTAL, Table
+from reelmart.scratch import materialize
 from reelmart.sources.tables import Tables
 
 
@@ -46,9 +47,8 @@ def batch_drift(facts: DataFrame) -> DataFrame:
     """
     batches = facts.groupBy("load_batch_id").agg(F.max("loaded_at").alias("finished_at"))
     batches = with_position(batches, ["finished_at", "load_batch_id"])
-    comparisons = batches.selectExpr("load_batch_id AS later", "position").join(
-        batches.selectExpr("load_batch_id AS earlier", "position + 1 AS position"), "position"
-    )
+    predecessors = batches.selectExpr("load_batch_id AS earlier", "position + 1 AS position")
+    comparisons = materialize(batches.selectExpr("load_batch_id AS later", "position").join(predecessors, "position"))
     roles = comparisons.withColumn("load_batch_id", F.explode(F.array("earlier", "later"))).selectExpr(
         "load_batch_id", "position", "load_batch_id = later AS is_later"
     )
@@ -62,7 +62,7 @@ def batch_drift(facts: DataFrame) -> DataFrame:
         ]
 
     pairs = (
-        facts.join(roles, "load_batch_id")
+        skew_join(facts, roles, "load_batch_id", spread="fact_key")
         .groupBy("position", "movie_key")
         .agg(*side("new", F.col("is_later")), *side("old", ~F.col("is_later")))
     )
@@ -90,25 +90,3 @@ def changed_rows(before: Tables, after: Tables, tables: Sequence[Table]) -> Data
         )
 
     return reduce(DataFrame.union, map(compare, tables))
-
-
-def cpi_gaps(star: Tables) -> DataFrame:
-    """Dated facts without a CPI key, by month, with the key that they could be given by now."""
-    gaps = (
-        FACTS_WITHOUT_CPI.offenders(star)
-        .groupBy("date_key")
-        .agg(
-            F.count("*").alias("fact_count"),
-            F.count_distinct("movie_key").alias("movie_count"),
-            F.sum("revenue_usd").alias("revenue_usd"),
-        )
-    )
-    return gaps.join(cpi_key_by_date(star), "date_key", "left").select(
-        "date_key", "year_month", "fact_count", "movie_count", "revenue_usd", "found_cpi_key"
-    )
-
-
-def cpi_key_by_date(star: Tables) -> DataFrame:
-    """Every date_key with its year_month and, as found_cpi_key, the CPI row of that month if there is one."""
-    months = star.read(DIM_DATE).join(key_by_month(star.read(DIM_CPI), "cpi_key"), "year_month", "left")
-    return months.selectExpr("date_key", "year_month", "cpi_key AS found_cpi_key")

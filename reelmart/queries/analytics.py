@@ -78,8 +78,7 @@ def cluster_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a sketch of raters per genre and month, and estimate monthly and overall audiences from them."""
     tables, saved = ParquetFolder(spark, tables_dir), ParquetFolder(spark, new_folder(spark, "audience"))
-    saved.overwrite(estimates.AUDIENCE_SKETCHES, estimates.monthly_audience_sketches(tables.read(RAW_RATINGS), tables))
-    return estimates.audiences(saved.read(estimates.AUDIENCE_SKETCHES))
+    return estimates.audiences(estimates.save_audience_sketches(tables.read(RAW_RATINGS), tables, saved))
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import utc_now
-from reelmart.operators import dimensions, merge, movies
+from reelmart.operators import dimensions, facts, merge, movies
+from reelmart.operators.skew import skew_join
 from reelmart.plans import load
 from reelmart.queries.workspace import (
     TODAY,
@@ -39,12 +40,10 @@ def load_warehouse(spark: SparkSession, tables_dir: str, batch_id: str = TODAY)
     load.load_files(processed_folder(delivery(spark, tables_dir)), warehouse, batch_id)
     star = warehouse.snapshot()
     measures = ["avg_rating", "rating_count", "revenue_usd", "budget_usd", "roi", "rating_cluster"]
+    loaded = star.read(FACTS).where(F.col("load_batch_id") == batch_id)
     return (
-        star.read(FACTS)
-        .where(F.col("load_batch_id") == batch_id)
+        facts.with_prices(facts.with_calendar(loaded, star, "full_date"), star, "cpi_value")
         .join(star.read(DIM_MOVIE).select("movie_key", "movie_id"), "movie_key")
-        .join(star.read(DIM_DATE), "date_key", "left")
-        .join(star.read(DIM_CPI), "cpi_key", "left")
         .select("fact_key", "movie_id", "full_date", "cpi_value", *measures, "load_batch_id")
     )
 
@@ -74,11 +73,9 @@ def replay_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = warehouse.snapshot()
     genre_counts = star.read(BRIDGE).groupBy("movie_key").agg(F.count("*").alias("genre_count"))
     return (
-        star.read(FACTS)
-        .where(F.col("load_batch_id").isin(days))
+        facts.with_calendar(star.read(FACTS).where(F.col("load_batch_id").isin(days)), star, "year_month")
         .join(star.read(DIM_MOVIE).select("movie_key", "movie_id", "title"), "movie_key")
         .join(genre_counts, "movie_key", "left")
-        .join(star.read(DIM_DATE), "date_key", "left")
         .fillna({"genre_count": 0})
         .select("load_batch_id", "movie_id", "title", "year_month", "revenue_usd", "roi", "rating_count", "genre_count")
     )
@@ -92,10 +89,10 @@ def upsert_dim_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
         highest_stored = merge.highest_key("movie_key", star.read(DIM_MOVIE))
         load.merge_movies(star, delivered, utc_now(), key_holders=[DIM_MOVIE])
     outcome = F.when(F.col("movie_key") > highest_stored, "inserted").when(F.col("matched"), "updated")
-    return (
-        warehouse.read(DIM_MOVIE)
-        .join(delivered.select("movie_id", F.lit(True).alias("matched")), "movie_id", "left")
-        .select("movie_key", "movie_id", *dimensions.MOVIE_ATTRIBUTES, outcome.otherwise("kept").alias("outcome"))
+    matches = delivered.select("movie_id", F.lit(True).alias("matched"))
+    merged = skew_join(warehouse.read(DIM_MOVIE), matches, "movie_id", "left", spread="movie_key")
+    return merged.select(
+        "movie_key", "movie_id", *dimensions.MOVIE_ATTRIBUTES, outcome.otherwise("kept").alias("outcome")
     )
 
 
@@ -140,10 +137,10 @@ def insert_new_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     today = dimensions.delivered_pairs(listed, dim_movie, dim_genre)
     state = F.expr("CASE WHEN today IS NULL THEN 'stale' WHEN stored THEN 'confirmed' ELSE 'added' END")
     return (
-        bridge.join(stored.withColumn("stored", F.lit(True)), BRIDGE.columns, "left")
+        skew_join(bridge, dim_genre, "genre_key", "left", spread="movie_key")
+        .join(stored.withColumn("stored", F.lit(True)), BRIDGE.columns, "left")
         .join(today.withColumn("today", F.lit(True)), BRIDGE.columns, "left")
         .join(dim_movie, "movie_key", "left")
-        .join(dim_genre, "genre_key", "left")
         .select("movie_key", "genre_key", "movie_id", "genre_name", state.alias("state"))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.validate import MANUAL_BATCH, ValidationFailed, validate, validate_with_retries
-from reelmart.quality import checks, constraints, deliveries, history
+from reelmart.quality import checks, constraints, deliveries, history, offenders
 from reelmart.queries.workspace import TODAY, delivered_measures, delivered_movies, results_of, warehouse_copy
 from reelmart.schemas import DIM_MOVIE, FACTS, RAW_CPI, RAW_MOVIES, RAW_RATINGS, VALIDATION_LOG
 from reelmart.sources.tables import ParquetFolder
@@ -43,7 +43,7 @@ def custom_checks(
 
 def failing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse rows behind each failed or warning check."""
-    return checks.failing_rows(ParquetFolder(spark, tables_dir))
+    return offenders.failing_rows(ParquetFolder(spark, tables_dir))
 
 
 def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:

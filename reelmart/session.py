@@ -1,10 +1,11 @@
-"""The Spark session that the command line uses. The library gives right results on any session."""
+"""Starting a Spark session and asking it about its settings. The library gives right results on any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,9 +16,6 @@ STARTUP_SETTINGS = {
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task keeps one sketch per genre and month; beyond this many groups it would sort its input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state grows with the catalogue, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +35,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions inside the block, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM, and so share its disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a join will broadcast the table: its estimated size is within the session's threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

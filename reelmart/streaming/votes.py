@@ -8,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.concurrency import side_by_side
 from reelmart.functions.aggregates import ratio
-from reelmart.operators.ratings import of_movies
-from reelmart.operators.skew import lookup
+from reelmart.operators.ratings import join_movies, of_movies
 from reelmart.quality.checks import FAIL, PASS, WARN
 from reelmart.schemas import BIGINT, DATE, DOUBLE, RAW_RATINGS, TEXT, UTC_TIME, declare
 from reelmart.scratch import cached
@@ -101,7 +100,7 @@ def check_votes(votes: DataFrame, movie_ids: DataFrame, store: TableStore) -> Da
     known = movie_ids.select("movie_id", F.lit(True).alias("known"))
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        with cached(lookup(batch, known, "movie_id").withColumn("vote_class", vote_class)) as classified:
+        with cached(join_movies(batch, known, "left").withColumn("vote_class", vote_class)) as classified:
             days = classified.groupBy("received_on").agg(*counts, late)
             side_by_side(
                 batch.sparkSession,
