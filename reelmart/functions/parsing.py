@@ -53,11 +53,8 @@ def whole_json_object(text: Column, fields: str) -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text, if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant's number, quoted or not, if it is written without an exponent."""
-    return F.when(F.schema_of_variant(value) != "DOUBLE", parse_as(value.try_cast("string"), T.DoubleType()))
+def json_member(json_object: Column, name: str, *kinds: str) -> Column:
+    """The text of a variant's member, if it is of one of the SQL types named. A number with an exponent is a DOUBLE."""
+    member = F.try_variant_get(json_object, f"$.{name}", "variant")
+    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
+    return F.when(kind.isin(*kinds), member.try_cast("string"))

@@ -55,3 +55,9 @@ def return_on_investment(revenue: Column | str, budget: Column | str) -> Column:
 def tier_label(cluster: Column | str) -> Column:
     labels = F.array(*map(F.lit, TIER_LABELS))
     return F.coalesce(F.get(labels, as_column(cluster)), F.lit(NO_TIER_LABEL))
+
+
+def within_rating_scale(rating: Column) -> Column:
+    """The rating, moved to the nearer end of the scale if it lies outside."""
+    lowest, highest = map(F.lit, RATING_SCALE)
+    return F.least(F.greatest(rating, lowest), highest)

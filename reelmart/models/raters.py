@@ -4,30 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.values import RATING_SCALE
+from reelmart.concurrency import side_by_side
+from reelmart.functions.values import RATING_SCALE, within_rating_scale
 from reelmart.models.evaluation import Evaluated, evaluate
+from reelmart.operators.ratings import join_movies, vote_spread
 from reelmart.operators.skew import HotKeys, skew_join
 from reelmart.scratch import cached, checkpoint, materialize
 from reelmart.session import shuffle_partitions
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
-RANKING_DAMPING, RANKING_ITERATIONS = 5, 10
-FORECAST_DAMPING, FORECAST_ITERATIONS = 2, 2
-
-
-@dataclass(frozen=True)
-class Offsets:
-    """``movies`` and ``users`` each have their id, vote_count, avg_rating and offset."""
-
-    mean: float
-    movies: DataFrame
-    users: DataFrame
+RANKING_DAMPING = 5
+FORECAST_DAMPING = 2
+RANKING_ITERATIONS = 10
 
 
 def usable_votes(ratings: DataFrame) -> DataFrame:
@@ -35,74 +28,89 @@ def usable_votes(ratings: DataFrame) -> DataFrame:
     return ratings.where("movie_id IS NOT NULL AND user_id IS NOT NULL").where(F.col("rating").between(*RATING_SCALE))
 
 
-def fit_offsets(votes: DataFrame, iterations: int, damping: float) -> Offsets:
-    """Alternate between the movies' offsets given the users', and the users' given the movies'.
+def adjusted_ratings(
+    ratings: DataFrame, iterations: int = RANKING_ITERATIONS, damping: float = RANKING_DAMPING
+) -> DataFrame:
+    """Each movie's plain mean rating beside one corrected for its raters and for thin evidence.
 
-    The votes are laid out once by movie and once by user; after that only offsets and partial sums move.
-    Each iteration ends in a checkpoint, so losing an executor never repeats more than one of them.
+    The movies' offsets given the users' alternate with the users' given the movies'. The votes are laid out
+    once by movie and once by user; after that only offsets and partial sums move. Each iteration has a
+    checkpoint, so losing an executor never repeats more than one of them.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    votes = votes.select("movie_id", "user_id", "rating")
-    mean = votes.agg(F.avg("rating")).first()[0] or sum(RATING_SCALE) / 2
-
-    def solve(key: str, with_other_offset: DataFrame) -> DataFrame:
-        unexplained = F.col("rating") - mean - F.col("offset")
-        return with_other_offset.groupBy(key).agg(
-            F.count("*").alias("vote_count"),
-            F.avg("rating").alias("avg_rating"),
-            (F.sum(unexplained) / (F.count("*") + damping)).alias("offset"),
-        )
-
-    with _laid_out(votes, "movie_id") as with_movie_offset, _laid_out(votes, "user_id") as with_user_offset:
-        movies = solve("movie_id", votes.withColumn("offset", F.lit(0.0)))
+    votes = usable_votes(ratings).select("movie_id", "user_id", "rating")
+    mean, movies = _first_movie_offsets(votes, damping)
+    offset = _offset(mean, damping)
+    with (
+        _solver(votes, "movie_id", "user_id", offset) as users_given,
+        _solver(votes, "user_id", "movie_id", offset) as movies_given,
+    ):
+        offsets = movies
         for _ in range(iterations - 1):
-            users = checkpoint(solve("user_id", with_movie_offset(movies)).select("user_id", "offset"))
-            movies = solve("movie_id", with_user_offset(users))
-        movies = materialize(movies)
-        return Offsets(mean, movies, materialize(solve("user_id", with_movie_offset(movies))))
-
+            offsets = checkpoint(movies_given(users_given(offsets)))
+    adjusted = offsets.select("movie_id", (F.col("offset") + mean).alias("adjusted_rating"))
+    return movies.drop("offset").join(adjusted, "movie_id")
 
-@contextmanager
-def _laid_out(votes: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Keep the votes partitioned by ``key``, hot keys salted, and yield a function that joins offsets to them."""
-    hot = HotKeys.find(votes, [key])
-    salted = hot.salt(votes, F.hash(*votes.columns, F.spark_partition_id()))
-    with cached(salted.repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)) as partitioned:
-
-        def join_offsets(offsets: DataFrame) -> DataFrame:
-            return partitioned.join(hot.repeat(offsets.select(key, "offset")).hint("shuffle_hash"), hot.join_keys, "left")
-
-        yield join_offsets
 
+def predict_newest_month(ratings: DataFrame, damping: float = FORECAST_DAMPING) -> Evaluated:
+    """Learn from all earlier months and predict the newest, beside the error of the plain movie means.
 
-def adjusted_ratings(ratings: DataFrame) -> DataFrame:
-    """Each movie's plain mean rating beside one corrected for its raters and for thin evidence."""
-    offsets = fit_offsets(usable_votes(ratings), RANKING_ITERATIONS, RANKING_DAMPING)
-    adjusted = (F.col("offset") + offsets.mean).alias("adjusted_rating")
-    return offsets.movies.select("movie_id", "vote_count", "avg_rating", adjusted)
-
-
-def predict_newest_month(ratings: DataFrame) -> Evaluated:
-    """Learn from all earlier months and predict the newest, beside the error of the plain movie means."""
+    One pass for the movies and one for the users are enough here: more iterations hardly lower the error.
+    """
     votes = usable_votes(ratings)
     newest_month = votes.agg(F.trunc(F.max("received_on"), "month").cast("string")).first()[0]
     held_out = F.col("received_on") >= F.lit(newest_month).cast("date")
-    offsets = fit_offsets(votes.where(~held_out), FORECAST_ITERATIONS, FORECAST_DAMPING)
+    train = votes.where(~held_out)
+    mean, movies = _first_movie_offsets(train, damping)
+    users, actual = side_by_side(
+        ratings.sparkSession,
+        lambda: materialize(join_movies(train, movies).groupBy("user_id").agg(_offset(mean, damping))),
+        lambda: materialize(
+            votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating"))
+        ),
+    )
 
-    actual = materialize(votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating")))
-    movies = offsets.movies.selectExpr("movie_id", "offset AS movie_offset", "avg_rating")
-    users = offsets.users.selectExpr("user_id", "offset AS user_offset")
+    movies, users = movies.withColumnRenamed("offset", "movie_offset"), users.withColumnRenamed("offset", "user_offset")
     with_movie = skew_join(actual, movies, "movie_id", "left", spread="user_id")
-    with_both = skew_join(with_movie, users, "user_id", "left", spread="movie_id")
-    estimate = F.expr("nvl(movie_offset, 0) + nvl(user_offset, 0)") + offsets.mean
-    lowest, highest = map(F.lit, RATING_SCALE)
     scored = materialize(
-        with_both.select(
+        skew_join(with_movie, users, "user_id", "left", spread="movie_id").select(
             *actual.columns,
-            F.least(F.greatest(estimate, lowest), highest).alias("predicted_rating"),
-            F.coalesce("avg_rating", F.lit(offsets.mean)).alias("movie_mean"),
+            within_rating_scale(F.expr("nvl(movie_offset, 0) + nvl(user_offset, 0)") + mean).alias("predicted_rating"),
+            F.coalesce("avg_rating", F.lit(mean)).alias("movie_mean"),
         )
     )
     errors = evaluate(scored, "actual_rating", "predicted_rating", "movie_mean")
     return Evaluated(scored.drop("movie_mean"), errors)
+
+
+def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[float, DataFrame]:
+    """The overall mean, and each movie's vote_count, avg_rating and offset while all users' offsets are 0."""
+    totals = materialize(votes.groupBy("movie_id").agg(F.count("*").alias("vote_count"), F.sum("rating").alias("stars")))
+    count, stars = F.col("vote_count"), F.col("stars")
+    mean = totals.agg(F.sum(stars) / F.sum(count)).first()[0] or sum(RATING_SCALE) / 2
+    offset = (stars - count * mean) / (count + damping)
+    return mean, totals.select("movie_id", count, (stars / count).alias("avg_rating"), offset.alias("offset"))
+
+
+def _offset(mean: float, damping: float) -> Column:
+    """Aggregate: what a group of votes leaves unexplained by the mean and by the other side's ``offset``."""
+    return (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)).alias("offset")
+
+
+@contextmanager
+def _solver(votes: DataFrame, given: str, sought: str, offset: Column) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function from the offsets of one side to those of the other, which never moves the votes.
+
+    They stay partitioned by the ``given`` side, hot keys salted, and sorted by the ``sought`` one, so that
+    a task finishes one sum before it starts the next.
+    """
+    hot = HotKeys.find(votes, [given])
+    partitioned = hot.salt(votes, vote_spread()).repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)
+    with cached(partitioned.sortWithinPartitions(sought)) as laid_out:
+
+        def solve(offsets: DataFrame) -> DataFrame:
+            known = hot.repeat(offsets.select(given, "offset")).hint("shuffle_hash")
+            return laid_out.join(known, hot.join_keys, "left").groupBy(sought).agg(offset)
+
+        yield solve

@@ -76,8 +76,8 @@ def mllib_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> D
     Its start is drawn per partition, so labels can change with the layout, and outliers get tiers of their own.
     """
     scored = standardized(clusterable(measures))
-    if scored.isEmpty():
-        return scored.select("movie_id", *MEASURES, F.lit(None).cast("int").alias("rating_cluster"))
+    if scored.count() < 2:
+        return scored.select("movie_id", *MEASURES, F.lit(0).alias("rating_cluster"))
     vectors = scored.withColumn("features", array_to_vector(F.array(*FEATURES)))
     labelled = mllib.KMeans(k=k, seed=seed, predictionCol="rating_cluster").fit(vectors).transform(vectors)
     means = labelled.groupBy("rating_cluster").agg(F.avg("avg_rating").alias("mean")).select("mean", "rating_cluster")

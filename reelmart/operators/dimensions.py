@@ -91,3 +91,10 @@ def delivered_pairs(movie_genres: DataFrame, dim_movie: DataFrame, dim_genre: Da
 def new_pairs(delivered: DataFrame, bridge: DataFrame) -> DataFrame:
     """The delivered pairs that the bridge lacks. Pairs that are no longer delivered are not removed."""
     return delivered.join(bridge, schemas.BRIDGE.columns, "left_anti")
+
+
+def pair_states(bridge: DataFrame, delivered: DataFrame, added: DataFrame) -> DataFrame:
+    """Each pair of the extended bridge as 'added', as 'confirmed' by the delivery, or as 'stale'."""
+    claims = bridge.selectExpr("*", "0 AS claim").union(delivered.selectExpr("*", "1")).union(added.selectExpr("*", "2"))
+    state = F.get(F.lit(["stale", "confirmed", "added"]), F.max("claim"))
+    return claims.groupBy(*schemas.BRIDGE.columns).agg(state.alias("state"))

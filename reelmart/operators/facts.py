@@ -44,6 +44,12 @@ def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> Data
     )
 
 
+def newest_batch(star: Tables, default: str) -> str:
+    """The batch id of the most recently loaded fact, or ``default`` if there are no facts."""
+    newest = star.read(schemas.FACTS).select("load_batch_id", *LOAD_ORDER).orderBy(*map(F.desc, LOAD_ORDER)).first()
+    return newest.load_batch_id if newest else default
+
+
 def current(star: Tables, *columns: str) -> DataFrame:
     """movie_key and the given columns of each movie's most recently loaded fact."""
     # Joins infer this filter anyway. Stated here, it lets all branches of a plan share one shuffle.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import finite
@@ -14,12 +14,14 @@ def of_movies(ratings: DataFrame) -> DataFrame:
     return ratings.where("movie_id IS NOT NULL").withColumn("rating", finite("rating"))
 
 
-def join_movies(votes: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
-    """Join single votes, as read from files, to a table with few rows per movie_id.
+def vote_spread() -> Column:
+    """What deals out the votes of a hot key. They have no key, so the input split helps to part exact copies."""
+    return F.hash("movie_id", "user_id", F.spark_partition_id())
+
 
-    Votes have no key, so the input split helps to deal them out: even exact copies end up in many tasks.
-    """
-    return skew_join(votes, movies, "movie_id", how, spread=F.hash("user_id", "rated_at", F.spark_partition_id()))
+def join_movies(votes: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
+    """Join single votes, as read from files, to a table with few rows per movie_id."""
+    return skew_join(votes, movies, "movie_id", how, spread=vote_spread())
 
 
 def aggregate(ratings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.session import fits_broadcast, shuffle_partitions
 
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
 # Hot keys are cut into slices so small that this many of them fill an average shuffle partition.
 SLICES_PER_PARTITION = 8
@@ -30,6 +31,8 @@ def skew_join(
     when its task is run again; a surrogate key is ideal. If the table is too large to broadcast, the keys
     of ``rows`` are counted right away.
     """
+    if how not in JOIN_TYPES:
+        raise ValueError(f"A {how} join would return the table's repeated rows; use one of {JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
@@ -46,18 +49,21 @@ class HotKeys:
     """
 
     keys: Sequence[str]
+    key_hash: Column
     hashes_by_slices: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the keys. Fewer can be hot than there are slices, however many rows there are."""
         all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        # A hash depends on the type, so the other side's keys are hashed in the types of this one.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        counts = rows.groupBy(key_hash.alias("key_hash")).count()
         filled = F.col("count") / counts.agg(F.sum("count")).scalar() * all_slices
         hashes_by_slices = defaultdict(list)
-        for key_hash, slices in counts.where(filled > 1).select("key_hash", filled).collect():
-            hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(key_hash)
-        return cls(keys, dict(hashes_by_slices))
+        for hot_hash, slices in counts.where(filled > 1).select("key_hash", filled).collect():
+            hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hot_hash)
+        return cls(keys, key_hash, dict(hashes_by_slices))
 
     @property
     def join_keys(self) -> list[str]:
@@ -76,6 +82,5 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
 
     def _slices(self) -> Column:
-        key_hash = F.xxhash64(*self.keys)
-        cases = [F.when(key_hash.isin(hashes), slices) for slices, hashes in self.hashes_by_slices.items()]
+        cases = [F.when(self.key_hash.isin(hashes), slices) for slices, hashes in self.hashes_by_slices.items()]
         return F.coalesce(*cases, F.lit(1))

@@ -73,10 +73,10 @@ def extend_genres(star: Transaction, movie_genres: DataFrame) -> None:
     star.overwrite(DIM_GENRE, dimensions.extended_genres(movie_genres, star.read(DIM_GENRE)))
 
 
-def extend_bridge(star: Transaction, movie_genres: DataFrame) -> None:
-    """Append the pairs that the bridge lacks. Movies and genres must be loaded first."""
+def extend_bridge(star: Transaction, movie_genres: DataFrame) -> DataFrame:
+    """Append the pairs that the bridge lacks, and return them. Movies and genres must be loaded first."""
     pairs = dimensions.delivered_pairs(movie_genres, star.read(DIM_MOVIE), star.read(DIM_GENRE))
-    star.append(BRIDGE, dimensions.new_pairs(pairs, star.read(BRIDGE)))
+    return star.append(BRIDGE, dimensions.new_pairs(pairs, star.read(BRIDGE)))
 
 
 def replace_facts(star: Transaction, movie_facts: DataFrame, batch_id: str, loaded_at: datetime) -> None:

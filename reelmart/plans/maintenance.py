@@ -9,10 +9,12 @@ from reelmart.analytics.tiers import labels_by_rating
 from reelmart.concurrency import side_by_side
 from reelmart.operators.facts import LOAD_ORDER
 from reelmart.operators.latest import latest_per_key
+from reelmart.operators.movies import genre_rows
 from reelmart.operators.skew import skew_join
 from reelmart.quality.offenders import cpi_gaps
-from reelmart.schemas import BRIDGE, DIM_MOVIE, FACT_ARCHIVE, FACTS, Table
+from reelmart.schemas import BRIDGE, DIM_GENRE, DIM_MOVIE, FACT_ARCHIVE, FACTS, Table
 from reelmart.scratch import materialize
+from reelmart.sources.store import Transaction
 from reelmart.sources.warehouse import Warehouse
 
 
@@ -28,20 +30,17 @@ def compact_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def retire_movies(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Delete the movies that ``delivered`` no longer lists, with their bridge pairs, unless they have facts."""
-    with warehouse.transaction() as star:
-
-        def uses(table: Table, name: str) -> DataFrame:
-            return star.read(table).groupBy("movie_key").agg(F.count("*").alias(name))
-
-        def remove_from(table: Table) -> None:
-            star.overwrite(table, star.read(table).join(deleted, "movie_key", "left_anti"))
+    """Delete the movies that ``delivered`` no longer lists, with their bridge pairs, unless they have facts.
 
+    Archived facts count too, so that none of them becomes an orphan.
+    """
+    with warehouse.transaction() as star:
         listed = delivered.select("movie_id").distinct()
+        all_facts = star.read(FACTS).union(star.read(FACT_ARCHIVE))
         verdicts = materialize(
             skew_join(star.read(DIM_MOVIE), listed, "movie_id", "left_anti", spread="movie_key")
-            .join(uses(FACTS, "facts"), "movie_key", "left")
-            .join(uses(BRIDGE, "pairs"), "movie_key", "left")
+            .join(_uses(all_facts, "movie_key", "facts"), "movie_key", "left")
+            .join(_uses(star.read(BRIDGE), "movie_key", "pairs"), "movie_key", "left")
             .selectExpr(
                 "movie_key",
                 "movie_id",
@@ -50,11 +49,37 @@ def retire_movies(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
                 "if(facts IS NULL, nvl(pairs, 0), 0) AS pairs_removed",
             )
         )
-        deleted = verdicts.where("outcome = 'deleted'")
-        side_by_side(star.spark, lambda: remove_from(DIM_MOVIE), lambda: remove_from(BRIDGE))
+        _delete_with_pairs(star, DIM_MOVIE, verdicts.where("outcome = 'deleted'").select("movie_key"))
     return verdicts
 
 
+def retire_genres(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Delete the genres that no ``delivered`` row lists any more, with their bridge pairs."""
+    with warehouse.transaction() as star:
+        listed = genre_rows(delivered).select("genre_name").distinct()
+        retired = materialize(
+            star.read(DIM_GENRE)
+            .join(listed, "genre_name", "left_anti")
+            .join(_uses(star.read(BRIDGE), "genre_key", "pairs"), "genre_key", "left")
+            .selectExpr("genre_key", "genre_name", "nvl(pairs, 0) AS pairs_removed")
+        )
+        _delete_with_pairs(star, DIM_GENRE, retired.select("genre_key"))
+    return retired
+
+
+def _uses(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias(name))
+
+
+def _delete_with_pairs(star: Transaction, dimension: Table, keys: DataFrame) -> None:
+    pairs = skew_join(star.read(BRIDGE), keys, keys.columns, "left_anti", spread=F.hash(*BRIDGE.columns))
+    side_by_side(
+        star.spark,
+        lambda: star.overwrite(dimension, star.read(dimension).join(keys, keys.columns, "left_anti")),
+        lambda: star.overwrite(BRIDGE, pairs),
+    )
+
+
 def link_late_cpi(warehouse: Warehouse) -> DataFrame:
     """Give facts the CPI key of their month where the index value arrived after they were loaded."""
     with warehouse.transaction() as star:
@@ -74,3 +99,7 @@ def relabel_tiers(warehouse: Warehouse) -> DataFrame:
         relabelled = skew_join(star.read(FACTS), mapping, cluster, "left", spread="fact_key")
         star.overwrite(FACTS, relabelled.withColumn("rating_cluster", F.col("new_cluster")))
     return labels
+
+
+REPAIRS = {"compact": compact_facts, "link-cpi": link_late_cpi, "relabel": relabel_tiers}
+RETIREMENTS = {"movies": retire_movies, "genres": retire_genres}

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.analytics import box_office, estimates, tiers, views
+from reelmart.operators.facts import newest_batch
+from reelmart.queries.workspace import TODAY
 from reelmart.schemas import RAW_RATINGS
 from reelmart.scratch import new_folder
-from reelmart.sources.tables import ParquetFolder
+from reelmart.sources.tables import OneBatch, ParquetFolder
 
 
 def genre_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +17,12 @@ def genre_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.genre_revenue(ParquetFolder(spark, tables_dir))
 
 
+def genre_revenue_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre revenue from the most recent load alone, so that daily loads do not multiply the totals."""
+    star = ParquetFolder(spark, tables_dir)
+    return views.genre_revenue(OneBatch(star, newest_batch(star, TODAY)))
+
+
 def top_rated_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact with its movie and the name of its rating tier."""
     return views.top_rated_clusters(ParquetFolder(spark, tables_dir))

@@ -22,6 +22,12 @@ def revenue_by_genre(facts: str) -> str:
 
 GENRE_REVENUE = revenue_by_genre("FROM fact_movie_performance WHERE revenue_usd IS NOT NULL")
 
+NEWEST_BATCH_FACTS = """
+FROM fact_movie_performance QUALIFY load_batch_id = first(load_batch_id) OVER (ORDER BY loaded_at DESC, fact_key DESC)
+"""
+
+GENRE_REVENUE_NEWEST_BATCH = revenue_by_genre(f"FROM ({NEWEST_BATCH_FACTS}) WHERE revenue_usd IS NOT NULL")
+
 TOP_RATED_CLUSTERS = f"""
 SELECT title, release_date, avg_rating, rating_count, revenue_usd, rating_cluster, {TIER_LABEL} AS cluster_label
 FROM fact_movie_performance JOIN (SELECT movie_key, title, release_date FROM dim_movie) USING (movie_key)

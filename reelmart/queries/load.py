@@ -10,14 +10,7 @@ from reelmart.functions.dates import utc_now
 from reelmart.operators import dimensions, facts, merge, movies
 from reelmart.operators.skew import skew_join
 from reelmart.plans import load
-from reelmart.queries.workspace import (
-    TODAY,
-    delivered_movies,
-    delivery,
-    newest_batch,
-    processed_folder,
-    warehouse_copy,
-)
+from reelmart.queries.workspace import TODAY, delivered_movies, delivery, processed_folder, warehouse_copy
 from reelmart.schemas import (
     BRIDGE,
     DIM_CPI,
@@ -51,7 +44,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, batch_id: str = TODAY)
 def reload_fact_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load today's delivery twice under the newest stored batch id, and summarise the facts by batch."""
     warehouse = warehouse_copy(spark, tables_dir)
-    processed_dir, batch_id = processed_folder(delivery(spark, tables_dir)), newest_batch(warehouse)
+    processed_dir, batch_id = processed_folder(delivery(spark, tables_dir)), facts.newest_batch(warehouse, TODAY)
     for _ in range(2):
         load.load_files(processed_dir, warehouse, batch_id)
     return (
@@ -71,7 +64,7 @@ def replay_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = warehouse_copy(spark, tables_dir)
     days = load.catch_up(*map(ParquetFolder(spark, tables_dir).read, (MOVIE_UPDATES, RAW_RATINGS, RAW_CPI)), warehouse)
     star = warehouse.snapshot()
-    genre_counts = star.read(BRIDGE).groupBy("movie_key").agg(F.count("*").alias("genre_count"))
+    genre_counts = star.read(BRIDGE).groupBy("movie_key").agg(F.count_distinct("genre_key").alias("genre_count"))
     return (
         facts.with_calendar(star.read(FACTS).where(F.col("load_batch_id").isin(days)), star, "year_month")
         .join(star.read(DIM_MOVIE).select("movie_key", "movie_id", "title"), "movie_key")
@@ -126,22 +119,18 @@ def insert_new_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered = materialize(delivered_movies(spark, tables_dir))
     listed = movies.genre_rows(delivered)
     with warehouse.transaction() as star:
-        stored = star.read(BRIDGE)
         side_by_side(
             spark,
             lambda: load.merge_movies(star, delivered, utc_now(), key_holders=[DIM_MOVIE, BRIDGE]),
             lambda: load.extend_genres(star, listed),
         )
-        load.extend_bridge(star, listed)
+        added = load.extend_bridge(star, listed)
     dim_movie, dim_genre, bridge = map(warehouse.snapshot().read, (DIM_MOVIE, DIM_GENRE, BRIDGE))
-    today = dimensions.delivered_pairs(listed, dim_movie, dim_genre)
-    state = F.expr("CASE WHEN today IS NULL THEN 'stale' WHEN stored THEN 'confirmed' ELSE 'added' END")
+    states = dimensions.pair_states(bridge, dimensions.delivered_pairs(listed, dim_movie, dim_genre), added)
     return (
-        skew_join(bridge, dim_genre, "genre_key", "left", spread="movie_key")
-        .join(stored.withColumn("stored", F.lit(True)), BRIDGE.columns, "left")
-        .join(today.withColumn("today", F.lit(True)), BRIDGE.columns, "left")
+        skew_join(states, dim_genre, "genre_key", "left", spread="movie_key")
         .join(dim_movie, "movie_key", "left")
-        .select("movie_key", "genre_key", "movie_id", "genre_name", state.alias("state"))
+        .select("movie_key", "genre_key", "movie_id", "genre_name", "state")
     )
 
 

@@ -21,6 +21,12 @@ def retire_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.retire_movies(warehouse_copy(spark, tables_dir), delivered)
 
 
+def retire_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete genres that are no longer delivered, with their bridge pairs, and return what went."""
+    delivered = ParquetFolder(spark, tables_dir).read(RAW_MOVIES)
+    return maintenance.retire_genres(warehouse_copy(spark, tables_dir), delivered)
+
+
 def cpi_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain the CPI coverage warning by month, and link the facts whose index value has arrived since."""
     return maintenance.link_late_cpi(warehouse_copy(spark, tables_dir))

@@ -1,5 +1,7 @@
 """The results of the maintenance queries, stated in DuckDB SQL."""
 
+from reelmart.queries.transform_sql import genres_of
+
 COMPACT_FACT_HISTORY = """
 SELECT movie_key, * EXCLUDE (movie_key), count(*) OVER (PARTITION BY movie_key) - 1 AS archived_count
 FROM fact_movie_performance
@@ -18,6 +20,11 @@ SELECT movie_key, movie_id, fact_count, if(fact_count = 0, 'deleted', 'blocked')
 FROM gone
 """
 
+RETIRE_GENRES = f"""
+SELECT *, (SELECT count(*) FROM dim_movie_genre p WHERE p.genre_key = g.genre_key) AS pairs_removed
+FROM dim_genre g ANTI JOIN ({genres_of("FROM raw_movies")}) USING (genre_name)
+"""
+
 CPI_COVERAGE_GAPS = """
 SELECT date_key, year_month, count(*) AS fact_count, count(DISTINCT movie_key) AS movie_count,
        sum(revenue_usd)::DECIMAL(24, 2) AS revenue_usd,

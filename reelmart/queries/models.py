@@ -35,6 +35,11 @@ def rating_clusters_repeatable(spark: SparkSession, tables_dir: str) -> DataFram
     return tiers.repeatable_tiers(delivered_measures(spark, tables_dir))
 
 
+def rating_clusters_mllib(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating tiers by MLlib's k-means from its own random start, to compare with jobs that use it."""
+    return tiers.mllib_tiers(delivered_measures(spark, tables_dir))
+
+
 def rating_clusters_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating tiers that also weigh budget, release decade and genres."""
     return tiers.extended_tiers(delivered_measures(spark, tables_dir))

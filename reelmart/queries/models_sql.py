@@ -1,7 +1,7 @@
 """The results of the model queries that have exactly one right answer, stated in DuckDB SQL."""
 
 from reelmart.queries.analytics_sql import CURRENT_FACTS
-from reelmart.queries.transform_sql import MOVIE_MEASURES
+from reelmart.queries.transform_sql import CLEAN_MOVIES, MOVIE_MEASURES
 
 
 def _z_score(value: str) -> str:
@@ -119,3 +119,22 @@ WITH votes AS MATERIALIZED (
 SELECT movie_id, count(*) AS vote_count, avg(rating) AS avg_rating, min(overall + shift) AS adjusted_rating
 FROM votes JOIN movies_10 USING (movie_id) GROUP BY movie_id
 """
+
+# What is fixed about the two predictions: the rows that they cover, and the baseline for the ratings.
+
+HELD_OUT_RATINGS = """
+WITH votes AS (
+    SELECT *, received_on >= date_trunc('month', max(received_on) OVER ()) AS held_out
+    FROM raw_ratings WHERE movie_id IS NOT NULL AND user_id IS NOT NULL AND rating BETWEEN 0.5 AND 5
+), means AS (SELECT movie_id, avg(rating) AS mean FROM votes WHERE NOT held_out GROUP BY movie_id)
+SELECT movie_id, user_id, avg(rating) AS actual_rating,
+       coalesce(min(mean), (SELECT avg(rating) FROM votes WHERE NOT held_out)) AS movie_mean
+FROM votes LEFT JOIN means USING (movie_id) WHERE held_out GROUP BY movie_id, user_id
+"""
+
+REVENUE_MODEL_SETS = f"""
+SELECT movie_id,
+       CASE WHEN revenue IS NULL THEN 'missing' WHEN year(release_date) >= 2020 THEN 'test' ELSE 'train' END AS movie_set,
+       revenue
+FROM ({CLEAN_MOVIES}) WHERE budget IS NOT NULL
+"""

@@ -8,8 +8,9 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.movies import genre_rows
 from reelmart.plans.validate import MANUAL_BATCH, ValidationFailed, validate, validate_with_retries
-from reelmart.quality import checks, constraints, deliveries, history, offenders
+from reelmart.quality import checks, constraints, deliveries, genres, history, offenders
 from reelmart.queries.workspace import TODAY, delivered_measures, delivered_movies, results_of, warehouse_copy
 from reelmart.schemas import DIM_MOVIE, FACTS, RAW_CPI, RAW_MOVIES, RAW_RATINGS, VALIDATION_LOG
 from reelmart.sources.tables import ParquetFolder
@@ -61,6 +62,11 @@ def oversized_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.oversized_values(delivered_measures(spark, tables_dir))
 
 
+def genre_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's genre names that are only another spelling of a more common one."""
+    return genres.spelling_variants(genre_rows(delivered_movies(spark, tables_dir)))
+
+
 def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview a load: today's movies against the stored dimension, column by column."""
     return deliveries.reconcile(delivered_movies(spark, tables_dir), ParquetFolder(spark, tables_dir).read(DIM_MOVIE))

@@ -158,6 +158,17 @@ UNION ALL SELECT movie_id, 'original_language', len(original_language) AS n FROM
 UNION ALL SELECT movie_id, 'genre_name', max(len(genre_name)) AS n FROM ({MOVIE_GENRES}) GROUP BY 1 HAVING n > 50
 """
 
+GENRE_NAME_VARIANTS = rf"""
+WITH names AS (SELECT genre_name, count(DISTINCT movie_id) AS movie_count FROM ({MOVIE_GENRES}) GROUP BY genre_name)
+SELECT *, first(genre_name) OVER spellings AS usual_name, first(movie_count) OVER spellings AS usual_movie_count
+FROM names
+WINDOW spellings AS (
+    PARTITION BY lower(nfc_normalize(trim(regexp_replace(genre_name, '[\s\p{{Z}}]+', ' ', 'g'))))
+    ORDER BY movie_count DESC, genre_name
+)
+QUALIFY genre_name <> usual_name
+"""
+
 _DIFFERING = ", ".join(
     f"if(was.{name} IS DISTINCT FROM merged.{name}, '{name}', NULL)"
     for name in "title original_language runtime_minutes release_date budget_usd revenue_usd popularity_score".split()

@@ -2,77 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.operators import facts
-from reelmart.schemas import DIM_MOVIE, FACTS, MOVIE_UPDATES, RAW_FEED, RAW_MOVIES, RAW_RATINGS
-from reelmart.scratch import materialize, new_folder
+from reelmart.schemas import RAW_MOVIES
+from reelmart.scratch import new_folder
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import ParquetFolder
-from reelmart.streaming import votes, warehouse
+from reelmart.streaming.jobs import STREAM_JOBS, StreamJob
 from reelmart.streaming.replay import replay
+from reelmart.streaming.votes import check_votes
 
 
 def stream_rating_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each movie's mean rating and count, kept current as votes arrive."""
-    tables, store = _open(spark, tables_dir)
-    _replay(tables.read(RAW_RATINGS), "received_on", lambda stream: votes.track_movie_ratings(stream, store))
-    return votes.MOVIE_RATINGS.read(store)
+    return _replayed(STREAM_JOBS["movie_ratings"], "received_on", ParquetFolder(spark, tables_dir))
 
 
 def stream_daily_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily vote volume and mean rating per genre, with late votes correcting earlier days."""
-    tables, store = _open(spark, tables_dir)
-    genres = materialize(facts.genres_by_id(tables))
-    _replay(tables.read(RAW_RATINGS), "received_on", lambda stream: votes.track_genre_days(stream, genres, store))
-    return votes.daily_genre_ratings(store)
+    return _replayed(STREAM_JOBS["genre_days"], "received_on", ParquetFolder(spark, tables_dir))
 
 
 def stream_distinct_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vote stored exactly once, however late its copies arrive."""
-    tables, store = _open(spark, tables_dir)
-    _replay(tables.read(RAW_RATINGS), "received_on", lambda stream: votes.store_distinct_votes(stream, store))
-    return store.read(votes.DISTINCT_VOTES)
+    return _replayed(STREAM_JOBS["distinct_votes"], "received_on", ParquetFolder(spark, tables_dir))
 
 
 def stream_rating_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A quality record per delivery day, from checking votes on arrival and quarantining bad ones."""
-    tables, store = _open(spark, tables_dir)
-    known = materialize(tables.read(RAW_MOVIES).select("movie_id").distinct())
-    _replay(tables.read(RAW_RATINGS), "received_on", lambda stream: votes.check_votes(stream, known, store))
-    return votes.delivery_quality(store)
+    """A quality record per delivery day, from checking votes against the delivered movies as they arrive."""
+    against_delivery = replace(
+        STREAM_JOBS["vote_checks"], writer=lambda rows, tables, store: check_votes(rows, tables.read(RAW_MOVIES), store)
+    )
+    return _replayed(against_delivery, "received_on", ParquetFolder(spark, tables_dir))
 
 
 def stream_movie_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movie dimension after applying the stream of changed and new movies."""
-    tables, store = _open(spark, tables_dir)
-    with store.transaction() as initial:
-        initial.adopt(warehouse.LIVE_DIM_MOVIE, tables.path(DIM_MOVIE))
-    _replay(tables.read(MOVIE_UPDATES), "batch_date", lambda stream: warehouse.upsert_movies(stream, store))
-    return store.read(warehouse.LIVE_DIM_MOVIE).drop("created_at", "last_batch_date")
+    return _replayed(STREAM_JOBS["movie_upserts"], "batch_date", ParquetFolder(spark, tables_dir))
 
 
 def stream_cpi_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's newest index value and the range of its revisions, kept current as responses land."""
-    tables, store = _open(spark, tables_dir)
-    _replay(tables.read(RAW_FEED), "landed_at", lambda stream: warehouse.track_cpi(stream, store))
-    return warehouse.CPI_MONTHS.read(store)
+    return _replayed(STREAM_JOBS["cpi_months"], "landed_at", ParquetFolder(spark, tables_dir))
 
 
 def stream_genre_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre revenue kept current as facts arrive, with a movie's newer fact replacing its older one."""
-    tables, store = _open(spark, tables_dir)
-    genres = facts.genres_by_key(tables)
-    _replay(tables.read(FACTS), "loaded_at", lambda stream: warehouse.track_genre_revenue(stream, genres, store))
-    return warehouse.genre_revenue(store)
+    return _replayed(STREAM_JOBS["genre_revenue"], "loaded_at", ParquetFolder(spark, tables_dir))
 
 
-def _open(spark: SparkSession, tables_dir: str) -> tuple[ParquetFolder, TableStore]:
-    return ParquetFolder(spark, tables_dir), TableStore(spark, new_folder(spark, "stream"))
-
-
-def _replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    replay(rows, arrival, job, new_folder(rows.sparkSession, "replay"))
+def _replayed(job: StreamJob, arrival: str, tables: ParquetFolder) -> DataFrame:
+    store = TableStore(tables.spark, new_folder(tables.spark, "stream"))
+    replay(tables.read(job.source), arrival, lambda rows: job.writer(rows, tables, store))
+    return job.result(store)

@@ -49,6 +49,10 @@ SELECT movie_id, budget, revenue, popularity, avg_rating, rating_count,
 FROM ({CLEAN_MOVIES}) LEFT JOIN ({AGGREGATE_RATINGS}) USING (movie_id)
 """
 
+UNTIERED_MOVIE_FACTS = f"""
+SELECT c.*, avg_rating, rating_count, roi, year_month FROM ({CLEAN_MOVIES}) c JOIN ({MOVIE_MEASURES}) USING (movie_id)
+"""
+
 CPI_YOY = """
 WITH changes AS (
     SELECT c.year_month, c.cpi_value,

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.operators import movies, ratings
-from reelmart.operators.facts import LOAD_ORDER
 from reelmart.plans.extract import Delivery
 from reelmart.plans.transform import transform
 from reelmart.plans.validate import ValidationFailed
-from reelmart.schemas import FACTS, RAW_MOVIES, RAW_RATINGS
+from reelmart.schemas import RAW_MOVIES, RAW_RATINGS
 from reelmart.scratch import new_folder
 from reelmart.sources.tables import ParquetFolder
 from reelmart.sources.warehouse import Warehouse
@@ -46,12 +44,6 @@ def warehouse_copy(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse.clone(ParquetFolder(spark, tables_dir), new_folder(spark, "warehouse"))
 
 
-def newest_batch(warehouse: Warehouse) -> str:
-    """The batch id of the most recently loaded fact, or today's if there are no facts."""
-    batch_id = warehouse.read(FACTS).agg(F.max_by("load_batch_id", F.struct(*LOAD_ORDER))).first()[0]
-    return TODAY if batch_id is None else batch_id
-
-
 def results_of(validating_job: Callable[[], DataFrame]) -> DataFrame:
     """The check results of a job that ends in a validation, whether it passed or failed."""
     try:

@@ -33,6 +33,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmart/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
+    """A new shared folder that is removed when the block ends."""
+    folder = SharedPath(spark, new_folder(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and freeze them, together with their partitions and order."""
     shared_folder(rows.sparkSession)

@@ -21,6 +21,7 @@ from reelmart.session import runs_in_one_process
 from reelmart.sources.tables import Tables, no_rows
 
 SETTINGS_PREFIX = "spark.reelmart.jdbc"
+URL_SETTING = f"{SETTINGS_PREFIX}.url"
 MAX_CONNECTIONS_PER_TABLE = 8
 ROWS_PER_INSERT = 10_000
 STAGING_ATTEMPTS = 3
@@ -36,20 +37,21 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.reelmart.jdbc.url``, with ``.user`` and ``.password`` if they are set.
-
-        Without a URL, a local session gets a new embedded database, which only its own process can see.
-        """
-        settings = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("url", "user", "password")}
-        if url := settings.pop("url"):
-            return cls(spark, url, {key: value for key, value in settings.items() if value is not None})
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach")
-        return cls.embedded(spark, tempfile.mkdtemp(prefix="reelmart-database-"))
+        """The database named by ``spark.reelmart.jdbc.url``, with ``.user`` and ``.password`` if they are set."""
+        if not (url := spark.conf.get(URL_SETTING, None)):
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+        login = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("user", "password")}
+        return cls(spark, url, {key: value for key, value in login.items() if value is not None})
 
     @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """A Derby database in a local folder. Derby ships with Spark and needs no server."""
+    def for_rehearsal(cls, spark: SparkSession) -> Database:
+        """The session's database. A local session that names none gets a new one inside its own process.
+
+        That is a Derby database, which ships with Spark and needs neither a server nor a port.
+        """
+        if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark):
+            return cls.from_session(spark)
+        folder = tempfile.mkdtemp(prefix="reelmart-database-")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/dashboard;create=true")
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import across_all_cores
 from reelmart.functions import parsing
 from reelmart.functions.dates import MONTH_KEY_LENGTH
 from reelmart.operators.latest import latest_per_key
-from reelmart.schemas import Table
+from reelmart.schemas import DOUBLE, Table
 
 CPI_FEED = "cpi"
 
@@ -23,7 +24,7 @@ def parse_csv_lines(feed: DataFrame, layout: Table) -> tuple[DataFrame, DataFram
     well_formed = parsing.is_csv_record(text, len(layout.columns))
     fields = F.col("fields")
     typed = (
-        lines.where(well_formed)
+        across_all_cores(lines.where(well_formed))
         .select("record_id", parsing.csv_fields(text).alias("fields"))
         .withColumns({name: parsing.unquote(F.get(fields, place)) for place, name in enumerate(layout.columns)})
         .withColumns({name: parsing.parse_as(F.col(name), kind) for name, kind in layout.types.items()})
@@ -37,26 +38,34 @@ def cpi_observations(feed: DataFrame) -> DataFrame:
 
     Broken responses and missing values give no row. ``obs_no`` is the place in the response, from 1.
     """
-    response = parsing.whole_json_object(F.col("raw_text"), "observations: array<variant>")
-    elements = feed.where(F.col("feed") == CPI_FEED).select(
-        "record_id", "landed_at", F.posexplode(response["observations"]).alias("place", "observation")
-    )
-    members = elements.withColumns(
-        {name: F.try_variant_get("observation", f"$.{name}", "variant") for name in ("date", "value")}
-    )
-    observations = members.select(
-        "record_id",
-        "landed_at",
-        (F.col("place") + 1).alias("obs_no"),
-        F.substring(parsing.json_string(F.col("date")), 1, MONTH_KEY_LENGTH).alias("year_month"),
-        parsing.json_number(F.col("value")).alias("cpi_value"),
-    )
-    return observations.where(f"length(year_month) = {MONTH_KEY_LENGTH} AND cpi_value IS NOT NULL")
+    return _observations(across_all_cores(feed.where(F.col("feed") == CPI_FEED)))
 
 
 def newest_cpi_series(feed: DataFrame) -> DataFrame:
     """The monthly values in the response that landed last; of a repeated month, the later one."""
     responses = feed.where(F.col("feed") == CPI_FEED)
     newest = responses.agg(F.max_by("record_id", F.struct("landed_at", "record_id"))).first()[0]
-    observations = cpi_observations(feed.where(F.col("record_id") == F.lit(newest)))
+    observations = _observations(responses.where(F.col("record_id") == F.lit(newest)))
     return latest_per_key(observations, ["year_month"], ["obs_no"], ["cpi_value"])
+
+
+def _observations(responses: DataFrame) -> DataFrame:
+    response = parsing.whole_json_object(F.col("raw_text"), "observations: array<variant>")
+    element = F.col("element")
+    texts = F.struct(
+        parsing.json_member(element, "date", "STRING").alias("date"),
+        parsing.json_member(element, "value", "STRING", "BIGINT", "DECIMAL").alias("value"),
+    )
+    return (
+        responses.select("record_id", "landed_at", F.posexplode(response["observations"]).alias("place", "element"))
+        # Filters cannot pass a generator, so the members are read once and not again in every condition.
+        .select("*", F.inline(F.array(texts)))
+        .select(
+            "record_id",
+            "landed_at",
+            (F.col("place") + 1).alias("obs_no"),
+            F.substring("date", 1, MONTH_KEY_LENGTH).alias("year_month"),
+            parsing.parse_as(F.col("value"), DOUBLE).alias("cpi_value"),
+        )
+        .where(f"length(year_month) = {MONTH_KEY_LENGTH} AND cpi_value IS NOT NULL")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_key
 from reelmart.functions.draws import Draws
-from reelmart.functions.values import RATING_SCALE
+from reelmart.functions.values import within_rating_scale
 from reelmart.schemas import INDEX_LEVEL
 from reelmart.session import shuffle_partitions
 
@@ -85,11 +85,10 @@ def ratings(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         F.greatest(F.floor(per_movie.lognormal("votes", 4.0, 1.1)), F.lit(1)).alias("votes"),
     )
     stars = F.rint(per_vote.normal("rating", F.col("quality"), 0.6) * 2) / 2
-    lowest, highest = map(F.lit, RATING_SCALE)
     return rated.withColumn("vote", F.explode(F.sequence(F.lit(1), "votes"))).select(
         "movie_id",
         per_vote.integer("user", 1, USER_COUNT).cast("bigint").alias("user_id"),
-        F.least(F.greatest(stars, lowest), highest).alias("rating"),
+        within_rating_scale(stars).alias("rating"),
     )
 
 

@@ -95,7 +95,10 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        self._parts[table.name] = [Part(SharedPath(self.spark, path).absolute())]
+        existing = SharedPath(self.spark, path)
+        if not existing.exists():
+            raise FileNotFoundError(f"{path} does not exist")
+        self._parts[table.name] = [Part(existing.absolute())]
 
     def append_batch(self, table: Table, batch: str, rows: DataFrame) -> None:
         part = self._write(table, rows.withColumn(table.batch_column, F.lit(batch)))
@@ -164,6 +167,18 @@ class TableStore:
             raise ConcurrentWrite(f"{self.root} has moved on from version {version}") from None
         self._committed()
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The store's own folders that only commits before the latest ``keep`` use. They are safe to delete."""
+        if keep < 1:
+            raise ValueError("The latest commit must be kept")
+        versions = range(1, self.version() + 1)
+
+        def folders(numbers: range) -> set[str]:
+            tables = (parts for number in numbers for parts in self._manifest(number)["tables"].values())
+            return {part["path"] for parts in tables for part in parts if part["path"].startswith(OWN_DATA)}
+
+        return [f"{self.root}/{path}" for path in sorted(folders(versions[:-keep]) - folders(versions[-keep:]))]
+
     def _committed(self) -> None:
         """Called after every commit."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,18 @@ class ParquetFolder:
         return written.get["rows"]
 
 
+@dataclass(frozen=True)
+class OneBatch:
+    """The same tables, but with the facts of a single batch, so that a movie does not count once per daily load."""
+
+    tables: Tables
+    batch_id: str
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.tables.read(table)
+        return rows.where(F.col(table.batch_column) == self.batch_id) if table.batch_column else rows
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty DataFrame with the table's columns and types."""
     columns = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]

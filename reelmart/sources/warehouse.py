@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -12,18 +13,21 @@ from reelmart.sources.paths import SharedPath, exclusive_lock
 from reelmart.sources.store import Snapshot, TableStore
 from reelmart.sources.tables import ParquetFolder
 
+Follower = Callable[[Snapshot], None]
+
+# Each session's followers, with the folder that each one follows.
+_followers: WeakKeyDictionary[SparkSession, dict[Follower, str]] = WeakKeyDictionary()
+
 
 class Warehouse(TableStore):
     """Four dimensions, the bridge, the facts and the validation log. In a new folder all are empty."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._followers: list[Callable[[Snapshot], None]] = []
-
     @classmethod
     def clone(cls, source: ParquetFolder, root: str) -> Warehouse:
         """A copy-on-write copy of plain Parquet tables: made at no cost, and never writing to ``source``."""
         warehouse = cls(source.spark, root)
+        if warehouse.version():
+            raise FileExistsError(f"{root} already holds a warehouse")
         with warehouse.transaction() as changes:
             for table in WAREHOUSE_TABLES:
                 changes.adopt(table, source.path(table))
@@ -40,11 +44,18 @@ class Warehouse(TableStore):
         """Keep other runs out for as long as the block lasts."""
         return exclusive_lock(SharedPath(self.spark, f"{self.root}/run.lock"), holder, take_over)
 
-    def follow(self, follower: Callable[[Snapshot], None]) -> None:
-        """Call ``follower`` with the tables as they are now, and again after each commit."""
-        self._followers.append(follower)
+    def follow(self, follower: Follower) -> None:
+        """Call ``follower`` with the tables as they are now, and after each commit of this session to this folder.
+
+        It stops following any other warehouse.
+        """
+        _followers.setdefault(self.spark, {})[follower] = self._location()
         follower(self.snapshot())
 
     def _committed(self) -> None:
-        for follower in self._followers:
-            follower(self.snapshot())
+        for follower, location in list(_followers.get(self.spark, {}).items()):
+            if location == self._location():
+                follower(self.snapshot())
+
+    def _location(self) -> str:
+        return SharedPath(self.spark, self.root).absolute()

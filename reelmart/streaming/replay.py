@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart.concurrency import side_by_side
+from reelmart.scratch import temporary_folder
 from reelmart.sources.paths import SharedPath
 
 PORTIONS = 3
+# A portion is cut into a file per core, so that all cores can read it, unless the files would be smaller than this.
+MIN_ROWS_PER_FILE = 5_000
 
 
 def watch(spark: SparkSession, inbox_dir: str, schema: T.StructType) -> DataFrame:
@@ -20,32 +27,46 @@ def watch(spark: SparkSession, inbox_dir: str, schema: T.StructType) -> DataFram
 
 
 def replay(
-    rows: DataFrame,
-    arrival: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    work_dir: str,
-    portions: int = PORTIONS,
+    rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamWriter], portions: int = PORTIONS
 ) -> None:
-    """Land all ``rows`` in portions of about equal size, ordered by the date or time ``arrival``.
+    """Land all ``rows`` in portions that cover equal spans of the date or time ``arrival``, oldest first.
 
     The job is stopped before the last portion and started again, so that it has to resume from its saved
     progress as it would after an outage.
     """
+    if portions < 2:
+        raise ValueError("A replay needs at least two portions")
     spark = rows.sparkSession
-    waiting, inbox = SharedPath(spark, f"{work_dir}/waiting"), SharedPath(spark, f"{work_dir}/inbox")
-    moment = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', CAST({arrival} AS timestamp_ntz))")
-    shares = [number / portions for number in range(1, portions + 1)]
-    ends = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or []
-    portion = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("portion", F.coalesce(portion, F.lit(0))).write.parquet(str(waiting), partitionBy="portion")
-
-    filled = [number for number in range(portions) if (waiting / f"portion={number}").exists()]
-    inbox.make_folder()
-    for numbers in (filled[:-1], filled[-1:]):
-        query = job(watch(spark, str(inbox), rows.schema)).start()
-        try:
-            for number in numbers:
-                (waiting / f"portion={number}").move_to(inbox / f"portion-{number}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    with temporary_folder(spark, "replay") as landing:
+        inbox, waiting = landing / "inbox", [landing / f"waiting-{number}" for number in range(portions)]
+        _write_portions(rows, arrival, waiting)
+        inbox.make_folder()
+        writer = job(watch(spark, str(inbox), rows.schema))
+        for numbers in (range(portions - 1), [portions - 1]):
+            query = writer.start()
+            try:
+                for number in numbers:
+                    waiting[number].move_to(inbox / f"portion-{number}")
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+
+def _write_portions(rows: DataFrame, arrival: str, folders: list[SharedPath]) -> None:
+    spark = rows.sparkSession
+    count, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    first, last = first or date.min, last or date.min
+    ends = [first + (last - first) * number / len(folders) for number in range(1, len(folders))]
+    spans = _spans(F.col(arrival), [F.lit(str(end)).cast(rows.schema[arrival].dataType) for end in ends])
+    rows_per_file = max(count // (len(folders) * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+
+    def write(span: Column, folder: SharedPath) -> None:
+        rows.where(span).write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
+
+    side_by_side(spark, *[partial(write, span, folder) for span, folder in zip(spans, folders, strict=True)])
+
+
+def _spans(moment: Column, ends: list[Column]) -> list[Column]:
+    """Conditions of which every row meets exactly one. Parquet can skip the row groups outside each."""
+    inner = [(moment > start) & (moment <= end) for start, end in pairwise(ends)]
+    return [moment.isNull() | (moment <= ends[0]), *inner, moment > ends[-1]]

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.concurrency import side_by_side
 from reelmart.functions.aggregates import ratio
 from reelmart.operators.ratings import join_movies, of_movies
 from reelmart.quality.checks import FAIL, PASS, WARN
 from reelmart.schemas import BIGINT, DATE, DOUBLE, RAW_RATINGS, TEXT, UTC_TIME, declare
-from reelmart.scratch import cached
+from reelmart.scratch import materialize
+from reelmart.session import fits_broadcast
 from reelmart.sources.store import TableStore, Transaction
 from reelmart.streaming.sinks import KeyedTable, add_to_sums, into_store
 
@@ -43,19 +43,17 @@ def track_movie_ratings(votes: DataFrame, store: TableStore) -> DataStreamWriter
 
 
 def track_genre_days(votes: DataFrame, movie_genres: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``GENRE_DAYS`` current, given distinct pairs of movie_id and genre_name.
-
-    Votes are summed per movie and day before they are joined, so a hot movie is one row a day.
-    """
+    """Keep ``GENRE_DAYS`` current, given distinct pairs of movie_id and genre_name."""
+    movie_genres = materialize(movie_genres)
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        per_movie = batch.groupBy("movie_id", "rated_on").agg(
-            F.count("*").alias("vote_count"), F.sum("rating").alias("rating_sum")
+        counted = join_movies(batch, movie_genres).selectExpr(
+            "genre_name", "rated_on", "1L AS vote_count", "rating AS rating_sum"
         )
-        add_to_sums(per_movie.join(movie_genres, "movie_id"), tables, GENRE_DAYS, ["genre_name", "rated_on"])
+        add_to_sums(counted, tables, GENRE_DAYS, ["genre_name", "rated_on"])
 
-    dated = of_movies(votes).selectExpr("movie_id", "rating", "CAST(rated_at AS date) AS rated_on")
-    return into_store(dated.dropna(), store, apply)
+    dated = of_movies(votes).selectExpr("movie_id", "user_id", "rating", "CAST(rated_at AS date) AS rated_on")
+    return into_store(dated.dropna(subset=["rating", "rated_on"]), store, apply)
 
 
 def daily_genre_ratings(store: TableStore) -> DataFrame:
@@ -67,51 +65,67 @@ def store_distinct_votes(votes: DataFrame, store: TableStore) -> DataStreamWrite
     """Append to ``DISTINCT_VOTES`` the votes that it does not hold yet.
 
     A copy can come any time later, so streaming state would have to duplicate the whole table. The table
-    itself is the memory instead: its files are sorted by time, and only the batch's span of it is read.
+    itself is the memory instead. One aggregation drops both the copies within a batch and the stored votes.
     """
 
-    def same_vote(left: str, right: str) -> Column:
-        return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in DISTINCT_VOTES.columns))
-
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        with cached(batch.distinct()) as arrived:
-            span = arrived.selectExpr("string(min(rated_at))", "string(max(rated_at))").first()
-            first, last = (F.lit(end).cast(UTC_TIME) for end in span)
-            nearby = tables.read(DISTINCT_VOTES).where(F.isnull("rated_at") | F.col("rated_at").between(first, last))
-            # Matches are found first so that a small batch is broadcast and the table is never shuffled.
-            seen = nearby.alias("stored").join(arrived.alias("new"), same_vote("stored", "new"), "left_semi")
-            unseen = arrived.alias("new").join(seen.alias("seen"), same_vote("new", "seen"), "left_anti")
-            tables.append(DISTINCT_VOTES, unseen.sortWithinPartitions("rated_at"))
+        stored = _possible_copies(batch, tables.read(DISTINCT_VOTES))
+        unseen = (
+            batch.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .groupBy(*DISTINCT_VOTES.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        tables.append(DISTINCT_VOTES, unseen.sortWithinPartitions("rated_at"))
 
     return into_store(votes.select(*DISTINCT_VOTES.columns), store, apply)
 
 
-def check_votes(votes: DataFrame, movie_ids: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Sort votes into accepted and quarantined ones and count them by day, given the distinct known ids."""
-    vote_class = F.expr(
+def _possible_copies(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored votes that the batch may repeat.
+
+    Their files are sorted by time, so only the batch's span of them is read. A small batch also sends its
+    hashes to the scan, so that only real matches are shuffled.
+    """
+    span = batch.agg(F.min("rated_at").cast("string"), F.max("rated_at").cast("string")).first()
+    first, last = (F.lit(end).cast(UTC_TIME) for end in span)
+    nearby = stored.where(F.isnull("rated_at") | F.col("rated_at").between(first, last))
+    vote_hash = F.xxhash64(*stored.columns)
+    hashes = batch.select(vote_hash.alias("arrived"))
+    return nearby.join(hashes, vote_hash == F.col("arrived"), "left_semi") if fits_broadcast(batch) else nearby
+
+
+def check_votes(votes: DataFrame, catalogue: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Sort votes into accepted and quarantined ones and count them by day. ``catalogue`` has the known movie_ids.
+
+    Only the quarantine needs the catalogue. The accepted votes are then told by the few unknown ids in it.
+    """
+    own_fault = F.expr(
         """CASE WHEN movie_id IS NULL OR user_id IS NULL OR rating IS NULL THEN 'missing'
-                WHEN rating NOT BETWEEN 0 AND 5 THEN 'out_of_bounds'
-                WHEN known IS NULL THEN 'unknown_movie'
-                ELSE 'accepted' END"""
+                WHEN rating NOT BETWEEN 0 AND 5 THEN 'out_of_bounds' END"""
     )
-    accepted = F.col("vote_class") == "accepted"
-    counts = [F.count_if(F.col("vote_class") == name).alias(name) for name in VOTE_CLASSES]
-    late = F.count_if(accepted & F.expr("CAST(rated_at AS date) < received_on")).alias("late")
-    known = movie_ids.select("movie_id", F.lit(True).alias("known"))
+    fault = F.coalesce(own_fault, F.when(F.isnull("known"), "unknown_movie"))
+    known = materialize(catalogue.select("movie_id").distinct()).withColumn("known", F.lit(True))
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        with cached(join_movies(batch, known, "left").withColumn("vote_class", vote_class)) as classified:
-            days = classified.groupBy("received_on").agg(*counts, late)
-            side_by_side(
-                batch.sparkSession,
-                lambda: tables.append(ACCEPTED_VOTES, classified.where(accepted)),
-                lambda: tables.append(QUARANTINED_VOTES, classified.where(~accepted)),
-                lambda: add_to_sums(days, tables, DELIVERY_DAYS, ["received_on"]),
-            )
+        classified = join_movies(batch, known, "left").withColumn("vote_class", fault)
+        rejected = tables.append(QUARANTINED_VOTES, classified.where("vote_class IS NOT NULL"))
+        unknown = rejected.where("vote_class = 'unknown_movie'").select("movie_id").distinct()
+        accepted = tables.append(ACCEPTED_VOTES, join_movies(batch.where(own_fault.isNull()), unknown, "left_anti"))
+        written = rejected.unionByName(accepted.withColumn("vote_class", F.lit("accepted")))
+        add_to_sums(_counts_by_day(written), tables, DELIVERY_DAYS, ["received_on"])
 
     return into_store(votes, store, apply)
 
 
+def _counts_by_day(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("received_on").agg(
+        *[F.count_if(F.col("vote_class") == name).alias(name) for name in VOTE_CLASSES],
+        F.expr("count_if(vote_class = 'accepted' AND CAST(rated_at AS date) < received_on) AS late"),
+    )
+
+
 def delivery_quality(store: TableStore) -> DataFrame:
     status = (
         F.when(F.expr("out_of_bounds > 0"), FAIL).when(F.expr("missing + unknown_movie > 0"), WARN).otherwise(PASS)

@@ -58,24 +58,33 @@ GENRE_TOTALS = declare(
 )
 
 
-def upsert_movies(updates: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Merge movie updates into ``LIVE_DIM_MOVIE``. One that is older than what a row holds is ignored."""
+def upsert_movies(updates: DataFrame, dim_movie: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Merge movie updates into ``LIVE_DIM_MOVIE``, which starts out as ``dim_movie``.
+
+    An update that is older than the one a row holds is ignored.
+    """
+    version = F.struct("last_batch_date", "last_update_id")
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        dim_movie = tables.read(LIVE_DIM_MOVIE)
-        version = F.struct("last_batch_date", "last_update_id")
-        applied = dim_movie.where("last_update_id IS NOT NULL").groupBy("movie_id").agg(F.max(version).alias("applied"))
+        stored = tables.read(LIVE_DIM_MOVIE)
+        if not tables.parts(LIVE_DIM_MOVIE):
+            stored = stored.unionByName(dim_movie, allowMissingColumns=True)
+        applied = stored.where("last_update_id IS NOT NULL").groupBy("movie_id").agg(F.max(version).alias("applied"))
         delivered = dimensions.movie_attributes(
             movies.clean_updates(batch),
             F.col("batch_date").alias("last_batch_date"),
             F.col("update_id").alias("last_update_id"),
         )
         newer = delivered.join(applied, "movie_id", "left").where(F.isnull("applied") | (version > F.col("applied")))
-        tables.overwrite(LIVE_DIM_MOVIE, dimensions.merged_movies(checkpoint(newer.drop("applied")), dim_movie, utc_now()))
+        tables.overwrite(LIVE_DIM_MOVIE, dimensions.merged_movies(checkpoint(newer.drop("applied")), stored, utc_now()))
 
     return into_store(updates, store, apply)
 
 
+def live_movies(store: TableStore) -> DataFrame:
+    return store.read(LIVE_DIM_MOVIE).drop("created_at", "last_batch_date")
+
+
 def track_cpi(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``CPI_MONTHS`` current: the newest value of each month, and the range of its revisions."""
     newest = F.max(F.struct("landed_at", "record_id", "obs_no", "cpi_value"))
@@ -99,37 +108,39 @@ def track_genre_revenue(facts: DataFrame, movie_genres: DataFrame, store: TableS
     A movie's newer fact is added and the one it replaces is subtracted, so the totals are never computed
     from scratch. They are decimals, so subtracting leaves no residue.
     """
+    version = F.struct(*LOAD_ORDER)
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
         arrived = latest_per_key(batch, ["movie_key"], LOAD_ORDER)
-        counted = COUNTED_FACTS.read(tables, only=arrived).selectExpr(
+        counted = COUNTED_FACTS.read(tables, only=arrived).select(
             "movie_key",
-            "struct(loaded_at, fact_key) AS counted",
-            "revenue_usd AS replaced_revenue",
-            "avg_rating AS replaced_rating",
-        )
-        newer = arrived.join(counted, "movie_key", "left").where("counted IS NULL OR struct(loaded_at, fact_key) > counted")
-        changes = (
-            COUNTED_FACTS.upsert(newer, tables)
-            .selectExpr(
-                "movie_key",
-                "stack(2, 1, revenue_usd, avg_rating, -1, replaced_revenue, replaced_rating) AS (sign, revenue, rating)",
-            )
-            .where("revenue IS NOT NULL")
-            .join(movie_genres, "movie_key")
-            .selectExpr(
-                "genre_name",
-                "sign AS movie_count",
-                "sign * revenue AS total_revenue",
-                "if(rating IS NULL, 0, sign) AS rated_count",
-                "sign * rating AS rating_sum",
-            )
+            version.alias("counted"),
+            F.col("revenue_usd").alias("replaced_revenue"),
+            F.col("avg_rating").alias("replaced_rating"),
         )
-        add_to_sums(changes, tables, GENRE_TOTALS, ["genre_name"])
+        newer = arrived.join(counted, "movie_key", "left").where(F.isnull("counted") | (version > F.col("counted")))
+        changes = _signed_changes(COUNTED_FACTS.upsert(newer, tables))
+        add_to_sums(changes.join(movie_genres, "movie_key"), tables, GENRE_TOTALS, ["genre_name"])
 
     return into_store(facts.select("movie_key", *LOAD_ORDER, "revenue_usd", "avg_rating"), store, apply)
 
 
+def _signed_changes(counted: DataFrame) -> DataFrame:
+    """What each new fact adds to the totals of its genres, and what the fact that it replaces takes away."""
+    sides = "stack(2, 1, revenue_usd, avg_rating, -1, replaced_revenue, replaced_rating) AS (sign, revenue, rating)"
+    return (
+        counted.selectExpr("movie_key", sides)
+        .where("revenue IS NOT NULL")
+        .selectExpr(
+            "movie_key",
+            "sign AS movie_count",
+            "sign * revenue AS total_revenue",
+            "if(rating IS NULL, 0, sign) AS rated_count",
+            "sign * rating AS rating_sum",
+        )
+    )
+
+
 def genre_revenue(store: TableStore) -> DataFrame:
     return (
         store.read(GENRE_TOTALS)
