@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,21 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 Record = Mapping[str, Any] | Sequence[Any]
 
 
+class Interrupted(Exception):
+    """Stands for any failure in the middle of a job."""
+
+
+def interrupt_at(step: str, skip: int = 0) -> Callable[[str], None]:
+    """A step listener that lets ``step`` pass ``skip`` times and then raises."""
+    passed = itertools.count()
+
+    def listener(finished: str) -> None:
+        if finished == step and next(passed) == skip:
+            raise Interrupted(step)
+
+    return listener
+
+
 def arrow_table(table: Table, records: Iterable[Record]) -> pa.Table:
     """Records are tuples, or dicts whose missing columns are null. Dates and decimals may be given as text."""
     named = [
@@ -57,7 +74,7 @@ def write_tables(folder: Path, **records: Iterable[Record]) -> str:
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ALL_TABLES:
-        connection.execute(f"CREATE TABLE {table.name} AS FROM '{tables_dir}/{table.name}.parquet'")
+        connection.execute(f"CREATE VIEW {table.name} AS FROM '{tables_dir}/{table.name}.parquet'")
     return connection
 
 
@@ -66,6 +83,12 @@ def sql_rows(tables_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def sql_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+    with duckdb_over(tables_dir) as connection:
+        relation = connection.sql(sql)
+        return pd.DataFrame(relation.fetchall(), columns=relation.columns)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, result.collect()), key=_sort_key)
