@@ -17,12 +17,12 @@ from reelmart.analytics.views import DASHBOARD_VIEWS
 from reelmart.plans import maintenance
 from reelmart.plans.extract import Delivery, extract
 from reelmart.plans.load import catch_up, load_files
-from reelmart.plans.publish import export_mart
+from reelmart.plans.publish import export_mart, publish_tables, publish_views
 from reelmart.plans.refresh import rebuild, refresh
 from reelmart.plans.transform import transform_files
 from reelmart.plans.validate import MANUAL_BATCH, ValidationFailed, validate_with_retries
 from reelmart.queries.catalog import all_queries
-from reelmart.schemas import MOVIE_UPDATES, RAW_CPI, RAW_MOVIES, RAW_RATINGS, WAREHOUSE_TABLES
+from reelmart.schemas import MOVIE_UPDATES, RAW_CPI, RAW_MOVIES, RAW_RATINGS
 from reelmart.session import build_session
 from reelmart.sources.database import Database
 from reelmart.sources.paths import AlreadyLocked
@@ -43,6 +43,7 @@ OPTION_HELP = {
     "every": "seconds between micro-batches; without it, process what has landed and stop",
     "inbox": "the folder in which Parquet files land",
     "keep": "how many of the latest commits must stay readable",
+    "no_stand_ins": "fail if the source lacks a table, instead of making one up",
     "output": "the folder to write Parquet to",
     "pause": "seconds to wait before each retry",
     "processed": "the folder of the processed datasets",
@@ -53,6 +54,7 @@ OPTION_HELP = {
     "stand_in_movies": "how many stand-in movies to use if the source has none",
     "store": "the folder for this stream's tables and progress",
     "take_over": "break the lock of a run whose process was killed",
+    "views": "copy the results of the dashboard's views instead of the tables",
     "warehouse": "the warehouse folder",
     "work": "the folder for raw files, processed datasets and the run's progress",
 }
@@ -72,22 +74,46 @@ def command(title: str, names: Sequence[str] = ()) -> Callable[[Command], Comman
 
 
 @command("refresh")
-def _refresh(spark: SparkSession, *, source: str, work: str, warehouse: str, batch: str, take_over: bool = False):
+def _refresh(
+    spark: SparkSession,
+    *,
+    source: str,
+    work: str,
+    warehouse: str,
+    batch: str,
+    no_stand_ins: bool = False,
+    take_over: bool = False,
+):
     """Extract, transform, load and validate one batch, resuming a run that stopped."""
-    delivery = Delivery.from_tables(ParquetFolder(spark, source))
-    refresh(delivery, work, Warehouse(spark, warehouse), batch, take_over=take_over)
+    refresh(_delivery(spark, source, no_stand_ins), work, Warehouse(spark, warehouse), batch, take_over=take_over)
 
 
 @command("rebuild")
-def _rebuild(spark: SparkSession, *, source: str, work: str, warehouse: str, batch: str, take_over: bool = False):
+def _rebuild(
+    spark: SparkSession,
+    *,
+    source: str,
+    work: str,
+    warehouse: str,
+    batch: str,
+    no_stand_ins: bool = False,
+    take_over: bool = False,
+):
     """Empty the warehouse, then fill and validate it from one delivery."""
-    rebuild(Delivery.from_tables(ParquetFolder(spark, source)), work, Warehouse(spark, warehouse), batch, take_over)
+    rebuild(_delivery(spark, source, no_stand_ins), work, Warehouse(spark, warehouse), batch, take_over)
 
 
 @command("extract")
-def _extract(spark: SparkSession, *, source: str, raw: str, stand_in_movies: int = DEFAULT_MOVIE_COUNT):
+def _extract(
+    spark: SparkSession,
+    *,
+    source: str,
+    raw: str,
+    no_stand_ins: bool = False,
+    stand_in_movies: int = DEFAULT_MOVIE_COUNT,
+):
     """Land a delivery as CSV files, with stand-ins for any table that the source lacks."""
-    extract(Delivery.from_tables(ParquetFolder(spark, source), stand_in_movies), raw)
+    extract(_delivery(spark, source, no_stand_ins, stand_in_movies), raw)
 
 
 @command("transform")
@@ -169,9 +195,10 @@ def _export_mart(spark: SparkSession, *, warehouse: str, output: str):
 
 
 @command("publish")
-def _publish(spark: SparkSession, *, warehouse: str):
+def _publish(spark: SparkSession, *, warehouse: str, views: bool = False):
     """Copy all tables to the database in spark.reelmart.jdbc.url, in one transaction."""
-    Database.from_session(spark).publish(_existing(spark, warehouse).snapshot(), WAREHOUSE_TABLES)
+    publish = publish_views if views else publish_tables
+    publish(_existing(spark, warehouse).snapshot(), Database.from_session(spark))
 
 
 @command("stream", list(STREAM_JOBS))
@@ -196,6 +223,11 @@ def _query(spark: SparkSession, *, name: str, source: str, output: str | None =
     _deliver(all_queries()[name](spark, source), output)
 
 
+def _delivery(spark: SparkSession, source: str, no_stand_ins: bool, movie_count: int = DEFAULT_MOVIE_COUNT) -> Delivery:
+    tables = ParquetFolder(spark, source)
+    return Delivery.read(tables) if no_stand_ins else Delivery.with_stand_ins(tables, movie_count)
+
+
 def _existing(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse in ``root``. A mistyped folder must not pass for an empty warehouse."""
     warehouse = Warehouse(spark, root)

@@ -2,7 +2,8 @@
 
 Most of Lloyd's iterations only walk the centres to about the right place, and each costs a pass over all
 points. So one pass counts the points into a grid of fixed size, the walk is done on the grid's cells, and
-only the last few iterations are left to be done on the points themselves.
+only the last few iterations are left to be done on the points themselves. MLlib, too, works out its start
+locally from a small weighted summary.
 """
 
 from __future__ import annotations

@@ -86,7 +86,8 @@ def predict_newest_month(ratings: DataFrame, damping: float = FORECAST_DAMPING)
 
 def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[float, DataFrame]:
     """The overall mean, and each movie's vote_count, avg_rating and offset while all users' offsets are 0."""
-    totals = materialize(votes.groupBy("movie_id").agg(F.count("*").alias("vote_count"), F.sum("rating").alias("stars")))
+    sums = [F.count("*").alias("vote_count"), F.sum("rating").alias("stars")]
+    totals = materialize(votes.groupBy("movie_id").agg(*sums))
     count, stars = F.col("vote_count"), F.col("stars")
     mean = totals.agg(F.sum(stars) / F.sum(count)).first()[0] or sum(RATING_SCALE) / 2
     offset = (stars - count * mean) / (count + damping)

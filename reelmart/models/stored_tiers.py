@@ -1,4 +1,4 @@
-"""The tiers that the warehouse holds, as a model: for placing new movies, and for judging the tiers."""
+"""The tiers that the warehouse holds, as a model: for placing new movies, and for measuring the tiers."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import month_key, utc_time
 from reelmart.operators import merge
 from reelmart.operators.cpi import with_yoy_by_rows
@@ -34,21 +35,28 @@ def movie_attributes(movies: DataFrame, *extra: Column | str) -> DataFrame:
 def merged_movies(
     attributes: DataFrame, dim_movie: DataFrame, loaded_at: datetime, keys_above: Column | None = None
 ) -> DataFrame:
-    """The movie dimension with delivered attributes overwritten and new movies added."""
-    created = {"created_at": utc_time(loaded_at)}
-    return merge.upsert(attributes, dim_movie, "movie_id", "movie_key", keys_above, created)
+    """The movie dimension with delivered attributes overwritten and new movies added. A repeated id is an error."""
+    ids = attributes.select("movie_id", utc_time(loaded_at).alias("created_at"))
+    _, complete = side_by_side(
+        ids.sparkSession,
+        lambda: merge.require_unique(ids, "movie_id"),
+        lambda: merge.extended(ids, dim_movie, "movie_id", "movie_key", keys_above),
+    )
+    return merge.overwritten(attributes, complete, "movie_id", "movie_key")
 
 
 def merged_cpi(series: DataFrame, dim_cpi: DataFrame) -> DataFrame:
     """The CPI dimension with the delivered values and yearly changes. A repeated month is an error."""
-    merge.require_unique(series, "year_month")
-    delivered = with_yoy_by_rows(series).select(
-        "year_month",
-        F.col("cpi_value").try_cast(schemas.INDEX_LEVEL),
-        F.col("yoy_pct_change").try_cast(schemas.PERCENT),
+    level = F.col("cpi_value").try_cast(schemas.INDEX_LEVEL)
+    storable = F.isnotnull("year_month") & level.isNotNull()
+    _, changes, complete = side_by_side(
+        series.sparkSession,
+        lambda: merge.require_unique(series, "year_month"),
+        lambda: with_yoy_by_rows(series),
+        lambda: merge.extended(series.where(storable).select("year_month"), dim_cpi, "year_month", "cpi_key"),
     )
-    storable = delivered.dropna(subset=["year_month", "cpi_value"])
-    return merge.upsert(storable, dim_cpi, "year_month", "cpi_key")
+    delivered = changes.where(storable).select("year_month", level, F.col("yoy_pct_change").try_cast(schemas.PERCENT))
+    return merge.overwritten(delivered, complete, "year_month", "cpi_key")
 
 
 def extended_dates(movies: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -62,13 +70,12 @@ def extended_dates(movies: DataFrame, dim_date: DataFrame) -> DataFrame:
             "year_month": month_key("full_date"),
         }
     )
-    return dim_date.unionByName(merge.new_rows(months, dim_date, "year_month", "date_key"))
+    return merge.extended(months, dim_date, "year_month", "date_key")
 
 
 def extended_genres(movie_genres: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """The genre dimension with a row for every delivered name, compared as exact text."""
-    names = movie_genres.select("genre_name").distinct()
-    return dim_genre.unionByName(merge.new_rows(names, dim_genre, "genre_name", "genre_key"))
+    return merge.extended(movie_genres.select("genre_name").distinct(), dim_genre, "genre_name", "genre_key")
 
 
 def with_movie_keys(rows: DataFrame, dim_movie: DataFrame) -> DataFrame:
@@ -95,6 +102,6 @@ def new_pairs(delivered: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def pair_states(bridge: DataFrame, delivered: DataFrame, added: DataFrame) -> DataFrame:
     """Each pair of the extended bridge as 'added', as 'confirmed' by the delivery, or as 'stale'."""
-    claims = bridge.selectExpr("*", "0 AS claim").union(delivered.selectExpr("*", "1")).union(added.selectExpr("*", "2"))
-    state = F.get(F.lit(["stale", "confirmed", "added"]), F.max("claim"))
-    return claims.groupBy(*schemas.BRIDGE.columns).agg(state.alias("state"))
+    ranked = bridge.selectExpr("*", "0 AS rank").union(delivered.selectExpr("*", "1")).union(added.selectExpr("*", "2"))
+    state = F.get(F.lit(["stale", "confirmed", "added"]), F.max("rank"))
+    return ranked.groupBy(*schemas.BRIDGE.columns).agg(state.alias("state"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,26 +39,21 @@ def new_rows(source: DataFrame, target: DataFrame, on: str, key: str, above: Col
     return with_position(absent, [on], key).withColumn(key, F.col(key) + floor)
 
 
-def upsert(
-    source: DataFrame,
-    target: DataFrame,
-    on: str,
-    key: str,
-    above: Column | None = None,
-    on_insert: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """The target after merging in the source, in which ``on`` must be unique.
+def extended(source: DataFrame, target: DataFrame, on: str, key: str, above: Column | None = None) -> DataFrame:
+    """The target with the ``new_rows`` of the source. Columns that the source lacks are null in them."""
+    return target.unionByName(new_rows(source, target, on, key, above), allowMissingColumns=True)
 
-    Matched rows take all of the source's columns, nulls too, and keep the others. Unmatched source rows
-    are added as by ``new_rows``, with ``on_insert`` giving the columns that only the target has.
+
+def overwritten(source: DataFrame, target: DataFrame, on: str, key: str) -> DataFrame:
+    """The target, whose matched rows take all of the source's columns, nulls too, and keep their others.
+
+    ``on`` must be unique in the source. An upsert is ``extended`` by the bare keys and then ``overwritten``,
+    so that the wide rows are never sorted and are shuffled only once.
     """
     attributes = [name for name in source.columns if name != on]
-    changes = source.select(on, F.struct(*attributes).alias("_change"))
-    change = F.col("_change")
-    updated = (
-        skew_join(target, changes, on, "left", spread=key)
-        .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in attributes})
-        .select(*target.columns)
-    )
-    inserted = new_rows(source, target, on, key, above).withColumns(dict(on_insert or {}))
-    return updated.unionByName(inserted)
+    changes = source.selectExpr(on, f"struct({', '.join(attributes)}) AS _change")
+    columns = [
+        f"if(_change IS NULL, {name}, _change.{name}) AS {name}" if name in attributes else name
+        for name in target.columns
+    ]
+    return skew_join(target, changes, on, "left", spread=key).selectExpr(*columns)

@@ -1,7 +1,7 @@
 """Joins in which one key may hold a large share of the rows, and the rows cannot be aggregated first.
 
 Adaptive execution splits a skewed join only in some plan shapes, and only once a partition is very large.
-These joins do not count on it: the other side is either small enough to broadcast, or hot keys are salted.
+These joins do not count on it: either one side is small enough to broadcast, or hot keys are salted.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ def skew_join(
     """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a table with few rows per key.
 
     ``spread`` deals out the rows of a hot key. It must differ between them, and be the same for a row
-    when its task is run again; a surrogate key is ideal. If the table is too large to broadcast, the keys
+    when its task is run again; a surrogate key is ideal. If both sides are too large to broadcast, the keys
     of ``rows`` are counted right away.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"A {how} join would return the table's repeated rows; use one of {JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     hot = HotKeys.find(rows, keys)
     return hot.salt(rows, spread).join(hot.repeat(table), hot.join_keys, how).drop(SALT)
@@ -49,7 +49,7 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    key_hash: Column
+    key_hash: str
     hashes_by_slices: Mapping[int, Sequence[int]]
 
     @classmethod
@@ -57,8 +57,9 @@ class HotKeys:
         """Count the keys. Fewer can be hot than there are slices, however many rows there are."""
         all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # A hash depends on the type, so the other side's keys are hashed in the types of this one.
-        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        counts = rows.groupBy(key_hash.alias("key_hash")).count()
+        typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+        key_hash = f"xxhash64({', '.join(typed_keys)})"
+        counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
         filled = F.col("count") / counts.agg(F.sum("count")).scalar() * all_slices
         hashes_by_slices = defaultdict(list)
         for hot_hash, slices in counts.where(filled > 1).select("key_hash", filled).collect():
@@ -82,5 +83,8 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
 
     def _slices(self) -> Column:
-        cases = [F.when(self.key_hash.isin(hashes), slices) for slices, hashes in self.hashes_by_slices.items()]
-        return F.coalesce(*cases, F.lit(1))
+        cases = [
+            f"WHEN {self.key_hash} IN ({', '.join(map(str, hashes))}) THEN {slices}"
+            for slices, hashes in self.hashes_by_slices.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

@@ -18,6 +18,8 @@ from reelmart.sources.tables import ParquetFolder
 
 log = logging.getLogger(__name__)
 
+DELIVERED_TABLES = (RAW_MOVIES, RAW_RATINGS, RAW_CPI)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -28,11 +30,14 @@ class Delivery:
     cpi: DataFrame
 
     @classmethod
-    def from_tables(
-        cls, source: ParquetFolder, stand_in_count: int = stand_ins.DEFAULT_MOVIE_COUNT
-    ) -> Delivery:
+    def read(cls, source: ParquetFolder) -> Delivery:
+        """The source's three tables, all of which must be there."""
+        return cls(*map(source.read, DELIVERED_TABLES))
+
+    @classmethod
+    def with_stand_ins(cls, source: ParquetFolder, stand_in_count: int = stand_ins.DEFAULT_MOVIE_COUNT) -> Delivery:
         """The source's tables. One that is missing is replaced; one that is merely empty is not."""
-        movies, ratings, cpi = map(source.read_if_present, (RAW_MOVIES, RAW_RATINGS, RAW_CPI))
+        movies, ratings, cpi = map(source.read_if_present, DELIVERED_TABLES)
         if movies is None:
             log.warning("No movies in %s; using %d stand-in movies", source.folder, stand_in_count)
             movies = stand_ins.movies(source.spark, stand_in_count)

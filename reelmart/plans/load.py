@@ -35,7 +35,6 @@ def load(processed: Processed, warehouse: Warehouse, batch_id: str, on_step: Ste
     with warehouse.transaction() as star:
         side_by_side(
             star.spark,
-            lambda: merge.require_unique(processed.movie_facts, "movie_id"),
             lambda: merge_movies(star, processed.movie_facts, loaded_at),
             lambda: merge_cpi(star, processed.cpi),
             lambda: extend_dates(star, processed.movie_facts),

@@ -100,6 +100,10 @@ LEFT JOIN (SELECT DISTINCT ON (year_month) * FROM ({INSERT_NEW_DATES}) ORDER BY
 LEFT JOIN (SELECT DISTINCT ON (year_month) * FROM ({UPSERT_DIM_CPI}) ORDER BY cpi_key) c USING (year_month)
 """
 
+LOADED_BATCH_WITHOUT_KEYS = f"""
+SELECT * EXCLUDE (movie_key, date_key, cpi_key), '2024-04-01' AS load_batch_id FROM ({LOADED_FACTS})
+"""
+
 RELOAD_FACT_BATCH = f"""
 WITH reloaded AS (
     SELECT coalesce(last(load_batch_id ORDER BY loaded_at, fact_key), '2024-04-01') AS load_batch_id

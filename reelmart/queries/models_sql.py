@@ -134,7 +134,8 @@ FROM votes LEFT JOIN means USING (movie_id) WHERE held_out GROUP BY movie_id, us
 
 REVENUE_MODEL_SETS = f"""
 SELECT movie_id,
-       CASE WHEN revenue IS NULL THEN 'missing' WHEN year(release_date) >= 2020 THEN 'test' ELSE 'train' END AS movie_set,
+       CASE WHEN revenue IS NULL THEN 'missing' WHEN year(release_date) >= 2020 THEN 'test'
+            ELSE 'train' END AS movie_set,
        revenue
 FROM ({CLEAN_MOVIES}) WHERE budget IS NOT NULL
 """

@@ -26,13 +26,13 @@ def check_results(movies: str, facts: str) -> str:
             FROM f WHERE cpi_key IS NULL
         UNION ALL SELECT 'duplicate_movie_ids', 'FAIL', 'duplicate movie_ids', count(DISTINCT movie_id)
             FROM (FROM m QUALIFY count(*) OVER (PARTITION BY movie_id) > 1)
-    ), judged AS (
+    ), outcomes AS (
         SELECT check_name, n,
                if(if(check_name = 'row_count_min_threshold', n >= 1000, n = 0), 'PASS', severity) AS status,
                n || ' ' || unit AS details
         FROM counts
     )
-    SELECT *, {OVERALL} FROM judged
+    SELECT *, {OVERALL} FROM outcomes
     """
 
 
@@ -59,11 +59,11 @@ WITH counts(check_name, severity, n) AS (
     UNION ALL SELECT 'movie_ids_unique', 'WARN', count(DISTINCT movie_id)
         FROM (FROM raw_movies QUALIFY count(*) OVER (PARTITION BY movie_id) > 1)
     UNION ALL SELECT 'movie_money_non_negative', 'FAIL', count(*) FROM raw_movies WHERE least(budget, revenue) < 0
-), judged AS (
+), outcomes AS (
     SELECT check_name, n, if(if(check_name = 'ratings_present', n >= 1000, n = 0), 'PASS', severity) AS status
     FROM counts
 )
-SELECT *, {OVERALL} FROM judged
+SELECT *, {OVERALL} FROM outcomes
 """
 
 FAILING_ROWS = """

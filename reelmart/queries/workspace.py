@@ -19,7 +19,7 @@ TODAY = "2024-04-01"
 
 
 def delivery(spark: SparkSession, tables_dir: str) -> Delivery:
-    return Delivery.from_tables(ParquetFolder(spark, tables_dir))
+    return Delivery.with_stand_ins(ParquetFolder(spark, tables_dir))
 
 
 def delivered_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

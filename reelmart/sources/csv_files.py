@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.schemas import TEXT, Table
+from reelmart.schemas import CPI_FILES, MOVIE_FILES, RATING_FILES, TEXT, Table
 
 # RFC 4180: inner quotes are doubled, backslashes are plain and white space belongs to the value.
 DIALECT = {
@@ -15,19 +15,22 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What the raw datasets are called in the raw zone.
+DATASET_NAMES = {MOVIE_FILES.name: "movies_metadata.csv", RATING_FILES.name: "ratings.csv", CPI_FILES.name: "cpi.csv"}
+
 # A file whose fields may hold line breaks cannot be split, so its size is what one reading task gets.
 ROWS_PER_UNSPLITTABLE_FILE = 1_000_000
 
 
 class CsvFolder:
-    """A folder that holds each table as a subfolder of UTF-8 CSV files, each with a header."""
+    """A folder that holds each table as UTF-8 CSV with a header: in a single file, or in a subfolder of many."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+        return f"{self.folder}/{DATASET_NAMES[table.name]}"
 
     def read(self, table: Table) -> DataFrame:
         """Read with the declared types. A value of another type is null; a wrong header is an error."""

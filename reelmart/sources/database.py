@@ -16,9 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import side_by_side
-from reelmart.schemas import Table
 from reelmart.session import runs_in_one_process
-from reelmart.sources.tables import Tables, no_rows
 
 SETTINGS_PREFIX = "spark.reelmart.jdbc"
 URL_SETTING = f"{SETTINGS_PREFIX}.url"
@@ -55,27 +53,26 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/dashboard;create=true")
 
-    def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.option("preferTimestampNTZ", True)
-        return reader.jdbc(self.url, table.name, properties=self.properties)
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.option("preferTimestampNTZ", True).jdbc(self.url, name, properties=self.properties)
 
     def row_count(self, name: str) -> DataFrame:
         """A table's number of rows, counted by the database."""
         counted = f"(SELECT COUNT(*) AS n FROM {name}) counted"
         return self.spark.read.jdbc(self.url, counted, properties=self.properties).selectExpr("bigint(n) AS n")
 
-    def publish(self, source: Tables, tables: Sequence[Table]) -> None:
-        """Replace the content of ``tables``, all or none. List a table after those that it refers to.
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the content of the named tables, all or none. List a table after those that it refers to.
 
-        Missing tables are created; existing ones keep their indexes, constraints and grants.
+        Missing tables are created; existing ones keep their indexes, constraints, grants and views.
         """
         run = uuid.uuid4().hex[:8]
-        staged = {table.name: f"{table.name}_staged_{run}" for table in tables}
+        staged = {name: f"{name}_staged_{run}" for name in tables}
         try:
-            side_by_side(self.spark, *[partial(self._stage, source, table, staged[table.name]) for table in tables])
+            side_by_side(self.spark, *[partial(self._stage, rows, name, staged[name]) for name, rows in tables.items()])
             self.execute(
-                [f"DELETE FROM {table.name}" for table in reversed(tables)]
-                + [self._copy_statement(table, staged[table.name]) for table in tables]
+                [f"DELETE FROM {name}" for name in reversed(staged)]
+                + [self._copy_statement(staged[name], name, rows.columns) for name, rows in tables.items()]
             )
         finally:
             for name in staged.values():
@@ -100,19 +97,18 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _stage(self, source: Tables, table: Table, staging_name: str) -> None:
+    def _stage(self, rows: DataFrame, name: str, staging_name: str) -> None:
         """Fill a staging table. A task that is run again after it committed doubles rows, hence the count."""
-        no_rows(self.spark, table).write.jdbc(self.url, table.name, "ignore", self.properties)
-        rows = source.read(table)
+        rows.where("false").write.jdbc(self.url, name, "ignore", self.properties)
         expected = rows.count()
         writer = rows.write.options(numPartitions=MAX_CONNECTIONS_PER_TABLE, batchsize=ROWS_PER_INSERT)
         for _ in range(STAGING_ATTEMPTS):
             writer.jdbc(self.url, staging_name, "overwrite", self.properties)
             if self.row_count(staging_name).first().n == expected:
                 return
-        raise RuntimeError(f"{staging_name} does not hold the {expected} rows of {table.name}")
+        raise RuntimeError(f"{staging_name} does not hold the {expected} rows of {name}")
 
-    def _copy_statement(self, table: Table, staging_name: str) -> str:
+    def _copy_statement(self, source: str, target: str, columns: Sequence[str]) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(map(dialect.quoteIdentifier, table.columns))
-        return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging_name}"
+        listed = ", ".join(map(dialect.quoteIdentifier, columns))
+        return f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {source}"

@@ -50,9 +50,8 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.marks: dict[str, Any] = manifest.get("marks", {})
-        self._parts = {
-            name: [Part(**part) for part in parts] for name, parts in manifest.get("tables", {}).items()
-        }
+        self._parts = {name: [Part(**part) for part in parts] for name, parts in manifest.get("tables", {}).items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def parts(self, table: Table) -> list[Part]:
         return self._parts.get(table.name, [])
@@ -67,7 +66,11 @@ class Snapshot:
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*map(self._locate, parts)).select(*table.columns)
+        """Written folders never change, so their files are listed only once."""
+        paths = tuple(map(self._locate, parts))
+        if paths not in self._scans:
+            self._scans[paths] = self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
+        return self._scans[paths]
 
     def _locate(self, part: Part) -> str:
         return f"{self.root}/{part.path}" if part.path.startswith(OWN_DATA) else part.path
@@ -122,7 +125,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         part = Part(f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}")
-        rows.select(*table.columns).to(table.schema).write.parquet(self._locate(part))
+        rows.selectExpr(*table.columns).to(table.schema).write.parquet(self._locate(part))
         return part
 
 

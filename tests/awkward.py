@@ -153,6 +153,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     delivered += [row[: 2 + place % 8] + movie()[2 + place % 8 :] for place, row in enumerate(delivered)]
     updates = [(number, date(2024, 4, 2 + rng.randrange(3)), *movie()) for number in range(90)]
     votes = [vote() for _ in range(700)]
+    sent_again = [(*copy[:4], date(2024, 3, 30)) for copy in votes[:60]]
     odd_levels = {"2000-02": 0.0, "2000-04": NAN, "2000-05": INF, "2000-06": 1e7, "2000-07": 0.01, "2000-08": -5.0}
     levels = [(month, odd_levels.get(month, 100.0005 + place)) for place, month in enumerate(months) if place != 9]
     texts = [("movies", MOVIE_LINES), ("ratings", RATING_LINES), ("CPI", [ONE_MONTH]), ("cpi", CPI_RESPONSES)]
@@ -162,7 +163,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return write_tables(
         folder,
         raw_movies=rng.sample(delivered, len(delivered)),
-        raw_ratings=votes + [(*copy[:4], date(2024, 3, 30)) for copy in votes[:60]] + [(998, 1, None, None, "2024-03-30")],
+        raw_ratings=[*votes, *sent_again, (998, 1, None, None, "2024-03-30")],
         raw_cpi=rng.sample(levels, len(levels)) + [("2001-13", 5.0), ("2002-13", 6.0), ("later", 7.0)],
         movie_updates=updates + updates[:10],
         raw_feed=[

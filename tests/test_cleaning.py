@@ -34,7 +34,8 @@ def test_implausible_values_become_null_and_their_rows_stay(spark, column):
 
 def test_a_copy_without_a_title_never_displaces_a_valid_row(spark):
     delivered = [movie(None), movie(1, title=None), movie(1, title=""), movie(1, title="x"), movie(2, title=" ")]
-    assert rows_of(movies.clean(frame(spark, RAW_MOVIES, delivered)).select("movie_id", "title")) == [(1, "x"), (2, " ")]
+    cleaned = movies.clean(frame(spark, RAW_MOVIES, delivered))
+    assert rows_of(cleaned.select("movie_id", "title")) == [(1, "x"), (2, " ")]
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])

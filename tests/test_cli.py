@@ -1,8 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmart import cli
-from reelmart.schemas import DIM_MOVIE, FACT_ARCHIVE, FACTS, RAW_RATINGS
+from reelmart.schemas import FACT_ARCHIVE, FACTS, RAW_RATINGS
 from reelmart.session import sql_settings
 from reelmart.sources.database import URL_SETTING, Database
 from reelmart.sources.warehouse import Warehouse
@@ -56,6 +57,11 @@ def test_a_wrong_folder_is_neither_read_as_empty_nor_overwritten(run, warehouse,
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "star"]
 
 
+def test_stand_ins_can_be_refused(run):
+    with pytest.raises(AnalysisException, match="raw_movies"):
+        run("extract --source @nowhere --raw @raw --no-stand-ins")
+
+
 def test_upkeep_and_publishing(spark, run, warehouse, tmp_path, capsys):
     assert run("catch-up --source @in --warehouse @star") == 0
     assert run("maintain compact --warehouse @star") == 0
@@ -70,7 +76,8 @@ def test_upkeep_and_publishing(spark, run, warehouse, tmp_path, capsys):
     database = Database.for_rehearsal(spark)
     with sql_settings(spark, {URL_SETTING: database.url}):
         assert run("publish --warehouse @star") == 0
-    assert database.read(DIM_MOVIE).count() == 1
+        assert run("publish --warehouse @star --views") == 0
+    assert database.read("dim_movie").count() == database.read("top_rated_clusters").count() == 1
 
 
 def test_a_stream_processes_what_has_landed_and_stops(spark, run, warehouse, tmp_path):

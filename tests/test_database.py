@@ -3,7 +3,8 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from reelmart.schemas import DIM_GENRE, DIM_MOVIE, WAREHOUSE_TABLES
+from reelmart.plans.publish import publish_tables
+from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.sources.database import URL_SETTING, Database
 from reelmart.sources.tables import ParquetFolder
 from tests.deliveries import stored_movie
@@ -13,23 +14,23 @@ from tests.support import rows_of, write_tables
 def test_published_tables_read_back_unchanged_also_after_a_second_run(spark, small_tables):
     star, database = ParquetFolder(spark, small_tables), Database.for_rehearsal(spark)
     for _ in range(2):
-        database.publish(star, WAREHOUSE_TABLES)
+        publish_tables(star, database)
     for table in WAREHOUSE_TABLES:
-        assert rows_of(database.read(table)) == rows_of(star.read(table))
+        assert rows_of(database.read(table.name)) == rows_of(star.read(table))
 
 
 def test_a_rejected_row_leaves_every_table_as_it_was_and_no_staging_table_behind(spark, tmp_path):
     sound = write_tables(tmp_path / "sound", dim_movie=[stored_movie(1, 10)], dim_genre=[(1, "Drama")])
     faulty = write_tables(tmp_path / "faulty", dim_movie=[stored_movie(2, 20)], dim_genre=[(-1, "Noir")])
-    database, tables = Database.for_rehearsal(spark), [DIM_MOVIE, DIM_GENRE]
-    database.publish(ParquetFolder(spark, sound), tables)
+    database = Database.for_rehearsal(spark)
+    publish_tables(ParquetFolder(spark, sound), database)
     database.execute(['ALTER TABLE dim_genre ADD CHECK ("genre_key" > 0)'])
     with pytest.raises(Py4JJavaError):
-        database.publish(ParquetFolder(spark, faulty), tables)
+        publish_tables(ParquetFolder(spark, faulty), database)
 
-    for table in tables:
-        assert rows_of(database.read(table)) == rows_of(ParquetFolder(spark, sound).read(table))
-    assert database.row_count("sys.systables WHERE tabletype = 'T'").first().n == len(tables)
+    for table in WAREHOUSE_TABLES:
+        assert rows_of(database.read(table.name)) == rows_of(ParquetFolder(spark, sound).read(table))
+    assert database.row_count("sys.systables WHERE tabletype = 'T'").first().n == len(WAREHOUSE_TABLES)
 
 
 def test_publishing_needs_a_named_database(spark):

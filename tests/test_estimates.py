@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -34,7 +35,7 @@ def test_audiences_are_within_five_percent(spark, sketched_tables):
 def test_quantiles_are_real_revenues_within_half_a_percent_of_their_rank(spark, sketched_tables):
     revenues = dict(sql_rows(sketched_tables, analytics_sql.GENRE_REVENUE_VALUES))
     estimated = rows_of(analytics.approx_revenue_quantiles(spark, sketched_tables))
-    assert [row[:2] for row in estimated] == [(genre, pct) for genre in sorted(revenues) for pct in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in estimated] == sorted(product(revenues, (25, 50, 75, 90, 99)))
     assert estimated == sorted(estimated, key=lambda row: (row[0], row[3]))
     for genre, pct, count, value in estimated:
         assert count == len(revenues[genre]) and value in revenues[genre]

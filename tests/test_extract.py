@@ -26,29 +26,28 @@ def test_raw_files_are_standard_csv_and_a_second_run_replaces_them(spark, tmp_pa
     for _ in range(2):
         extract(delivery, str(tmp_path))
 
-    (written,) = records_in(tmp_path / "movies")
+    (written,) = records_in(tmp_path / "movies_metadata.csv")
     assert list(written) == MOVIE_FILES.columns
     assert written["title"] == title
-    assert [list(record.values()) for record in records_in(tmp_path / "ratings")] == [[str(2**62), "1", ""], [""] * 3]
+    votes = [list(record.values()) for record in records_in(tmp_path / "ratings.csv")]
+    assert votes == [[str(2**62), "1", ""], ["", "", ""]]
     assert rows_of(CsvFolder(spark, str(tmp_path)).read(CPI_FILES)) == [("2001-02", 100.0), ("2001-03", 101.0)]
 
 
 def test_files_from_elsewhere_may_have_other_line_ends_and_bad_numbers(spark, tmp_path):
-    (tmp_path / "ratings").mkdir()
     # The last line is corrupted on purpose.
-    (tmp_path / "ratings" / "votes.csv").write_bytes(b"movie_id,user_id,rating\r\n1,2,3.5\r\n4,five,2\r\n")
+    (tmp_path / "ratings.csv").write_bytes(b"movie_id,user_id,rating\r\n1,2,3.5\r\n4,five,2\r\n")
     assert rows_of(CsvFolder(spark, str(tmp_path)).read(RATING_FILES)) == [(1, 2, 3.5), (4, None, 2.0)]
 
 
 def test_swapped_columns_are_an_error(spark, tmp_path):
-    (tmp_path / "ratings").mkdir()
-    (tmp_path / "ratings" / "votes.csv").write_text("user_id,movie_id,rating\n1,2,3.5\n")
+    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating\n1,2,3.5\n")
     with pytest.raises(Exception, match="header does not conform"):
         CsvFolder(spark, str(tmp_path)).read(RATING_FILES).collect()
 
 
 def test_missing_sources_are_replaced_by_stand_ins(spark, tmp_path):
-    extract(Delivery.from_tables(ParquetFolder(spark, str(tmp_path / "gone")), stand_in_count=50), str(tmp_path))
+    extract(Delivery.with_stand_ins(ParquetFolder(spark, str(tmp_path / "gone")), stand_in_count=50), str(tmp_path))
     landed = Delivery.from_raw_zone(spark, str(tmp_path))
     assert rows_of(landed.movies.select("movie_id")) == [(number,) for number in range(1, 51)]
     assert landed.ratings.select("movie_id").distinct().count() == 50
@@ -56,7 +55,7 @@ def test_missing_sources_are_replaced_by_stand_ins(spark, tmp_path):
 
 
 def test_empty_sources_are_not_replaced(spark, empty_tables):
-    delivery = Delivery.from_tables(ParquetFolder(spark, empty_tables))
+    delivery = Delivery.with_stand_ins(ParquetFolder(spark, empty_tables))
     assert delivery.movies.isEmpty() and delivery.ratings.isEmpty() and delivery.cpi.isEmpty()
 
 

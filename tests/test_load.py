@@ -30,8 +30,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 def test_loaded_facts_lead_to_their_movie_month_and_index_value(spark, tables_dir):
     loaded = load_queries.load_warehouse(spark, tables_dir)
-    expected = f"SELECT * EXCLUDE (movie_key, date_key, cpi_key), '2024-04-01' AS load_batch_id FROM ({load_sql.LOADED_FACTS})"
-    assert_matches_sql(loaded.drop("fact_key", "rating_cluster"), tables_dir, expected)
+    assert_matches_sql(loaded.drop("fact_key", "rating_cluster"), tables_dir, load_sql.LOADED_BATCH_WITHOUT_KEYS)
 
     keys = [row.fact_key for row in loaded.collect()]
     ((highest_stored,),) = sql_rows(tables_dir, "SELECT max(fact_key) FROM fact_movie_performance")

@@ -58,8 +58,8 @@ def test_every_movie_with_a_budget_gets_a_finite_revenue_estimate(spark, tables_
 def test_revenue_estimates_hold_up_against_the_budget_line(spark, request, size, allowance):
     tables_dir = request.getfixturevalue(size)
     model = revenue.estimate(delivered_measures(spark, tables_dir))
-    logs = "movie_id, ln(budget) AS log_budget, ln(revenue) AS log_revenue"
-    movies = model.predictions.toPandas().merge(sql_frame(tables_dir, f"SELECT {logs} FROM ({transform_sql.CLEAN_MOVIES})"))
+    logs = f"SELECT movie_id, ln(budget) AS log_budget, ln(revenue) AS log_revenue FROM ({transform_sql.CLEAN_MOVIES})"
+    movies = model.predictions.toPandas().merge(sql_frame(tables_dir, logs))
     train, test = (movies[movies.movie_set == name] for name in ("train", "test"))
     line = np.polyval(np.polyfit(train.log_budget, train.log_revenue, 1), test.log_budget)
 

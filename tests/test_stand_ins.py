@@ -1,4 +1,4 @@
-"""The stand-in deliveries follow their distributions, judged against a plain numpy simulation."""
+"""The stand-in deliveries follow their distributions, compared with a plain numpy simulation."""
 
 import math
 

@@ -54,7 +54,8 @@ class Points:
 
 
 def measures_of(spark, points: list[tuple]):
-    rows = [{"movie_id": number, **dict(zip(tiers.MEASURES, point, strict=True))} for number, point in enumerate(points)]
+    columns = ("movie_id", *tiers.MEASURES)
+    rows = [dict(zip(columns, (number, *point), strict=True)) for number, point in enumerate(points)]
     return frame(spark, MOVIE_FACTS, rows).drop("rating_cluster")
 
 

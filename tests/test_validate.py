@@ -14,7 +14,11 @@ from tests.deliveries import LONG_AGO, contents, fact, stored_movie, warehouse_o
 from tests.support import rows_of, write_tables
 
 MOVIES = [stored_movie(number, number, title=" ") for number in range(1000)]
-SOUND_FACTS = [fact(1, 1), fact(2, 1, revenue_usd="0", avg_rating="5", date_key=1, cpi_key=1), fact(3, 2, avg_rating="0")]
+SOUND_FACTS = [
+    fact(1, 1),
+    fact(2, 1, revenue_usd="0", avg_rating="5", date_key=1, cpi_key=1),
+    fact(3, 2, avg_rating="0"),
+]
 STORED_LOG = [(40, "earlier", LONG_AGO, "cpi_coverage", "PASS", None)]
 
 BREACHES = {
@@ -34,7 +38,7 @@ def test_each_check_finds_its_own_breach_and_no_other(spark, tmp_path, name):
     star = ParquetFolder(spark, write_tables(tmp_path, dim_movie=movies, fact_movie_performance=SOUND_FACTS + facts))
     objections = run_checks(star, WAREHOUSE_CHECKS).where("status <> 'PASS'")
     overall = "FAILED" if status == "FAIL" else "PASSED"
-    assert rows_of(objections.select("check_name", "status", "details", "overall")) == [(name, status, details, overall)]
+    assert rows_of(objections.drop("check_no", "n")) == [(name, status, details, overall)]
 
 
 def test_a_warning_is_logged_once_and_does_not_fail_the_run(spark, tmp_path):
