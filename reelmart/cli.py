@@ -13,16 +13,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics.views import DASHBOARD_VIEWS
-from reelmart.plans import maintenance
+from reelmart.plans import maintenance, rating_totals
 from reelmart.plans.extract import Delivery, extract
+from reelmart.plans.ingest import CSV_FEEDS, ingest_lines
 from reelmart.plans.load import catch_up, load_files
 from reelmart.plans.publish import export_mart, publish_tables, publish_views
 from reelmart.plans.refresh import rebuild, refresh
 from reelmart.plans.transform import transform_files
 from reelmart.plans.validate import MANUAL_BATCH, ValidationFailed, validate_with_retries
 from reelmart.queries.catalog import all_queries
-from reelmart.schemas import MOVIE_UPDATES, RAW_CPI, RAW_MOVIES, RAW_RATINGS
+from reelmart.reports import REPORTS
+from reelmart.schemas import MOVIE_UPDATES, RAW_CPI, RAW_FEED, RAW_MOVIES, RAW_RATINGS
 from reelmart.session import build_session
 from reelmart.sources.database import Database
 from reelmart.sources.paths import AlreadyLocked
@@ -52,7 +53,7 @@ OPTION_HELP = {
     "retries": "how often to try again after a failed check",
     "source": "the folder that holds the input tables as <table>.parquet",
     "stand_in_movies": "how many stand-in movies to use if the source has none",
-    "store": "the folder for this stream's tables and progress",
+    "store": "the folder in which this job keeps its tables and its progress",
     "take_over": "break the lock of a run whose process was killed",
     "views": "copy the results of the dashboard's views instead of the tables",
     "warehouse": "the warehouse folder",
@@ -152,6 +153,20 @@ def _catch_up(spark: SparkSession, *, source: str, warehouse: str, take_over: bo
         catch_up(*map(ParquetFolder(spark, source).read, (MOVIE_UPDATES, RAW_RATINGS, RAW_CPI)), target)
 
 
+@command("ingest", list(CSV_FEEDS))
+def _ingest(spark: SparkSession, *, name: str, source: str, output: str):
+    """Parse one feed's landed lines into a typed dataset, and quarantine the malformed ones."""
+    ingest_lines(ParquetFolder(spark, source).read(RAW_FEED), CSV_FEEDS[name], output)
+
+
+@command("add-votes")
+def _add_votes(spark: SparkSession, *, source: str, store: str, batch: str, output: str | None = None):
+    """Add the source's votes to saved per-movie totals, once per batch id, and give the mean ratings."""
+    totals = TableStore(spark, store)
+    rating_totals.merge_delivery(totals, ParquetFolder(spark, source).read(RAW_RATINGS), batch)
+    _deliver(rating_totals.current_ratings(totals), output)
+
+
 @command("adopt")
 def _adopt(spark: SparkSession, *, source: str, warehouse: str):
     """Start a warehouse from seven plain Parquet tables, which are neither copied nor changed."""
@@ -181,11 +196,11 @@ def _unused_folders(spark: SparkSession, *, warehouse: str, keep: int = 7):
         print(folder)
 
 
-@command("view", list(DASHBOARD_VIEWS))
-def _view(spark: SparkSession, *, name: str, warehouse: str, batch: str | None = None, output: str | None = None):
-    """Show or write a dashboard view, over the facts of all batches or of one."""
+@command("report", list(REPORTS))
+def _report(spark: SparkSession, *, name: str, warehouse: str, batch: str | None = None, output: str | None = None):
+    """Show or write a dashboard view or another report, over the facts of all batches or of one."""
     star = _existing(spark, warehouse).snapshot()
-    _deliver(DASHBOARD_VIEWS[name](star if batch is None else OneBatch(star, batch)), output)
+    _deliver(REPORTS[name](star if batch is None else OneBatch(star, batch)), output)
 
 
 @command("export-mart")
@@ -219,7 +234,7 @@ def _stream_result(spark: SparkSession, *, name: str, store: str, output: str |
 
 @command("query", list(all_queries()))
 def _query(spark: SparkSession, *, name: str, source: str, output: str | None = None):
-    """Show or write any report, or rehearse any job, on a folder of tables that stays unchanged."""
+    """Run a named query on a folder of plain tables, which stays unchanged."""
     _deliver(all_queries()[name](spark, source), output)
 
 

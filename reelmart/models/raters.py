@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from reelmart.models.evaluation import Evaluated, evaluate
 from reelmart.operators.ratings import join_movies, vote_spread
 from reelmart.operators.skew import HotKeys, skew_join
 from reelmart.scratch import cached, checkpoint, materialize
-from reelmart.session import shuffle_partitions
+from reelmart.session import fits_broadcast, shuffle_partitions
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
@@ -33,22 +34,25 @@ def adjusted_ratings(
 ) -> DataFrame:
     """Each movie's plain mean rating beside one corrected for its raters and for thin evidence.
 
-    The movies' offsets given the users' alternate with the users' given the movies'. The votes are laid out
-    once by movie and once by user; after that only offsets and partial sums move. Each iteration has a
-    checkpoint, so losing an executor never repeats more than one of them.
+    The users' offsets given the movies' alternate with the movies' given the users'. The votes are laid out
+    by user, and also by movie if the movies are too many to broadcast; after that only offsets and partial
+    sums move. Each iteration ends in a checkpoint, so losing an executor never repeats more than one.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     votes = usable_votes(ratings).select("movie_id", "user_id", "rating")
     mean, movies = _first_movie_offsets(votes, damping)
     offset = _offset(mean, damping)
+    offsets = movies.select("movie_id", "offset")
+    few_movies = fits_broadcast(movies)
     with (
-        _solver(votes, "movie_id", "user_id", offset) as users_given,
-        _solver(votes, "user_id", "movie_id", offset) as movies_given,
+        _laid_out(votes, "user_id", then_by="movie_id") as by_user,
+        nullcontext() if few_movies else _laid_out(votes, "movie_id", then_by="user_id") as by_movie,
     ):
-        offsets = movies
         for _ in range(iterations - 1):
-            offsets = checkpoint(movies_given(users_given(offsets)))
+            rated = by_user.votes.join(F.broadcast(offsets), "movie_id") if few_movies else by_movie.join(offsets)
+            users = rated.groupBy("user_id").agg(offset)
+            offsets = checkpoint(by_user.join(users).groupBy("movie_id").agg(offset))
     adjusted = offsets.select("movie_id", (F.col("offset") + mean).alias("adjusted_rating"))
     return movies.drop("offset").join(adjusted, "movie_id")
 
@@ -99,19 +103,21 @@ def _offset(mean: float, damping: float) -> Column:
     return (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)).alias("offset")
 
 
-@contextmanager
-def _solver(votes: DataFrame, given: str, sought: str, offset: Column) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function from the offsets of one side to those of the other, which never moves the votes.
+@dataclass(frozen=True)
+class _Layout:
+    """Votes that stay partitioned by one side, hot keys salted, so that joining that side never moves them."""
 
-    They stay partitioned by the ``given`` side, hot keys salted, and sorted by the ``sought`` one, so that
-    a task finishes one sum before it starts the next.
-    """
-    hot = HotKeys.find(votes, [given])
-    partitioned = hot.salt(votes, vote_spread()).repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)
-    with cached(partitioned.sortWithinPartitions(sought)) as laid_out:
+    votes: DataFrame
+    hot: HotKeys
 
-        def solve(offsets: DataFrame) -> DataFrame:
-            known = hot.repeat(offsets.select(given, "offset")).hint("shuffle_hash")
-            return laid_out.join(known, hot.join_keys, "left").groupBy(sought).agg(offset)
+    def join(self, offsets: DataFrame) -> DataFrame:
+        return self.votes.join(self.hot.repeat(offsets).hint("shuffle_hash"), self.hot.join_keys, "left")
 
-        yield solve
+
+@contextmanager
+def _laid_out(votes: DataFrame, key: str, then_by: str) -> Iterator[_Layout]:
+    """Partition by ``key`` and sort by the other side, so that a task finishes one sum before it starts the next."""
+    hot = HotKeys.find(votes, [key])
+    partitioned = hot.salt(votes, vote_spread()).repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)
+    with cached(partitioned.sortWithinPartitions(then_by)) as kept:
+        yield _Layout(kept, hot)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
-from reelmart.schemas import BIGINT, TEXT, Table, declare
+from reelmart.schemas import BIGINT, MOVIE_FILES, RATING_FILES, TEXT, Table, declare
 from reelmart.sources.feed import parse_csv_lines
 from reelmart.sources.tables import ParquetFolder
 
+CSV_FEEDS = {layout.name: layout for layout in (MOVIE_FILES, RATING_FILES)}
+
 
 def typed_table(layout: Table) -> Table:
     return declare(layout.name, record_id=BIGINT, **layout.types)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelmart import cli
+from reelmart.reports import REPORTS
 from reelmart.schemas import FACT_ARCHIVE, FACTS, RAW_RATINGS
 from reelmart.session import sql_settings
 from reelmart.sources.database import URL_SETTING, Database
@@ -36,7 +37,7 @@ def test_the_stages_run_one_by_one_on_stand_in_data(spark, run, tmp_path):
     assert run("transform --raw @raw --processed @processed") == 0
     assert run("load --processed @processed --warehouse @star --batch first") == 0
     assert run("validate --warehouse @star --reports @reports") == 0
-    assert run("view genre_revenue --warehouse @star --batch first --output @genres") == 0
+    assert run("report genre_revenue --warehouse @star --batch first --output @genres") == 0
     assert "PASSED" in (tmp_path / "reports" / "latest.html").read_text()
     assert spark.read.parquet(str(tmp_path / "genres")).count() == 18
 
@@ -89,6 +90,25 @@ def test_a_stream_processes_what_has_landed_and_stops(spark, run, warehouse, tmp
     assert rows_of(spark.read.parquet(str(tmp_path / "ratings")).drop("last_rated_at")) == [(10, 2.5, 2)]
 
 
+def test_votes_are_added_once_per_batch_id(spark, run, tmp_path):
+    for day, votes in (("monday", [vote(1, 2.0)]), ("tuesday", [vote(1, 3.0), vote(2, None)])):
+        write_tables(tmp_path / day, raw_ratings=votes)
+        assert run(f"add-votes --source @{day} --store @totals --batch {day}") == 0
+    assert run("add-votes --source @tuesday --store @totals --batch tuesday --output @ratings") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "ratings"))) == [(1, 2.5, 2, 1, False), (2, None, 0, 0, True)]
+
+
+def test_landed_lines_are_ingested(spark, run, tmp_path):
+    write_tables(tmp_path / "in", raw_feed=[(7, "ratings", "a.csv", "2024-04-02 00:00:00", "1,2,3.5")])
+    assert run("ingest ratings --source @in --output @typed") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "typed" / "ratings.parquet"))) == [(7, 1, 2, 3.5)]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_on_a_warehouse(run, warehouse, name):
+    assert run(f"report {name} --warehouse @star") == 0
+
+
 def test_a_query_is_shown(run, small_tables, capsys):
     assert cli.main(["query", "constraint_report", "--source", small_tables]) == 0
     assert "once_per_batch" in capsys.readouterr().out
