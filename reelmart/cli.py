@@ -205,7 +205,7 @@ def _report(spark: SparkSession, *, name: str, warehouse: str, batch: str | None
 
 @command("export-mart")
 def _export_mart(spark: SparkSession, *, warehouse: str, output: str):
-    """Replace the flat table of movies, which has a folder per release year."""
+    """Replace the flat table movie_mart in the output folder."""
     export_mart(_existing(spark, warehouse).snapshot(), output)
 
 

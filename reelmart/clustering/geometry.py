@@ -1,35 +1,40 @@
-"""Distances between rows and centres."""
+"""Distances between rows and centres. They are SQL text, because every iteration builds them anew."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 Point = tuple[float, ...]
 
 
-def squared_distance(features: Sequence[str], centre: Sequence[float | str]) -> Column:
+def squared_distance(features: Sequence[str], centre: Sequence[float | str]) -> str:
     """A row's squared Euclidean distance to a centre, whose coordinates are numbers or SQL expressions."""
     coordinates = [value if isinstance(value, str) else f"({value!r}D)" for value in centre]
     gaps = [f"({name} - {coordinate})" for name, coordinate in zip(features, coordinates, strict=True)]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
-def with_nearest(rows: DataFrame, distances: Mapping[int, Column], name: str) -> DataFrame:
+def per_feature(aggregate: str, features: Sequence[str]) -> str:
+    """An array with the aggregate of each feature."""
+    return "array(" + ", ".join(f"{aggregate}({name})" for name in features) + ")"
+
+
+def with_nearest(rows: DataFrame, distances: Mapping[int, str], name: str) -> DataFrame:
     """Add the number of the nearest centre as ``name``, and the distance to it as ``<name>_distance``.
 
     Ties go to the centre that is listed first. Without any centre, both are null.
     """
-    columns = {number: f"_distance_{number}" for number in distances}
     least = f"{name}_distance"
-    nothing = F.lit(None).cast("double")
-    candidates = [F.expr(f"if({column} = {least}, {number}, NULL)") for number, column in columns.items()]
+    if not distances:
+        return rows.selectExpr("*", f"double(NULL) AS {least}", f"int(NULL) AS {name}")
+    columns = {number: f"_distance_{number}" for number in distances}
+    cases = " ".join(f"WHEN {column} THEN {number}" for number, column in columns.items())
     return (
-        rows.withColumns({column: distances[number] for number, column in columns.items()})
-        .withColumn(least, F.least(*columns.values(), nothing, nothing))
-        .withColumn(name, F.coalesce(*candidates, nothing.cast("int")))
+        rows.selectExpr("*", *[f"{distances[number]} AS {column}" for number, column in columns.items()])
+        .selectExpr("*", f"least(NULL, {', '.join(columns.values())}) AS {least}")
+        .selectExpr("*", f"CASE {least} {cases} END AS {name}")
         .drop(*columns.values())
     )
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.clustering.geometry import Point, ranks, squared_distance, with_nearest
+from reelmart.clustering.geometry import Point, per_feature, ranks, squared_distance, with_nearest
 from reelmart.functions.draws import Draws
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,16 @@ class _Fit:
     settled: bool = False
 
 
+def cluster_summary(features: Sequence[str]) -> list[Column]:
+    """Aggregates that describe a cluster's points: size, newcomers, rank_value and mean."""
+    return [
+        F.expr("count(*) AS size"),
+        F.expr("count_if(cluster <> cluster_before) AS newcomers"),
+        F.expr("avg(rank_value) AS rank_value"),
+        F.expr(f"{per_feature('avg', features)} AS mean"),
+    ]
+
+
 class KMeans:
     """Fits on ``points``, whose ``features`` are not null. The points are read once per iteration."""
 
@@ -136,17 +146,8 @@ class KMeans:
 
     def _clusters_around(self, fits: Sequence[_Fit]) -> list[dict[int, Cluster]]:
         """One pass over the points: for each fit, its non-empty clusters by the number of their centre."""
-        summaries = (
-            self._assign(fits)
-            .groupBy("fit", "cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(cluster <> cluster_before)").alias("newcomers"),
-                F.avg("rank_value").alias("rank_value"),
-                F.array(*map(F.avg, self.features)).alias("mean"),
-                F.array(*map(F.var_pop, self.features)).alias("variances"),
-            )
-        )
+        variances = F.expr(f"{per_feature('var_pop', self.features)} AS variances")
+        summaries = self._assign(fits).groupBy("fit", "cluster").agg(*cluster_summary(self.features), variances)
         found: list[dict[int, Cluster]] = [{} for _ in fits]
         for row in sorted(summaries.collect()):
             found[row.fit][row.cluster] = Cluster(
@@ -170,7 +171,7 @@ class KMeans:
         def coordinates(centres: list[Point]) -> list[float]:
             return [value for centre in centres + centres[-1:] * (k - len(centres)) for value in centre]
 
-        def distances(column: str) -> dict[int, Column]:
+        def distances(column: str) -> dict[int, str]:
             centres = [[f"{column}[{number * width + axis}]" for axis in range(width)] for number in range(k)]
             return {number: squared_distance(self.features, centre) for number, centre in enumerate(centres)}
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmart.clustering.geometry import Point, ranks, squared_distance, with_nearest
-from reelmart.clustering.kmeans import MAX_ITERATIONS, TOLERANCE
+from reelmart.clustering.kmeans import MAX_ITERATIONS, TOLERANCE, cluster_summary
 from reelmart.functions.draws import Draws
 from reelmart.operators.skew import skew_join
 from reelmart.scratch import materialize
@@ -70,37 +70,28 @@ class TaggedKMeans:
 
     def _summarize(self, members: DataFrame) -> _Partition:
         """One pass. A point is counted under each of its tags, and under a null tag for its whole cluster."""
-        counts = materialize(
-            members.withColumn("tag", F.explode(F.array_prepend("tags", None)))
-            .groupBy("cluster", "tag")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(cluster <> cluster_before)").alias("newcomers"),
-                F.avg("rank_value").alias("rank_value"),
-                F.array(*map(F.avg, self.features)).alias("mean"),
-            )
-        )
-        whole = F.col("tag").isNull()
+        tagged = members.withColumn("tag", F.explode(F.array_prepend("tags", None)))
+        counts = materialize(tagged.groupBy("cluster", "tag").agg(*cluster_summary(self.features)))
         clusters = counts.groupBy("cluster").agg(
-            *[F.max(F.when(whole, F.col(name))).alias(name) for name in ("size", "newcomers", "rank_value", "mean")],
-            F.sum(F.when(whole, 0.0).otherwise(F.col("size") ** 2)).alias("squared_tag_counts"),
+            *[F.expr(f"max({name}) FILTER (WHERE tag IS NULL) AS {name}") for name in counts.columns[2:]],
+            F.expr("sum(if(tag IS NULL, 0, pow(size, 2))) AS squared_tag_counts"),
         )
-        tag_counts = counts.where(~whole).select("tag", "cluster", "size")
+        tag_counts = counts.where("tag IS NOT NULL").select("tag", "cluster", "size")
         return _Partition(members, tag_counts, sorted(clusters.collect()))
 
     def _reassign(self, partition: _Partition) -> DataFrame:
         """Give each point to the cluster whose mean is nearest."""
-        points = partition.members.select(*self.points.columns, F.col("cluster").alias("cluster_before"))
+        points = partition.members.selectExpr(*self.points.columns, "cluster AS cluster_before")
         tagged = points.withColumn("tag", F.explode_outer("tags"))
 
         def own_shares(cluster: Row) -> Column:
-            tagged_alike = F.sum(F.when(F.col("cluster") == cluster.cluster, F.col("size")).otherwise(0))
-            return (tagged_alike / cluster.size).alias(f"shares_{cluster.cluster}")
+            tagged_alike = f"sum(if(cluster = {cluster.cluster}, size, 0))"
+            return F.expr(f"{tagged_alike} / {cluster.size} AS shares_{cluster.cluster}")
 
-        def distance(cluster: Row) -> Column:
+        def distance(cluster: Row) -> str:
             squared_shares = cluster.squared_tag_counts / cluster.size**2
-            by_tags = F.size("tags") - 2 * F.col(f"shares_{cluster.cluster}") + squared_shares
-            return squared_distance(self.features, cluster.mean) + by_tags
+            by_tags = f"size(tags) - 2 * shares_{cluster.cluster} + {squared_shares!r}D"
+            return f"{squared_distance(self.features, cluster.mean)} + ({by_tags})"
 
         with_shares = (
             skew_join(tagged, partition.tag_counts, "tag", "left", spread=self.key)

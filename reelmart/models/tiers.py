@@ -114,7 +114,7 @@ def sweep(measures: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int =
             F.lit(k).alias("k"),
             "movie_id",
             F.col("tier.label").alias("rating_cluster"),
-            squared_distance(FEATURES, own_mean).alias("sq_distance"),
+            F.expr(squared_distance(FEATURES, own_mean)).alias("sq_distance"),
             F.lit(fit.cost).alias("cost"),
         )
 

@@ -78,11 +78,6 @@ def extended_genres(movie_genres: DataFrame, dim_genre: DataFrame) -> DataFrame:
     return merge.extended(movie_genres.select("genre_name").distinct(), dim_genre, "genre_name", "genre_key")
 
 
-def with_movie_keys(rows: DataFrame, dim_movie: DataFrame) -> DataFrame:
-    """Add movie_key to rows of which each movie_id has few. An id stored under two keys gets rows for both."""
-    return skew_join(dim_movie.select("movie_id", "movie_key"), rows, "movie_id", spread="movie_key")
-
-
 def keys_by_month(dim_date: DataFrame, dim_cpi: DataFrame) -> DataFrame:
     """One row per year_month with its date_key and cpi_key, so that a month stored twice cannot double a fact."""
     months = dim_date.unionByName(dim_cpi, allowMissingColumns=True)
@@ -90,9 +85,10 @@ def keys_by_month(dim_date: DataFrame, dim_cpi: DataFrame) -> DataFrame:
 
 
 def delivered_pairs(movie_genres: DataFrame, dim_movie: DataFrame, dim_genre: DataFrame) -> DataFrame:
-    """Delivered genres as distinct pairs of keys."""
+    """Delivered genres as distinct pairs of keys. An id that is stored under two keys gets pairs for both."""
     listed = skew_join(movie_genres, dim_genre, "genre_name", spread="movie_id")
-    return with_movie_keys(listed, dim_movie).select(*schemas.BRIDGE.columns).distinct()
+    keys = dim_movie.select("movie_id", "movie_key")
+    return skew_join(keys, listed, "movie_id", spread="movie_key").select(*schemas.BRIDGE.columns).distinct()
 
 
 def new_pairs(delivered: DataFrame, bridge: DataFrame) -> DataFrame:

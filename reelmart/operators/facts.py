@@ -9,28 +9,25 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.dates import utc_time
-from reelmart.operators.dimensions import keys_by_month, with_movie_keys
+from reelmart.operators.dimensions import keys_by_month
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.merge import highest_key
+from reelmart.operators.ordering import with_position
 from reelmart.operators.skew import skew_join
 from reelmart.sources.tables import Tables
 
 LOAD_ORDER = ("loaded_at", "fact_key")
+# The widest range of keys that one batch may take up. That leaves room for half a million batches.
+FACT_KEYS_PER_BATCH = 2**44
 
 
 def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> DataFrame:
-    """Facts for processed movies, with their keys resolved in dimensions that are already loaded.
-
-    A batch has one fact per movie_key, so shifting that key above all stored fact keys gives distinct
-    ones. That takes no sort and no shuffle, and a retried task gives the same keys again.
-    """
+    """Facts for processed movies, with their keys resolved in dimensions that are already loaded."""
     months = keys_by_month(star.read(schemas.DIM_DATE), star.read(schemas.DIM_CPI))
     dated = skew_join(movie_facts, months, "year_month", "left", spread="movie_id")
-    dim_movie = star.read(schemas.DIM_MOVIE)
-    place = F.col("movie_key") - dim_movie.agg(F.min("movie_key")).scalar() + 1
     highest_stored = highest_key("fact_key", star.read(schemas.FACTS), star.read(schemas.FACT_ARCHIVE))
-    return with_movie_keys(dated, dim_movie).select(
-        (highest_stored + place).alias("fact_key"),
+    return skew_join(_places_in_batch(star.read(schemas.DIM_MOVIE)), dated, "movie_id", spread="movie_key").select(
+        (highest_stored + F.col("place")).alias("fact_key"),
         "movie_key",
         "date_key",
         "cpi_key",
@@ -44,6 +41,19 @@ def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> Data
     )
 
 
+def _places_in_batch(dim_movie: DataFrame) -> DataFrame:
+    """Each movie's id and key, with a distinct positive ``place`` from which its fact's key is made.
+
+    A batch has one fact per movie_key, so that key serves, without a sort or a shuffle. Only keys that lie too
+    far apart, such as hashes in an adopted dimension, have to be ranked.
+    """
+    keys = dim_movie.select("movie_id", "movie_key")
+    lowest, highest = keys.selectExpr("nvl(min(movie_key), 0)", "nvl(max(movie_key), 0)").first()
+    if highest - lowest >= FACT_KEYS_PER_BATCH:
+        return with_position(keys, ["movie_key"], "place")
+    return keys.withColumn("place", F.col("movie_key") - lowest + 1)
+
+
 def newest_batch(star: Tables, default: str) -> str:
     """The batch id of the most recently loaded fact, or ``default`` if there are no facts."""
     newest = star.read(schemas.FACTS).select("load_batch_id", *LOAD_ORDER).orderBy(*map(F.desc, LOAD_ORDER)).first()

@@ -7,10 +7,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from reelmart.operators.merge import RepeatedMergeKey
 from reelmart.plans.extract import Delivery, extract
 from reelmart.plans.load import StepListener, load_files
 from reelmart.plans.transform import transform, transform_files
 from reelmart.plans.validate import ValidationFailed, validate
+from reelmart.quality.checks import PASSED
 from reelmart.sources.paths import SharedPath
 from reelmart.sources.warehouse import Warehouse
 
@@ -28,15 +30,16 @@ class Progress:
         self._run = {"warehouse": warehouse.root, "batch_id": batch_id}
 
     def finished(self) -> list[str]:
+        """The stages that this run need not repeat."""
         try:
             saved = json.loads(self._file.read_text()) if self._file.exists() else {}
         except json.JSONDecodeError:
             log.warning("%s was cut short; all stages will run again", self._file)
             return []
-        return saved["finished"] if saved.get("run") == self._run else []
+        return saved["finished"] if saved.get("run") == self._run and not saved.get("verdict") else []
 
-    def save(self, finished: list[str]) -> None:
-        self._file.write_text(json.dumps({"run": self._run, "finished": finished}))
+    def save(self, finished: list[str], verdict: str | None = None) -> None:
+        self._file.write_text(json.dumps({"run": self._run, "finished": finished, "verdict": verdict}))
 
 
 def refresh(
@@ -49,9 +52,10 @@ def refresh(
 ) -> DataFrame:
     """Extract, transform, load and validate one batch, and return the validation's results.
 
-    A run that stopped is resumed after its last finished stage; one that got as far as a verdict starts
-    afresh. Raises ``ValidationFailed`` after a failed check, and ``AlreadyLocked`` if another run holds the
-    warehouse, unless ``take_over`` says that this run is dead.
+    A run that stopped is resumed after its last finished stage. One that came to a verdict starts afresh, so
+    that a mended delivery is read anew. Raises ``RepeatedMergeKey`` if the load rejects the delivery,
+    ``ValidationFailed`` after a failed check, and ``AlreadyLocked`` if another run holds the warehouse, unless
+    ``take_over`` says that this run is dead.
     """
     raw_dir, processed_dir = f"{work_dir}/raw", f"{work_dir}/processed"
     stages = {
@@ -59,25 +63,23 @@ def refresh(
         "transform": lambda: transform_files(warehouse.spark, raw_dir, processed_dir),
         "load": lambda: load_files(processed_dir, warehouse, batch_id, on_step),
     }
-    complete = [*stages, "validate"]
     with warehouse.run_lock(f"refresh of batch {batch_id}", take_over):
         progress = Progress(warehouse, work_dir, batch_id)
         finished = progress.finished()
-        if finished == complete:
-            finished = []
+        # From here on the folder's data is this run's, so an earlier run must not be resumed from it.
         progress.save(finished)
-        for name, run_stage in stages.items():
-            if name not in finished:
-                run_stage()
-                finished.append(name)
-                progress.save(finished)
-                on_step(f"{name} finished")
         try:
+            for name, run_stage in stages.items():
+                if name not in finished:
+                    run_stage()
+                    finished.append(name)
+                    progress.save(finished)
+                    on_step(f"{name} finished")
             results = validate(warehouse, batch_id)
-        except ValidationFailed:
-            progress.save(complete)
+        except (RepeatedMergeKey, ValidationFailed) as verdict:
+            progress.save(finished, verdict=str(verdict))
             raise
-        progress.save(complete)
+        progress.save(finished, verdict=PASSED)
         return results
 
 

@@ -68,11 +68,19 @@ def validate_with_retries(
     retries: int = RETRIES,
     pause_seconds: float = 0,
 ) -> DataFrame:
-    """Validate again after a failure, in case a repair has landed meanwhile. Every attempt is logged."""
+    """Validate again after a failure, in case a repair has landed meanwhile. Every attempt is logged.
+
+    An attempt holds the run lock, because its commit to the log would make a running load lose its own.
+    """
+
+    def attempt() -> DataFrame:
+        with warehouse.run_lock(f"validation of batch {batch_id}"):
+            return validate(warehouse, batch_id, reports_dir)
+
     for _ in range(retries):
         try:
-            return validate(warehouse, batch_id, reports_dir)
+            return attempt()
         except ValidationFailed as failure:
             log.info("%s; trying again in %s seconds", failure, pause_seconds)
             time.sleep(pause_seconds)
-    return validate(warehouse, batch_id, reports_dir)
+    return attempt()

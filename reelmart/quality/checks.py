@@ -97,18 +97,22 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     if not checks:
         raise ValueError("There are no checks to run")
     by_column = {f"n{place}": check for place, check in enumerate(checks)}
+    fields = "struct<check_name: string, n: bigint, status: string, unit: string>"
     results = [
-        F.struct(
-            F.lit(number).alias("check_no"),
-            F.lit(check.name).alias("check_name"),
-            F.col(column).alias("n"),
-            check.rule(F.col(column)).alias("status"),
-            F.concat_ws(" ", column, F.lit(check.unit)).alias("details"),
-        )
-        for number, (column, check) in enumerate(by_column.items(), start=1)
+        F.struct(F.lit(check.name), column, check.rule(F.col(column)), F.lit(check.unit)).cast(fields)
+        for column, check in by_column.items()
     ]
     return (
         measure(tables, {column: check.count for column, check in by_column.items()})
         .select(F.array(*results).alias("results"))
-        .select(F.inline("results"), overall(F.array_contains("results.status", FAIL)).alias("overall"))
+        .withColumn("overall", overall(F.array_contains("results.status", FAIL)))
+        .selectExpr("posexplode(results) AS (place, result)", "overall")
+        .selectExpr(
+            "place + 1 AS check_no",
+            "result.check_name",
+            "result.n",
+            "result.status",
+            "concat_ws(' ', result.n, result.unit) AS details",
+            "overall",
+        )
     )

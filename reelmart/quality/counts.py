@@ -1,4 +1,8 @@
-"""Things that checks count. A count is any function from tables to a DataFrame of one number."""
+"""Things that checks count.
+
+A count is any function from tables to a DataFrame of one column, whose rows add up to the number. The adding
+is left to ``measure``, which does it for all counts in one aggregation.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.schemas import Table
@@ -24,11 +28,11 @@ class Rows:
     condition: str = "true"
 
     @property
-    def tally(self) -> Column:
-        return F.count_if(F.expr(self.condition))
+    def tally(self) -> str:
+        return f"if({self.condition}, 1L, 0L)"
 
     def __call__(self, tables: Tables) -> DataFrame:
-        return tables.read(self.table).agg(self.tally)
+        return tables.read(self.table).selectExpr(self.tally)
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class Repeats:
     value: str
 
     def __call__(self, tables: Tables) -> DataFrame:
-        values = tables.read(self.table).groupBy(F.expr(self.value).alias("value")).count()
-        return values.where("value IS NOT NULL AND count > 1").agg(F.count("*"))
+        values = tables.read(self.table).groupBy(F.expr(f"{self.value} AS value")).count()
+        return values.where("value IS NOT NULL AND count > 1").selectExpr("1L")
 
 
 @dataclass(frozen=True)
@@ -52,28 +56,34 @@ class Orphans:
     parent: Table
 
     def __call__(self, tables: Tables) -> DataFrame:
-        # Both sides are reduced to one row per key before the join, so a hot key costs nothing extra.
-        per_key = tables.read(self.table).where(F.col(self.key).isNotNull()).groupBy(self.key).count()
-        known = tables.read(self.parent).select(self.key).distinct()
-        return per_key.join(known, self.key, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)))
+        # One aggregation over both tables takes the place of a join, so a hot key costs nothing extra.
+        uses = tables.read(self.table).selectExpr(self.key, "1L AS uses", "false AS known")
+        known = tables.read(self.parent).selectExpr(self.key, "0L", "true")
+        return (
+            uses.union(known)
+            .where(f"{self.key} IS NOT NULL")
+            .groupBy(self.key)
+            .agg(F.expr("if(bool_or(known), 0L, sum(uses)) AS orphans"))
+            .select("orphans")
+        )
 
 
 def measure(tables: Tables, counts: Mapping[str, Count]) -> DataFrame:
     """One row with a column per count, from one Spark query. All ``Rows`` of a table share one scan."""
     scans: dict[str, dict[str, Rows]] = defaultdict(dict)
-    numbers = []
+    tallies = []
     for name, count in counts.items():
         if isinstance(count, Rows):
             scans[count.table.name][name] = count
         else:
-            numbers.append(count(tables).toDF(name))
+            tallies.append(count(tables).toDF(name))
     for shared in scans.values():
         table = next(iter(shared.values())).table
-        numbers.append(tables.read(table).agg(*[rows.tally.alias(name) for name, rows in shared.items()]))
-    return as_one_row(numbers)
+        tallies.append(tables.read(table).selectExpr(*[f"{rows.tally} AS {name}" for name, rows in shared.items()]))
+    return column_sums(tallies)
 
 
-def as_one_row(totals: Iterable[DataFrame]) -> DataFrame:
-    """Put one-row DataFrames of differently named counts side by side. A null count becomes 0."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), totals)
-    return stacked.selectExpr(*[f"coalesce(max({name}), 0L) AS {name}" for name in stacked.columns])
+def column_sums(tallies: Iterable[DataFrame]) -> DataFrame:
+    """One row with the sum of every column that any of the DataFrames has. An empty sum is 0."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
+    return stacked.selectExpr(*[f"coalesce(sum({name}), 0L) AS {name}" for name in stacked.columns])

@@ -10,7 +10,7 @@ from reelmart import schemas
 from reelmart.functions.values import genre_names
 from reelmart.operators import dimensions, movies
 from reelmart.operators.skew import skew_join
-from reelmart.quality.counts import as_one_row
+from reelmart.quality.counts import column_sums
 
 NULLED_METRICS = {
     "date_nulled": "release_date",
@@ -54,7 +54,7 @@ def audit(raw_movies: DataFrame, raw_ratings: DataFrame, raw_cpi: DataFrame) ->
         )
     )
     return (
-        as_one_row([delivered, kept, raw_cpi.selectExpr("count(*) AS cpi_rows_out")])
+        column_sums([delivered, kept, raw_cpi.selectExpr("count(*) AS cpi_rows_out")])
         .withColumn("repeats_dropped", F.expr("movies_in - missing_id - missing_title - movies_out"))
         .unpivot([], list(AUDIT_METRICS), "metric", "n")
     )

@@ -46,6 +46,7 @@ def test_the_exit_status_tells_a_failed_check_from_a_busy_warehouse(run, warehou
     options = "--source @in --work @work --warehouse @star --batch today"
     with warehouse.run_lock("a run that was killed"):
         assert run(f"rebuild {options}") == cli.EXIT_TRY_LATER
+        assert run("validate --warehouse @star") == cli.EXIT_TRY_LATER
         assert run(f"refresh {options} --take-over") == cli.EXIT_FAILED
     assert warehouse.read(FACTS).count() == 2
 
@@ -73,7 +74,7 @@ def test_upkeep_and_publishing(spark, run, warehouse, tmp_path, capsys):
     assert run("unused-folders --warehouse @star --keep 1") == 0
     assert {line.partition("/data/")[0] for line in capsys.readouterr().out.splitlines()} == {warehouse.root}
     assert run("export-mart --warehouse @star --output @mart") == 0
-    assert (tmp_path / "mart" / "cal_year=2001").is_dir()
+    assert (tmp_path / "mart" / "movie_mart" / "cal_year=2001").is_dir()
     database = Database.for_rehearsal(spark)
     with sql_settings(spark, {URL_SETTING: database.url}):
         assert run("publish --warehouse @star") == 0

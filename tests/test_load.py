@@ -65,6 +65,12 @@ def test_loading_a_batch_again_replaces_its_facts_and_changes_nothing_else(spark
     assert rows_of(warehouse.read(FACTS).where("load_batch_id = '0042'").select("movie_key")) == [(1,), (9,)]
 
 
+def test_hashed_movie_keys_do_not_use_up_the_fact_keys(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, dim_movie=[stored_movie(2**62, 10), stored_movie(-(2**62), 20)])
+    load(processed_of(delivery_of(spark, [movie(10), movie(20)])), warehouse, "today")
+    assert rows_of(warehouse.read(FACTS).select("fact_key", "movie_key")) == [(1, -(2**62)), (2, 2**62)]
+
+
 @pytest.mark.parametrize("repeated", ["movie_facts", "cpi"])
 def test_a_repeated_merge_key_aborts_the_load(spark, warehouse, repeated):
     datasets = vars(processed_of(delivery_of(spark, [movie(20)])))

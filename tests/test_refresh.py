@@ -1,6 +1,7 @@
 import pytest
 
 from reelmart.analytics.views import DASHBOARD_VIEWS
+from reelmart.operators.merge import RepeatedMergeKey
 from reelmart.plans.load import DIMENSIONS_STAGED, FACTS_STAGED, load
 from reelmart.plans.publish import export_mart, serve_views
 from reelmart.plans.refresh import rebuild, refresh
@@ -9,7 +10,7 @@ from reelmart.schemas import DIM_MOVIE, FACTS, VALIDATION_LOG, WAREHOUSE_TABLES
 from reelmart.sources.paths import AlreadyLocked
 from reelmart.sources.tables import ParquetFolder
 from reelmart.sources.warehouse import Warehouse
-from tests.deliveries import LONG_AGO, contents, delivery_of, fact, movie, processed_of, stored_movie, warehouse_of
+from tests.deliveries import CPI, LONG_AGO, contents, delivery_of, fact, movie, processed_of, stored_movie, warehouse_of
 from tests.support import Interrupted, interrupt_at, rows_of
 
 LOAD_STEPS = [DIMENSIONS_STAGED, FACTS_STAGED, "load finished"]
@@ -51,6 +52,14 @@ def test_another_batch_inherits_no_progress_and_a_failed_check_keeps_the_load(sp
     assert rows_of(warehouse.read(DIM_MOVIE).select("movie_id")) == [(-10,), (2,)]
 
 
+def test_a_rejected_delivery_is_read_anew_once_it_is_mended(spark, warehouse, tmp_path):
+    run = (str(tmp_path / "work"), warehouse, "today")
+    with pytest.raises(RepeatedMergeKey):
+        refresh(delivery_of(spark, map(movie, range(999)), cpi=CPI * 2), *run)
+    refresh(delivery_of(spark, map(movie, range(999)), cpi=CPI), *run)
+    assert warehouse.read(FACTS).count() == 1000
+
+
 @pytest.mark.parametrize("job", [refresh, rebuild])
 def test_a_second_run_is_turned_away_before_it_writes(spark, warehouse, tmp_path, job):
     with warehouse.run_lock("another run"), pytest.raises(AlreadyLocked):
@@ -84,9 +93,8 @@ def test_served_views_follow_later_loads_of_the_served_warehouse_only(spark, war
 
 
 def test_an_export_replaces_the_whole_mart_and_keeps_movies_without_a_year(spark, warehouse, small_tables, tmp_path):
-    mart = tmp_path / "mart"
-    export_mart(ParquetFolder(spark, small_tables), str(mart))
-    assert (mart / "cal_year=2020").is_dir()
+    export_mart(ParquetFolder(spark, small_tables), str(tmp_path))
+    assert (tmp_path / "movie_mart" / "cal_year=2020").is_dir()
 
-    exported = export_mart(warehouse.snapshot(), str(mart))
+    exported = export_mart(warehouse.snapshot(), str(tmp_path))
     assert rows_of(exported.select("movie_id", "cal_year")) == [(-10, None)]
