@@ -15,7 +15,7 @@ from reelmart.models.evaluation import Evaluated, evaluate
 from reelmart.operators.ratings import join_movies, vote_spread
 from reelmart.operators.skew import HotKeys, skew_join
 from reelmart.scratch import cached, checkpoint, materialize
-from reelmart.session import fits_broadcast, shuffle_partitions
+from reelmart.session import fits_broadcast, partitions_for
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
@@ -41,13 +41,13 @@ def adjusted_ratings(
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     votes = usable_votes(ratings).select("movie_id", "user_id", "rating")
-    mean, movies = _first_movie_offsets(votes, damping)
+    vote_count, mean, movies = _first_movie_offsets(votes, damping)
     offset = _offset(mean, damping)
     offsets = movies.select("movie_id", "offset")
-    few_movies = fits_broadcast(movies)
+    few_movies, partitions = fits_broadcast(movies), partitions_for(ratings.sparkSession, vote_count)
     with (
-        _laid_out(votes, "user_id", then_by="movie_id") as by_user,
-        nullcontext() if few_movies else _laid_out(votes, "movie_id", then_by="user_id") as by_movie,
+        _laid_out(votes, partitions, "user_id", then_by="movie_id") as by_user,
+        nullcontext() if few_movies else _laid_out(votes, partitions, "movie_id", then_by="user_id") as by_movie,
     ):
         for _ in range(iterations - 1):
             rated = by_user.votes.join(F.broadcast(offsets), "movie_id") if few_movies else by_movie.join(offsets)
@@ -66,7 +66,7 @@ def predict_newest_month(ratings: DataFrame, damping: float = FORECAST_DAMPING)
     newest_month = votes.agg(F.trunc(F.max("received_on"), "month").cast("string")).first()[0]
     held_out = F.col("received_on") >= F.lit(newest_month).cast("date")
     train = votes.where(~held_out)
-    mean, movies = _first_movie_offsets(train, damping)
+    _, mean, movies = _first_movie_offsets(train, damping)
     users, actual = side_by_side(
         ratings.sparkSession,
         lambda: materialize(join_movies(train, movies).groupBy("user_id").agg(_offset(mean, damping))),
@@ -88,14 +88,15 @@ def predict_newest_month(ratings: DataFrame, damping: float = FORECAST_DAMPING)
     return Evaluated(scored.drop("movie_mean"), errors)
 
 
-def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[float, DataFrame]:
-    """The overall mean, and each movie's vote_count, avg_rating and offset while all users' offsets are 0."""
+def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[int, float, DataFrame]:
+    """The number and mean of all votes, and each movie's vote_count, avg_rating and offset while users have none."""
     sums = [F.count("*").alias("vote_count"), F.sum("rating").alias("stars")]
     totals = materialize(votes.groupBy("movie_id").agg(*sums))
     count, stars = F.col("vote_count"), F.col("stars")
-    mean = totals.agg(F.sum(stars) / F.sum(count)).first()[0] or sum(RATING_SCALE) / 2
-    offset = (stars - count * mean) / (count + damping)
-    return mean, totals.select("movie_id", count, (stars / count).alias("avg_rating"), offset.alias("offset"))
+    all_votes, all_stars = totals.selectExpr("nvl(sum(vote_count), 0)", "sum(stars)").first()
+    mean = all_stars / all_votes if all_votes else sum(RATING_SCALE) / 2
+    offset = ((stars - count * mean) / (count + damping)).alias("offset")
+    return all_votes, mean, totals.select("movie_id", count, (stars / count).alias("avg_rating"), offset)
 
 
 def _offset(mean: float, damping: float) -> Column:
@@ -115,9 +116,9 @@ class _Layout:
 
 
 @contextmanager
-def _laid_out(votes: DataFrame, key: str, then_by: str) -> Iterator[_Layout]:
+def _laid_out(votes: DataFrame, partitions: int, key: str, then_by: str) -> Iterator[_Layout]:
     """Partition by ``key`` and sort by the other side, so that a task finishes one sum before it starts the next."""
-    hot = HotKeys.find(votes, [key])
-    partitioned = hot.salt(votes, vote_spread()).repartition(shuffle_partitions(votes.sparkSession), *hot.join_keys)
+    hot = HotKeys.find(votes, [key], partitions)
+    partitioned = hot.salt(votes, vote_spread()).repartition(partitions, *hot.join_keys)
     with cached(partitioned.sortWithinPartitions(then_by)) as kept:
         yield _Layout(kept, hot)

@@ -36,7 +36,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
-    hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows, keys, shuffle_partitions(rows.sparkSession))
     return hot.salt(rows, spread).join(hot.repeat(table), hot.join_keys, how).drop(SALT)
 
 
@@ -53,9 +53,9 @@ class HotKeys:
     hashes_by_slices: Mapping[int, Sequence[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], partitions: int) -> HotKeys:
         """Count the keys. Fewer can be hot than there are slices, however many rows there are."""
-        all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        all_slices = SLICES_PER_PARTITION * partitions
         # A hash depends on the type, so the other side's keys are hashed in the types of this one.
         typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
         key_hash = f"xxhash64({', '.join(typed_keys)})"

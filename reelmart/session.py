@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_PARTITION = 2_000_000
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -61,7 +65,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions to use where adaptive execution cannot merge small ones, as in a cache or in state.
+
+    That is one per core, or more for many rows, but never more than the session's setting.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_PARTITION))
+    return min(wanted, shuffle_partitions(spark))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from reelmart.functions.dates import month_key
 from reelmart.functions.draws import Draws
 from reelmart.functions.values import within_rating_scale
 from reelmart.schemas import INDEX_LEVEL
-from reelmart.session import shuffle_partitions
+from reelmart.session import partitions_for
 
 DEFAULT_MOVIE_COUNT = 45_000
 DEFAULT_SEED = 42
@@ -78,7 +78,7 @@ def ratings(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     per_movie, per_vote = Draws(seed, "movie_id"), Draws(seed, "movie_id", "vote")
     ids = catalogue.select("movie_id").dropna().distinct()
     # Each id becomes about a hundred rows, so partitions sized by the ids alone would be far too few.
-    spread = ids.repartition(shuffle_partitions(catalogue.sparkSession))
+    spread = ids.repartition(partitions_for(catalogue.sparkSession, 100 * catalogue.count()))
     rated = spread.select(
         "movie_id",
         per_movie.normal("quality", 3.4, 0.7).alias("quality"),

@@ -53,7 +53,7 @@ STREAM_JOBS = {
     "cpi_months": StreamJob(
         RAW_FEED,
         lambda rows, star, store: warehouse.track_cpi(rows, store),
-        warehouse.CPI_MONTHS.read,
+        warehouse.current_cpi,
     ),
     "genre_revenue": StreamJob(
         FACTS,

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.concurrency import side_by_side
 from reelmart.scratch import temporary_folder
+from reelmart.session import SHUFFLE_PARTITIONS, partitions_for, sql_settings
 from reelmart.sources.paths import SharedPath
 
 PORTIONS = 3
@@ -39,11 +40,12 @@ def replay(
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as landing:
         inbox, waiting = landing / "inbox", [landing / f"waiting-{number}" for number in range(portions)]
-        _write_portions(rows, arrival, waiting)
+        state_partitions = partitions_for(spark, _write_portions(rows, arrival, waiting))
         inbox.make_folder()
         writer = job(watch(spark, str(inbox), rows.schema))
         for numbers in (range(portions - 1), [portions - 1]):
-            query = writer.start()
+            with sql_settings(spark, {SHUFFLE_PARTITIONS: str(state_partitions)}):
+                query = writer.start()
             try:
                 for number in numbers:
                     waiting[number].move_to(inbox / f"portion-{number}")
@@ -52,7 +54,8 @@ def replay(
                 query.stop()
 
 
-def _write_portions(rows: DataFrame, arrival: str, folders: list[SharedPath]) -> None:
+def _write_portions(rows: DataFrame, arrival: str, folders: list[SharedPath]) -> int:
+    """Write a portion to each folder, and return the number of all rows."""
     spark = rows.sparkSession
     count, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     first, last = first or date.min, last or date.min
@@ -64,6 +67,7 @@ def _write_portions(rows: DataFrame, arrival: str, folders: list[SharedPath]) ->
         rows.where(span).write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
 
     side_by_side(spark, *[partial(write, span, folder) for span, folder in zip(spans, folders, strict=True)])
+    return count
 
 
 def _spans(moment: Column, ends: list[Column]) -> list[Column]:

@@ -57,6 +57,7 @@ def track_genre_days(votes: DataFrame, movie_genres: DataFrame, store: TableStor
 
 
 def daily_genre_ratings(store: TableStore) -> DataFrame:
+    """Number and mean of the votes per genre and day on which they were cast."""
     mean = ratio("rating_sum", "vote_count").alias("avg_rating")
     return store.read(GENRE_DAYS).select("genre_name", "rated_on", "vote_count", mean)
 
@@ -127,7 +128,6 @@ def _counts_by_day(classified: DataFrame) -> DataFrame:
 
 
 def delivery_quality(store: TableStore) -> DataFrame:
-    status = (
-        F.when(F.expr("out_of_bounds > 0"), FAIL).when(F.expr("missing + unknown_movie > 0"), WARN).otherwise(PASS)
-    )
+    """Each delivery day's counts and status: ratings out of bounds fail it, and the other faults warn."""
+    status = F.when(F.expr("out_of_bounds > 0"), FAIL).when(F.expr("missing + unknown_movie > 0"), WARN).otherwise(PASS)
     return store.read(DELIVERY_DAYS).withColumn("status", status)

@@ -12,7 +12,7 @@ from reelmart.functions.dates import utc_now
 from reelmart.operators import dimensions, movies
 from reelmart.operators.facts import LOAD_ORDER
 from reelmart.operators.latest import latest_per_key
-from reelmart.schemas import BIGINT, DATE, DIM_MOVIE, DOUBLE, MONEY, MONEY_TOTAL, RATING, TEXT, UTC_TIME, declare
+from reelmart.schemas import BIGINT, DATE, DIM_MOVIE, DOUBLE, INT, MONEY, MONEY_TOTAL, RATING, TEXT, UTC_TIME, declare
 from reelmart.scratch import checkpoint
 from reelmart.sources.feed import cpi_observations
 from reelmart.sources.store import TableStore, Transaction
@@ -21,17 +21,17 @@ from reelmart.streaming.sinks import KeyedTable, add_to_sums, into_store
 # The movie dimension, with the update that each row last took. Both are null on untouched rows.
 LIVE_DIM_MOVIE = declare(DIM_MOVIE.name, **DIM_MOVIE.types, last_batch_date=DATE, last_update_id=BIGINT)
 
-CPI_MONTHS = KeyedTable(
-    declare(
-        "cpi_months",
-        year_month=TEXT,
-        cpi_value=DOUBLE,
-        record_id=BIGINT,
-        times_reported=BIGINT,
-        min_value=DOUBLE,
-        max_value=DOUBLE,
-    ),
-    keys=["year_month"],
+# Each month's newest observation, and a summary of all of them.
+CPI_MONTHS = declare(
+    "cpi_months",
+    year_month=TEXT,
+    cpi_value=DOUBLE,
+    landed_at=UTC_TIME,
+    record_id=BIGINT,
+    obs_no=INT,
+    times_reported=BIGINT,
+    min_value=DOUBLE,
+    max_value=DOUBLE,
 )
 
 # Each movie's newest fact, with the measures of the fact that it replaced.
@@ -82,24 +82,33 @@ def upsert_movies(updates: DataFrame, dim_movie: DataFrame, store: TableStore) -
 
 
 def live_movies(store: TableStore) -> DataFrame:
+    """The movie dimension with the id of the update that each row last took."""
     return store.read(LIVE_DIM_MOVIE).drop("created_at", "last_batch_date")
 
 
 def track_cpi(feed: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``CPI_MONTHS`` current: the newest value of each month, and the range of its revisions."""
-    newest = F.max(F.struct("landed_at", "record_id", "obs_no", "cpi_value"))
-    months = (
-        cpi_observations(feed)
-        .groupBy("year_month")
-        .agg(
-            newest["cpi_value"].alias("cpi_value"),
-            newest["record_id"].alias("record_id"),
-            F.count("*").alias("times_reported"),
-            F.min("cpi_value").alias("min_value"),
-            F.max("cpi_value").alias("max_value"),
+    """Keep ``CPI_MONTHS`` current. It has one row per month, so the table itself is all the state there is."""
+
+    def apply(batch: DataFrame, tables: Transaction) -> None:
+        reported = batch.selectExpr("*", "1L AS times_reported", "cpi_value AS min_value", "cpi_value AS max_value")
+        months = (
+            reported.unionByName(tables.read(CPI_MONTHS))
+            .groupBy("year_month")
+            .agg(
+                F.max(F.struct("landed_at", "record_id", "obs_no", "cpi_value")).alias("newest"),
+                F.sum("times_reported").alias("times_reported"),
+                F.min("min_value").alias("min_value"),
+                F.max("max_value").alias("max_value"),
+            )
         )
-    )
-    return into_store(months, store, CPI_MONTHS.upsert)
+        tables.overwrite(CPI_MONTHS, months.select("*", "newest.*"))
+
+    return into_store(cpi_observations(feed), store, apply)
+
+
+def current_cpi(store: TableStore) -> DataFrame:
+    """The newest value of each month, and the range of its revisions."""
+    return store.read(CPI_MONTHS).drop("landed_at", "obs_no")
 
 
 def track_genre_revenue(facts: DataFrame, movie_genres: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -142,6 +151,7 @@ def _signed_changes(counted: DataFrame) -> DataFrame:
 
 
 def genre_revenue(store: TableStore) -> DataFrame:
+    """Totals and means of the genres that have a movie with revenue."""
     return (
         store.read(GENRE_TOTALS)
         .where("movie_count > 0")

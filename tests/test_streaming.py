@@ -70,6 +70,18 @@ def test_only_the_newest_fact_counts_whenever_it_arrives(spark, tmp_path):
     assert stream.receive(fact(7, 1)) == []
 
 
+def test_neither_a_late_nor_a_broken_response_replaces_a_newer_index_value(spark, tmp_path):
+    # The responses are made up, and the last one is cut short on purpose.
+    def response(day: int, value: str, end: str = "]}") -> tuple:
+        text = f'{{"observations":[{{"date":"2001-01-01","value":"{value}"}}{end}'
+        return day, "cpi", "cpi.json", f"2024-04-0{day} 00:00:00", text
+
+    stream = Stream(spark, tmp_path, STREAM_JOBS["cpi_months"])
+    stream.receive(response(2, "2.5"))
+    months = stream.receive(response(1, "9"), response(3, "."), response(4, "1", end=""))
+    assert months == [("2001-01", 2.5, 2, 2, 2.5, 9.0)]
+
+
 def test_a_vote_that_is_years_late_corrects_its_own_day(spark, tmp_path):
     stream = Stream(spark, tmp_path, STREAM_JOBS["genre_days"])
     stream.receive(vote(10, 2.0), vote(10, 5.0, rated_at="2030-01-01 00:00:00"))
