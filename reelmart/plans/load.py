@@ -43,7 +43,7 @@ def load(processed: Processed, warehouse: Warehouse, batch_id: str, on_step: Ste
         on_step(DIMENSIONS_STAGED)
         side_by_side(
             star.spark,
-            lambda: extend_bridge(star, processed.movie_genres),
+            lambda: extend_bridge(star, delivered_pairs(star, processed.movie_genres)),
             lambda: replace_facts(star, processed.movie_facts, batch_id, loaded_at),
         )
         on_step(FACTS_STAGED)
@@ -72,9 +72,13 @@ def extend_genres(star: Transaction, movie_genres: DataFrame) -> None:
     star.overwrite(DIM_GENRE, dimensions.extended_genres(movie_genres, star.read(DIM_GENRE)))
 
 
-def extend_bridge(star: Transaction, movie_genres: DataFrame) -> DataFrame:
-    """Append the pairs that the bridge lacks, and return them. Movies and genres must be loaded first."""
-    pairs = dimensions.delivered_pairs(movie_genres, star.read(DIM_MOVIE), star.read(DIM_GENRE))
+def delivered_pairs(star: Snapshot, movie_genres: DataFrame) -> DataFrame:
+    """The delivered genres as pairs of keys. Movies and genres must be loaded first."""
+    return dimensions.delivered_pairs(movie_genres, star.read(DIM_MOVIE), star.read(DIM_GENRE))
+
+
+def extend_bridge(star: Transaction, pairs: DataFrame) -> DataFrame:
+    """Append the pairs that the bridge lacks, and return them."""
     return star.append(BRIDGE, dimensions.new_pairs(pairs, star.read(BRIDGE)))
 
 

@@ -124,9 +124,10 @@ def insert_new_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
             lambda: load.merge_movies(star, delivered, utc_now(), key_holders=[DIM_MOVIE, BRIDGE]),
             lambda: load.extend_genres(star, listed),
         )
-        added = load.extend_bridge(star, listed)
+        pairs = materialize(load.delivered_pairs(star, listed))
+        added = load.extend_bridge(star, pairs)
     dim_movie, dim_genre, bridge = map(warehouse.snapshot().read, (DIM_MOVIE, DIM_GENRE, BRIDGE))
-    states = dimensions.pair_states(bridge, dimensions.delivered_pairs(listed, dim_movie, dim_genre), added)
+    states = dimensions.pair_states(bridge, pairs, added)
     return (
         skew_join(states, dim_genre, "genre_key", "left", spread="movie_key")
         .join(dim_movie, "movie_key", "left")
