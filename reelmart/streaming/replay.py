@@ -20,11 +20,13 @@ from reelmart.sources.paths import SharedPath
 PORTIONS = 3
 # A portion is cut into a file per core, so that all cores can read it, unless the files would be smaller than this.
 MIN_ROWS_PER_FILE = 5_000
+# By default Spark silently skips a file that is over a week older than the newest, as a backfill may be.
+MAX_FILE_AGE = "36500d"
 
 
 def watch(spark: SparkSession, inbox_dir: str, schema: T.StructType) -> DataFrame:
     """The Parquet files that land anywhere under ``inbox_dir``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox_dir)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE).parquet(inbox_dir)
 
 
 def replay(

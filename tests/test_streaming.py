@@ -1,3 +1,5 @@
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,6 +91,15 @@ def test_a_vote_that_is_years_late_corrects_its_own_day(spark, tmp_path):
     assert [(str(day), *measures) for _, day, *measures in days] == [("2024-01-01", 2, 2.5), ("2030-01-01", 1, 5.0)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_not_skipped(spark, tmp_path):
+    stream = Stream(spark, tmp_path, STREAM_JOBS["distinct_votes"])
+    stream.receive(vote(10, 2.0))
+    pq.write_table(arrow_table(stream.job.source, [vote(10, 3.0)]), stream.inbox / "backfill.parquet")
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(stream.inbox / "backfill.parquet", (a_year_ago, a_year_ago))
+    assert [rating for _, _, rating, _ in stream.run()] == [2.0, 3.0]
+
+
 def test_every_vote_is_either_accepted_or_quarantined_with_its_class(spark, tmp_path):
     stream = Stream(spark, tmp_path, STREAM_JOBS["vote_checks"])
     stream.receive(vote(10, 9.0), vote(99, None))
