@@ -37,9 +37,12 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._fs.create(self._path, True)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
 
     def create_text(self, text: str) -> None:
         """Make the file appear whole, or raise ``FileExistsError`` if somebody else was first."""
