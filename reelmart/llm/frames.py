@@ -1,0 +1,73 @@
+"""DataFrame steps that several corpus operators share. None of them runs Python on the executors."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.scratch import temporary_folder
+from reelmart.session import shuffle_partitions, sql_settings
+
+Stage = Callable[[DataFrame], DataFrame]
+
+STAGE_SETTINGS = {
+    # Once a table is written nothing needs the shuffles that led to it, and they can be larger than the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function that computes a DataFrame once, into a table in the shared folder, and reads it back.
+
+    The tables outlive any executor and are removed when the block ends.
+    """
+    with temporary_folder(spark, purpose) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = str(folder / uuid.uuid4().hex)
+            with sql_settings(spark, STAGE_SETTINGS):
+                rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` does not have."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def constant_array(records: Sequence, element_type: str) -> Column:
+    """A list of numbers, lists or dicts as one constant, which stays a single plan node however long it is."""
+    return F.from_json(F.lit(json.dumps(records)), f"array<{element_type}>")
+
+
+def constant_table(spark: SparkSession, records: Sequence[dict], fields: str) -> DataFrame:
+    """A list of dicts, whose length the caller has bounded, as a table that joins broadcast."""
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{fields}>"))))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, *, spread: Column | str, keys: DataFrame | None = None
+) -> DataFrame:
+    """An inner join to a table with few rows per ``key``, although one key may hold any share of ``rows``.
+
+    The join is on the key and a salt drawn from ``spread``. A table row is repeated only for the salts that occur
+    with its key, so a rare key costs no more than its rows. Finding these salts reads ``rows`` a second time;
+    ``keys`` may be a cheaper DataFrame with the same keys and spreads.
+    """
+    salt = unused_name(rows, "salt")
+    drawn = F.pmod(F.hash(spread), F.lit(shuffle_partitions(rows.sparkSession)))
+    salts = (rows if keys is None else keys).groupBy(key).agg(F.collect_set(drawn).alias(salt))
+    repeated = table.join(salts, key).withColumn(salt, F.explode(salt))
+    return rows.withColumn(salt, drawn).join(repeated, [key, salt]).drop(salt)
