@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,16 @@ from reelmart.session import shuffle_partitions, sql_settings
 
 Stage = Callable[[DataFrame], DataFrame]
 
-STAGE_SETTINGS = {
-    # Once a table is written nothing needs the shuffles that led to it, and they can be larger than the corpus.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+ARROW_BATCH_BYTES = "16m"
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each write in the block when it ends: they can be larger than the corpus."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BATCH_BYTES,
+    }
+    return sql_settings(spark, settings)
 
 
 @contextmanager
@@ -32,7 +37,7 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = str(folder / uuid.uuid4().hex)
-            with sql_settings(spark, STAGE_SETTINGS):
+            with releasing_shuffles(spark):
                 rows.write.parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(path)
 
