@@ -30,13 +30,14 @@ class OverlapRule:
     """An overlap is a stretch of ``window`` aligned words of which at most ``substitutions`` differ.
 
     The defaults extend the customary rule of 13 equal words by up to three replaced ones between them. Wherever
-    the three fall, one of the default masks avoids them all, so no overlap is missed. An item shorter than the window
-    must occur whole, with proportionally fewer substitutions; one shorter than every mask is no evidence.
+    the three fall, one of the default masks avoids them all, so no overlap is missed. An item with fewer words than
+    that must occur whole, and one with fewer than ``min_item_words`` is too short to be evidence.
     """
 
     masks: tuple[str, ...] = ("111111", "1110111", "11011011")
     window: int = 16
     substitutions: int = 3
+    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"0", "1"} or mask != mask.strip("0") or not mask for mask in self.masks):
@@ -136,13 +137,13 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per window around a hit in which enough words are equal. Bit ``i`` of ``equal`` is context word ``i``."""
     equal = " + ".join(f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in range(rule.reach + rule.window))
     windows = F.array(*(F.lit((2**rule.window - 1) << start).cast("long") for start in range(rule.reach + 1)))
-    compared = f"least(item_length, {rule.window})"
+    needed = F.greatest(F.least("item_length", F.lit(rule.window - rule.substitutions)), F.lit(rule.min_item_words))
     return (
         hits.withColumn("equal", F.expr(equal))
         .withColumn("window", F.explode(windows))
         .withColumn("equal", F.col("equal").bitwiseAND(F.col("window")))
         .withColumn("matched_words", F.bit_count("equal"))
-        .where(f"matched_words >= {compared} - {compared} * {rule.substitutions} div {rule.window}")
+        .where(F.col("matched_words") >= needed)
         .withColumn("start_word", F.expr(f"position - {rule.reach} + bit_count((equal & -equal) - 1)"))
         .withColumn("end_word", F.expr(f"position - {rule.reach} + length(bin(equal))"))
     )
