@@ -27,11 +27,9 @@ CLOSEST_PARTNERS = 2
 TEXTS_PER_SLICE = 1024
 
 
-def link_texts(
-    vectors: DataFrame, similarity: Similarity, stage: Stage, texts_per_slice: int = TEXTS_PER_SLICE
-) -> DataFrame:
+def link_texts(vectors: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """``(node, other)`` for each text that has a near copy with a lower number: ``other`` names its class."""
-    members = stage(_bucket_members(vectors, texts_per_slice))
+    members = stage(_bucket_members(vectors))
     partners = stage(_likely_partners(members, similarity))
     closest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "other"))
     tried = stage(_unordered(partners.withColumn("rank", closest).where(F.col("rank") <= CLOSEST_PARTNERS)))
@@ -45,7 +43,7 @@ def link_texts(
 
     stars = extend(stars, _between_classes(partners, vectors, stars), tried)
     placed = stage(with_class(members, stars))
-    return extend(stars, _remaining_pairs(placed, similarity, texts_per_slice), _unordered(partners))
+    return extend(stars, _remaining_pairs(placed, similarity), _unordered(partners))
 
 
 def with_class(texts: DataFrame, stars: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def with_class(texts: DataFrame, stars: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "node"))
 
 
-def _bucket_members(vectors: DataFrame, texts_per_slice: int) -> DataFrame:
+def _bucket_members(vectors: DataFrame) -> DataFrame:
     """The texts in each bucket that has several. Its ``hub`` is the one whose shingles are the most common."""
     members = vectors.select(
         "node",
@@ -69,7 +67,7 @@ def _bucket_members(vectors: DataFrame, texts_per_slice: int) -> DataFrame:
         F.count("*").alias("size"), F.min(F.struct("rarity", "text"))["text"].alias("hub")
     )
     shared = look_up(members.drop("rarity"), buckets.where("size > 1"), "bucket", spread="node")
-    return shared.withColumn("slices", _slice_count("size", texts_per_slice)).drop("size")
+    return shared.withColumn("slices", _slice_count("size")).drop("size")
 
 
 def _likely_partners(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,14 +83,14 @@ def _between_classes(pairs: DataFrame, vectors: DataFrame, stars: DataFrame) ->
     return with_class(look_up(pairs, classes, "other", spread="node"), stars).where("label != other_label")
 
 
-def _remaining_pairs(members: DataFrame, similarity: Similarity, texts_per_slice: int) -> DataFrame:
+def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each text outside its bucket's largest class with the bucket's other classes, in tiles of bounded size."""
     class_sizes = members.groupBy("bucket", "label").count()
     buckets = class_sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "label"))["label"].alias("largest"), (F.sum("count") - F.max("count")).alias("outside")
     )
     open_members = look_up(members, buckets.where("outside > 0"), "bucket", spread="node")
-    open_members = open_members.withColumn("outer_slices", _slice_count("outside", texts_per_slice))
+    open_members = open_members.withColumn("outer_slices", _slice_count("outside"))
     outsiders = open_members.where("label != largest").select(
         "bucket", "text", "label", _slice_of("outer_slices").alias("row"), _all_of("slices").alias("column")
     )
@@ -133,8 +131,8 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
 
 
-def _slice_count(size: str, texts_per_slice: int) -> Column:
-    return F.ceil(F.col(size) / texts_per_slice)
+def _slice_count(size: str) -> Column:
+    return F.ceil(F.col(size) / TEXTS_PER_SLICE)
 
 
 def _slice_of(slices: str) -> Column:

@@ -5,18 +5,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import across_all_cores
 from reelmart.llm import recipe
 from reelmart.llm.decontamination import flag_contaminated
 from reelmart.llm.language import fit_language_model, identify_language
+from reelmart.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED
+from reelmart.llm.licenses import scan_licenses
 from reelmart.llm.near_duplicates import near_duplicate_classes
+from reelmart.llm.secret_scan import BASE_RULES, scan_secrets
 from reelmart.llm.sharding import assign_shards, stored_size
+from reelmart.llm.top_k import quantized, top_k_inner_product
+from reelmart.llm.training_order import write_training_shards
+from reelmart.llm.url_filter import judge_urls
+from reelmart.llm.vocabulary import Vocabulary
+from reelmart.scratch import new_folder
+from reelmart.sources.paths import SharedPath
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+QUANTIZATION_SCALE = 256
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +47,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", "held_out", "language.lang AS lang_pred", "language.score", "language.family")
 
 
+def training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as shuffled token shards to the shared folder, and return the index of their sequences.
+
+    ``tokenizer_dir`` is a local folder with the vocabulary file; it defaults to the variable ``TOKENIZER_DIR``.
+    """
+    vocabulary_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], recipe.VOCABULARY_FILE)
+    vocabulary = Vocabulary.load(spark, f"file://{vocabulary_file.absolute()}")
+    folder = new_folder(spark, "training-shards")
+    docs = read_table(spark, tables_dir, "documents")
+    shards = write_training_shards(docs, vocabulary, folder, key=recipe.SHUFFLE_KEY)
+    SharedPath(spark, folder).remove_at_exit()
+    documents = {"first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")}
+    return shards.index(spark).withColumns(documents | {"n_docs": F.size("doc_ids")}).drop("doc_ids")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot, for shards of equal bytes that keep equal texts together."""
     manifest = read_table(spark, tables_dir, "documents").select(
@@ -49,6 +79,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, after rounding down to 1/256."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", QUANTIZATION_SCALE).alias("vector"))
+    return top_k_inner_product(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_table(spark, tables_dir, "documents"))
@@ -58,10 +95,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, whether it holds a passage of a benchmark item, and of which items and where."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
-    spans = F.transform("overlaps", lambda found: F.concat_ws(":", found.item_id, found.start_word, found.end_word))
-    return flag_contaminated(docs, benchmark).select(
-        "doc_id", "contaminated", F.size("overlaps").alias("n_items"), F.array_join(spans, ",").alias("overlaps")
-    )
+    spans = _listed(F.col("overlaps"), "item_id", "start_word", "end_word")
+    flagged = flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", F.size("overlaps").alias("n_items"), spans.alias("overlaps"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the rules, or else by the path templates learned from their verdicts."""
+    judged = judge_urls(read_table(spark, tables_dir, "pages"), recipe.URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +111,38 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     mixed = recipe.plan_source_mix(docs).with_copies(docs, recipe.MIX_BUDGET)
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, the strictest of their categories, their best coverage and their spans."""
+    scanned = scan_licenses(across_all_cores(read_table(spark, tables_dir, "documents")))
+    categories = [F.when(F.array_contains("licenses.category", c), c) for c in (RESTRICTED, COPYLEFT, PERMISSIVE)]
+    return scanned.select(
+        "doc_id",
+        F.size("licenses").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("licenses"),
+        F.coalesce(*categories).alias("category"),
+        F.array_max("licenses.coverage").alias("coverage"),
+        _listed(F.col("licenses"), "license", "start", "end").alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's spans that look like credentials, with counts and a digest of those found by the base rules."""
+    scanned = scan_secrets(across_all_cores(read_table(spark, tables_dir, "documents")))
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_listed(of_kind(*base_kinds), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def _listed(records: Column, *fields: str) -> Column:
+    """An array of structs as text: fields joined by colons, records by commas."""
+    return F.array_join(F.transform(records, lambda record: F.concat_ws(":", *(record[name] for name in fields))), ",")

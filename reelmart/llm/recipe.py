@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.mixing import MixPlan, Source, plan_mix
+from reelmart.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 # Below this score the language vote was little better than a toss-up.
 MIN_LANGUAGE_SCORE = 0.5
@@ -17,6 +18,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_REPEATS = 2
 SHARDS = 8
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SHUFFLE_KEY = "epoch-1"
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def plan_source_mix(docs: DataFrame) -> MixPlan:
