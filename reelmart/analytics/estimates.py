@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import types as T
 
 from reelmart.functions.dates import month_key
 from reelmart.operators import facts
+from reelmart.operators.frequent import frequent_values
 from reelmart.operators.ratings import join_movies
 from reelmart.schemas import MONEY, TEXT, declare
 from reelmart.scratch import materialize
@@ -25,10 +25,6 @@ AUDIENCE_SKETCH_BITS = 14
 SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 2000
-# Counters kept per possible heavy hitter. The error is then at most 3.5 / 16 of the reporting threshold.
-COUNTERS_PER_HEAVY_HITTER = 16
-# Task sketches are first merged in this many groups, so that no single task has to merge them all.
-MERGE_GROUPS = 64
 
 
 def save_audience_sketches(ratings: DataFrame, star: Tables, folder: ParquetFolder) -> DataFrame:
@@ -71,20 +67,5 @@ def most_rated(ratings: DataFrame, share: float = 0.001) -> DataFrame:
 
     Memory and shuffle depend on ``share`` only, not on the number of movies.
     """
-    counters = math.ceil(COUNTERS_PER_HEAVY_HITTER / share)
-    candidates = math.ceil(2 / share)
-    partial = (
-        ratings.where("movie_id IS NOT NULL")
-        .select("movie_id", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"), F.count("*").alias("votes"))
-    )
-    # Grouping by a constant gives no row for no votes; an empty sketch could not be read.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("votes").alias("total_votes")
-    )
-    return (
-        merged.selectExpr(f"explode(approx_top_k_estimate(sketch, {candidates})) AS top", "total_votes")
-        .selectExpr("top.item AS movie_id", "top.count AS vote_estimate", "total_votes")
-        .where(F.col("vote_estimate") >= F.col("total_votes") * (0.75 * share))
-    )
+    frequent = frequent_values(ratings.where("movie_id IS NOT NULL"), "movie_id", share)
+    return frequent.toDF("movie_id", "vote_estimate", "total_votes")

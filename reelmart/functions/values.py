@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sources write 0 or a token amount for unknown money; only amounts above this are believed.
@@ -20,6 +20,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` does not have."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def non_empty(text: Column | str) -> Column:
     """Null for empty text. White space is not empty."""
     return F.nullif(text, F.lit(""))

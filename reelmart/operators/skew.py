@@ -13,13 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelmart.functions.values import unused_name
+from reelmart.operators.frequent import MIN_SHARE, frequent_values
 from reelmart.session import fits_broadcast, shuffle_partitions
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
 # Hot keys are cut into slices so small that this many of them fill an average shuffle partition.
 SLICES_PER_PARTITION = 8
+# A key is hot if it fills this share of an average shuffle partition.
+HOT_SHARE = 0.5
 
 
 def skew_join(
@@ -29,20 +34,48 @@ def skew_join(
 
     ``spread`` deals out the rows of a hot key. It must differ between them, and be the same for a row
     when its task is run again; a surrogate key is ideal. If both sides are too large to broadcast, the keys
-    of ``rows`` are counted right away.
+    of ``rows`` are sketched right away.
+
+    Both sides recognise a hot key by its hash. Key types whose equal values can have different hashes, such as
+    collated text, are therefore refused at any size; ``look_up`` takes those.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"A {how} join would return the table's repeated rows; use one of {JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if not _hash_alike(rows.schema[key].dataType, table.schema[key].dataType):
+            raise TypeError(f"Equal values of {key} may have different hashes, so it cannot be salted")
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     hot = HotKeys.find(rows, keys, shuffle_partitions(rows.sparkSession))
     return hot.salt(rows, spread).join(hot.repeat(table), hot.join_keys, how).drop(SALT)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, *, spread: Column | str, keys: DataFrame | None = None
+) -> DataFrame:
+    """An inner join to a table with few rows per ``key``, for keys of any type. Unlike ``skew_join`` it is lazy.
+
+    Every row is salted by ``spread``. A table row is repeated only for the salts that occur with its key, so a rare
+    key costs no more than its rows. Finding these salts reads ``rows`` a second time; ``keys`` may be a cheaper
+    DataFrame with the same keys and spreads.
+    """
+    salt = unused_name(rows, "salt")
+    drawn = F.pmod(F.hash(spread), F.lit(shuffle_partitions(rows.sparkSession)))
+    salts = (rows if keys is None else keys).groupBy(key).agg(F.collect_set(drawn).alias(salt))
+    repeated = table.join(salts, key).withColumn(salt, F.explode(salt))
+    return rows.withColumn(salt, drawn).join(repeated, [key, salt]).drop(salt)
+
+
+def _hash_alike(first: T.DataType, second: T.DataType) -> bool:
+    if isinstance(first, T.IntegralType) and isinstance(second, T.IntegralType):
+        return True
+    return first.simpleString() == second.simpleString() and " collate " not in first.simpleString()
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill more than a slice, as hashes listed under the number of slices that each is cut into.
+    """The hot keys, as hashes listed under the number of slices that each is cut into.
 
     A null key has a hash like any other. A cold key that shares a hash with a hot one is salted too, which
     changes no result.
@@ -54,15 +87,13 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], partitions: int) -> HotKeys:
-        """Count the keys. Fewer can be hot than there are slices, however many rows there are."""
-        all_slices = SLICES_PER_PARTITION * partitions
+        """Sketch the keys in one pass. Only a few per partition can be hot, however many rows there are."""
         # A hash depends on the type, so the other side's keys are hashed in the types of this one.
         typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
         key_hash = f"xxhash64({', '.join(typed_keys)})"
-        counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-        filled = F.col("count") / counts.agg(F.sum("count")).scalar() * all_slices
-        hashes_by_slices = defaultdict(list)
-        for hot_hash, slices in counts.where(filled > 1).select("key_hash", filled).collect():
+        share, hashes_by_slices = max(HOT_SHARE / partitions, MIN_SHARE), defaultdict(list)
+        for hot_hash, count, total in frequent_values(rows, key_hash, share).collect():
+            slices = count / total * partitions * SLICES_PER_PARTITION
             hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hot_hash)
         return cls(keys, key_hash, dict(hashes_by_slices))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import skew_join
+from reelmart.operators.skew import look_up
 from reelmart.scratch import materialize
 
 # Under this collation, texts are equal if they differ only in case or in Unicode form.
@@ -26,7 +26,7 @@ def spelling_variants(movie_genres: DataFrame) -> DataFrame:
         F.max("movie_count").alias("usual_movie_count"),
     )
     return (
-        skew_join(names, usual, "loose_name", spread="genre_name")
+        look_up(names, usual, "loose_name", spread="genre_name")
         .where("genre_name <> usual_name")
         .select("genre_name", "movie_count", "usual_name", "usual_movie_count")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import ordering
 from reelmart.operators.ratings import join_movies
-from reelmart.operators.skew import skew_join
+from reelmart.operators.skew import look_up, skew_join
+from reelmart.quality.genres import spelling_variants
 from reelmart.session import sql_settings
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +50,32 @@ def test_joins_that_salting_would_falsify_are_refused(rows, table):
         skew_join(rows, table, "key", "full", spread="id")
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("own_type, other_type", [("string COLLATE UNICODE_CI",) * 2, ("string", "int")])
+def test_keys_whose_hashes_disagree_with_their_equality_are_refused_at_any_size(
+    spark, rows, table, threshold, own_type, other_type
+):
+    sides = rows.selectExpr("id", f"CAST(key AS {own_type})"), table.selectExpr(f"CAST(key AS {other_type})")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), pytest.raises(TypeError):
+        skew_join(*sides, "key", spread="id")
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_no_spelling_is_lost_on_a_collated_key(spark, threshold):
+    listed = [(movie_id, f"Film Noir{group}") for group in range(10) for movie_id in range(5)]
+    listed += [(9, f"film{gap}noir{group}") for group in range(10) for gap in (" ", "  ", "\t", "\N{NO-BREAK SPACE}")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.shuffle.partitions": "200"}
+    with sql_settings(spark, settings):
+        assert spelling_variants(spark.createDataFrame(listed, "movie_id long, genre_name string")).count() == 40
+
+
+def test_a_look_up_equals_a_plain_join_and_spreads_a_hot_key(spark, rows, table):
+    with sql_settings(spark, MANY_PARTITIONS):
+        joined = look_up(rows, table, "key", spread="id")
+        assert rows_of(joined) == rows_of(rows.join(table, "key"))
+        assert largest_share(joined) < 0.2 < largest_share(rows.join(table, "key")) / 3
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(spark, rows, table):
     with sql_settings(spark, MANY_PARTITIONS):
         assert largest_share(rows.join(table, "key", "left")) > 1 / 3
