@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.session import runs_in_one_process
+from reelmart.session import runs_in_one_process, sql_settings
 from reelmart.sources.paths import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one by default."""
@@ -63,6 +65,25 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each write in the block as soon as it ends, and not at some later collection."""
+    return sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function like ``materialize``, whose tables are removed when the block ends."""
+    with temporary_folder(spark, purpose) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = str(folder / uuid.uuid4().hex)
+            with releasing_shuffles(spark):
+                rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes. Lost partitions are computed again."""
