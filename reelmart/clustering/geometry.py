@@ -39,6 +39,14 @@ def with_nearest(rows: DataFrame, distances: Mapping[int, str], name: str) -> Da
     )
 
 
+def pushed_on(centres: Sequence[Point], earlier: Sequence[Point], momentum: float) -> list[Point]:
+    """The centres, each moved further by ``momentum`` times its step from where it was earlier."""
+    return [
+        tuple(now + momentum * (now - then) for now, then in zip(centre, old, strict=True))
+        for centre, old in zip(centres, earlier, strict=True)
+    ]
+
+
 def ranks(values: Sequence[float]) -> list[int]:
     """Each value's place in ascending order, from 0. Ties go to the earlier one."""
     order = sorted(range(len(values)), key=values.__getitem__)

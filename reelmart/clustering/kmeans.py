@@ -1,11 +1,12 @@
-"""Lloyd's iterations over all points.
+"""Lloyd's iterations over all points, until no point moves.
 
-An iteration is one aggregation, shared by any number of fits. Only one row per cluster leaves the executors.
+A pass is one aggregation, shared by any number of fits. Only one row per cluster leaves the executors. Centres tend
+to creep in one direction for many iterations, so a pass also tries them further along their last step and goes on
+from the cheapest trial. That takes about half the passes.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -13,14 +14,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.clustering.geometry import Point, per_feature, ranks, squared_distance, with_nearest
+from reelmart.clustering.geometry import Point, per_feature, pushed_on, ranks, squared_distance, with_nearest
+from reelmart.functions.constants import constant_array
 from reelmart.functions.draws import Draws
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 100
-# A fit has settled once an iteration would move at most this share of the points.
-TOLERANCE = 0.01
+# Every pass lowers the cost, so a fit ends by itself. This only guards against a cycle caused by rounding.
+MAX_PASSES = 1000
+# The trials of a pass, as multiples of the last step. The first is the plain iteration.
+MOMENTA = (0, 1, 3)
 # Squared distances below this are rounding noise between a point and the mean of its own copies.
 SAME_POINT = 1e-22
 
@@ -29,8 +32,8 @@ SAME_POINT = 1e-22
 class Cluster:
     """The points nearest to ``centre``.
 
-    ``cost`` sums their squared distances to their ``mean``, and ``newcomers`` counts those that were
-    nearest to another centre in the iteration before.
+    ``cost`` sums their squared distances to their ``mean``, and ``checksum`` tells whether they are the same points
+    as in another pass.
     """
 
     centre: Point
@@ -38,7 +41,7 @@ class Cluster:
     size: int
     cost: float
     rank_value: float
-    newcomers: int
+    checksum: int
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,9 @@ class Clustering:
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a struct with the label, size, rank_value and mean of each row's cluster; null if a feature is."""
         labels = ranks([cluster.rank_value for cluster in self.clusters])
-        described = _constant(
+        described = constant_array(
             [{"label": label, **vars(cluster)} for label, cluster in zip(labels, self.clusters, strict=True)],
-            "array<struct<label: int, size: bigint, rank_value: double, mean: array<double>>>",
+            "struct<label: int, size: bigint, rank_value: double, mean: array<double>>",
         )
         distances = [squared_distance(self.features, cluster.centre) for cluster in self.clusters]
         nearest = with_nearest(rows, dict(enumerate(distances)), name)
@@ -66,75 +69,70 @@ class Clustering:
 
 @dataclass
 class _Fit:
-    """A fit in progress: the centres to try next, those tried last, and the clusters that these gave."""
+    """A fit in progress: its clusters so far, the centres to try next, and where these were one step earlier."""
 
     centres: list[Point]
-    previous: list[Point] | None = None
-    clusters: list[Cluster] = field(default_factory=list)
+    earlier: list[Point] | None = None
+    clusters: dict[int, Cluster] = field(default_factory=dict)
     settled: bool = False
 
-
-def cluster_summary(features: Sequence[str]) -> list[Column]:
-    """Aggregates that describe a cluster's points: size, newcomers, rank_value and mean."""
-    return [
-        F.expr("count(*) AS size"),
-        F.expr("count_if(cluster <> cluster_before) AS newcomers"),
-        F.expr("avg(rank_value) AS rank_value"),
-        F.expr(f"{per_feature('avg', features)} AS mean"),
-    ]
+    def trials(self) -> list[list[Point]]:
+        if not self.earlier:
+            return [self.centres]
+        return [pushed_on(self.centres, self.earlier, momentum) for momentum in MOMENTA]
 
 
 class KMeans:
-    """Fits on ``points``, whose ``features`` are not null. The points are read once per iteration."""
+    """Fits on ``points``, which have a unique ``key`` and non-null ``features``. Cache them: each pass reads them."""
 
-    def __init__(self, points: DataFrame, features: Sequence[str], rank_by: str):
-        self.points = points.select(*features, F.col(rank_by).alias("rank_value"))
+    def __init__(self, points: DataFrame, key: str, features: Sequence[str], rank_by: str):
+        self.points = points.select(*features, F.col(rank_by).alias("rank_value"), F.xxhash64(key).alias("checksum"))
         self.features = features
 
     def fit(self, starts: Sequence[Sequence[Point]], seed: int) -> list[Clustering]:
-        """Iterate from each start until the fit has settled. A centre without points is drawn anew."""
-        fits = self._iterate(starts, seed, MAX_ITERATIONS, TOLERANCE)
+        """Iterate from each start until one more iteration moves no point. A centre without points is drawn anew."""
+        fits = self._iterate(starts, seed, MAX_PASSES)
         if not all(fit.settled for fit in fits):
-            log.warning("K-means has not settled in %d iterations", MAX_ITERATIONS)
-        return [Clustering(self.features, fit.clusters) for fit in fits]
+            log.warning("K-means has not settled in %d passes", MAX_PASSES)
+        return [Clustering(self.features, list(fit.clusters.values())) for fit in fits]
 
     def run(self, start: Sequence[Point], iterations: int) -> Clustering:
         """The outcome of a fixed number of plain iterations. A centre without points stays in place."""
-        (fit,) = self._iterate([start], None, iterations, tolerance=0)
-        return Clustering(self.features, fit.clusters)
+        (fit,) = self._iterate([start], None, iterations)
+        return Clustering(self.features, list(fit.clusters.values()))
+
+    def drawn_start(self, k: int, seed: int) -> list[Point]:
+        """Up to k points drawn as k-means++ does, after the origin. Any prefix is such a start for a smaller k."""
+        return self._draw_centres([(0.0,) * len(self.features)], k, seed)
 
-    def _iterate(
-        self, starts: Sequence[Sequence[Point]], seed: int | None, iterations: int, tolerance: float
-    ) -> list[_Fit]:
+    def _iterate(self, starts: Sequence[Sequence[Point]], seed: int | None, passes: int) -> list[_Fit]:
         fits = [_Fit(list(start), settled=not start) for start in starts]
-        for _ in range(iterations):
-            running = [fit for fit in fits if not fit.settled]
+        for _ in range(passes):
+            running = [(fit, fit.trials()) for fit in fits if not fit.settled]
             if not running:
                 break
-            for fit, found in zip(running, self._clusters_around(running), strict=True):
-                self._advance(fit, found, seed, tolerance)
+            outcomes = iter(self._clusters_around([centres for _, trials in running for centres in trials]))
+            for fit, trials in running:
+                self._advance(fit, [next(outcomes) for _ in trials], seed)
         return fits
 
-    def _advance(self, fit: _Fit, found: dict[int, Cluster], seed: int | None, tolerance: float) -> None:
-        """Move the centres to the means of their clusters, unless that last changed next to nothing."""
-        clusters = list(found.values())
-        moved_share = sum(cluster.newcomers for cluster in clusters) / sum(cluster.size for cluster in clusters)
-        if fit.previous and moved_share <= tolerance:
-            fit.settled = True
-            return
-        fit.clusters = clusters
-        if seed is not None and len(clusters) < len(fit.centres):
-            fit.previous = None
-            fit.centres = self._draw_centres([cluster.mean for cluster in clusters], len(fit.centres), seed)
-        else:
-            fit.previous = fit.centres
+    def _advance(self, fit: _Fit, outcomes: list[dict[int, Cluster]], seed: int | None) -> None:
+        """Go on from the cheapest trial, unless the plain one moved no point. Without a seed all steps are plain."""
+        plain, *pushed = outcomes
+        k, last = len(fit.centres), fit.clusters
+        fit.settled = _membership(plain) == _membership(last)
+        rivals = [] if fit.settled else [found for found in pushed if len(found) == k]
+        found = fit.clusters = min([plain, *rivals], key=lambda trial: sum(cluster.cost for cluster in trial.values()))
+        if seed is None:
             fit.centres = [found[number].mean if number in found else old for number, old in enumerate(fit.centres)]
+        elif not fit.settled:
+            fit.earlier = [cluster.mean for cluster in last.values()] if len(last) == len(found) == k else None
+            fit.centres = self._draw_centres([cluster.mean for cluster in found.values()], k, seed)
 
     def _draw_centres(self, centres: list[Point], k: int, seed: int) -> list[Point]:
         """Add centres up to k as k-means++ does. There are fewer only if every point is a centre already."""
-        draws = Draws(seed, *[F.round(name, 6) for name in self.features])
-        gap = F.col("centre_distance")
         while len(centres) < k:
+            draws, gap = Draws(seed, "checksum"), F.col("centre_distance")
             distances = {number: squared_distance(self.features, centre) for number, centre in enumerate(centres)}
             candidates = with_nearest(self.points, distances, "centre").where(gap > SAME_POINT)
             first_to_come = F.min_by(F.array(*self.features), draws.exponential(f"centre {len(centres)}", gap))
@@ -144,48 +142,35 @@ class KMeans:
             centres = [*centres, tuple(drawn)]
         return centres
 
-    def _clusters_around(self, fits: Sequence[_Fit]) -> list[dict[int, Cluster]]:
-        """One pass over the points: for each fit, its non-empty clusters by the number of their centre."""
-        variances = F.expr(f"{per_feature('var_pop', self.features)} AS variances")
-        summaries = self._assign(fits).groupBy("fit", "cluster").agg(*cluster_summary(self.features), variances)
-        found: list[dict[int, Cluster]] = [{} for _ in fits]
-        for row in sorted(summaries.collect()):
-            found[row.fit][row.cluster] = Cluster(
-                centre=fits[row.fit].centres[row.cluster],
-                mean=tuple(row.mean),
-                size=row.size,
-                cost=row.size * sum(row.variances),
-                rank_value=row.rank_value,
-                newcomers=row.newcomers,
-            )
+    def _clusters_around(self, trials: Sequence[list[Point]]) -> list[dict[int, Cluster]]:
+        """One pass over the points: for each list of centres, its non-empty clusters by the number of their centre."""
+        variance = " + ".join(f"var_pop({name})" for name in self.features)
+        summary = (
+            f"struct({per_feature('avg', self.features)}, count(*), count(*) * ({variance}), avg(rank_value),"
+            " bit_xor(checksum))"
+        )
+        summaries = self._assign(trials).groupBy("trial", "cluster").agg(F.expr(summary))
+        found: list[dict[int, Cluster]] = [{} for _ in trials]
+        for trial, number, (mean, *totals) in sorted(summaries.collect()):
+            found[trial][number] = Cluster(trials[trial][number], tuple(mean), *totals)
         return found
 
-    def _assign(self, fits: Sequence[_Fit]) -> DataFrame:
-        """One row per point and fit, with its nearest centre now and in the iteration before.
+    def _assign(self, trials: Sequence[list[Point]]) -> DataFrame:
+        """One row per point and trial, with its nearest centre.
 
-        The centres enter as data and not as code, so all iterations reuse one compiled stage. Short lists
+        The centres enter as data and not as code, so all passes reuse one compiled stage. Short lists
         are padded with their last centre, whose copies lose every tie.
         """
-        k, width = max(len(fit.centres) for fit in fits), len(self.features)
-
-        def coordinates(centres: list[Point]) -> list[float]:
-            return [value for centre in centres + centres[-1:] * (k - len(centres)) for value in centre]
-
-        def distances(column: str) -> dict[int, str]:
-            centres = [[f"{column}[{number * width + axis}]" for axis in range(width)] for number in range(k)]
-            return {number: squared_distance(self.features, centre) for number, centre in enumerate(centres)}
-
-        described = _constant(
-            [
-                {"fit": number, "now": coordinates(fit.centres), "before": coordinates(fit.previous or fit.centres)}
-                for number, fit in enumerate(fits)
-            ],
-            "array<struct<fit: int, now: array<double>, before: array<double>>>",
-        )
-        assigned = with_nearest(self.points.select("*", F.inline(described)), distances("now"), "cluster")
-        return with_nearest(assigned, distances("before"), "cluster_before")
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested literal. Spark parses the text once, while it plans."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+        k, width = max(map(len, trials)), len(self.features)
+        padded = [centres + centres[-1:] * (k - len(centres)) for centres in trials]
+        described = constant_array([sum(centres, ()) for centres in padded], "array<double>")
+        distances = {
+            number: squared_distance(self.features, [f"centres[{number * width + axis}]" for axis in range(width)])
+            for number in range(k)
+        }
+        tried = self.points.select("*", F.posexplode(described).alias("trial", "centres"))
+        return with_nearest(tried, distances, "cluster")
+
+
+def _membership(clusters: dict[int, Cluster]) -> set[int]:
+    return {cluster.checksum for cluster in clusters.values()}

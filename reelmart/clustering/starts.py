@@ -1,90 +1,37 @@
-"""Where k-means starts.
-
-Most of Lloyd's iterations only walk the centres to about the right place, and each costs a pass over all
-points. So one pass counts the points into a grid of fixed size, the walk is done on the grid's cells, and
-only the last few iterations are left to be done on the points themselves. MLlib, too, works out its start
-locally from a small weighted summary.
-"""
+"""Where k-means starts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.clustering.geometry import Point
 
-MAX_CELLS = 100_000
-# The inner half of an axis's cells covers this many standard deviations on either side of the mean.
+BINS_PER_SIDE = 2048
+# The inner half of the bins covers this many standard deviations on either side of the mean.
 INNER_REACH = 2
-GRID_ITERATIONS = 200
-RESTARTS = 10
-
-
-@dataclass(frozen=True)
-class Grid:
-    """The mean and the number of the points in every occupied cell."""
-
-    means: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def count(cls, points: DataFrame, features: Sequence[str]) -> Grid:
-        """Summarize standardized points. Cells widen away from the mean, so outliers need no extra ones."""
-        per_side = (int(MAX_CELLS ** (1 / len(features))) - 1) // 2
-        cell = [F.expr(f"floor({name} / (abs({name}) + {INNER_REACH}) * {per_side} + 0.5)") for name in features]
-        cells = sorted(points.groupBy(*cell).agg(*map(F.avg, features), F.count("*")).collect())
-        table = np.array([row[len(features) :] for row in cells]).reshape(-1, len(features) + 1)
-        # The last digits of a mean depend on the order of the rows.
-        return cls(table[:, :-1].round(9), table[:, -1])
-
-    def band_start(self, k: int, axis: int = 0) -> list[Point]:
-        """Where the centres settle from k equally large bands along one feature."""
-        return _as_points(self._settle(self._bands(k, axis))) if len(self.sizes) else []
-
-    def cheapest_start(self, k: int, seed: int) -> list[Point]:
-        """The best of where the centres settle from the bands and from several k-means++ draws."""
-        if not len(self.sizes):
-            return []
-        random = np.random.default_rng(seed)
-        tries = [self._bands(k, 0), *(self._draw(k, random) for _ in range(RESTARTS))]
-        return _as_points(min(map(self._settle, tries), key=lambda centres: round(self._costs(centres).sum(), 6)))
-
-    def _bands(self, k: int, axis: int) -> np.ndarray:
-        order = np.argsort(self.means[:, axis], kind="stable")
-        edges = np.cumsum([0, *self.sizes[order]]) * k / self.sizes.sum()
-        shares = [np.diff(np.clip(edges, band, band + 1)) for band in range(k)]
-        return np.array([np.average(self.means[order], axis=0, weights=share) for share in shares])
-
-    def _draw(self, k: int, random: np.random.Generator) -> np.ndarray:
-        drawn: list[int] = []
-        for _ in range(k):
-            costs = self._costs(self.means[drawn]) if drawn else self.sizes
-            weights = costs if costs.any() else self.sizes
-            drawn.append(random.choice(len(weights), p=weights / weights.sum()))
-        return self.means[drawn]
-
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(GRID_ITERATIONS):
-            nearest = self._distances(centres).argmin(axis=0)
-            moved = centres.copy()
-            for number in np.unique(nearest):
-                members = nearest == number
-                moved[number] = np.average(self.means[members], axis=0, weights=self.sizes[members])
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    def _costs(self, centres: np.ndarray) -> np.ndarray:
-        return self._distances(centres).min(axis=0) * self.sizes
-
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return ((self.means - centres[:, np.newaxis]) ** 2).sum(axis=2)
 
 
-def _as_points(centres: np.ndarray) -> list[Point]:
-    return [tuple(centre) for centre in centres.round(9).tolist()]
+def band_starts(points: DataFrame, features: Sequence[str], ks: Sequence[int]) -> list[list[Point]]:
+    """For each k, the means of k equally large bands of the standardized points along their first feature.
+
+    The bands are cut from a histogram, so no point is sorted. Its bins widen away from the mean, so outliers need
+    no extra ones. Where ties leave fewer than k bands, the last mean is repeated.
+    """
+    first = features[0]
+    bin_no = F.expr(f"floor({first} / (abs({first}) + {INNER_REACH}) * {BINS_PER_SIDE} + 0.5) AS bin")
+    bins = points.groupBy(bin_no).agg(F.count("*").alias("size"), *(F.sum(name).alias(name) for name in features))
+    all_bins = Window.partitionBy("k")
+    middle = F.sum("size").over(all_bins.orderBy("bin")) - F.col("size") / 2
+    bands = (
+        bins.withColumn("k", F.explode(F.lit(sorted(set(ks)))))
+        .withColumn("band", F.floor(F.col("k") * middle / F.sum("size").over(all_bins)))
+        .groupBy("k", "band")
+        .agg(*(F.sum(name) / F.sum("size") for name in features))
+    )
+    means: dict[int, list[Point]] = {k: [] for k in ks}
+    for k, _, *mean in sorted(bands.collect()):
+        means[k].append(tuple(mean))
+    return [means[k] + means[k][-1:] * (k - len(means[k])) for k in ks]

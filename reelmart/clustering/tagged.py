@@ -1,105 +1,161 @@
 """K-means over numeric features plus a 0-or-1 feature for every tag, such as every genre name.
 
 Tags are free text, so there may be any number of them. A centre's coordinate for a tag is the share of
-its cluster that has the tag. These shares stay in a table and meet the points in a join; the tag part of
-a point's squared distance to a centre is then::
+its cluster that has the tag, and these shares stay in a table. The tag part of a point's squared distance
+to a centre is::
 
     (number of its tags) - 2 * (sum of the shares of its tags) + (sum of all squared shares)
+
+That is worked out once per distinct set of tags. The points themselves are cached and never written.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmart.clustering.geometry import Point, ranks, squared_distance, with_nearest
-from reelmart.clustering.kmeans import MAX_ITERATIONS, TOLERANCE, cluster_summary
+from reelmart.clustering.geometry import Point, per_feature, pushed_on, ranks, squared_distance, with_nearest
+from reelmart.clustering.kmeans import MAX_PASSES, MOMENTA
+from reelmart.clustering.starts import band_starts
+from reelmart.functions.constants import constant_array
 from reelmart.functions.draws import Draws
 from reelmart.operators.skew import skew_join
-from reelmart.scratch import materialize
+from reelmart.scratch import Stage, cached, materialize, staging
+
+log = logging.getLogger(__name__)
 
 # Squared distances below this are rounding noise from adding and subtracting the shares of tags.
 SAME_POINT = 1e-12
 
 
+def tagged_labels(
+    points: DataFrame, key: str, features: Sequence[str], rank_by: str, k: int, seed: int, name: str
+) -> DataFrame:
+    """Each unique ``key`` with its cluster, numbered by ascending ``rank_by``, once no point moves any more.
+
+    ``points`` has standardized, non-null ``features`` and an array ``tags``.
+    """
+    tags = F.array_sort(F.array_distinct(F.coalesce("tags", F.array()))).alias("tags")
+    prepared = points.select(key, *features, F.col(rank_by).alias("rank_value"), tags)
+    with cached(prepared), staging(points.sparkSession, "k-means") as stage:
+        members, clusters = _TaggedFit(prepared, key, features, stage).run(k, seed)
+        labels = ranks([cluster.rank_value for cluster in clusters])
+        relabelling = {cluster.cluster: label for cluster, label in zip(clusters, labels, strict=True)}
+        return materialize(members.replace(relabelling, subset="cluster").select(key, F.col("cluster").alias(name)))
+
+
 @dataclass(frozen=True)
 class _Partition:
-    """Points with their ``cluster``, how many members of each cluster have each tag, and a row per cluster."""
+    """A row per non-empty cluster, and a table of ``(cluster, tag, share)``."""
 
-    members: DataFrame
-    tag_counts: DataFrame
     clusters: Sequence[Row]
+    shares: DataFrame
 
     @property
-    def moved_share(self) -> float:
-        return sum(cluster.newcomers for cluster in self.clusters) / sum(cluster.size for cluster in self.clusters)
+    def membership(self) -> list[tuple]:
+        return [(cluster.cluster, cluster.checksum) for cluster in self.clusters]
 
+    @property
+    def explained(self) -> float:
+        """The part of the points' squared lengths that the means account for. The rest is the cost."""
+        return sum(c.size * sum(x * x for x in c.mean) + c.squared_tag_counts / c.size for c in self.clusters)
 
-class TaggedKMeans:
-    """Fits on ``points``, which have a unique ``key``, non-null ``features`` and an array ``tags``."""
-
-    def __init__(self, points: DataFrame, key: str, features: Sequence[str], rank_by: str):
-        tags = F.array_distinct(F.coalesce("tags", F.array())).alias("tags")
-        self.points = points.select(key, *features, F.col(rank_by).alias("rank_value"), tags)
-        self.key = key
-        self.features = features
 
-    def labels(self, start: Sequence[Point], seed: int, name: str) -> DataFrame:
-        """Each key with its cluster, numbered by ascending ``rank_by``. ``start`` has the numeric features only."""
-        partition = self._fit(start, seed)
-        labels = ranks([cluster.rank_value for cluster in partition.clusters])
-        relabelling = {cluster.cluster: label for cluster, label in zip(partition.clusters, labels, strict=True)}
-        return partition.members.replace(relabelling, subset="cluster").select(self.key, F.col("cluster").alias(name))
+class _TaggedFit:
+    def __init__(self, points: DataFrame, key: str, features: Sequence[str], stage: Stage):
+        self.points, self.key, self.features, self.stage = points, key, features, stage
+        self.tag_sets = stage(points.select("tags").distinct().withColumn("tag", F.explode_outer("tags")))
 
-    def _fit(self, start: Sequence[Point], seed: int) -> _Partition:
+    def run(self, k: int, seed: int) -> tuple[DataFrame, Sequence[Row]]:
+        """The points with their final ``cluster``, and a row per cluster."""
+        (start,) = band_starts(self.points, self.features, [k])
         distances = {number: squared_distance(self.features, centre) for number, centre in enumerate(start)}
-        members = with_nearest(self.points, distances, "cluster")
-        partition = self._summarize(members.withColumn("cluster_before", F.col("cluster")))
-        for _ in range(MAX_ITERATIONS if partition.clusters else 0):
-            members = materialize(self._reassign(partition))
-            if empty := set(distances) - {cluster.cluster for cluster in partition.clusters}:
+        members = with_nearest(self.points, distances, "cluster").withColumn("trial", F.lit(0))
+        if not start:
+            return members, []
+        before = now = self._partitions(members)[0]
+        for _ in range(MAX_PASSES):
+            empty = set(distances) - {cluster.cluster for cluster in now.clusters}
+            steady = before is not now and not empty and len(before.clusters) == k
+            members = self._assign(now, before if steady else now, MOMENTA if steady else MOMENTA[:1])
+            if empty:
                 members = self._refill(members, min(empty), seed)
-            following = self._summarize(members)
-            if following.moved_share <= TOLERANCE and len(following.clusters) <= len(partition.clusters):
+            plain, *pushed = self._partitions(members)
+            if plain.membership == now.membership:
                 break
-            partition = following
-        return partition
-
-    def _summarize(self, members: DataFrame) -> _Partition:
-        """One pass. A point is counted under each of its tags, and under a null tag for its whole cluster."""
-        tagged = members.withColumn("tag", F.explode(F.array_prepend("tags", None)))
-        counts = materialize(tagged.groupBy("cluster", "tag").agg(*cluster_summary(self.features)))
-        clusters = counts.groupBy("cluster").agg(
-            *[F.expr(f"max({name}) FILTER (WHERE tag IS NULL) AS {name}") for name in counts.columns[2:]],
-            F.expr("sum(if(tag IS NULL, 0, pow(size, 2))) AS squared_tag_counts"),
+            complete = [trial for trial in pushed if len(trial.clusters) == k]
+            before, now = now, max([plain, *complete], key=lambda trial: trial.explained)
+        else:
+            log.warning("K-means has not settled in %d passes", MAX_PASSES)
+        return members.where("trial = 0"), plain.clusters
+
+    def _partitions(self, members: DataFrame) -> list[_Partition]:
+        """One pass over the points, for all trials. A null tag stands for a whole cluster."""
+        sums = ["size", "rank_value", *self.features]
+        totals = [*(F.sum(name).alias(name) for name in sums), F.bit_xor("checksum").alias("checksum")]
+        counts = self.stage(
+            members.withColumns({"size": F.lit(1), "checksum": F.xxhash64(self.key)})
+            .groupBy("trial", "cluster", "tags")
+            .agg(*totals)
+            .withColumn("tag", F.explode(F.array_prepend("tags", None)))
+            .groupBy("trial", "cluster", "tag")
+            .agg(*totals)
         )
-        tag_counts = counts.where("tag IS NOT NULL").select("tag", "cluster", "size")
-        return _Partition(members, tag_counts, sorted(clusters.collect()))
-
-    def _reassign(self, partition: _Partition) -> DataFrame:
-        """Give each point to the cluster whose mean is nearest."""
-        points = partition.members.selectExpr(*self.points.columns, "cluster AS cluster_before")
-        tagged = points.withColumn("tag", F.explode_outer("tags"))
-
-        def own_shares(cluster: Row) -> Column:
-            tagged_alike = f"sum(if(cluster = {cluster.cluster}, size, 0))"
-            return F.expr(f"{tagged_alike} / {cluster.size} AS shares_{cluster.cluster}")
-
-        def distance(cluster: Row) -> str:
-            squared_shares = cluster.squared_tag_counts / cluster.size**2
-            by_tags = f"size(tags) - 2 * shares_{cluster.cluster} + {squared_shares!r}D"
-            return f"{squared_distance(self.features, cluster.mean)} + ({by_tags})"
-
-        with_shares = (
-            skew_join(tagged, partition.tag_counts, "tag", "left", spread=self.key)
-            .groupBy(*points.columns)
-            .agg(*map(own_shares, partition.clusters))
+        means = [f"if(tag IS NULL, {name} / size, NULL)" for name in self.features]
+        clusters = counts.groupBy("trial", "cluster").agg(
+            F.expr("max(size) AS size"),
+            F.expr("max(checksum) FILTER (WHERE tag IS NULL) AS checksum"),
+            F.expr("max(rank_value / size) FILTER (WHERE tag IS NULL) AS rank_value"),
+            F.expr(f"{per_feature('max', means)} AS mean"),
+            F.expr("sum(if(tag IS NULL, 0, pow(size, 2))) AS squared_tag_counts"),
         )
-        distances = {cluster.cluster: distance(cluster) for cluster in partition.clusters}
-        return with_nearest(with_shares, distances, "cluster").select(*points.columns, "cluster", "cluster_distance")
+        by_trial: dict[int, list[Row]] = {}
+        for cluster in sorted(clusters.collect()):
+            by_trial.setdefault(cluster.trial, []).append(cluster)
+
+        def shares(trial: int) -> DataFrame:
+            size = " ".join(f"WHEN {cluster.cluster} THEN {cluster.size}" for cluster in by_trial[trial])
+            own = counts.where(f"trial = {trial} AND tag IS NOT NULL")
+            return own.selectExpr("cluster", "tag", f"size / CASE cluster {size} END AS share")
+
+        return [_Partition(own_clusters, shares(trial)) for trial, own_clusters in by_trial.items()]
+
+    def _assign(self, now: _Partition, before: _Partition, momenta: Sequence[float]) -> DataFrame:
+        """One row per point and trial, with the nearest of the means after they are pushed on by the trial's momentum."""
+        numbers, width = [cluster.cluster for cluster in now.clusters], len(self.features)
+        means, earlier = ([cluster.mean for cluster in partition.clusters] for partition in (now, before))
+        trials = [
+            {"trial": trial, "centres": [value for centre in pushed_on(means, earlier, momentum) for value in centre]}
+            for trial, momentum in enumerate(momenta)
+        ]
+        distances = {
+            number: squared_distance(self.features, [f"centres[{place * width + axis}]" for axis in range(width)])
+            + f" + by_tags[trial * {len(numbers)} + {place}]"
+            for place, number in enumerate(numbers)
+        }
+        points = skew_join(self.points, self._tag_distances(now, before, momenta), "tags", spread=self.key)
+        tried = points.select("*", F.inline(constant_array(trials, "struct<trial: int, centres: array<double>>")))
+        return with_nearest(tried, distances, "cluster")
+
+    def _tag_distances(self, now: _Partition, before: _Partition, momenta: Sequence[float]) -> DataFrame:
+        """For each distinct set of tags, ``by_tags``: its part of the distance to each centre of each trial."""
+        both = now.shares.selectExpr("*", "share AS step").union(before.shares.selectExpr("cluster", "tag", "0", "-share"))
+        centres = [
+            f"if(cluster = {cluster.cluster}, share + {momentum} * step, 0)"
+            for momentum in momenta
+            for cluster in now.clusters
+        ]
+        by_tag = both.groupBy("tag").agg(F.expr(f"{per_feature('sum', centres)} AS shares"))
+        shares = [f"nvl(shares[{place}], 0)" for place in range(len(centres))]
+        squared = by_tag.selectExpr(per_feature("sum", [f"pow({share}, 2)" for share in shares])).scalar()
+        overlaps = skew_join(self.tag_sets, by_tag, "tag", "left", spread="tags").groupBy("tags")
+        overlaps = overlaps.agg(F.expr(f"{per_feature('sum', shares)} AS overlaps")).withColumn("squared", squared)
+        by_tags = "zip_with(overlaps, squared, (overlap, square) -> size(tags) - 2 * overlap + nvl(square, 0))"
+        return self.stage(overlaps.selectExpr("tags", f"{by_tags} AS by_tags"))
 
     def _refill(self, members: DataFrame, empty: int, seed: int) -> DataFrame:
         """Give an empty cluster a point drawn as k-means++ does, unless every point is a centre already."""

@@ -8,7 +8,8 @@ All functions take the output of ``operators.movies.with_measures``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.ml import clustering as mllib
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from reelmart.clustering.geometry import Point, squared_distance
 from reelmart.clustering.kmeans import Clustering, KMeans
-from reelmart.clustering.starts import Grid
-from reelmart.clustering.tagged import TaggedKMeans
+from reelmart.clustering.starts import band_starts
+from reelmart.clustering.tagged import tagged_labels
 from reelmart.functions.values import TIER_LABELS, genre_names
 from reelmart.operators.ordering import with_position
 from reelmart.operators.scaling import z_scores
@@ -28,6 +29,7 @@ from reelmart.scratch import cached, materialize
 TIER_COUNT = len(TIER_LABELS)
 SEED = 42
 FIXED_ITERATIONS = 20
+DRAWN_STARTS = 2
 # The measures, and the names of their z-scores. The rating comes first: bands are cut along the first feature.
 MEASURES = ("avg_rating", "rating_count", "popularity")
 FEATURES = ("z_rating", "z_count", "z_popularity")
@@ -50,9 +52,8 @@ def with_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> Da
     ``measures`` is read several times, so it should be stored. The label is an expression, not a join.
     """
     scored = standardized(measures)
-    points = scored.where(HAS_MEASURES)
-    start = Grid.count(points, FEATURES).band_start(k)
-    (tiers,) = KMeans(points, FEATURES, "avg_rating").fit([start], seed)
+    with _k_means(scored.where(HAS_MEASURES)) as k_means:
+        (tiers,) = k_means.fit(band_starts(k_means.points, FEATURES, [k]), seed)
     label = F.when(F.expr(HAS_MEASURES), F.col("tier.label"))
     return tiers.assign(scored, "tier").select(*measures.columns, label.alias("rating_cluster"))
 
@@ -60,8 +61,8 @@ def with_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -> Da
 def repeatable_tiers(measures: DataFrame) -> DataFrame:
     """Tiers that any other tool can reproduce: twenty plain iterations from the exact rating terciles."""
     scored = standardized(clusterable(measures))
-    with cached(scored.select(*FEATURES, "avg_rating")) as points:
-        tiers = KMeans(points, FEATURES, "avg_rating").run(_tercile_means(scored), FIXED_ITERATIONS)
+    with _k_means(scored) as k_means:
+        tiers = k_means.run(_tercile_means(scored), FIXED_ITERATIONS)
     return tiers.assign(scored, "tier").selectExpr(
         "movie_id",
         "tier.label AS rating_cluster",
@@ -94,8 +95,7 @@ def extended_tiers(measures: DataFrame, k: int = TIER_COUNT, seed: int = SEED) -
     }
     scores = [F.coalesce(score, F.lit(0.0)).alias(name) for name, score in z_scores(movies, signals).items()]
     points = movies.select("movie_id", "avg_rating", *scores, genre_names("genres").alias("tags"))
-    start = Grid.count(points, list(signals)).band_start(k)
-    return TaggedKMeans(points, "movie_id", list(signals), "avg_rating").labels(start, seed, "rating_cluster")
+    return tagged_labels(points, "movie_id", list(signals), "avg_rating", k, seed, "rating_cluster")
 
 
 def sweep(measures: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int = SEED) -> DataFrame:
@@ -105,8 +105,11 @@ def sweep(measures: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int =
     All fits share their passes over the movies.
     """
     scored = standardized(clusterable(measures))
-    grid = Grid.count(scored, FEATURES)
-    fits = KMeans(scored, FEATURES, "avg_rating").fit([grid.cheapest_start(k, seed) for k in ks], seed)
+    with _k_means(scored) as k_means:
+        bands = band_starts(k_means.points, FEATURES, ks)
+        draws = [k_means.drawn_start(max(ks), seed + number) for number in range(DRAWN_STARTS)]
+        tried = k_means.fit([*bands, *(drawn[:k] for drawn in draws for k in ks)], seed)
+    fits = [min(tried[place :: len(ks)], key=lambda fit: fit.cost) for place in range(len(ks))]
     own_mean = [f"tier.mean[{axis}]" for axis in range(len(FEATURES))]
 
     def outcome(k: int, fit: Clustering) -> DataFrame:
@@ -121,6 +124,12 @@ def sweep(measures: DataFrame, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int =
     return reduce(DataFrame.union, map(outcome, ks, fits))
 
 
+@contextmanager
+def _k_means(scored: DataFrame) -> Iterator[KMeans]:
+    with cached(scored.select("movie_id", *FEATURES, "avg_rating")) as points:
+        yield KMeans(points, "movie_id", FEATURES, "avg_rating")
+
+
 def _tercile_means(scored: DataFrame) -> list[Point]:
     """Mean features of the movies rated up to the first tercile, up to the second, and above it."""
     count = scored.count()

@@ -59,11 +59,11 @@ def measures_of(spark, points: list[tuple]):
     return frame(spark, MOVIE_FACTS, rows).drop("rating_cluster")
 
 
-def test_tiers_are_settled_and_no_costlier_than_equal_thirds(spark, tables_dir):
+def test_one_more_iteration_moves_no_movie_and_the_cost_is_below_that_of_equal_thirds(spark, tables_dir):
     points = Points(tables_dir)
     labels = points.labels_in(models.rating_clusters(spark, tables_dir).toPandas())
     points.assert_numbered_by_rating(labels, 3)
-    assert points.settled_share(labels) >= 0.99
+    assert points.settled_share(labels) == 1
     assert points.cost_against_thirds(labels) <= 1
 
 
@@ -79,7 +79,7 @@ def test_extended_tiers_are_settled_on_all_their_features(spark, tables_dir):
     points.add_budget_decade_and_genres()
     labels = points.labels_in(models.rating_clusters_extended(spark, tables_dir).toPandas())
     points.assert_numbered_by_rating(labels, 3)
-    assert points.settled_share(labels) >= 0.99
+    assert points.settled_share(labels) == 1
     assert points.cost_against_thirds(labels) <= 1
 
 
@@ -90,7 +90,7 @@ def test_the_sweep_reports_true_distances_and_costs(spark, tables_dir):
         labels = points.labels_in(fit)
         distances = points.own_distances(labels)
         points.assert_numbered_by_rating(labels, k)
-        assert points.settled_share(labels) >= 0.99
+        assert points.settled_share(labels) == 1
         np.testing.assert_allclose(fit.sort_values("movie_id").sq_distance, distances, atol=1e-9)
         np.testing.assert_allclose(fit.cost, distances.sum())
         assert distances.sum() <= 0.9 * points.own_distances(labels * 0).sum()
