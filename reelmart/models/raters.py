@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from reelmart.session import fits_broadcast, partitions_for
 RANKING_DAMPING = 5
 FORECAST_DAMPING = 2
 RANKING_ITERATIONS = 10
+FORECAST_ITERATIONS = 2
+MAX_HASHED_OFFSETS = 2_000_000
 
 
 def usable_votes(ratings: DataFrame) -> DataFrame:
@@ -57,23 +60,31 @@ def adjusted_ratings(
     return movies.drop("offset").join(adjusted, "movie_id")
 
 
-def predict_newest_month(ratings: DataFrame, damping: float = FORECAST_DAMPING) -> Evaluated:
+def predict_newest_month(
+    ratings: DataFrame, iterations: int = FORECAST_ITERATIONS, damping: float = FORECAST_DAMPING
+) -> Evaluated:
     """Learn from all earlier months and predict the newest, beside the error of the plain movie means.
 
-    One pass for the movies and one for the users are enough here: more iterations hardly lower the error.
+    An iteration is one pass for the movies' offsets given the users', and one for the users' given the movies'.
     """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
     votes = usable_votes(ratings)
     newest_month = votes.agg(F.trunc(F.max("received_on"), "month").cast("string")).first()[0]
     held_out = F.col("received_on") >= F.lit(newest_month).cast("date")
     train = votes.where(~held_out)
     _, mean, movies = _first_movie_offsets(train, damping)
-    users, actual = side_by_side(
-        ratings.sparkSession,
-        lambda: materialize(join_movies(train, movies).groupBy("user_id").agg(_offset(mean, damping))),
-        lambda: materialize(
-            votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating"))
-        ),
-    )
+    offset = _offset(mean, damping)
+
+    def user_offsets(movie_offsets: DataFrame) -> DataFrame:
+        return materialize(join_movies(train, movie_offsets).groupBy("user_id").agg(offset))
+
+    pairs = votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating"))
+    users, actual = side_by_side(ratings.sparkSession, partial(user_offsets, movies), partial(materialize, pairs))
+    for _ in range(iterations - 1):
+        by_rater = skew_join(train, users, "user_id", spread=vote_spread())
+        movies = materialize(by_rater.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"), offset))
+        users = user_offsets(movies)
 
     movies, users = movies.withColumnRenamed("offset", "movie_offset"), users.withColumnRenamed("offset", "user_offset")
     with_movie = skew_join(actual, movies, "movie_id", "left", spread="user_id")
@@ -110,9 +121,13 @@ class _Layout:
 
     votes: DataFrame
     hot: HotKeys
+    keys_per_partition: float
 
     def join(self, offsets: DataFrame) -> DataFrame:
-        return self.votes.join(self.hot.repeat(offsets).hint("shuffle_hash"), self.hot.join_keys, "left")
+        """Hashing the offsets spares sorting the votes, but only a bounded number of them may be held in a task."""
+        repeated = self.hot.repeat(offsets)
+        strategy = "shuffle_hash" if self.keys_per_partition <= MAX_HASHED_OFFSETS else "merge"
+        return self.votes.join(repeated.hint(strategy), self.hot.join_keys, "left")
 
 
 @contextmanager
@@ -121,4 +136,4 @@ def _laid_out(votes: DataFrame, partitions: int, key: str, then_by: str) -> Iter
     hot = HotKeys.find(votes, [key], partitions)
     partitioned = hot.salt(votes, vote_spread()).repartition(partitions, *hot.join_keys)
     with cached(partitioned.sortWithinPartitions(then_by)) as kept:
-        yield _Layout(kept, hot)
+        yield _Layout(kept, hot, kept.agg(F.approx_count_distinct(key)).first()[0] / partitions)

@@ -35,6 +35,12 @@ def test_predicted_ratings_beat_the_movie_means(spark, request, size):
     assert model.errors.model_rmse < model.errors.baseline_rmse
 
 
+def test_the_default_iterations_lower_the_error_of_a_single_one(spark, large_tables):
+    votes = ParquetFolder(spark, large_tables).read(RAW_RATINGS)
+    once = raters.predict_newest_month(votes, iterations=1)
+    assert raters.predict_newest_month(votes).errors.model_rmse < once.errors.model_rmse
+
+
 def test_held_out_ratings_do_not_affect_predictions(spark, small_tables):
     votes = raters.usable_votes(ParquetFolder(spark, small_tables).read(RAW_RATINGS))
     newest_month = votes.agg(F.trunc(F.max("received_on"), "month")).first()[0]
