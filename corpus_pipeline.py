@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.values import unused_name
 from reelmart.llm import recipe
 from reelmart.llm.decontamination import drop_contaminated
-from reelmart.llm.frames import staging, unused_name
 from reelmart.llm.language import fit_language_model, identify_language
 from reelmart.llm.near_duplicates import drop_near_duplicates
 from reelmart.llm.queries import read_table
 from reelmart.llm.sharding import assign_shards, stored_size
-from reelmart.scratch import materialize
+from reelmart.scratch import materialize, staging
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
