@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import across_all_cores
-from reelmart.llm.frames import look_up, staging, unused_name
-from reelmart.scratch import materialize
+from reelmart.functions.values import unused_name
+from reelmart.operators.bloom import possibly_among
+from reelmart.operators.skew import look_up
+from reelmart.scratch import materialize, staging
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# The Bloom filter is a broadcast table of at most this many 64-bit cells.
-MAX_FILTER_CELLS = 1 << 22
-BITS_PER_SEED = 4
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
         items = _seeds(benchmark.select("item_id", "text"), rule).withColumn("item_context", _context(rule))
         items = stage(items.select("seed", "item_id", "item_context", F.col("length").alias("item_length")).distinct())
         texts = across_all_cores(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
-        likely = _passing_filter(_seeds(texts, rule), items)
+        likely = possibly_among(_seeds(texts, rule), items, "seed", items.count())
         likely = stage(likely.select("seed", "doc_id", "text_hash", "position", _context(rule).alias("context")))
         overlaps = _verified(look_up(likely, items, "seed", spread=F.hash("doc_id", "position")), rule)
         return materialize(
@@ -123,16 +122,6 @@ def _context(rule: OverlapRule) -> Column:
     return F.slice("words", F.col("position") + 1, rule.reach + rule.window)
 
 
-def _passing_filter(seeds: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``seeds`` whose seed may be among the ``known`` ones."""
-    cell = F.pmod("seed", F.lit(min(2 * known.count() + 1, MAX_FILTER_CELLS)))
-    shifts = (64 - 6 * number for number in range(1, BITS_PER_SEED + 1))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in shifts))
-    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
-    present = (cell == F.col("cell")) & (F.col("cell_bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(cells), present, "left_semi")
-
-
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per window around a hit in which enough words are equal. Bit ``i`` of ``equal`` is context word ``i``."""
     equal = " + ".join(f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in range(rule.reach + rule.window))

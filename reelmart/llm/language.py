@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import constant_table
+from reelmart.functions.constants import constant_table
 from reelmart.llm.svm import OneVersusOne, fit_svm
 from reelmart.llm.words import folded_characters
 from reelmart.llm.workers import flat_values, owners_of, per_text

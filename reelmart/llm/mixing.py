@@ -16,8 +16,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.constants import constant_table
+from reelmart.functions.values import unused_name
 from reelmart.llm.cuts import KEY_BITS, Boundary, find_boundaries
-from reelmart.llm.frames import constant_table, staging, unused_name
+from reelmart.scratch import staging
 
 # The plan has a row per source and is broadcast. A corpus with more sources is refused.
 MAX_SOURCES = 100_000

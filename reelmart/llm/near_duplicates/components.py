@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import Stage, look_up
 from reelmart.llm.workers import ship_library
+from reelmart.operators.skew import look_up
+from reelmart.scratch import Stage
 
 LINKS_PER_TASK = 1_000_000
 

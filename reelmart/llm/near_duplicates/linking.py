@@ -18,10 +18,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import Stage, look_up
 from reelmart.llm.near_duplicates.components import connected_components
 from reelmart.llm.near_duplicates.similarity import Similarity, verified
 from reelmart.llm.near_duplicates.tfidf import SKETCH_BITS
+from reelmart.operators.skew import look_up
+from reelmart.scratch import Stage
 
 CLOSEST_PARTNERS = 2
 TEXTS_PER_SLICE = 1024

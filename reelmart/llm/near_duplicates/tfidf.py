@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import Stage
 from reelmart.llm.near_duplicates.similarity import Similarity, weighted_samples
 from reelmart.llm.words import Words, mix
 from reelmart.llm.workers import bounds_of, flat_values, list_array, owners_of, portions
+from reelmart.scratch import Stage
 from reelmart.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelmart.functions.constants import constant_array
 from reelmart.llm.feistel import FeistelPermutation
-from reelmart.llm.frames import constant_array, releasing_shuffles, staging
 from reelmart.llm.vocabulary import Vocabulary
 from reelmart.llm.workers import bounds_of, portions, ship_library
+from reelmart.scratch import releasing_shuffles, staging
 from reelmart.sources.paths import SharedPath
 
 MANIFEST = "manifest.json"

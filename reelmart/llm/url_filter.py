@@ -20,8 +20,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import Stage, constant_table, look_up, staging, unused_name
-from reelmart.scratch import materialize
+from reelmart.functions.constants import constant_table
+from reelmart.functions.values import unused_name
+from reelmart.operators.skew import look_up
+from reelmart.scratch import Stage, materialize, staging
 
 ALLOW, BLOCK = "allow", "block"
 # Rules are broadcast. A longer list is refused.

@@ -5,8 +5,9 @@ from itertools import combinations
 import pytest
 import regex
 
-from reelmart.llm import decontamination, queries
+from reelmart.llm import queries
 from reelmart.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
+from reelmart.operators import bloom
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -68,7 +69,7 @@ def test_the_small_corpus_is_flagged_as_by_trying_all_alignments(spark, small_ta
 
 @pytest.mark.usefixtures("like_a_large_cluster")
 def test_edited_excerpts_are_judged_exactly_even_if_the_filter_lets_everything_pass(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(bloom, "MAX_CELLS", 1)
     draw = random.Random(0)
     items = [(number, prose(length, number)) for number, length in enumerate((8, 11, 14, 15, 16, 30, 50))]
     docs = []

@@ -9,11 +9,11 @@ import regex
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
-from reelmart.llm.frames import staging
 from reelmart.llm.near_duplicates import drop_near_duplicates, linking, near_duplicate_classes
 from reelmart.llm.near_duplicates.components import connected_components
 from reelmart.llm.near_duplicates.similarity import weighted_samples
 from reelmart.llm.words import mix
+from reelmart.scratch import staging
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
