@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The file systems on which a rename is atomic and fails if its target exists.
+EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs")
+
 
 class SharedPath:
     """A path on HDFS, an object store or the local disk, reached through the session's Hadoop settings."""
@@ -33,6 +38,16 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def child_names(self) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
+    def read_start(self, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of the file, unpacked if its name says that it is compressed."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+        codec = codecs.getCodec(self._path)
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -45,17 +60,26 @@ class SharedPath:
         self.write_bytes(text.encode("utf-8"))
 
     def create_text(self, text: str) -> None:
-        """Make the file appear whole, or raise ``FileExistsError`` if somebody else was first."""
+        """Make the file appear whole, or raise ``FileExistsError`` if somebody else was first.
+
+        A finished draft is hard-linked on a local disk and renamed on HDFS, in one atomic step. Other file
+        systems could let two writers succeed, and are refused.
+        """
         draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         draft.write_text(text)
         try:
-            draft.move_to(self)
-        except FileExistsError:
+            location = self._fs.resolvePath(draft._path).toUri()
+            if location.getScheme() == "file":
+                os.link(location.getPath(), f"{os.path.dirname(location.getPath())}/{self._path.getName()}")
+            elif location.getScheme() in EXCLUSIVE_RENAME:
+                draft.move_to(self)
+            else:
+                raise OSError(f"{self} cannot be created atomically; keep it on HDFS or on a mounted disk")
+        finally:
             draft.remove()
-            raise
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename, without ever replacing the target."""
+        """Rename, unless the target exists."""
         if not target.exists() and self._fs.rename(self._path, target._path):
             return
         if target.exists():
@@ -83,10 +107,19 @@ def exclusive_lock(path: SharedPath, holder: str, take_over: bool = False) -> It
         path.create_text(claim)
     except FileExistsError:
         if not take_over:
-            raise AlreadyLocked(f"{path} is held by {path.read_text()}") from None
+            raise AlreadyLocked(f"{path} is held by {_holder(path) or 'a run that has just ended'}") from None
         path.write_text(claim)
     try:
         yield
     finally:
-        if path.exists() and path.read_text() == claim:
+        if _holder(path) == claim:
             path.remove()
+
+
+def _holder(lock: SharedPath) -> str | None:
+    try:
+        return lock.read_text()
+    except Py4JJavaError as error:
+        if "FileNotFoundException" in str(error.java_exception):
+            return None
+        raise

@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 
 from reelmart.schemas import BIGINT, TEXT, declare
@@ -91,3 +94,37 @@ def test_the_run_lock_admits_one_holder_unless_it_is_taken_over(spark, tmp_path)
                 pass
     with warehouse.run_lock("fifth"):
         pass
+
+
+def winners_of_races(contend, count: int = 200) -> list[int]:
+    """How many of two threads succeed, in each race. They meet at a barrier whenever they call ``together``."""
+    barrier = Barrier(2, timeout=60)
+    with ThreadPoolExecutor(2) as pool:
+        return [sum(pool.map(contend, [barrier.wait] * 2)) for _ in range(count)]
+
+
+def test_of_two_runs_that_start_together_exactly_one_gets_the_lock(spark, tmp_path):
+    def contend(together) -> bool:
+        together()
+        try:
+            with Warehouse(spark, str(tmp_path)).run_lock("a racer"):
+                together()
+                return True
+        except AlreadyLocked:
+            together()
+            return False
+
+    assert set(winners_of_races(contend)) == {1}
+
+
+def test_of_two_writers_that_commit_together_exactly_one_wins(store):
+    def contend(together) -> bool:
+        try:
+            with store.transaction():
+                together()
+            return True
+        except ConcurrentWrite:
+            return False
+
+    assert set(winners_of_races(contend)) == {1}
+    assert store.version() == 201
