@@ -13,6 +13,8 @@ from reelmart.functions.values import finite, non_empty
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# A JSON string, with its content as group 1, or a JSON number that is no member name, as group 2.
+JSON_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -40,6 +42,25 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(DECIMAL), finite(text.try_cast(data_type)))
 
 
+def with_marked_scalars(json_text: Column) -> Column:
+    """The JSON with a ``#`` at the end of every string and member name, and every number as a string after a ``#``.
+
+    Spark's parser rounds numbers and reads any value as a string. With the marks, a number keeps its own digits, and
+    strings can be told from all other values. Valid JSON stays valid, and invalid JSON invalid.
+    """
+    return F.regexp_replace(json_text, JSON_SCALAR, '"$1#$2"')
+
+
+def marked_string(value: Column) -> Column:
+    """The content of a marked string; null for any other value."""
+    return F.when(value.endswith("#"), F.left(value, F.length(value) - 1))
+
+
+def marked_number(value: Column) -> Column:
+    """The text of a marked number, or else of a marked string; null for any other value."""
+    return F.coalesce(marked_string(value), F.when(value.startswith("#"), F.substr(value, F.lit(2))))
+
+
 def whole_json_object(text: Column, fields: str) -> Column:
     """The ``fields`` of a text that is one JSON object and nothing more; otherwise null.
 
@@ -51,10 +72,3 @@ def whole_json_object(text: Column, fields: str) -> Column:
     parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", STRICT_JSON)
     intact = F.filter(F.array(parsed), lambda items: F.get(items, 1)["_seal"] == seal)
     return F.get(F.get(intact, 0), 0)
-
-
-def json_member(json_object: Column, name: str, *kinds: str) -> Column:
-    """The text of a variant's member, if it is of one of the SQL types named. A number with an exponent is a DOUBLE."""
-    member = F.try_variant_get(json_object, f"$.{name}", "variant")
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(kind.isin(*kinds), member.try_cast("string"))

@@ -50,22 +50,21 @@ def newest_cpi_series(feed: DataFrame) -> DataFrame:
 
 
 def _observations(responses: DataFrame) -> DataFrame:
-    response = parsing.whole_json_object(F.col("raw_text"), "observations: array<variant>")
-    element = F.col("element")
-    texts = F.struct(
-        parsing.json_member(element, "date", "STRING").alias("date"),
-        parsing.json_member(element, "value", "STRING", "BIGINT", "DECIMAL").alias("value"),
-    )
+    # Nothing is moved through a generator, so each step is evaluated once and not again for every use of its result.
+    marked = F.explode(F.array(parsing.with_marked_scalars(F.col("raw_text"))))
+    elements = parsing.whole_json_object(F.col("marked"), "`observations#`: array<string>")["observations#"]
+    element = F.when(F.col("element").endswith("}"), F.col("element"))
+    members = F.from_json(element, "`date#` string, `value#` string")
     return (
-        responses.select("record_id", "landed_at", F.posexplode(response["observations"]).alias("place", "element"))
-        # Filters cannot pass a generator, so the members are read once and not again in every condition.
-        .select("*", F.inline(F.array(texts)))
+        responses.select("record_id", "landed_at", marked.alias("marked"))
+        .select("record_id", "landed_at", F.posexplode(elements).alias("place", "element"))
+        .select("*", F.inline(F.array(members)))
         .select(
             "record_id",
             "landed_at",
             (F.col("place") + 1).alias("obs_no"),
-            F.substring("date", 1, MONTH_KEY_LENGTH).alias("year_month"),
-            parsing.parse_as(F.col("value"), DOUBLE).alias("cpi_value"),
+            F.substring(parsing.marked_string(F.col("date#")), 1, MONTH_KEY_LENGTH).alias("year_month"),
+            parsing.parse_as(parsing.marked_number(F.col("value#")), DOUBLE).alias("cpi_value"),
         )
         .where(f"length(year_month) = {MONTH_KEY_LENGTH} AND cpi_value IS NOT NULL")
     )
