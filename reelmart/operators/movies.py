@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import values
 from reelmart.functions.dates import month_key, strict_date
+from reelmart.operators import ratings
 from reelmart.operators.latest import latest_per_key
+from reelmart.operators.skew import skew_join
 from reelmart.schemas import RAW_MOVIES, TEXT
+from reelmart.scratch import materialize
 
 ATTRIBUTES = [name for name in RAW_MOVIES.columns if name != "movie_id"]
 TEXT_COLUMNS = [name for name, kind in RAW_MOVIES.types.items() if kind == TEXT]
@@ -64,3 +67,10 @@ def with_measures(movies: DataFrame, rating_aggregates: DataFrame) -> DataFrame:
     return movies.join(rating_aggregates, "movie_id", "left").withColumns(
         {"roi": values.return_on_investment("revenue", "budget"), "year_month": month_key("release_date")}
     )
+
+
+def priced_measures(delivered: DataFrame, votes: DataFrame, cpi: DataFrame) -> DataFrame:
+    """A delivery's clean movies with their rating aggregates and the price index of their release month."""
+    measures = materialize(with_measures(clean(delivered), ratings.aggregate(votes)))
+    priced = skew_join(measures, cpi, "year_month", "left", spread="movie_id")
+    return priced.select(*RAW_MOVIES.columns, "avg_rating", "rating_count", "cpi_value")

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reelmart.schemas import CPI_FILES, MOVIE_FILES, RATING_FILES, TEXT, Table
+from reelmart.sources.paths import SharedPath
+from reelmart.sources.tables import no_rows
 
 # RFC 4180: inner quotes are doubled, backslashes are plain and white space belongs to the value.
 DIALECT = {
@@ -20,6 +31,12 @@ DATASET_NAMES = {MOVIE_FILES.name: "movies_metadata.csv", RATING_FILES.name: "ra
 
 # A file whose fields may hold line breaks cannot be split, so its size is what one reading task gets.
 ROWS_PER_UNSPLITTABLE_FILE = 1_000_000
+MAX_HEADER_BYTES = 1 << 16
+HEADER_READERS = 16
+
+
+class BadHeader(ValueError):
+    """A file's header lacks a needed column, or names it twice."""
 
 
 class CsvFolder:
@@ -33,9 +50,29 @@ class CsvFolder:
         return f"{self.folder}/{DATASET_NAMES[table.name]}"
 
     def read(self, table: Table) -> DataFrame:
-        """Read with the declared types. A value of another type is null; a wrong header is an error."""
-        reader = self.spark.read.schema(table.schema).options(**DIALECT)
-        return reader.csv(self.path(table), multiLine=_may_span_lines(table), enforceSchema=False)
+        """Read with the declared types, finding each file's columns by its own header, in either case.
+
+        Other columns are ignored, and a value of another type is null. Files with the same header share one scan.
+        """
+        reader = self.spark.read.options(**DIALECT, multiLine=_may_span_lines(table))
+        files = [unquote(uri) for uri in reader.schema(table.schema).csv(self.path(table)).inputFiles()]
+        by_header = defaultdict(list)
+        with ThreadPoolExecutor(HEADER_READERS) as pool:
+            for file, header in zip(files, pool.map(self._header, files), strict=True):
+                if header:
+                    by_header[header].append(file)
+        scans = [
+            reader.schema(_layout(table, header, own_files[0]))
+            .csv(list(map(_without_wildcards, own_files)) if len(by_header) > 1 else self.path(table))
+            .select(*table.columns)
+            for header, own_files in by_header.items()
+        ]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
+
+    def _header(self, file: str) -> tuple[str, ...]:
+        start = SharedPath(self.spark, file).read_start(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        records = filter(None, csv.reader(io.StringIO(start, newline="")))
+        return tuple(name.strip().lower() for name in next(records, ()))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         writer = rows.select(*table.columns).write.mode("overwrite").options(**DIALECT)
@@ -46,3 +83,14 @@ class CsvFolder:
 
 def _may_span_lines(table: Table) -> bool:
     return TEXT in table.types.values()
+
+
+def _layout(table: Table, header: tuple[str, ...], file: str) -> T.StructType:
+    if faulty := [name for name in table.columns if header.count(name) != 1]:
+        raise BadHeader(f"The header of {file} must name each of these exactly once: {', '.join(faulty)}")
+    names = [name if name in table.types else f"_ignored_{place}" for place, name in enumerate(header)]
+    return T.StructType([T.StructField(name, table.types.get(name, TEXT)) for name in names])
+
+
+def _without_wildcards(file: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)

@@ -1,12 +1,15 @@
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
 
 from reelmart.plans.extract import Delivery, cpi_from_service, extract
 from reelmart.plans.ingest import ingest_lines, quarantine_table, typed_table
+from reelmart.queries.extract import extract_cpi_series, parse_cpi_payloads
+from reelmart.queries.streams import stream_cpi_upserts
 from reelmart.schemas import CPI_FILES, MOVIE_FILES, RATING_FILES, RAW_FEED
-from reelmart.sources.csv_files import CsvFolder
+from reelmart.sources.csv_files import BadHeader, CsvFolder
 from reelmart.sources.tables import ParquetFolder
 from tests.deliveries import delivery_of, movie, vote
 from tests.support import frame, rows_of, write_tables
@@ -40,10 +43,21 @@ def test_files_from_elsewhere_may_have_other_line_ends_and_bad_numbers(spark, tm
     assert rows_of(CsvFolder(spark, str(tmp_path)).read(RATING_FILES)) == [(1, 2, 3.5), (4, None, 2.0)]
 
 
-def test_swapped_columns_are_an_error(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating\n1,2,3.5\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        CsvFolder(spark, str(tmp_path)).read(RATING_FILES).collect()
+def test_the_columns_of_each_file_are_found_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "ratings.csv"
+    folder.mkdir()
+    (folder / "swapped [1].csv").write_text("user_id,movie_id,rating\n1,2,3.5\n")
+    (folder / "noted.csv").write_text('\ufeff"a, note",Rating,movie_id,,user_id\nfine,4,5,,6\n', encoding="utf-8")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"rating,user_id,movie_id\n1,8,7\n"))
+    (folder / "empty.csv").touch()
+    assert rows_of(CsvFolder(spark, str(tmp_path)).read(RATING_FILES)) == [(2, 1, 3.5), (5, 6, 4.0), (7, 8, 1.0)]
+
+
+@pytest.mark.parametrize("header", ["movie_id,rating", "movie_id,user_id,rating,user_id"])
+def test_a_header_that_does_not_name_a_needed_column_once_is_rejected(spark, tmp_path, header):
+    (tmp_path / "ratings.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(BadHeader, match="ratings.csv .* user_id"):
+        CsvFolder(spark, str(tmp_path)).read(RATING_FILES)
 
 
 def test_missing_sources_are_replaced_by_stand_ins(spark, tmp_path):
@@ -68,6 +82,26 @@ def test_an_older_response_never_stands_in_for_a_broken_newest_one(spark, tmp_pa
     assert (source, months[0], months[-1]) == ("fallback", ("2000-01", 169.304), ("2023-12", 308.789))
 
 
+def test_repeated_keys_and_long_numbers_cost_no_observation(spark, tmp_path):
+    # The response is made up. Only its first three elements are observations.
+    elements = [
+        '{"date":"2001-01-01","note":1,"note":2,"value":"1.5"}',
+        '{"value":1.' + "3" * 40 + ',"date":"2001-02-01"}',
+        '{"date":"2001-03\\"#","value":0.00001}',
+        '{"date":"2001-04-01","value":1e3}',
+        '{"date":20010501,"value":"1"}',
+        '{"date":"2001-06-01","value":"#1"}',
+        '{"date":"2001-07-01","value":[1]}',
+        '"{\\"date\\":\\"2001-08-01\\",\\"value\\":1}"',
+        '[{"date":"2001-09-01","value":1}]',
+    ]
+    feed = [(7, "cpi", "a.json", "2024-04-02 00:00:00", '{"a":1,"a":2,"observations":[' + ",".join(elements) + "]}")]
+    tables_dir = write_tables(tmp_path, raw_feed=feed)
+    expected = [("2001-01", 1.5), ("2001-02", 4 / 3), ("2001-03", 0.00001)]
+    for query in (parse_cpi_payloads, extract_cpi_series, stream_cpi_upserts):
+        assert rows_of(query(spark, tables_dir).select("year_month", "cpi_value")) == expected
+
+
 def test_malformed_lines_go_to_the_quarantine_with_their_origin(spark, tmp_path):
     # The lines are made up, and the last is corrupted on purpose.
     lines = ["movie_id,user_id,rating", '"1",two,3.5', '1,"2,3']
