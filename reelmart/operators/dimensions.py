@@ -32,21 +32,19 @@ def movie_attributes(movies: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def merged_movies(
-    attributes: DataFrame, dim_movie: DataFrame, loaded_at: datetime, keys_above: Column | None = None
-) -> DataFrame:
-    """The movie dimension with delivered attributes overwritten and new movies added. A repeated id is an error."""
+def changed_movies(attributes: DataFrame, dim_movie: DataFrame, loaded_at: datetime, keys_above: int) -> DataFrame:
+    """The dimension's rows that the delivered attributes change or add. A repeated id is an error."""
     ids = attributes.select("movie_id", utc_time(loaded_at).alias("created_at"))
     _, complete = side_by_side(
         ids.sparkSession,
         lambda: merge.require_unique(ids, "movie_id"),
         lambda: merge.extended(ids, dim_movie, "movie_id", "movie_key", keys_above),
     )
-    return merge.overwritten(attributes, complete, "movie_id", "movie_key")
+    return merge.changed(attributes, complete, "movie_id", "movie_key")
 
 
-def merged_cpi(series: DataFrame, dim_cpi: DataFrame) -> DataFrame:
-    """The CPI dimension with the delivered values and yearly changes. A repeated month is an error."""
+def changed_cpi(series: DataFrame, dim_cpi: DataFrame) -> DataFrame:
+    """The dimension's rows that the delivered values and yearly changes alter or add. A repeated month is an error."""
     level = F.col("cpi_value").try_cast(schemas.INDEX_LEVEL)
     storable = F.isnotnull("year_month") & level.isNotNull()
     _, changes, complete = side_by_side(
@@ -56,11 +54,11 @@ def merged_cpi(series: DataFrame, dim_cpi: DataFrame) -> DataFrame:
         lambda: merge.extended(series.where(storable).select("year_month"), dim_cpi, "year_month", "cpi_key"),
     )
     delivered = changes.where(storable).select("year_month", level, F.col("yoy_pct_change").try_cast(schemas.PERCENT))
-    return merge.overwritten(delivered, complete, "year_month", "cpi_key")
+    return merge.changed(delivered, complete, "year_month", "cpi_key")
 
 
-def extended_dates(movies: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The date dimension with a row for every release month of the movies."""
+def new_dates(movies: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """A row for every release month of the movies that the date dimension lacks."""
     first_days = movies.select(F.trunc("release_date", "month").alias("full_date")).distinct().dropna()
     months = first_days.withColumns(
         {
@@ -70,12 +68,12 @@ def extended_dates(movies: DataFrame, dim_date: DataFrame) -> DataFrame:
             "year_month": month_key("full_date"),
         }
     )
-    return merge.extended(months, dim_date, "year_month", "date_key")
+    return merge.new_rows(months, dim_date, "year_month", "date_key")
 
 
-def extended_genres(movie_genres: DataFrame, dim_genre: DataFrame) -> DataFrame:
-    """The genre dimension with a row for every delivered name, compared as exact text."""
-    return merge.extended(movie_genres.select("genre_name").distinct(), dim_genre, "genre_name", "genre_key")
+def new_genres(movie_genres: DataFrame, dim_genre: DataFrame) -> DataFrame:
+    """A row for every delivered name that the genre dimension lacks, compared as exact text."""
+    return merge.new_rows(movie_genres.select("genre_name").distinct(), dim_genre, "genre_name", "genre_key")
 
 
 def keys_by_month(dim_date: DataFrame, dim_cpi: DataFrame) -> DataFrame:

@@ -11,23 +11,22 @@ from reelmart import schemas
 from reelmart.functions.dates import utc_time
 from reelmart.operators.dimensions import keys_by_month
 from reelmart.operators.latest import latest_per_key
-from reelmart.operators.merge import highest_key
 from reelmart.operators.ordering import with_position
 from reelmart.operators.skew import skew_join
 from reelmart.sources.tables import Tables
 
 LOAD_ORDER = ("loaded_at", "fact_key")
-# The widest range of keys that one batch may take up. That leaves room for half a million batches.
-FACT_KEYS_PER_BATCH = 2**44
 
 
-def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> DataFrame:
-    """Facts for processed movies, with their keys resolved in dimensions that are already loaded."""
+def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime, keys_above: int) -> DataFrame:
+    """Facts for processed movies, with their keys resolved in dimensions that are already loaded.
+
+    They are numbered without gaps from ``keys_above`` on, in order of movie_key.
+    """
     months = keys_by_month(star.read(schemas.DIM_DATE), star.read(schemas.DIM_CPI))
     dated = skew_join(movie_facts, months, "year_month", "left", spread="movie_id")
-    highest_stored = highest_key("fact_key", star.read(schemas.FACTS), star.read(schemas.FACT_ARCHIVE))
-    return skew_join(_places_in_batch(star.read(schemas.DIM_MOVIE)), dated, "movie_id", spread="movie_key").select(
-        (highest_stored + F.col("place")).alias("fact_key"),
+    movie_keys = star.read(schemas.DIM_MOVIE).select("movie_id", "movie_key")
+    unnumbered = skew_join(movie_keys, dated, "movie_id", spread="movie_key").select(
         "movie_key",
         "date_key",
         "cpi_key",
@@ -39,19 +38,7 @@ def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime) -> Data
         "rating_cluster",
         utc_time(loaded_at).alias("loaded_at"),
     )
-
-
-def _places_in_batch(dim_movie: DataFrame) -> DataFrame:
-    """Each movie's id and key, with a distinct positive ``place`` from which its fact's key is made.
-
-    A batch has one fact per movie_key, so that key serves, without a sort or a shuffle. Only keys that lie too
-    far apart, such as hashes in an adopted dimension, have to be ranked.
-    """
-    keys = dim_movie.select("movie_id", "movie_key")
-    lowest, highest = keys.selectExpr("nvl(min(movie_key), 0)", "nvl(max(movie_key), 0)").first()
-    if highest - lowest >= FACT_KEYS_PER_BATCH:
-        return with_position(keys, ["movie_key"], "place")
-    return keys.withColumn("place", F.col("movie_key") - lowest + 1)
+    return with_position(unnumbered, ["movie_key"], "fact_key").withColumn("fact_key", F.col("fact_key") + keys_above)
 
 
 def newest_batch(star: Tables, default: str) -> str:

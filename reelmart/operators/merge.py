@@ -29,7 +29,7 @@ def highest_key(key: str, *tables: DataFrame) -> Column:
     return keys.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
-def new_rows(source: DataFrame, target: DataFrame, on: str, key: str, above: Column | None = None) -> DataFrame:
+def new_rows(source: DataFrame, target: DataFrame, on: str, key: str, above: Column | int | None = None) -> DataFrame:
     """The source rows that the target lacks, with the next surrogate keys in ascending order of ``on``.
 
     ``on`` must be unique in the source. Keys start after ``above``, by default the target's highest.
@@ -39,21 +39,20 @@ def new_rows(source: DataFrame, target: DataFrame, on: str, key: str, above: Col
     return with_position(absent, [on], key).withColumn(key, F.col(key) + floor)
 
 
-def extended(source: DataFrame, target: DataFrame, on: str, key: str, above: Column | None = None) -> DataFrame:
-    """The target with the ``new_rows`` of the source. Columns that the source lacks are null in them."""
-    return target.unionByName(new_rows(source, target, on, key, above), allowMissingColumns=True)
+def extended(source: DataFrame, target: DataFrame, on: str, key: str, above: int | None = None) -> DataFrame:
+    """The target with the ``new_rows`` of the source, marked ``_is_new``. Columns that the source lacks are null."""
+    added = new_rows(source, target, on, key, above).withColumn("_is_new", F.lit(True))
+    return target.unionByName(added, allowMissingColumns=True)
 
 
-def overwritten(source: DataFrame, target: DataFrame, on: str, key: str) -> DataFrame:
-    """The target, whose matched rows take all of the source's columns, nulls too, and keep their others.
+def changed(source: DataFrame, complete: DataFrame, on: str, key: str) -> DataFrame:
+    """The rows of an ``extended`` target that are new or differ from the source, with all its columns, nulls too.
 
-    ``on`` must be unique in the source. An upsert is ``extended`` by the bare keys and then ``overwritten``,
+    ``on`` must be unique in the source. An upsert is ``extended`` by the bare keys and then ``changed``,
     so that the wide rows are never sorted and are shuffled only once.
     """
     attributes = [name for name in source.columns if name != on]
-    changes = source.selectExpr(on, f"struct({', '.join(attributes)}) AS _change")
-    columns = [
-        f"if(_change IS NULL, {name}, _change.{name}) AS {name}" if name in attributes else name
-        for name in target.columns
-    ]
-    return skew_join(target, changes, on, "left", spread=key).selectExpr(*columns)
+    values = f"struct({', '.join(attributes)})"
+    matched = skew_join(complete, source.selectExpr(on, f"{values} AS _change"), on, spread=key)
+    columns = [f"_change.{name}" if name in attributes else name for name in complete.columns if name != "_is_new"]
+    return matched.where(f"_is_new OR _change IS DISTINCT FROM {values}").selectExpr(*columns)

@@ -13,10 +13,23 @@ from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import utc_now
 from reelmart.operators import dimensions, facts, merge, movies, ratings
 from reelmart.plans.transform import Processed
-from reelmart.schemas import BRIDGE, DIM_CPI, DIM_DATE, DIM_GENRE, DIM_MOVIE, FACT_ARCHIVE, FACTS, Table
-from reelmart.scratch import materialize
+from reelmart.schemas import (
+    BRIDGE,
+    DIM_CPI,
+    DIM_DATE,
+    DIM_GENRE,
+    DIM_MOVIE,
+    FACT_ARCHIVE,
+    FACTS,
+    MOVIE_HISTORY,
+    QUARANTINE,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from reelmart.scratch import checkpoint, materialize
+from reelmart.sources.keys import KeyCounter
 from reelmart.sources.store import Snapshot, Transaction
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import SERVED_VIEWS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +42,18 @@ FACTS_STAGED = "facts staged"
 StepListener = Callable[[str], None]
 
 
-def load(processed: Processed, warehouse: Warehouse, batch_id: str, on_step: StepListener = log.info) -> None:
-    """Extend the dimensions and the bridge, and replace the batch's facts. Other batches stay as they are."""
+def load(
+    processed: Processed, warehouse: Warehouse, batch_id: str, on_step: StepListener = log.info, afresh: bool = False
+) -> None:
+    """Extend the dimensions and the bridge, and replace the batch's facts. Other batches stay as they are.
+
+    Only what changes is written, and earlier facts are not read. ``afresh`` first empties all tables, in the
+    same transaction.
+    """
     loaded_at = utc_now()
     with warehouse.transaction() as star:
+        if afresh:
+            _empty(star)
         side_by_side(
             star.spark,
             lambda: merge_movies(star, processed.movie_facts, loaded_at),
@@ -51,25 +72,43 @@ def load(processed: Processed, warehouse: Warehouse, batch_id: str, on_step: Ste
     log.info("Batch %s is loaded into %s", batch_id, warehouse.root)
 
 
+def _empty(star: Transaction) -> None:
+    for table in (*WAREHOUSE_TABLES, FACT_ARCHIVE, QUARANTINE, MOVIE_HISTORY):
+        star.clear(table)
+    star.marks = {name: value for name, value in star.marks.items() if name == SERVED_VIEWS}
+
+
 def merge_movies(
     star: Transaction, delivered: DataFrame, loaded_at: datetime, key_holders: Sequence[Table] = KEY_HOLDERS
 ) -> None:
-    """Upsert clean movies. New ones get keys above all that the ``key_holders`` use, orphans included."""
-    used_keys = merge.highest_key("movie_key", *map(star.read, key_holders))
+    """Upsert clean movies. New ones get keys above all that the ``key_holders`` have used, orphans included."""
+    keys = KeyCounter(star, "movie_key", key_holders)
     attributes = dimensions.movie_attributes(delivered)
-    star.overwrite(DIM_MOVIE, dimensions.merged_movies(attributes, star.read(DIM_MOVIE), loaded_at, used_keys))
+    changed = materialize(dimensions.changed_movies(attributes, star.read(DIM_MOVIE), loaded_at, keys.highest))
+    if count := keys.count_in(changed):
+        star.upsert(DIM_MOVIE, "movie_key", changed, count)
 
 
-def merge_cpi(star: Transaction, series: DataFrame) -> None:
-    star.overwrite(DIM_CPI, dimensions.merged_cpi(series, star.read(DIM_CPI)))
+def merge_cpi(star: Transaction, series: DataFrame | None) -> None:
+    if series is None:
+        return
+    stored = star.read(DIM_CPI)
+    changed = checkpoint(dimensions.changed_cpi(series, stored))
+    if not changed.isEmpty():
+        star.overwrite(DIM_CPI, stored.join(changed, "cpi_key", "left_anti").unionByName(changed))
 
 
 def extend_dates(star: Transaction, delivered: DataFrame) -> None:
-    star.overwrite(DIM_DATE, dimensions.extended_dates(delivered, star.read(DIM_DATE)))
+    _append_any(star, DIM_DATE, dimensions.new_dates(delivered, star.read(DIM_DATE)))
 
 
 def extend_genres(star: Transaction, movie_genres: DataFrame) -> None:
-    star.overwrite(DIM_GENRE, dimensions.extended_genres(movie_genres, star.read(DIM_GENRE)))
+    _append_any(star, DIM_GENRE, dimensions.new_genres(movie_genres, star.read(DIM_GENRE)))
+
+
+def _append_any(star: Transaction, table: Table, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        star.append(table, rows)
 
 
 def delivered_pairs(star: Snapshot, movie_genres: DataFrame) -> DataFrame:
@@ -85,7 +124,8 @@ def extend_bridge(star: Transaction, pairs: DataFrame) -> DataFrame:
 def replace_facts(star: Transaction, movie_facts: DataFrame, batch_id: str, loaded_at: datetime) -> None:
     """Write the batch's facts in place of any that it had. All dimensions must be loaded first."""
     star.drop_batch(FACTS, batch_id)
-    star.append_batch(FACTS, batch_id, facts.new_batch(movie_facts, star, loaded_at))
+    keys = KeyCounter(star, "fact_key", (FACTS, FACT_ARCHIVE))
+    keys.count_in(star.append_batch(FACTS, batch_id, facts.new_batch(movie_facts, star, loaded_at, keys.highest)))
 
 
 def load_files(processed_dir: str, warehouse: Warehouse, batch_id: str, on_step: StepListener = log.info) -> None:
@@ -104,7 +144,8 @@ def catch_up(
     """Load each day of movie updates as its own batch, oldest first, and return all their batch ids.
 
     Days that are already loaded are skipped, so a restart goes on where it stopped. The votes are
-    aggregated once for all days. A day's movies are too few to define tiers, so their facts have none.
+    aggregated and the index is merged once for all days. A day's movies are too few to define tiers, so their
+    facts have none.
     """
     batch = F.col("batch_date").cast("string")
     days = sorted(day for (day,) in updates.select("batch_date").distinct().select(batch).collect())
@@ -115,5 +156,6 @@ def catch_up(
         measures = materialize(measures.withColumn("rating_cluster", F.lit(None).cast("int")), "batch_date")
         for day in pending:
             of_day = measures.where(F.col("batch_date") == F.lit(day).cast("date"))
-            load(Processed(of_day, movies.genre_rows(of_day), cpi), warehouse, day, on_step)
+            index = cpi if day == pending[0] else None
+            load(Processed(of_day, movies.genre_rows(of_day), index), warehouse, day, on_step)
     return days

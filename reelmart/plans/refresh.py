@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from reelmart.operators.merge import RepeatedMergeKey
 from reelmart.plans.extract import Delivery, extract
-from reelmart.plans.load import StepListener, load_files
-from reelmart.plans.transform import transform, transform_files
+from reelmart.plans.load import StepListener, load, load_files
+from reelmart.plans.transform import Processed, transform, transform_files
 from reelmart.plans.validate import ValidationFailed, validate
 from reelmart.quality.checks import PASSED
 from reelmart.sources.paths import SharedPath
@@ -88,12 +88,11 @@ def rebuild(
 ) -> DataFrame:
     """Empty the warehouse, fill it from one delivery, and validate it.
 
-    The transform comes first, so that a delivery that cannot be read costs no stored data.
+    Emptying and filling are one transaction, so a delivery that is unreadable or rejected costs no stored data.
     """
     processed_dir = f"{work_dir}/processed"
     with warehouse.run_lock(f"rebuild as batch {batch_id}", take_over):
         Progress(warehouse, work_dir, batch_id).save([])
         transform(delivery, processed_dir)
-        warehouse.recreate()
-        load_files(processed_dir, warehouse, batch_id)
+        load(Processed.read(warehouse.spark, processed_dir), warehouse, batch_id, afresh=True)
         return validate(warehouse, batch_id)

@@ -22,11 +22,11 @@ PROCESSED_TABLES = (MOVIE_FACTS, MOVIE_GENRES, CPI)
 
 @dataclass(frozen=True)
 class Processed:
-    """One row per movie with its measures and tier, one per movie and genre, and the price index."""
+    """One row per movie with its measures and tier, one per movie and genre, and the price index if there is one."""
 
     movie_facts: DataFrame
     movie_genres: DataFrame
-    cpi: DataFrame
+    cpi: DataFrame | None
 
     @classmethod
     def read(cls, spark: SparkSession, processed_dir: str) -> Processed:

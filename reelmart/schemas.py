@@ -33,11 +33,16 @@ MAX_GENRE_LENGTH = 50
 
 @dataclass(frozen=True)
 class Table:
-    """A named dataset. ``batch_column`` is set where rows are loaded and replaced batch by batch."""
+    """A named dataset.
+
+    ``batch_column`` is set where rows are loaded and replaced batch by batch, and ``day_column`` where they are
+    stored in a folder per day of that time.
+    """
 
     name: str
     schema: T.StructType
     batch_column: str | None = None
+    day_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -48,10 +53,12 @@ class Table:
         return {field.name: field.dataType for field in self.schema}
 
 
-def declare(name: str, *, batch_column: str | None = None, **columns: T.DataType) -> Table:
+def declare(
+    name: str, *, batch_column: str | None = None, day_column: str | None = None, **columns: T.DataType
+) -> Table:
     """Declare a table whose columns are the keyword arguments, in order."""
     fields = [T.StructField(column, data_type) for column, data_type in columns.items()]
-    return Table(name, T.StructType(fields), batch_column)
+    return Table(name, T.StructType(fields), batch_column, day_column)
 
 
 # Deliveries
@@ -142,6 +149,21 @@ VALIDATION_LOG = declare(
     status=TEXT,
     details=TEXT,
 )
+# Rows that a repair removed or changed, as JSON of how they were.
+QUARANTINE = declare("quarantine", table_name=TEXT, reason=TEXT, original_row=TEXT, repaired_at=UTC_TIME)
+MOVIE_HISTORY = declare(
+    "movie_history",
+    movie_id=BIGINT,
+    version=INT,
+    valid_from=DATE,
+    valid_to=DATE,
+    title=TEXT,
+    original_language=TEXT,
+    runtime_minutes=INT,
+    release_date=DATE,
+    budget_usd=MONEY,
+    revenue_usd=MONEY,
+)
 
 STAR_TABLES = (DIM_MOVIE, DIM_GENRE, BRIDGE, DIM_DATE, DIM_CPI, FACTS)
 WAREHOUSE_TABLES = (*STAR_TABLES, VALIDATION_LOG)

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.schemas import Table
@@ -24,6 +24,9 @@ from reelmart.sources.paths import SharedPath
 from reelmart.sources.tables import no_rows
 
 OWN_DATA = "data/"
+DAY_FOLDER = "day"
+# A patch is folded into its table once it would hold this share of the table's rows.
+MAX_PATCH_SHARE = 0.25
 
 
 class ConcurrentWrite(RuntimeError):
@@ -36,11 +39,20 @@ class Part:
 
     ``batch`` is set if the folder holds exactly that batch. A folder of mixed batches is not rewritten
     when one of them is loaded again; that batch is listed in ``superseded`` and skipped by readers.
+    ``days`` lists its subfolders, if it has them. A part with ``replaces_by`` is the table's patch: its rows
+    stand in for those with the same value of that key in the other parts.
     """
 
     path: str
     batch: str | None = None
     superseded: list[str] = field(default_factory=list)
+    days: list[str] | None = None
+    replaces_by: str | None = None
+
+
+def day_of(table: Table) -> Column:
+    """The name of each row's day in a table that is stored by day."""
+    return F.coalesce(F.col(table.day_column).cast("date").cast("string"), F.lit("none"))
 
 
 class Snapshot:
@@ -57,17 +69,51 @@ class Snapshot:
         return self._parts.get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
-        whole = [part for part in self.parts(table) if not part.superseded]
-        scans = [self._scan(table, whole)] if whole else []
-        for part in self.parts(table):
-            if part.superseded:
-                batch = F.col(table.batch_column)
-                scans.append(self._scan(table, [part]).where(batch.isNull() | ~batch.isin(part.superseded)))
-        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
+        whole, mixed, patch = self._kinds_of_parts(table)
+        scans = [self._scan(table, whole)] if whole or not mixed else []
+        scans += [self._scan(table, [part]).where(_not_superseded(table, part)) for part in mixed]
+        rows = reduce(DataFrame.union, scans)
+        return _replaced(rows, self._scan(table, [patch]), patch.replaces_by) if patch else rows
+
+    def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
+        """The rows of these values of ``day_of``. The folders of other days are not even listed."""
+        return self._scan(table, [replace(part, days=sorted({*part.days} & {*days})) for part in self.parts(table)])
+
+    def select_text(self, table: Table) -> str:
+        """``read`` as an SQL query that names the folders, so that any session can run it."""
+        columns = ", ".join(f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items())
+        nulls = ", ".join(f"NULL AS {name}" for name in table.columns)
+
+        def select(parts: list[Part]) -> str:
+            own = [part.path for part in parts if part.path.startswith(OWN_DATA)]
+            paths = [part.path for part in parts if part.path not in own]
+            paths += [f"{SharedPath(self.spark, self.root).absolute()}/{{{','.join(own)}}}"] if own else []
+            return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths)
+
+        whole, mixed, patch = self._kinds_of_parts(table)
+        selects = [select(whole) or f"SELECT {columns} FROM (SELECT {nulls}) WHERE false"]
+        selects += [f"{select([part])} WHERE {_not_superseded(table, part)}" for part in mixed]
+        rows = " UNION ALL ".join(selects)
+        if not patch:
+            return rows
+        changed = select([patch])
+        return f"SELECT {columns} FROM ({rows}) ANTI JOIN ({changed}) USING ({patch.replaces_by}) UNION ALL {changed}"
+
+    def _kinds_of_parts(self, table: Table) -> tuple[list[Part], list[Part], Part | None]:
+        """The parts that count in full, those with superseded batches, and the patch."""
+        plain = [part for part in self.parts(table) if not part.replaces_by]
+        patch = next((part for part in self.parts(table) if part.replaces_by), None)
+        return [part for part in plain if not part.superseded], [part for part in plain if part.superseded], patch
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """Written folders never change, so their files are listed only once."""
-        paths = tuple(map(self._locate, parts))
+        paths = tuple(
+            self._locate(part) + subfolder
+            for part in parts
+            for subfolder in ([""] if part.days is None else [f"/{DAY_FOLDER}={day}" for day in part.days])
+        )
+        if not paths:
+            return no_rows(self.spark, table)
         if paths not in self._scans:
             self._scans[paths] = self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
         return self._scans[paths]
@@ -93,6 +139,16 @@ class Transaction(Snapshot):
         """Replace the table's rows. The new ones may be derived from the old."""
         self._parts[table.name] = [self._write(table, rows)]
 
+    def upsert(self, table: Table, key: str, rows: DataFrame, count: int) -> None:
+        """Add ``count`` rows, in place of any with the same ``key``. A small change rewrites no unchanged row."""
+        whole, mixed, patch = self._kinds_of_parts(table)
+        patched = self._scan(table, [patch] if patch else [])
+        if count + (patched.count() if patch else 0) >= MAX_PATCH_SHARE * self._scan(table, whole).count():
+            self.overwrite(table, _replaced(self.read(table), rows, key))
+        else:
+            part = self._write(table, _replaced(patched, rows, key))
+            self._parts[table.name] = [*whole, *mixed, replace(part, replaces_by=key)]
+
     def clear(self, table: Table) -> None:
         self._parts[table.name] = []
 
@@ -103,9 +159,10 @@ class Transaction(Snapshot):
             raise FileNotFoundError(f"{path} does not exist")
         self._parts[table.name] = [Part(existing.absolute())]
 
-    def append_batch(self, table: Table, batch: str, rows: DataFrame) -> None:
+    def append_batch(self, table: Table, batch: str, rows: DataFrame) -> DataFrame:
         part = self._write(table, rows.withColumn(table.batch_column, F.lit(batch)))
         self._parts[table.name] = [*self.parts(table), replace(part, batch=batch)]
+        return self._scan(table, [part])
 
     def drop_batch(self, table: Table, batch: str) -> None:
         """Take one batch out of the table, without reading or rewriting the others."""
@@ -125,8 +182,14 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         part = Part(f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}")
-        rows.selectExpr(*table.columns).to(table.schema).write.parquet(self._locate(part))
-        return part
+        rows = rows.selectExpr(*table.columns).to(table.schema)
+        if not table.day_column:
+            rows.write.parquet(self._locate(part))
+            return part
+        by_day = rows.withColumn(DAY_FOLDER, day_of(table)).hint("rebalance", DAY_FOLDER)
+        by_day.write.parquet(self._locate(part), partitionBy=DAY_FOLDER)
+        names = SharedPath(self.spark, self._locate(part)).child_names()
+        return replace(part, days=sorted(name.partition("=")[2] for name in names if name.startswith(DAY_FOLDER)))
 
 
 class TableStore:
@@ -190,3 +253,13 @@ class TableStore:
 
     def _manifest(self, version: int) -> dict[str, Any]:
         return json.loads(self._commit_file(version).read_text()) if version else {}
+
+
+def _not_superseded(table: Table, part: Part) -> str:
+    """An SQL condition. Batch ids are any text, so they are written as bytes, which need no escaping."""
+    batches = ", ".join(f"string(X'{batch.encode().hex()}')" for batch in part.superseded)
+    return f"{table.batch_column} IS NULL OR {table.batch_column} NOT IN ({batches})"
+
+
+def _replaced(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    return rows.join(changed.select(key), key, "left_anti").unionByName(changed).select(*rows.columns)

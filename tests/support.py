@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
@@ -40,6 +41,12 @@ def interrupt_at(step: str, skip: int = 0) -> Callable[[str], None]:
     return listener
 
 
+def spoil(files: Iterable[str]) -> None:
+    """Corrupt files that the test has written, on purpose, so that a job that reads them fails."""
+    for uri in files:
+        Path(unquote(urlparse(uri).path)).write_bytes(b"spoiled")
+
+
 def arrow_table(table: Table, records: Iterable[Record]) -> pa.Table:
     """Records are tuples, or dicts whose missing columns are null. Dates and decimals may be given as text."""
     named = [

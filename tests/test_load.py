@@ -9,10 +9,10 @@ from reelmart.plans.load import DIMENSIONS_STAGED, FACTS_STAGED, catch_up, load,
 from reelmart.plans.transform import Processed
 from reelmart.queries import load as load_queries
 from reelmart.queries import load_sql
-from reelmart.schemas import BRIDGE, DIM_MOVIE, FACTS, MOVIE_UPDATES
+from reelmart.schemas import BRIDGE, DIM_CPI, DIM_DATE, DIM_GENRE, DIM_MOVIE, FACTS, MOVIE_UPDATES
 from reelmart.sources.warehouse import Warehouse
 from tests.deliveries import CPI, LONG_AGO, contents, delivery_of, fact, movie, processed_of, stored_movie, warehouse_of
-from tests.support import Interrupted, assert_matches_sql, frame, interrupt_at, rows_of, sql_rows
+from tests.support import Interrupted, assert_matches_sql, frame, interrupt_at, rows_of, spoil, sql_rows
 
 
 @pytest.fixture
@@ -71,6 +71,36 @@ def test_hashed_movie_keys_do_not_use_up_the_fact_keys(spark, tmp_path):
     assert rows_of(warehouse.read(FACTS).select("fact_key", "movie_key")) == [(1, -(2**62)), (2, 2**62)]
 
 
+def test_a_second_load_reads_no_earlier_fact_and_goes_on_with_the_next_keys(spark, warehouse):
+    load(processed_of(delivery_of(spark, [movie(10), movie(20)])), warehouse, "first")
+    spoil(warehouse.read(FACTS).inputFiles())
+    load(processed_of(delivery_of(spark, [movie(30), movie(40)])), warehouse, "second")
+
+    newest = warehouse.snapshot().parts(FACTS)[-1]
+    loaded = spark.read.parquet(f"{warehouse.root}/{newest.path}")
+    assert rows_of(loaded.select("fact_key", "movie_key")) == [(53, 3), (54, 10)]
+
+
+def test_a_load_writes_only_the_dimension_rows_that_change(spark, warehouse):
+    def load_titles(**titles: str) -> list[tuple]:
+        """Load 20 movies, and return the ids in the dimension files that this writes."""
+        dimensions = (DIM_MOVIE, DIM_CPI, DIM_DATE, DIM_GENRE)
+        before = {file for table in dimensions for file in warehouse.read(table).inputFiles()}
+        delivered = [movie(number, title=titles.get(f"movie_{number}", "Same")) for number in range(20)]
+        load(processed_of(delivery_of(spark, delivered)), warehouse, "today")
+        stored = dict(warehouse.read(DIM_MOVIE).where("movie_id < 20").select("movie_id", "title").collect())
+        assert stored == {row["movie_id"]: row["title"] for row in delivered}
+        assert warehouse.read(DIM_MOVIE).count() == 21
+        written = {file for table in dimensions for file in warehouse.read(table).inputFiles()} - before
+        return rows_of(spark.read.schema("movie_id long").parquet(*written)) if written else []
+
+    load_titles()
+    assert load_titles() == []
+    assert load_titles(movie_3="New") == [(3,)]
+    assert load_titles(movie_3="Newer", movie_4="New") == [(3,), (4,)]
+    assert len(load_titles(**{f"movie_{number}": "Newest" for number in range(10)})) == 21
+
+
 @pytest.mark.parametrize("repeated", ["movie_facts", "cpi"])
 def test_a_repeated_merge_key_aborts_the_load(spark, warehouse, repeated):
     datasets = vars(processed_of(delivery_of(spark, [movie(20)])))
