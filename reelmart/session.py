@@ -21,15 +21,16 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state grows with the catalogue, so it belongs on disk and not on the heap.
+# Streaming state grows with the catalogue, so it belongs on disk and not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and those given to ``spark-submit`` win over ``SQL_DEFAULTS``."""
@@ -42,6 +43,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that shares only storage and the catalog."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the actions inside the block, and put them back afterwards."""
@@ -58,6 +68,11 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM, and so share its disk and memory."""
     master = spark.sparkContext.master

@@ -10,11 +10,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmart.concurrency import side_by_side
 from reelmart.scratch import temporary_folder
-from reelmart.session import SHUFFLE_PARTITIONS, partitions_for, sql_settings
+from reelmart.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, partitions_for, sql_settings, unless_set
 from reelmart.sources.paths import SharedPath
 
 PORTIONS = 3
@@ -22,11 +22,21 @@ PORTIONS = 3
 MIN_ROWS_PER_FILE = 5_000
 # By default Spark silently skips a file that is over a week older than the newest, as a backfill may be.
 MAX_FILE_AGE = "36500d"
+# A backlog is worked off in micro-batches of about this many bytes per core.
+BYTES_PER_CORE = 256 << 20
 
 
 def watch(spark: SparkSession, inbox_dir: str, schema: T.StructType) -> DataFrame:
     """The Parquet files that land anywhere under ``inbox_dir``, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE).parquet(inbox_dir)
+    batch_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"recursiveFileLookup": True, "maxFileAge": MAX_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox_dir)
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state on disk, unless the session has chosen otherwise."""
+    with sql_settings(spark, unless_set(spark, STATE_ON_DISK)):
+        return writer.start()
 
 
 def replay(
@@ -47,7 +57,7 @@ def replay(
         writer = job(watch(spark, str(inbox), rows.schema))
         for numbers in (range(portions - 1), [portions - 1]):
             with sql_settings(spark, {SHUFFLE_PARTITIONS: str(state_partitions)}):
-                query = writer.start()
+                query = start(spark, writer)
             try:
                 for number in numbers:
                     waiting[number].move_to(inbox / f"portion-{number}")
@@ -74,5 +84,5 @@ def _write_portions(rows: DataFrame, arrival: str, folders: list[SharedPath]) ->
 
 def _spans(moment: Column, ends: list[Column]) -> list[Column]:
     """Conditions of which every row meets exactly one. Parquet can skip the row groups outside each."""
-    inner = [(moment > start) & (moment <= end) for start, end in pairwise(ends)]
+    inner = [(moment > before) & (moment <= end) for before, end in pairwise(ends)]
     return [moment.isNull() | (moment <= ends[0]), *inner, moment > ends[-1]]

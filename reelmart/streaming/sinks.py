@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.operators.latest import latest_per_key
+from reelmart.operators.skew import skew_join
 from reelmart.schemas import BIGINT, Table, declare
 from reelmart.sources.store import TableStore, Transaction
 from reelmart.sources.tables import Tables
@@ -53,12 +54,18 @@ class KeyedTable:
         self.max_parts = max_parts
 
     def read(self, tables: Tables, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those of the keys in that DataFrame."""
+        """The current rows; with ``only``, just those whose first key occurs in that DataFrame."""
         versions = tables.read(self.versions)
         if only is not None:
-            versions = versions.join(only.select(*self.keys), self.keys, "left_semi")
+            first = self.keys[0]
+            versions = skew_join(versions, only.select(first), first, "left_semi", spread=F.hash(*self.keys))
         return latest_per_key(versions, self.keys, [EPOCH], self.values)
 
+    def start_with(self, rows: DataFrame, tables: Transaction) -> None:
+        """Store rows that are older than every micro-batch, unless the table has been started."""
+        if not tables.parts(self.versions):
+            tables.append(self.versions, rows.withColumn(EPOCH, F.lit(-1)))
+
     def upsert(self, rows: DataFrame, tables: Transaction) -> DataFrame:
         """Store at most one new version per key and micro-batch, and return the rows as written."""
         if len(tables.parts(self.versions)) >= self.max_parts:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.functions.aggregates import ratio
+from reelmart.operators.bloom import possibly_among
 from reelmart.operators.ratings import join_movies, of_movies
 from reelmart.quality.checks import FAIL, PASS, WARN
 from reelmart.schemas import BIGINT, DATE, DOUBLE, RAW_RATINGS, TEXT, UTC_TIME, declare
 from reelmart.scratch import materialize
-from reelmart.session import fits_broadcast
-from reelmart.sources.store import TableStore, Transaction
+from reelmart.sources.store import Snapshot, TableStore, Transaction, day_of
 from reelmart.streaming.sinks import KeyedTable, add_to_sums, into_store
 
 MOVIE_RATINGS = KeyedTable(
@@ -20,7 +20,9 @@ MOVIE_RATINGS = KeyedTable(
     keys=["movie_id"],
 )
 GENRE_DAYS = declare("genre_days", genre_name=TEXT, rated_on=DATE, vote_count=BIGINT, rating_sum=DOUBLE)
-DISTINCT_VOTES = declare("distinct_votes", movie_id=BIGINT, user_id=BIGINT, rating=DOUBLE, rated_at=UTC_TIME)
+DISTINCT_VOTES = declare(
+    "distinct_votes", day_column="rated_at", movie_id=BIGINT, user_id=BIGINT, rating=DOUBLE, rated_at=UTC_TIME
+)
 
 VOTE_CLASSES = ("accepted", "missing", "out_of_bounds", "unknown_movie")
 ACCEPTED_VOTES = declare("accepted_votes", **RAW_RATINGS.types)
@@ -70,7 +72,7 @@ def store_distinct_votes(votes: DataFrame, store: TableStore) -> DataStreamWrite
     """
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        stored = _possible_copies(batch, tables.read(DISTINCT_VOTES))
+        stored = _possible_copies(batch, tables)
         unseen = (
             batch.withColumn("is_new", F.lit(True))
             .unionByName(stored.withColumn("is_new", F.lit(False)))
@@ -78,23 +80,16 @@ def store_distinct_votes(votes: DataFrame, store: TableStore) -> DataStreamWrite
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
         )
-        tables.append(DISTINCT_VOTES, unseen.sortWithinPartitions("rated_at"))
+        tables.append(DISTINCT_VOTES, unseen)
 
     return into_store(votes.select(*DISTINCT_VOTES.columns), store, apply)
 
 
-def _possible_copies(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored votes that the batch may repeat.
-
-    Their files are sorted by time, so only the batch's span of them is read. A small batch also sends its
-    hashes to the scan, so that only real matches are shuffled.
-    """
-    span = batch.agg(F.min("rated_at").cast("string"), F.max("rated_at").cast("string")).first()
-    first, last = (F.lit(end).cast(UTC_TIME) for end in span)
-    nearby = stored.where(F.isnull("rated_at") | F.col("rated_at").between(first, last))
-    vote_hash = F.xxhash64(*stored.columns)
-    hashes = batch.select(vote_hash.alias("arrived"))
-    return nearby.join(hashes, vote_hash == F.col("arrived"), "left_semi") if fits_broadcast(batch) else nearby
+def _possible_copies(batch: DataFrame, tables: Snapshot) -> DataFrame:
+    """The stored votes that the batch may repeat: of its days only, and thinned by a Bloom filter inside the scan."""
+    votes_per_day = dict(batch.groupBy(day_of(DISTINCT_VOTES)).count().collect())
+    same_days = tables.read_days(DISTINCT_VOTES, votes_per_day)
+    return possibly_among(same_days, batch, f"xxhash64({', '.join(batch.columns)})", sum(votes_per_day.values()))
 
 
 def check_votes(votes: DataFrame, catalogue: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -13,13 +13,17 @@ from reelmart.operators import dimensions, movies
 from reelmart.operators.facts import LOAD_ORDER
 from reelmart.operators.latest import latest_per_key
 from reelmart.schemas import BIGINT, DATE, DIM_MOVIE, DOUBLE, INT, MONEY, MONEY_TOTAL, RATING, TEXT, UTC_TIME, declare
-from reelmart.scratch import checkpoint
+from reelmart.scratch import materialize
 from reelmart.sources.feed import cpi_observations
+from reelmart.sources.keys import KeyCounter
 from reelmart.sources.store import TableStore, Transaction
 from reelmart.streaming.sinks import KeyedTable, add_to_sums, into_store
 
 # The movie dimension, with the update that each row last took. Both are null on untouched rows.
-LIVE_DIM_MOVIE = declare(DIM_MOVIE.name, **DIM_MOVIE.types, last_batch_date=DATE, last_update_id=BIGINT)
+LIVE_DIM_MOVIE = KeyedTable(
+    declare(DIM_MOVIE.name, **DIM_MOVIE.types, last_batch_date=DATE, last_update_id=BIGINT),
+    keys=["movie_id", "movie_key"],
+)
 
 # Each month's newest observation, and a summary of all of them.
 CPI_MONTHS = declare(
@@ -61,29 +65,28 @@ GENRE_TOTALS = declare(
 def upsert_movies(updates: DataFrame, dim_movie: DataFrame, store: TableStore) -> DataStreamWriter:
     """Merge movie updates into ``LIVE_DIM_MOVIE``, which starts out as ``dim_movie``.
 
-    An update that is older than the one a row holds is ignored.
+    A micro-batch writes only its own movies. An update that is older than the one a row holds is ignored.
     """
     version = F.struct("last_batch_date", "last_update_id")
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        stored = tables.read(LIVE_DIM_MOVIE)
-        if not tables.parts(LIVE_DIM_MOVIE):
-            stored = stored.unionByName(dim_movie, allowMissingColumns=True)
+        untouched = dim_movie.selectExpr("*", "date(NULL) AS last_batch_date", "bigint(NULL) AS last_update_id")
+        LIVE_DIM_MOVIE.start_with(untouched, tables)
+        keys = KeyCounter(tables, "movie_key", [LIVE_DIM_MOVIE.versions])
+        origin = F.col("batch_date").alias("last_batch_date"), F.col("update_id").alias("last_update_id")
+        delivered = materialize(dimensions.movie_attributes(movies.clean_updates(batch), *origin))
+        stored = materialize(LIVE_DIM_MOVIE.read(tables, only=delivered))
         applied = stored.where("last_update_id IS NOT NULL").groupBy("movie_id").agg(F.max(version).alias("applied"))
-        delivered = dimensions.movie_attributes(
-            movies.clean_updates(batch),
-            F.col("batch_date").alias("last_batch_date"),
-            F.col("update_id").alias("last_update_id"),
-        )
         newer = delivered.join(applied, "movie_id", "left").where(F.isnull("applied") | (version > F.col("applied")))
-        tables.overwrite(LIVE_DIM_MOVIE, dimensions.merged_movies(checkpoint(newer.drop("applied")), stored, utc_now()))
+        changed = dimensions.changed_movies(newer.drop("applied"), stored, utc_now(), keys.highest)
+        keys.count_in(LIVE_DIM_MOVIE.upsert(changed, tables))
 
     return into_store(updates, store, apply)
 
 
 def live_movies(store: TableStore) -> DataFrame:
     """The movie dimension with the id of the update that each row last took."""
-    return store.read(LIVE_DIM_MOVIE).drop("created_at", "last_batch_date")
+    return LIVE_DIM_MOVIE.read(store).select("movie_key", "movie_id", *dimensions.MOVIE_ATTRIBUTES, "last_update_id")
 
 
 def track_cpi(feed: DataFrame, store: TableStore) -> DataStreamWriter:

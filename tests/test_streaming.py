@@ -1,5 +1,6 @@
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +12,12 @@ from reelmart.queries import streams, streams_sql
 from reelmart.schemas import BIGINT, declare
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import ParquetFolder
-from reelmart.streaming import votes
+from reelmart.streaming import votes, warehouse
 from reelmart.streaming.jobs import STREAM_JOBS, StreamJob
 from reelmart.streaming.replay import watch
 from reelmart.streaming.sinks import KeyedTable, into_store
 from tests.deliveries import fact, movie, stored_movie, vote
-from tests.support import Interrupted, Record, arrow_table, assert_matches_sql, rows_of, sql_rows, write_tables
+from tests.support import Interrupted, Record, arrow_table, assert_matches_sql, rows_of, spoil, sql_rows, write_tables
 
 PAIRS = declare("pairs", key=BIGINT, value=BIGINT)
 
@@ -64,6 +65,27 @@ def test_a_late_older_update_is_ignored_and_keys_never_change(spark, tmp_path):
     assert [row[:3] for row in dimension] == [(1, 10, "Stored"), (2, 30, "Newer"), (3, 20, "Movie 20")]
 
 
+def test_a_micro_batch_writes_only_its_own_movies(spark, tmp_path):
+    stream, versions = Stream(spark, tmp_path, STREAM_JOBS["movie_upserts"]), warehouse.LIVE_DIM_MOVIE.versions
+    stream.receive(*(movie(number, batch_date="2024-04-02", update_id=number) for number in range(20)))
+    before = set(stream.store.read(versions).inputFiles())
+    assert len(stream.receive(movie(7, title="Changed", batch_date="2024-04-03", update_id=50))) == 20
+    written = spark.read.parquet(*set(stream.store.read(versions).inputFiles()) - before)
+    assert rows_of(written.select("movie_id", "title")) == [(7, "Changed")]
+
+
+def test_a_micro_batch_reads_only_its_own_days_and_still_drops_a_copy_that_is_years_late(spark, tmp_path):
+    def touched_days(store: TableStore):
+        return store.snapshot().read_days(votes.DISTINCT_VOTES, ["2020-01-01", "2030-01-01", "none"])
+
+    stream = Stream(spark, tmp_path, replace(STREAM_JOBS["distinct_votes"], result=touched_days))
+    old, between, new = (vote(10, 2.0, rated_at=f"{year}-01-01 00:00:00") for year in (2020, 2025, 2030))
+    undated = vote(10, 2.0, rated_at=None)
+    assert len(stream.receive(old, between, undated)) == 2
+    spoil(file for file in stream.store.read(votes.DISTINCT_VOTES).inputFiles() if "day=2025-01-01" in file)
+    assert len(stream.receive(old, new, undated)) == 3
+
+
 def test_only_the_newest_fact_counts_whenever_it_arrives(spark, tmp_path):
     stream = Stream(spark, tmp_path, STREAM_JOBS["genre_revenue"])
     assert stream.receive(fact(5, 1, revenue_usd="50", avg_rating="4")) == [("Drama", 1, 50, 50.0, 4.0)]
