@@ -1,81 +1,101 @@
-"""The four views behind the dashboard. They cover the facts of all batches."""
+"""The four views behind the dashboard. They cover the facts of all batches.
+
+Each is SQL with a placeholder per table, because that is the form in which a catalog can keep it for other sessions.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelmart.functions.aggregates import rating_total, ratio
-from reelmart.functions.values import tier_label
+from reelmart.functions.values import NO_TIER_LABEL, TIER_LABELS
 from reelmart.operators.facts import genres_by_key
 from reelmart.operators.skew import skew_join
-from reelmart.schemas import DIM_CPI, DIM_DATE, DIM_MOVIE, FACTS, MONEY_TOTAL, VALIDATION_LOG
+from reelmart.schemas import DIM_MOVIE, FACTS, MONEY_TOTAL, WAREHOUSE_TABLES
 from reelmart.sources.tables import Tables
 
+# Facts are summed per movie before they meet the bridge, so the join does not grow with the batches.
+GENRE_REVENUE = f"""
+SELECT genre_name,
+       count(DISTINCT movie_key) AS movie_count,
+       CAST(sum(revenue) AS {MONEY_TOTAL.simpleString()}) AS total_revenue,
+       try_divide(double(sum(revenue)), sum(facts)) AS avg_revenue_per_movie,
+       try_divide(double(sum(rating_sum)), sum(rated_facts)) AS avg_rating
+FROM (
+    SELECT movie_key, count(*) AS facts, sum(revenue_usd) AS revenue, count(avg_rating) AS rated_facts,
+           sum(CAST(avg_rating AS decimal(8, 3))) AS rating_sum
+    FROM {{fact_movie_performance}}
+    WHERE revenue_usd IS NOT NULL
+    GROUP BY movie_key
+)
+JOIN {{named_pairs}} USING (movie_key)
+GROUP BY genre_name
+"""
+
+TOP_RATED_CLUSTERS = f"""
+SELECT title, release_date, avg_rating, rating_count, revenue_usd, rating_cluster,
+       coalesce(get(array{TIER_LABELS}, rating_cluster), '{NO_TIER_LABEL}') AS cluster_label
+FROM {{titled_facts}}
+"""
+
+CPI_VS_BOXOFFICE = f"""
+SELECT months.year_month, cpi_value, yoy_pct_change,
+       CAST(sum(revenue) AS {MONEY_TOTAL.simpleString()}) AS monthly_revenue, sum(facts) AS movies_released
+FROM (
+    SELECT date_key, cpi_key, sum(revenue_usd) AS revenue, count(*) AS facts
+    FROM {{fact_movie_performance}}
+    GROUP BY date_key, cpi_key
+)
+JOIN {{dim_date}} months USING (date_key)
+JOIN {{dim_cpi}} prices USING (cpi_key)
+GROUP BY months.year_month, cpi_value, yoy_pct_change
+ORDER BY year_month
+"""
+
+LATEST_VALIDATION_REPORT = """
+SELECT run_id, batch_id, run_timestamp, check_name, status, details
+FROM {etl_validation_log}
+WHERE batch_id = (SELECT max_by(batch_id, struct(run_timestamp, run_id)) FROM {etl_validation_log})
+ORDER BY check_name, run_id
+"""
+
+# Two joins can have hot keys. The functions below salt them; in the catalog they are left to adaptive execution.
+NAMED_PAIRS = "(SELECT movie_key, genre_name FROM {dim_movie_genre} JOIN {dim_genre} USING (genre_key))"
+TITLED_FACTS = """
+{fact_movie_performance} JOIN (SELECT movie_key, title, release_date FROM {dim_movie}) USING (movie_key)
+"""
+CATALOG_VIEWS = {
+    "genre_revenue": GENRE_REVENUE.replace("{named_pairs}", NAMED_PAIRS),
+    "top_rated_clusters": TOP_RATED_CLUSTERS.replace("{titled_facts}", TITLED_FACTS),
+    "cpi_vs_boxoffice": CPI_VS_BOXOFFICE,
+    "latest_validation_report": LATEST_VALIDATION_REPORT,
+}
+
 
 def genre_revenue(star: Tables) -> DataFrame:
-    """Movies, revenue and mean rating per genre. A fact counts in full for each genre of its movie.
-
-    Facts are summed per movie before they meet the bridge, so the join does not grow with the batches.
-    """
-    per_movie = (
-        star.read(FACTS)
-        .where("revenue_usd IS NOT NULL")
-        .groupBy("movie_key")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("revenue_usd").alias("revenue"),
-            F.count("avg_rating").alias("rated_facts"),
-            rating_total("avg_rating").alias("rating_sum"),
-        )
-    )
-
-    def mean(total: str, count: str) -> Column:
-        return ratio(F.sum(total), F.sum(count))
-
-    return (
-        per_movie.join(genres_by_key(star), "movie_key")
-        .groupBy("genre_name")
-        .agg(
-            F.count_distinct("movie_key").alias("movie_count"),
-            F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"),
-            mean("revenue", "facts").alias("avg_revenue_per_movie"),
-            mean("rating_sum", "rated_facts").alias("avg_rating"),
-        )
-    )
+    """Movies, revenue and mean rating per genre. A fact counts in full for each genre of its movie."""
+    return _run(GENRE_REVENUE, star, named_pairs=genres_by_key(star))
 
 
 def top_rated_clusters(star: Tables) -> DataFrame:
     """Every fact of a known movie, with its title and the name of its rating tier."""
     titles = star.read(DIM_MOVIE).select("movie_key", "title", "release_date")
-    return (
-        skew_join(star.read(FACTS), titles, "movie_key", spread="fact_key")
-        .select("title", "release_date", "avg_rating", "rating_count", "revenue_usd", "rating_cluster")
-        .withColumn("cluster_label", tier_label("rating_cluster"))
-    )
+    titled = skew_join(star.read(FACTS), titles, "movie_key", spread="fact_key")
+    return _run(TOP_RATED_CLUSTERS, star, titled_facts=titled)
 
 
 def cpi_vs_boxoffice(star: Tables) -> DataFrame:
     """Box office per release month beside the price index, oldest month first."""
-    per_key = (
-        star.read(FACTS)
-        .groupBy("date_key", "cpi_key")
-        .agg(F.sum("revenue_usd").alias("revenue"), F.count("*").alias("facts"))
-    )
-    return (
-        per_key.join(star.read(DIM_DATE), "date_key")
-        .join(star.read(DIM_CPI).drop("year_month"), "cpi_key")
-        .groupBy("year_month", "cpi_value", "yoy_pct_change")
-        .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("monthly_revenue"), F.sum("facts").alias("movies_released"))
-        .orderBy("year_month")
-    )
+    return _run(CPI_VS_BOXOFFICE, star)
 
 
 def latest_validation_report(star: Tables) -> DataFrame:
     """All log rows of the batch that was validated last, earlier attempts included, by check name."""
-    log = star.read(VALIDATION_LOG)
-    latest_batch = log.agg(F.max_by("batch_id", F.struct("run_timestamp", "run_id"))).scalar()
-    return log.where(F.col("batch_id") == latest_batch).orderBy("check_name", "run_id")
+    return _run(LATEST_VALIDATION_REPORT, star)
+
+
+def _run(query: str, star: Tables, **inputs: DataFrame) -> DataFrame:
+    inputs |= {table.name: star.read(table) for table in WAREHOUSE_TABLES if f"{{{table.name}}}" in query}
+    return next(iter(inputs.values())).sparkSession.sql(query, **inputs)
 
 
 DASHBOARD_VIEWS = {

@@ -1,8 +1,15 @@
 """The results of the whole runs, stated in DuckDB SQL."""
 
-from reelmart.queries.analytics_sql import CURRENT_FACTS, GENRES_BY_KEY, TIER_LABEL
+from reelmart.queries.analytics_sql import (
+    CPI_VS_BOXOFFICE,
+    CURRENT_FACTS,
+    GENRE_REVENUE,
+    GENRES_BY_KEY,
+    LATEST_VALIDATION_REPORT,
+    TIER_LABEL,
+    TOP_RATED_CLUSTERS,
+)
 from reelmart.queries.load_sql import (
-    INSERT_NEW_BRIDGE,
     INSERT_NEW_DATES,
     INSERT_NEW_GENRES,
     LOADED_DIM_MOVIE,
@@ -12,6 +19,7 @@ from reelmart.queries.load_sql import (
 )
 from reelmart.queries.quality_sql import check_results
 from reelmart.queries.transform_sql import CLEAN_MOVIES, MOVIE_GENRES, MOVIE_MEASURES
+from reelmart.schemas import FACTS
 
 ALL_FACTS_AFTER_LOAD = f"FROM fact_movie_performance UNION ALL BY NAME FROM ({LOADED_FACTS})"
 
@@ -19,13 +27,22 @@ DAILY_REFRESH = f"""
 SELECT *, '2024-04-01' AS batch_id FROM ({check_results(LOADED_DIM_MOVIE, ALL_FACTS_AFTER_LOAD)})
 """
 
+LOADED_BRIDGE = f"""
+FROM dim_movie_genre
+UNION ALL (
+    SELECT movie_key, genre_key
+    FROM ({MOVIE_GENRES}) JOIN ({LOADED_DIM_MOVIE}) USING (movie_id) JOIN ({INSERT_NEW_GENRES}) USING (genre_name)
+    EXCEPT FROM dim_movie_genre
+)
+"""
+
 _TABLES_AFTER_RUN = {
     "dim_movie": LOADED_DIM_MOVIE,
     "dim_genre": INSERT_NEW_GENRES,
-    "dim_movie_genre": INSERT_NEW_BRIDGE,
+    "dim_movie_genre": LOADED_BRIDGE,
     "dim_date": INSERT_NEW_DATES,
     "dim_cpi": UPSERT_DIM_CPI,
-    "fact_movie_performance": ALL_FACTS_AFTER_LOAD,
+    "fact_movie_performance": f"SELECT {', '.join(FACTS.columns)} FROM ({ALL_FACTS_AFTER_LOAD})",
     "etl_validation_log": "SELECT run_id FROM etl_validation_log UNION ALL FROM range(7)",
 }
 
@@ -35,6 +52,28 @@ RESUME_DAILY_REFRESH = " UNION ALL ".join(
     for table, after in _TABLES_AFTER_RUN.items()
 )
 
+_VIEW_FIGURES = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS row_count, sum({revenue})::DECIMAL(24, 2) AS revenue FROM ({view})"
+    for name, revenue, view in [
+        ("genre_revenue", "total_revenue", GENRE_REVENUE),
+        ("top_rated_clusters", "revenue_usd", TOP_RATED_CLUSTERS),
+        ("cpi_vs_boxoffice", "monthly_revenue", CPI_VS_BOXOFFICE),
+    ]
+)
+
+SERVE_LIVE_VIEWS = f"""
+WITH {", ".join(f"loaded_{table} AS MATERIALIZED ({after})" for table, after in _TABLES_AFTER_RUN.items())}
+SELECT 'before' AS moment, *, NULL::VARCHAR AS batch_id FROM ({_VIEW_FIGURES})
+UNION ALL
+SELECT 'before', 'latest_validation_report', count(*), NULL, max(batch_id) FROM ({LATEST_VALIDATION_REPORT})
+UNION ALL
+SELECT 'after', *, NULL
+FROM (WITH {", ".join(f"{table} AS (FROM loaded_{table})" for table in _TABLES_AFTER_RUN)} {_VIEW_FIGURES})
+UNION ALL
+SELECT 'after', 'latest_validation_report', 7 + count(*), NULL, '2024-04-01'
+FROM etl_validation_log WHERE batch_id = '2024-04-01'
+"""
+
 # In a rebuilt warehouse, natural keys can stand for the surrogate ones.
 REBUILT_FACTS = f"""
 SELECT movie_id AS movie_key, f.year_month AS date_key, c.year_month AS cpi_key,

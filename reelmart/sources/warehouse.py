@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from weakref import WeakKeyDictionary
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
-
-from reelmart.schemas import FACT_ARCHIVE, WAREHOUSE_TABLES
+from reelmart.schemas import WAREHOUSE_TABLES
 from reelmart.sources.paths import SharedPath, exclusive_lock
-from reelmart.sources.store import Snapshot, TableStore
+from reelmart.sources.store import TableStore
 from reelmart.sources.tables import ParquetFolder
 
-Follower = Callable[[Snapshot], None]
-
-# Each session's followers, with the folder that each one follows.
-_followers: WeakKeyDictionary[SparkSession, dict[Follower, str]] = WeakKeyDictionary()
+SERVED_VIEWS = "served_views"
+# The property by which a view in the catalog names the warehouse that it follows.
+OWNER = "reelmart.warehouse"
 
 
 class Warehouse(TableStore):
@@ -33,29 +30,39 @@ class Warehouse(TableStore):
                 changes.adopt(table, source.path(table))
         return warehouse
 
-    def recreate(self) -> None:
-        """Empty every table and forget which batches were loaded."""
-        with self.transaction() as changes:
-            for table in (*WAREHOUSE_TABLES, FACT_ARCHIVE):
-                changes.clear(table)
-            changes.marks.clear()
-
     def run_lock(self, holder: str, take_over: bool = False) -> AbstractContextManager[None]:
         """Keep other runs out for as long as the block lasts."""
         return exclusive_lock(SharedPath(self.spark, f"{self.root}/run.lock"), holder, take_over)
 
-    def follow(self, follower: Follower) -> None:
-        """Call ``follower`` with the tables as they are now, and after each commit of this session to this folder.
+    def serve(self, views: Mapping[str, str]) -> None:
+        """Keep catalog views on the latest commit. Each is a qualified name and SQL with a ``{placeholder}`` per table.
 
-        It stops following any other warehouse.
+        The definitions are committed with the warehouse, so whoever commits next moves the views on to the new
+        folders. A view of the same name stops following any other warehouse.
         """
-        _followers.setdefault(self.spark, {})[follower] = self._location()
-        follower(self.snapshot())
+        for name, query in self._on_latest_commit(views).items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{OWNER}' = '{self._location()}') AS {query}")
+        with self.transaction() as changes:
+            changes.marks[SERVED_VIEWS] = changes.marks.get(SERVED_VIEWS, {}) | dict(views)
 
     def _committed(self) -> None:
-        for follower, location in list(_followers.get(self.spark, {}).items()):
-            if location == self._location():
-                follower(self.snapshot())
+        """Move the served views on. If another commit comes meanwhile, do so again: it may have been overwritten."""
+        served_version = None
+        while (views := self.snapshot().marks.get(SERVED_VIEWS)) and served_version != (version := self.version()):
+            served_version = version
+            for name, query in self._on_latest_commit(views).items():
+                if self._owns(name):
+                    self.spark.sql(f"ALTER VIEW {name} AS {query}")
+
+    def _on_latest_commit(self, views: Mapping[str, str]) -> dict[str, str]:
+        star = self.snapshot()
+        tables = {table.name: f"({star.select_text(table)})" for table in WAREHOUSE_TABLES}
+        return {name: query.format(**tables) for name, query in views.items()}
+
+    def _owns(self, view: str) -> bool:
+        if not self.spark.catalog.tableExists(view):
+            return False
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(OWNER) == self._location()
 
     def _location(self) -> str:
-        return SharedPath(self.spark, self.root).absolute()
+        return quote(SharedPath(self.spark, self.root).absolute(), safe=":/")

@@ -7,6 +7,7 @@ from reelmart.plans.publish import export_mart, serve_views
 from reelmart.plans.refresh import rebuild, refresh
 from reelmart.plans.validate import ValidationFailed
 from reelmart.schemas import DIM_MOVIE, FACTS, VALIDATION_LOG, WAREHOUSE_TABLES
+from reelmart.session import separate_session
 from reelmart.sources.paths import AlreadyLocked
 from reelmart.sources.tables import ParquetFolder
 from reelmart.sources.warehouse import Warehouse
@@ -79,17 +80,45 @@ def test_a_rebuild_discards_all_that_was_stored(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(FACTS).select("movie_key", "date_key", "cpi_key")) == [(1, 1, 1)]
 
 
-def test_served_views_follow_later_loads_of_the_served_warehouse_only(spark, warehouse, tmp_path):
-    formerly_served = Warehouse(spark, str(tmp_path / "other"))
+def test_a_rejected_rebuild_leaves_the_warehouse_as_it_was(spark, warehouse, tmp_path):
+    before = contents(warehouse, WAREHOUSE_TABLES)
+    with pytest.raises(RepeatedMergeKey):
+        rebuild(delivery_of(spark, [movie(2)], cpi=CPI * 2), str(tmp_path / "work"), warehouse, "today")
+    assert contents(warehouse, WAREHOUSE_TABLES) == before
+
+
+def test_served_views_follow_loads_from_any_session_to_the_served_warehouse_only(spark, warehouse, tmp_path):
+    formerly_served, other = Warehouse(spark, str(tmp_path / "other")), separate_session(spark)
     serve_views(formerly_served)
     serve_views(warehouse)
-    assert [spark.table(name).count() for name in DASHBOARD_VIEWS] == [0, 1, 0, 1]
+    assert [other.table(name).count() for name in DASHBOARD_VIEWS] == [0, 1, 0, 1]
 
-    delivered = [movie(1, release_date="2001-03-01"), movie(2)]
-    load(processed_of(delivery_of(spark, delivered)), Warehouse(spark, f"{warehouse.root}/"), "today")
-    formerly_served.recreate()
-    assert rows_of(spark.sql("SELECT genre_name, total_revenue FROM genre_revenue")) == [("Drama", 10_000)]
-    assert [row.year_month for row in spark.table("cpi_vs_boxoffice").collect()] == ["2001-02", "2001-03"]
+    processed = processed_of(delivery_of(other, [movie(1, release_date="2001-03-01"), movie(2)]))
+    with pytest.raises(Interrupted):
+        load(processed, Warehouse(other, warehouse.root), "today", interrupt_at(FACTS_STAGED))
+    assert spark.table("genre_revenue").isEmpty()
+
+    load(processed, Warehouse(other, f"{warehouse.root}/"), "today")
+    with formerly_served.transaction():
+        pass
+    for session in (spark, other):
+        assert rows_of(session.sql("SELECT genre_name, total_revenue FROM genre_revenue")) == [("Drama", 10_000)]
+        assert [row.year_month for row in session.table("cpi_vs_boxoffice").collect()] == ["2001-02", "2001-03"]
+
+
+def test_served_views_equal_their_queries_after_a_reload_a_patch_and_a_rebuild(spark, tmp_path):
+    batch_id = "it's {odd} \\"
+    facts = [fact(1, 1, load_batch_id=batch_id), fact(2, 1), fact(3, 2)]
+    movies = [stored_movie(key, key) for key in range(20)]
+    warehouse = warehouse_of(spark, tmp_path, dim_movie=movies, fact_movie_performance=facts)
+    serve_views(warehouse)
+
+    load(processed_of(delivery_of(spark, [movie(2)])), warehouse, batch_id)
+    assert rows_of(spark.table("top_rated_clusters").select("title")) == [("Movie 2",), ("Movie 2",), ("Stored",)]
+    with pytest.raises(ValidationFailed):
+        rebuild(delivery_of(spark, [movie(3)]), str(tmp_path / "work"), warehouse, "today")
+    for name, view in DASHBOARD_VIEWS.items():
+        assert rows_of(spark.table(name)) == rows_of(view(warehouse.snapshot())) != []
 
 
 def test_an_export_replaces_the_whole_mart_and_keeps_movies_without_a_year(spark, warehouse, small_tables, tmp_path):
