@@ -32,6 +32,8 @@ class Delivery:
     @classmethod
     def read(cls, source: ParquetFolder) -> Delivery:
         """The source's three tables, all of which must be there."""
+        if missing := [source.path(table) for table in DELIVERED_TABLES if not source.has(table)]:
+            raise FileNotFoundError(f"The delivery lacks {', '.join(missing)}")
         return cls(*map(source.read, DELIVERED_TABLES))
 
     @classmethod

@@ -11,6 +11,7 @@ from reelmart.operators.facts import LOAD_ORDER
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.movies import genre_rows
 from reelmart.operators.skew import skew_join
+from reelmart.plans.repair import repair
 from reelmart.quality.offenders import cpi_gaps
 from reelmart.schemas import BRIDGE, DIM_GENRE, DIM_MOVIE, FACT_ARCHIVE, FACTS, Table
 from reelmart.scratch import materialize
@@ -18,6 +19,10 @@ from reelmart.sources.store import Transaction
 from reelmart.sources.warehouse import Warehouse
 
 
+class EmptyDelivery(ValueError):
+    """The delivery lists nothing, which is far more likely a fault of its own than the end of the catalogue."""
+
+
 def compact_facts(warehouse: Warehouse) -> DataFrame:
     """Keep each movie's most recently loaded fact, and move all others to the archive."""
     with warehouse.transaction() as star:
@@ -54,8 +59,10 @@ def retire_movies(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 
 
 def retire_genres(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Delete the genres that no ``delivered`` row lists any more, with their bridge pairs."""
+    """Delete the genres that no ``delivered`` row lists any more, with their bridge pairs. It must list some."""
     with warehouse.transaction() as star:
+        if genre_rows(delivered).isEmpty() and not star.read(DIM_GENRE).isEmpty():
+            raise EmptyDelivery("The delivery lists no genre, so all of them would be deleted")
         listed = genre_rows(delivered).select("genre_name").distinct()
         retired = materialize(
             star.read(DIM_GENRE)
@@ -101,5 +108,5 @@ def relabel_tiers(warehouse: Warehouse) -> DataFrame:
     return labels
 
 
-REPAIRS = {"compact": compact_facts, "link-cpi": link_late_cpi, "relabel": relabel_tiers}
+REPAIRS = {"compact": compact_facts, "link-cpi": link_late_cpi, "relabel": relabel_tiers, "repair": repair}
 RETIREMENTS = {"movies": retire_movies, "genres": retire_genres}

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.plans import maintenance
-from reelmart.queries.workspace import warehouse_copy
-from reelmart.schemas import RAW_MOVIES
+from reelmart.plans.history import record_history
+from reelmart.plans.repair import repair
+from reelmart.plans.validate import validate
+from reelmart.queries.workspace import results_of, warehouse_copy
+from reelmart.schemas import BRIDGE, FACTS, MOVIE_UPDATES, RAW_MOVIES
 from reelmart.sources.tables import ParquetFolder
 
 
@@ -35,3 +39,20 @@ def cpi_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relabel_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Renumber each batch's clusters by mean rating, and return the old and new numbers."""
     return maintenance.relabel_tiers(warehouse_copy(spark, tables_dir))
+
+
+def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend the stored rows that fail the checks, validate again, and return the remaining facts."""
+    warehouse = warehouse_copy(spark, tables_dir)
+    repair(warehouse)
+    results_of(lambda: validate(warehouse))
+    star = warehouse.snapshot()
+    genre_counts = star.read(BRIDGE).groupBy("movie_key").agg(F.count("*").alias("genre_count"))
+    columns = [name for name in FACTS.columns if name not in ("rating_count", "budget_usd", "loaded_at")]
+    counted = star.read(FACTS).join(genre_counts, "movie_key", "left").fillna({"genre_count": 0})
+    return counted.select(*columns, "genre_count")
+
+
+def movie_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of each movie's title, release details and money, with the days on which it was valid."""
+    return record_history(warehouse_copy(spark, tables_dir), ParquetFolder(spark, tables_dir).read(MOVIE_UPDATES))

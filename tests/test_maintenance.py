@@ -1,7 +1,13 @@
 """What the maintenance jobs leave in the tables. Their accounts are compared with SQL elsewhere."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from reelmart.plans import maintenance
-from reelmart.schemas import BRIDGE, DIM_GENRE, DIM_MOVIE, FACT_ARCHIVE, FACTS, RAW_MOVIES
+from reelmart.plans.history import record_history
+from reelmart.plans.repair import repair
+from reelmart.quality.checks import WAREHOUSE_CHECKS, run_checks
+from reelmart.schemas import BRIDGE, DIM_GENRE, DIM_MOVIE, FACT_ARCHIVE, FACTS, MOVIE_UPDATES, QUARANTINE, RAW_MOVIES
 from tests.deliveries import contents, fact, movie, stored_movie, warehouse_of
 from tests.support import frame, rows_of
 
@@ -39,6 +45,69 @@ def test_retired_genres_take_their_pairs_along(spark, tmp_path):
     assert list(contents(warehouse, [DIM_GENRE, BRIDGE]).values()) == [[(1, "Drama")], [(5, 1), (6, 3)]]
 
 
+@pytest.mark.parametrize("delivered", [[], [movie(1, genres=None)]])
+def test_a_delivery_without_any_genre_retires_none(spark, tmp_path, delivered):
+    warehouse = warehouse_of(spark, tmp_path, dim_genre=[(1, "Drama")], dim_movie_genre=[(5, 1)])
+    with pytest.raises(maintenance.EmptyDelivery):
+        maintenance.retire_genres(warehouse, frame(spark, RAW_MOVIES, delivered))
+    assert warehouse.version() == 1
+
+
+def test_a_repair_mends_every_fault_keeps_the_originals_and_changes_nothing_the_second_time(spark, tmp_path):
+    movies = [stored_movie(1, 10, title=""), stored_movie(2, 10, title=" "), stored_movie(3, 10)]
+    faulty = {"date_key": 9, "cpi_key": 9, "revenue_usd": "-1", "roi": "2", "avg_rating": "5.001", "rating_cluster": 1}
+    sound = fact(9, 2, load_batch_id="OLD", revenue_usd="0", roi="2", avg_rating="5", rating_cluster=1)
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        dim_movie=[*movies, stored_movie(4, 20, title=None)],
+        dim_genre=[(7, "Drama"), (8, "Noir")],
+        dim_movie_genre=[(1, 8), (2, 7), (3, 7), (2, 99), (4, 7), (5, 7)],
+        fact_movie_performance=[fact(1, 2), fact(2, 3, **faulty), fact(3, 4), fact(4, 5), sound],
+    )
+    stored_facts = rows_of(warehouse.read(FACTS))
+    assert rows_of(repair(warehouse)) == [
+        ("dim_movie", "stored_twice", 1),
+        ("dim_movie", "untitled", 2),
+        ("dim_movie_genre", "moved", 2),
+        ("dim_movie_genre", "no_movie", 2),
+        ("dim_movie_genre", "unknown_genre", 1),
+        ("fact_movie_performance", "moved,unknown_date,unknown_cpi,negative_revenue,rating_out_of_bounds", 1),
+        ("fact_movie_performance", "no_movie", 2),
+        ("fact_movie_performance", "twice_in_batch", 1),
+    ]
+    mended = contents(warehouse, [DIM_MOVIE, BRIDGE, FACTS, QUARANTINE])
+    assert [row[0] for row in mended[DIM_MOVIE.name]] == [2]
+    assert mended[BRIDGE.name] == [(2, 7), (2, 8)]
+    assert mended[FACTS.name] == [(2, 2, *[None] * 8, *stored_facts[1][-2:]), stored_facts[-1]]
+    quarantined = warehouse.read(QUARANTINE).where(F.col("table_name") == FACTS.name)
+    assert rows_of(quarantined.select(F.inline(F.array(F.from_json("original_row", FACTS.schema))))) == stored_facts[:4]
+    failed = run_checks(warehouse.snapshot(), WAREHOUSE_CHECKS).where("status = 'FAIL'")
+    assert [row.check_name for row in failed.collect()] == ["row_count_min_threshold"]
+
+    assert repair(warehouse).isEmpty()
+    assert contents(warehouse, [DIM_MOVIE, BRIDGE, FACTS, QUARANTINE]) == mended
+
+
+def test_only_a_tracked_change_opens_a_version_and_recording_again_opens_none(spark, tmp_path):
+    def update(movie_id: int, day: int, update_id: int, **changes) -> dict:
+        return movie(movie_id, batch_date=f"2024-04-0{day}", update_id=update_id, **changes)
+
+    warehouse = warehouse_of(spark, tmp_path, dim_movie=[stored_movie(2, 10, title="Copy"), stored_movie(1, 10)])
+    early = [update(10, 2, 5, title="A"), update(10, 2, 4, title="Loses"), update(10, 2, 6, title="")]
+    late = [update(10, 3, 1, title="A", popularity=9.0), update(10, 4, 7, title="B"), update(10, 5, 8, title="A")]
+    record_history(warehouse, frame(spark, MOVIE_UPDATES, early))
+    for updates in ([*late, update(20, 3, 9)], early + late):
+        history = record_history(warehouse, frame(spark, MOVIE_UPDATES, updates))
+        assert rows_of(history.select("movie_id", "version", F.day("valid_from"), F.day("valid_to"), "title")) == [
+            (10, 1, None, 2, "Stored"),
+            (10, 2, 2, 4, "A"),
+            (10, 3, 4, 5, "B"),
+            (10, 4, 5, None, "A"),
+            (20, 1, 3, None, "Movie 20"),
+        ]
+
+
 def test_late_index_values_are_linked_and_nothing_else_changes(spark, tmp_path):
     warehouse = warehouse_of(
         spark,
