@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import maintenance, rating_totals
 from reelmart.plans.extract import Delivery, extract
+from reelmart.plans.history import record_history
 from reelmart.plans.ingest import CSV_FEEDS, ingest_lines
 from reelmart.plans.load import catch_up, load_files
-from reelmart.plans.publish import export_mart, publish_tables, publish_views
+from reelmart.plans.publish import export_mart, publish_tables, publish_views, serve_views
 from reelmart.plans.refresh import rebuild, refresh
 from reelmart.plans.transform import transform_files
 from reelmart.plans.validate import MANUAL_BATCH, ValidationFailed, validate_with_retries
@@ -25,6 +26,7 @@ from reelmart.queries.catalog import all_queries
 from reelmart.reports import REPORTS
 from reelmart.schemas import MOVIE_UPDATES, RAW_CPI, RAW_FEED, RAW_MOVIES, RAW_RATINGS
 from reelmart.session import build_session
+from reelmart.sources.csv_files import BadHeader
 from reelmart.sources.database import Database
 from reelmart.sources.paths import AlreadyLocked
 from reelmart.sources.stand_ins import DEFAULT_MOVIE_COUNT
@@ -32,7 +34,7 @@ from reelmart.sources.store import TableStore
 from reelmart.sources.tables import OneBatch, ParquetFolder
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.jobs import STREAM_JOBS
-from reelmart.streaming.replay import watch
+from reelmart.streaming.replay import start, watch
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +46,16 @@ OPTION_HELP = {
     "every": "seconds between micro-batches; without it, process what has landed and stop",
     "inbox": "the folder in which Parquet files land",
     "keep": "how many of the latest commits must stay readable",
-    "no_stand_ins": "fail if the source lacks a table, instead of making one up",
     "output": "the folder to write Parquet to",
     "pause": "seconds to wait before each retry",
     "processed": "the folder of the processed datasets",
     "raw": "the folder of the raw CSV files",
     "reports": "the folder for the reports; by default, inside the warehouse",
     "retries": "how often to try again after a failed check",
+    "schema": "the schema of the catalog in which to create the views; by default, the current one",
     "source": "the folder that holds the input tables as <table>.parquet",
     "stand_in_movies": "how many stand-in movies to use if the source has none",
+    "stand_ins": "make up any table that the source lacks; never use this on a warehouse of real data",
     "store": "the folder in which this job keeps its tables and its progress",
     "take_over": "break the lock of a run whose process was killed",
     "views": "copy the results of the dashboard's views instead of the tables",
@@ -82,11 +85,11 @@ def _refresh(
     work: str,
     warehouse: str,
     batch: str,
-    no_stand_ins: bool = False,
+    stand_ins: bool = False,
     take_over: bool = False,
 ):
     """Extract, transform, load and validate one batch, resuming a run that stopped."""
-    refresh(_delivery(spark, source, no_stand_ins), work, Warehouse(spark, warehouse), batch, take_over=take_over)
+    refresh(_delivery(spark, source, stand_ins), work, Warehouse(spark, warehouse), batch, take_over=take_over)
 
 
 @command("rebuild")
@@ -97,11 +100,11 @@ def _rebuild(
     work: str,
     warehouse: str,
     batch: str,
-    no_stand_ins: bool = False,
+    stand_ins: bool = False,
     take_over: bool = False,
 ):
     """Empty the warehouse, then fill and validate it from one delivery."""
-    rebuild(_delivery(spark, source, no_stand_ins), work, Warehouse(spark, warehouse), batch, take_over)
+    rebuild(_delivery(spark, source, stand_ins), work, Warehouse(spark, warehouse), batch, take_over)
 
 
 @command("extract")
@@ -110,11 +113,11 @@ def _extract(
     *,
     source: str,
     raw: str,
-    no_stand_ins: bool = False,
+    stand_ins: bool = False,
     stand_in_movies: int = DEFAULT_MOVIE_COUNT,
 ):
-    """Land a delivery as CSV files, with stand-ins for any table that the source lacks."""
-    extract(_delivery(spark, source, no_stand_ins, stand_in_movies), raw)
+    """Land a delivery as CSV files."""
+    extract(_delivery(spark, source, stand_ins, stand_in_movies), raw)
 
 
 @command("transform")
@@ -175,7 +178,7 @@ def _adopt(spark: SparkSession, *, source: str, warehouse: str):
 
 @command("maintain", list(maintenance.REPAIRS))
 def _maintain(spark: SparkSession, *, name: str, warehouse: str, output: str | None = None):
-    """Compact or repair the facts, and give an account of it."""
+    """Compact or mend the stored tables, and give an account of it."""
     target = _existing(spark, warehouse)
     with target.run_lock(name):
         _deliver(maintenance.REPAIRS[name](target), output)
@@ -189,6 +192,14 @@ def _retire(spark: SparkSession, *, name: str, source: str, warehouse: str, outp
         _deliver(maintenance.RETIREMENTS[name](target, ParquetFolder(spark, source).read(RAW_MOVIES)), output)
 
 
+@command("history")
+def _history(spark: SparkSession, *, source: str, warehouse: str, output: str | None = None):
+    """Add the source's movie updates to the history of each movie's versions, and give that history."""
+    target = _existing(spark, warehouse)
+    with target.run_lock("history"):
+        _deliver(record_history(target, ParquetFolder(spark, source).read(MOVIE_UPDATES)), output)
+
+
 @command("unused-folders")
 def _unused_folders(spark: SparkSession, *, warehouse: str, keep: int = 7):
     """List the data folders that only older commits use. Nothing is deleted."""
@@ -209,6 +220,14 @@ def _export_mart(spark: SparkSession, *, warehouse: str, output: str):
     export_mart(_existing(spark, warehouse).snapshot(), output)
 
 
+@command("serve")
+def _serve(spark: SparkSession, *, warehouse: str, schema: str | None = None):
+    """Create the dashboard's four views in the catalog. They follow every later commit."""
+    target = _existing(spark, warehouse)
+    with target.run_lock("serving the views"):
+        serve_views(target, schema)
+
+
 @command("publish")
 def _publish(spark: SparkSession, *, warehouse: str, views: bool = False):
     """Copy all tables to the database in spark.reelmart.jdbc.url, in one transaction."""
@@ -223,7 +242,7 @@ def _stream(spark: SparkSession, *, name: str, inbox: str, store: str, warehouse
     rows = watch(spark, inbox, job.source.schema)
     writer = job.writer(rows, _existing(spark, warehouse).snapshot(), TableStore(spark, store))
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    start(spark, writer.trigger(**trigger)).awaitTermination()
 
 
 @command("stream-result", list(STREAM_JOBS))
@@ -238,9 +257,9 @@ def _query(spark: SparkSession, *, name: str, source: str, output: str | None =
     _deliver(all_queries()[name](spark, source), output)
 
 
-def _delivery(spark: SparkSession, source: str, no_stand_ins: bool, movie_count: int = DEFAULT_MOVIE_COUNT) -> Delivery:
+def _delivery(spark: SparkSession, source: str, stand_ins: bool, movie_count: int = DEFAULT_MOVIE_COUNT) -> Delivery:
     tables = ParquetFolder(spark, source)
-    return Delivery.read(tables) if no_stand_ins else Delivery.with_stand_ins(tables, movie_count)
+    return Delivery.with_stand_ins(tables, movie_count) if stand_ins else Delivery.read(tables)
 
 
 def _existing(spark: SparkSession, root: str) -> Warehouse:
@@ -289,7 +308,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelmart").setLevel(logging.INFO)
     try:
         function(SparkSession.getActiveSession() or build_session(), **options)
-    except (ValidationFailed, FileNotFoundError, FileExistsError) as error:
+    except (ValidationFailed, BadHeader, maintenance.EmptyDelivery, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return EXIT_FAILED
     except AlreadyLocked as error:

@@ -1,6 +1,5 @@
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from reelmart import cli
 from reelmart.reports import REPORTS
@@ -33,7 +32,7 @@ def warehouse(spark, run, tmp_path) -> Warehouse:
 
 
 def test_the_stages_run_one_by_one_on_stand_in_data(spark, run, tmp_path):
-    assert run("extract --source @nowhere --raw @raw --stand-in-movies 1000") == 0
+    assert run("extract --source @nowhere --raw @raw --stand-ins --stand-in-movies 1000") == 0
     assert run("transform --raw @raw --processed @processed") == 0
     assert run("load --processed @processed --warehouse @star --batch first") == 0
     assert run("validate --warehouse @star --reports @reports") == 0
@@ -59,13 +58,20 @@ def test_a_wrong_folder_is_neither_read_as_empty_nor_overwritten(run, warehouse,
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "star"]
 
 
-def test_stand_ins_can_be_refused(run):
-    with pytest.raises(AnalysisException, match="raw_movies"):
-        run("extract --source @nowhere --raw @raw --no-stand-ins")
+@pytest.mark.parametrize("job", ["refresh", "rebuild"])
+def test_a_mistyped_source_brings_no_stand_ins_into_the_warehouse(run, warehouse, job):
+    assert run(f"{job} --source @mistyped --work @work --warehouse @star --batch today") == cli.EXIT_FAILED
+    assert run("extract --source @mistyped --raw @raw") == cli.EXIT_FAILED
+    assert warehouse.version() == 1
 
 
 def test_upkeep_and_publishing(spark, run, warehouse, tmp_path, capsys):
+    assert run("serve --warehouse @star") == 0
+    assert run("history --source @in --warehouse @star --output @history") == 0
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 3
     assert run("catch-up --source @in --warehouse @star") == 0
+    assert spark.table("top_rated_clusters").count() == 2
+    assert run("maintain repair --warehouse @star") == 0
     assert run("maintain compact --warehouse @star") == 0
     assert run("retire movies --source @in --warehouse @star") == 0
     assert "deleted" in capsys.readouterr().out
