@@ -125,7 +125,7 @@ class _TaggedFit:
         return [_Partition(own_clusters, shares(trial)) for trial, own_clusters in by_trial.items()]
 
     def _assign(self, now: _Partition, before: _Partition, momenta: Sequence[float]) -> DataFrame:
-        """One row per point and trial, with the nearest of the means after they are pushed on by the trial's momentum."""
+        """One row per point and trial, with the nearest of the means, pushed on by the trial's momentum."""
         numbers, width = [cluster.cluster for cluster in now.clusters], len(self.features)
         means, earlier = ([cluster.mean for cluster in partition.clusters] for partition in (now, before))
         trials = [
@@ -143,7 +143,8 @@ class _TaggedFit:
 
     def _tag_distances(self, now: _Partition, before: _Partition, momenta: Sequence[float]) -> DataFrame:
         """For each distinct set of tags, ``by_tags``: its part of the distance to each centre of each trial."""
-        both = now.shares.selectExpr("*", "share AS step").union(before.shares.selectExpr("cluster", "tag", "0", "-share"))
+        earlier = before.shares.selectExpr("cluster", "tag", "0 AS share", "-share AS step")
+        both = now.shares.selectExpr("*", "share AS step").union(earlier)
         centres = [
             f"if(cluster = {cluster.cluster}, share + {momentum} * step, 0)"
             for momentum in momenta
