@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.words import mix
+from reelmart.llm.words import GOLDEN_GAMMA, mix
 from reelmart.llm.workers import flat_values
 from reelmart.operators.skew import look_up
 
@@ -59,16 +59,16 @@ class Similarity:
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """Improved consistent weighted sampling (Ioffe, 2010) of one non-empty text: ``count`` hashed samples.
 
-    Two texts agree in a sample with a probability equal to their weighted Jaccard similarity. All random draws are
-    hashes of the shingle, so no table over the vocabulary is needed.
+    Two texts agree in a sample with a probability equal to their weighted Jaccard similarity. Each shingle seeds its
+    own SplitMix64 generator, so no table of random draws over the vocabulary is needed.
     """
-    streams = mix(np.arange(1, 3 * count + 1, dtype=np.uint64) + np.uint64(seed << 32))
+    draws = (np.arange(1, 3 * count + 1, dtype=np.uint64) + np.uint64(seed << 32)) * GOLDEN_GAMMA
     columns = np.arange(count)
     lowest = np.full(count, np.inf, np.float32)
     samples = np.zeros(count, np.uint64)
     for start in range(0, len(shingles), SHINGLES_PER_STEP):
         keys, weight = shingles[start : start + SHINGLES_PER_STEP], weights[start : start + SHINGLES_PER_STEP]
-        bits = mix(keys[:, None] ^ streams).view(np.uint32).reshape(len(keys), 6, count)
+        bits = mix(keys[:, None] + draws).view(np.uint32).reshape(len(keys), 6, count)
         uniform = ((bits[:, :5] >> 9).astype(np.float32) + 0.5) * np.float32(2.0**-23)
         step = -np.log(uniform[:, 0] * uniform[:, 1])
         scale = -np.log(uniform[:, 2] * uniform[:, 3])
