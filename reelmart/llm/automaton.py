@@ -71,7 +71,7 @@ class Automaton:
 
     def longest_match(self, data: bytes, start: int, end: int) -> int | None:
         """Where the longest match that begins at ``start`` ends, or None."""
-        step_to, classes, accepts = memoryview(self.transitions), memoryview(self.byte_classes), memoryview(self.accepts)
+        step_to, classes, accepts = map(memoryview, (self.transitions, self.byte_classes, self.accepts))
         state, found = 0, start if accepts[0] else None
         for position in range(start, end):
             state = step_to[state, classes[data[position]]]

@@ -60,6 +60,7 @@ BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 [endorse or promote] products derived from this software without specific prior written permission."""
 MPL_HEADER = """This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2].0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
+UNLICENSE_GRANT = "This is free and [unencumbered] software released into the public domain."
 GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU [{kind}] Public
 License as published by the Free Software Foundation, either version [{version}] of the License, or (at your option)
 any later version."""
@@ -87,6 +88,6 @@ TEMPLATES = (
     LicenseTemplate("LGPL-2.1", COPYLEFT, GNU_HEADER.format(kind="Lesser General", version="2.1")),
     LicenseTemplate("LGPL-3.0", COPYLEFT, GNU_HEADER.format(kind="Lesser General", version="3")),
     LicenseTemplate("AGPL-3.0", COPYLEFT, GNU_HEADER.format(kind="Affero General", version="3")),
-    LicenseTemplate("Unlicense", PERMISSIVE, "This is free and [unencumbered] software released into the public domain."),
+    LicenseTemplate("Unlicense", PERMISSIVE, UNLICENSE_GRANT),
     LicenseTemplate("LicenseRef-All-Rights-Reserved", RESTRICTED, "[All rights reserved]."),
 )

@@ -86,11 +86,12 @@ class SortedLists:
             merits[active] = np.partition(np.hstack([merits[active], new_merits]), -k, axis=1)[:, -k:]
             self.scored += new_merits.size
 
-            bound = np.maximum(weights, 0) @ self.values[count - reach] + np.minimum(weights, 0) @ self.values[reach - 1]
+            highest, lowest = self.values[count - reach], self.values[reach - 1]
+            bound = np.maximum(weights, 0) @ highest + np.minimum(weights, 0) @ lowest
             active, depth = active[merits[active].min(axis=1) < (bound + 1) * count], reach
         rows, places = np.nonzero(merits > -math.inf)
-        found = merits[rows, places]
-        return query_ids[rows], self.ids[count - 1 - (found % count).astype(np.int64)], (found // count).astype(np.int64)
+        scores, remainders = merits[rows, places] // count, merits[rows, places] % count
+        return query_ids[rows], self.ids[count - 1 - remainders.astype(np.int64)], scores.astype(np.int64)
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

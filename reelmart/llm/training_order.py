@@ -125,9 +125,8 @@ def write_training_shards(
     (target / "index").make_folder()
     with staging(spark, "tokens") as stage:
         stream, tokens = _with_stream_offsets(stage(_tokenized(docs, vocabulary)))
-        shards = TrainingShards(
-            target.absolute(), tokens, sequence_length, sequences_per_shard, vocabulary.dtype, vocabulary.end_of_text, key
-        )
+        layout = (sequence_length, sequences_per_shard, vocabulary.dtype, vocabulary.end_of_text)
+        shards = TrainingShards(target.absolute(), tokens, *layout, key)
         pieces = _slotted_pieces(stream, shards)
         per_wave = max(1, math.ceil(shards.shards / waves))
         for first in range(0, shards.shards, per_wave):
@@ -152,7 +151,8 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 bounds = position + bounds_of(np.array([len(ids) for ids in encoded]))
                 position = bounds[-1]
                 tokens = pa.array([ids.tobytes() for ids in encoded], pa.binary())
-                columns = [np.full(len(encoded), part, np.int32), bounds[:-1], bounds[1:], batch["doc_id"][rows], tokens]
+                parts = np.full(len(encoded), part, np.int32)
+                columns = [parts, bounds[:-1], bounds[1:], batch["doc_id"][rows], tokens]
                 yield pa.record_batch(columns, ["part", "start", "end", "doc_id", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -172,8 +172,8 @@ def _with_stream_offsets(tokenized: DataFrame) -> tuple[DataFrame, int]:
 def _slotted_pieces(stream: DataFrame, shards: TrainingShards) -> DataFrame:
     """One row for each part of a document that falls into one sequence, with that sequence's slot and shard."""
     length, width = shards.sequence_length, np.dtype(shards.dtype).itemsize
-    piece_start, piece_end = f"greatest(start, sequence * {length})", f"least(end, (sequence + 1) * {length})"
-    tokens = f"substring(tokens, int(({piece_start} - start) * {width}) + 1, int({piece_end} - {piece_start}) * {width})"
+    first, stop = f"greatest(start, sequence * {length})", f"least(end, (sequence + 1) * {length})"
+    tokens = f"substring(tokens, int(({first} - start) * {width}) + 1, int({stop} - {first}) * {width})"
     pieces = stream.withColumn("sequence", F.expr(f"explode(sequence(start div {length}, (end - 1) div {length}))"))
     pieces = pieces.selectExpr("doc_id", "sequence", "start", f"{tokens} AS tokens")
 

@@ -76,7 +76,8 @@ def test_edited_excerpts_are_judged_exactly_even_if_the_filter_lets_everything_p
     for doc_id in range(300):
         excerpt = draw.choice(items)[1].split()[draw.choice((0, 0, 1, 5)) :][:24]
         passage = edited(" ".join(excerpt), draw.sample(range(len(excerpt)), draw.randint(0, len(excerpt) // 3)))
-        docs.append((doc_id, f"{prose(draw.randint(0, 9), (doc_id, 1))} {passage} {prose(draw.randint(0, 9), -doc_id)}"))
+        before, after = (prose(draw.randint(0, 9), (doc_id, side)) for side in "ab")
+        docs.append((doc_id, f"{before} {passage} {after}"))
     expected = overlaps_by_all_alignments(docs, items)
     found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items))
     assert 50 < len(expected) < 250

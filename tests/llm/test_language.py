@@ -51,9 +51,11 @@ def test_the_family_is_chosen_first_and_then_one_of_its_languages(model):
         assert {found[0] for found in model.predict([text_in(lang, -n) for n in range(1, 40)])} == {lang}
 
 
-def test_a_text_that_fits_both_relatives_scores_lower(model):
-    (_, family, unclear), (_, _, clear) = model.predict(["sken deig ortil ensk tilde", text_in("sv", "new")])
-    assert family == "germanic" and unclear < 0.8 < clear
+def test_texts_that_fit_both_relatives_score_lower(model):
+    swedish = [text_in("sv", -n) for n in range(1, 50)]
+    either = [text.replace("öj", "").replace("äb", "") for text in swedish]
+    assert {family for _, family, _ in model.predict(either)} == {"germanic"}
+    assert np.mean([score for *_, score in model.predict(either)]) < 0.8 < min(s for *_, s in model.predict(swedish))
 
 
 def test_a_prediction_does_not_depend_on_the_texts_beside_it(model):

@@ -41,7 +41,8 @@ def test_every_template_is_told_from_all_others():
 
 def test_an_edited_and_reflowed_text_reports_its_coverage():
     parts = edited(plain(MIT_GRANT), [20, 40]).split()
-    text = textwrap.fill(" ".join([*parts[:10], "added", "words", *parts[10:30], *parts[33:]]), 30, subsequent_indent="# ")
+    parts = [*parts[:10], "added", "words", *parts[10:30], *parts[33:]]
+    text = textwrap.fill(" ".join(parts), 30, subsequent_indent="# ")
     [[match]] = INDEX.scan([text])
     assert match[:3] == (0, len(text), "MIT")
     assert match.coverage == pytest.approx(1 - 5 / (len(parts) + 1))

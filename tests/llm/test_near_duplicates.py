@@ -84,7 +84,12 @@ def test_no_link_is_lost_when_buckets_are_cut_into_many_slices(spark, monkeypatc
 
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verified = [], linking.verified
-    monkeypatch.setattr(linking, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def counted(pairs, *settings):
+        compared.append(pairs.count())
+        return verified(pairs, *settings)
+
+    monkeypatch.setattr(linking, "verified", counted)
     original = prose(150, "original")
     variants = [edited(original, random.Random(number).sample(range(150), 1), number) for number in range(600)]
     others = [prose(20, number) for number in range(1200)]

@@ -34,7 +34,7 @@ def test_the_sample_corpus_is_cut_into_equal_bytes_with_equal_texts_together(spa
     shards = by_shard(sharded)
     rows = [row for own in shards.values() for row in own]
     assert sorted(shards) == list(range(8))
-    assert sorted(row[:3] for row in rows) == [(n, len(text) + 1, zlib.crc32(text)) for n, text in sorted(texts.items())]
+    assert sorted(row[:3] for row in rows) == [(n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items()]
     for own in shards.values():
         assert sum(row.size for row in own) == pytest.approx(sum(row.size for row in rows) / 8, rel=0.05)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))

@@ -22,8 +22,8 @@ def test_labels_decide_for_unlabelled_pages_of_the_same_template(spark):
     site = "https://shop.example"
     labelled = [(f"{site}/tag/{prose(1, n)}", True) for n in range(20)]
     labelled += [(f"{site}/{lang}/item/{n}", n == 0) for lang in ("de", "en", "fr") for n in range(20)]
-    labelled += [(f"{site}/{lang}/print/{n}", True if n == 0 else None) for lang in ("de", "en", "fr") for n in range(3)]
-    labelled += [(f"{site}/promo/{n}", True if n == 0 else None) for n in range(5)]
+    labelled += [(f"{site}/{lang}/print/{n}", n == 0 or None) for lang in ("de", "en", "fr") for n in range(3)]
+    labelled += [(f"{site}/promo/{n}", n == 0 or None) for n in range(5)]
     expected = {
         f"{site}/tag/unseen": ("/tag/*", 21 / 22, "block"),
         f"{site}/en/item/999?x=1": ("/{clean}/item/{n}", 4 / 62, "allow"),
