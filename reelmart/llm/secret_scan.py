@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.automaton import Automaton
@@ -74,6 +74,23 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     return docs.withColumn("secrets", found)
 
 
+def redacted(text: Column | str, secrets: Column | str, mark: str = "[secret]") -> Column:
+    """The text with each credential that ``scan_secrets`` found replaced by ``mark``. Overlapping ones share a mark."""
+    values = F.array_sort(F.transform(secrets, lambda secret: F.struct(secret["value_start"], secret["end"])))
+    start = F.struct(F.lit(0).alias("done"), F.array().cast("array<string>").alias("kept"))
+
+    def skip(so_far: Column, value: Column) -> Column:
+        gap = F.substr(text, so_far["done"] + 1, value["value_start"] - so_far["done"])
+        overlaps = (F.size(so_far["kept"]) > 0) & (value["value_start"] <= so_far["done"])
+        kept = F.when(overlaps, so_far["kept"]).otherwise(F.array_append(so_far["kept"], gap))
+        return F.struct(F.greatest(so_far["done"], value["end"]).alias("done"), kept.alias("kept"))
+
+    def finish(so_far: Column) -> Column:
+        return F.array_join(F.array_append(so_far["kept"], F.substr(text, so_far["done"] + 1)), mark)
+
+    return F.when(F.isnotnull(text), F.aggregate(values, start, skip, finish))
+
+
 class SecretScanner:
     """The compiled rules."""
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from reelmart.llm import queries
 from reelmart.llm.automaton import LANE_BYTES, Automaton
-from reelmart.llm.secret_scan import RULES, SecretRule, SecretScanner, scan_secrets
+from reelmart.llm.secret_scan import RULES, SecretRule, SecretScanner, redacted, scan_secrets
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, stored_rows, with_clashing_columns
 
 SCANNER = SecretScanner(RULES)
@@ -79,6 +79,12 @@ def test_odd_rows(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_redaction_removes_the_credentials_and_nothing_else(spark):
+    rows = [(1, None), (2, "clean"), (3, f"{EXAMPLES['access']} é token = 'x{EXAMPLES['hex']}x' {EXAMPLES['github']}")]
+    scanned = scan_secrets(documents(spark, rows)).select(redacted("text", "secrets", "*"))
+    assert [text for (text,) in scanned.collect()] == [None, "clean", "* é token = '*' *"]
+
+
 def test_the_automaton_is_minimal():
     # Four states for the progress through "abb", and one for any other byte.
     assert len(Automaton.compile(["(a|b)*abb"]).accepts) == len(Automaton.compile(["(a*b*)*ab{2}"]).accepts) == 5
