@@ -91,6 +91,15 @@ def assign_shards(
     return placed.withColumns({"shard": F.col(run)["shard"], "slot": slot}).drop(point, run, start)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of ``assign_shards`` to a new folder, as Parquet with a subfolder per shard.
+
+    Many tasks write one shard. Its files, in order of their names, hold its rows in order of their slots.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
+
+
 def _with_point(
     docs: DataFrame, name: str, dimensions: Sequence[Column | str], size: Column, group: Column | str | None
 ) -> DataFrame:

@@ -2,11 +2,12 @@ import math
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
-from reelmart.llm.sharding import assign_shards, stored_size
+from reelmart.llm.sharding import assign_shards, stored_size, write_shards
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -78,3 +79,14 @@ def test_odd_rows_all_get_a_slot(spark, group):
 def test_an_empty_table_and_a_single_shard(spark):
     assert assign_shards(documents(spark, []), ["lang"], target_bytes=100).isEmpty()
     assert list(by_shard(assign_shards(documents(spark, [(1, "a"), (2, "b")]), ["lang"], shards=1))) == [0]
+
+
+def test_written_shards_hold_every_document_in_slot_order(spark, tmp_path):
+    rows = [(n, prose(n % 9, n)) for n in range(200)]
+    write_shards(assign_shards(documents(spark, rows), [stored_size("text")], shards=2), str(tmp_path / "shards"))
+    shards = [
+        [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+        for folder in (tmp_path / "shards").glob("shard=*")
+    ]
+    assert [[row["slot"] for row in own] == list(range(len(own))) for own in shards] == [True, True]
+    assert sorted((row["doc_id"], row["text"]) for own in shards for row in own) == rows
