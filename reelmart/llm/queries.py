@@ -89,7 +89,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_table(spark, tables_dir, "documents"))
-    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS keep")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
