@@ -7,6 +7,8 @@ empty input gives an empty output.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.language import fit_language_model, identify_language
 from reelmart.llm.near_duplicates import drop_near_duplicates
 from reelmart.llm.queries import read_table
-from reelmart.llm.sharding import assign_shards, stored_size
+from reelmart.llm.sharding import assign_shards, stored_size, write_shards
 from reelmart.scratch import materialize, staging
+from reelmart.session import build_session
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, function in earlier:
             docs = stage(function(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
