@@ -20,6 +20,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from reelmart.llm.workers import bounds_of, portions, ship_library
 from reelmart.scratch import releasing_shuffles, staging
 from reelmart.sources.paths import SharedPath
 
+# The more bytes of text are encoded together, the more of their words are repeats.
+ENCODED_TOGETHER = 10 << 20
 MANIFEST = "manifest.json"
 INDEX = pa.schema(
     {
@@ -141,17 +144,16 @@ def write_training_shards(
 
 def _tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``tokens``, and their ``start`` in the stream of its range of ids (``part``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, width = docs.sparkSession.sparkContext.broadcast(vocabulary), np.dtype(vocabulary.dtype).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in portions(batch["text"]):
-                encoded = [shared.value.encode(text or "") for text in batch["text"][rows].to_pylist()]
-                bounds = position + bounds_of(np.array([len(ids) for ids in encoded]))
+            for rows in portions(batch["text"], ENCODED_TOGETHER, len(batch)):
+                tokens = shared.value.encode(batch["text"][rows])
+                bounds = position + bounds_of(pc.binary_length(tokens).to_numpy()) // width
                 position = bounds[-1]
-                tokens = pa.array([ids.tobytes() for ids in encoded], pa.binary())
-                parts = np.full(len(encoded), part, np.int32)
+                parts = np.full(len(tokens), part, np.int32)
                 columns = [parts, bounds[:-1], bounds[1:], batch["doc_id"][rows], tokens]
                 yield pa.record_batch(columns, ["part", "start", "end", "doc_id", "tokens"])
 
@@ -180,7 +182,7 @@ def _slotted_pieces(stream: DataFrame, shards: TrainingShards) -> DataFrame:
     def slot_of(sequences: pa.Array) -> pa.Array:
         return pa.array(shards.permutation.forward(sequences.to_numpy()))
 
-    slotted = pieces.withColumn("slot", F.arrow_udf(slot_of, "long").asNondeterministic()("sequence"))
+    slotted = pieces.withColumn("slot", F.arrow_udf(slot_of, "long")("sequence"))
     return slotted.withColumn("shard", F.expr(f"int(slot div {shards.sequences_per_shard})"))
 
 

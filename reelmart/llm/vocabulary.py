@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 
@@ -14,40 +16,86 @@ from reelmart.sources.paths import SharedPath
 
 # The GPT-2 pattern that cuts a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern runs out of stack on a million spaces, so a word beyond so many characters is encoded in parts.
+LONGEST_WORD = 100_000
+# Stands between words that are encoded together. No word holds it, because a cut always falls inside it.
+SEPARATOR = "a\0"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``.tiktoken`` rank file. The first id after its ranks ends a document."""
+    """The content of a ``.tiktoken`` rank file for ``SPLIT_PATTERN``. The first id after its ranks ends a document."""
 
     rank_file: str
-    split_pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, split_pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         """Read the file once, where the application starts. Executors need no access to it."""
-        return cls(SharedPath(spark, path).read_text(), split_pattern)
+        return cls(SharedPath(spark, path).read_text())
+
+    @property
+    def encoding(self) -> tiktoken.Encoding:
+        return _encoding(self)
 
     @property
     def end_of_text(self) -> int:
-        return _encoding(self).n_vocab
+        return self.encoding.max_token_value
 
     @property
     def dtype(self) -> str:
         """The narrowest little-endian type that holds every id."""
         return "<u2" if self.end_of_text < 2**16 else "<u4"
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the whole text, followed by ``end_of_text``. Nothing in the text counts as a special token."""
-        ids = _encoding(self).encode_to_numpy(text, disallowed_special=())
-        return np.append(ids, self.end_of_text).astype(self.dtype)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, followed by ``end_of_text``, as bytes. Null is empty; nothing counts as a special token.
+
+        Most words of a corpus are repeats, so the texts are cut into words and each distinct one is encoded once.
+        """
+        words, bounds = _cut_into_words(texts)
+        numbered = words.dictionary_encode()
+        ids = self._encode_words(numbered.dictionary).take(numbered.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")
+        return pc.binary_join_element_wise(joined, np.array(self.end_of_text, self.dtype).tobytes(), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        separated = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), SEPARATOR)[0].as_py()
+        ids = self.encoding.encode_to_numpy(f"{SEPARATOR}{separated}{SEPARATOR}", allowed_special="all")
+        is_separator = ids == self.end_of_text
+        kept, separators = ids[~is_separator].astype(self.dtype), np.flatnonzero(is_separator)
+        offsets = ((separators - np.arange(len(separators))) * kept.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, and where each text's words begin.
+
+    Cuts fall only where the pattern is sure to end a piece, whatever the other characters are: between an ASCII
+    letter and another ASCII character, and before a space that is beside a visible ASCII character.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    starts = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[: starts[-1]]
+    letter, visible, space = (data | 32) - ord("a") < 26, data - ord("!") < 94, data == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | visible[:-1] & space[1:]
+    is_cut[:-2] |= space[:-1] & visible[1:]
+    is_cut[starts] = True
+    cuts = _with_long_words_cut(np.flatnonzero(is_cut), data).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+    return words, np.searchsorted(cuts, starts).astype(np.int32)
+
 
-    def decode(self, ids: np.ndarray) -> str:
-        return _encoding(self).decode(ids.tolist())
+def _with_long_words_cut(cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    more = []
+    for word in np.flatnonzero(np.diff(cuts) > LONGEST_WORD):
+        characters = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] >> 6 != 0b10)
+        more.append(characters[LONGEST_WORD::LONGEST_WORD])
+    return np.sort(np.concatenate([cuts, *more])) if more else cuts
 
 
 @lru_cache(maxsize=2)
 def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     entries = (line.split() for line in vocabulary.rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("vocabulary", pat_str=vocabulary.split_pattern, mergeable_ranks=ranks, special_tokens={})
+    special = {SEPARATOR: max(ranks.values()) + 1}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -1,11 +1,15 @@
 import base64
+import os
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from reelmart.llm import queries
+from reelmart.llm import queries, recipe
 from reelmart.llm.feistel import FeistelPermutation
 from reelmart.llm.training_order import TrainingShards, write_training_shards
 from reelmart.llm.vocabulary import Vocabulary
@@ -13,6 +17,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 TOKENS = [*(bytes([byte]) for byte in range(256)), b"ab", b" a"]
 VOCABULARY = Vocabulary("\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(TOKENS)))
+FRAGMENTS = [*"aZ1'.@[`{~ \n\t\0\x1c\x7fé中\N{NO-BREAK SPACE}\N{EM SPACE}", "  ", "the", "s", "ll", "..."]
 ROWS = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "é😀 <|endoftext|>\n\n")]
 ROWS += [(5, prose(5000, "long")), *((n, prose(n % 30, n)) for n in range(6, 100))]
 
@@ -33,6 +38,29 @@ def folder(spark, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def real_vocabulary(spark) -> Vocabulary:
+    return Vocabulary.load(spark, f"{os.environ['TOKENIZER_DIR']}/{recipe.VOCABULARY_FILE}")
+
+
+def ids_of(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:
+    encoded = vocabulary.encode(pa.array(["sliced off", *texts])[1:])
+    return [np.frombuffer(tokens, vocabulary.dtype).tolist() for tokens in encoded.to_pylist()]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=4))
+def test_encoding_each_distinct_word_once_equals_encoding_the_whole_text(real_vocabulary, texts):
+    whole = [real_vocabulary.encoding.encode_ordinary(text or "") for text in texts]
+    assert ids_of(real_vocabulary, texts) == [[*ids, real_vocabulary.end_of_text] for ids in whole]
+
+
+@pytest.mark.parametrize("character", [" ", "é"])
+def test_an_endless_word_is_encoded_without_loss(real_vocabulary, character):
+    (ids,) = ids_of(real_vocabulary, [character * 2_000_000])
+    assert real_vocabulary.encoding.decode(ids[:-1]) == character * 2_000_000
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation = FeistelPermutation(size, "key")
@@ -51,7 +79,7 @@ def test_undoing_the_permutation_gives_back_every_text(folder):
     stream = np.stack(list(shards.read()))[shards.permutation.forward(np.arange(shards.sequences))].ravel()
     assert set(stream[shards.tokens - 1 :]) == {shards.end_of_text}
     *texts, _ = np.split(stream[: shards.tokens], np.flatnonzero(stream[: shards.tokens] == shards.end_of_text) + 1)
-    assert [VOCABULARY.decode(ids[:-1]) for ids in texts] == [text or "" for _, text in ROWS]
+    assert [VOCABULARY.encoding.decode(ids[:-1].tolist()) for ids in texts] == [text or "" for _, text in ROWS]
 
 
 def test_the_index_finds_every_sequence_at_a_fixed_stride(spark, folder):
