@@ -32,10 +32,11 @@ from reelmart.llm.feistel import FeistelPermutation
 from reelmart.llm.vocabulary import Vocabulary
 from reelmart.llm.workers import bounds_of, portions, ship_library
 from reelmart.scratch import releasing_shuffles, staging
+from reelmart.session import shuffle_partitions
 from reelmart.sources.paths import SharedPath
 
-# The more bytes of text are encoded together, the more of their words are repeats.
-ENCODED_TOGETHER = 10 << 20
+# The more bytes of text are encoded together, the more of their words are repeats, but the more memory it takes.
+ENCODED_TOGETHER = 4 << 20
 MANIFEST = "manifest.json"
 INDEX = pa.schema(
     {
@@ -132,9 +133,11 @@ def write_training_shards(
         shards = TrainingShards(target.absolute(), tokens, *layout, key)
         pieces = _slotted_pieces(stream, shards)
         per_wave = max(1, math.ceil(shards.shards / waves))
+        tasks = min(per_wave, shuffle_partitions(spark))
         for first in range(0, shards.shards, per_wave):
             wave = pieces.where(F.col("shard").between(first, first + per_wave - 1))
-            ranges = wave.repartitionById(per_wave, F.col("shard") - first).sortWithinPartitions("slot", "start")
+            own_range = F.expr(f"int((shard - {first}L) * {tasks} div {per_wave})")
+            ranges = wave.repartitionById(tasks, own_range).sortWithinPartitions("slot", "start")
             index = ranges.mapInArrow(lambda batches: _write_shards(batches, shards), from_arrow_schema(INDEX))
             with releasing_shuffles(spark):
                 index.write.parquet(str(target / "index"), mode="append")
@@ -182,7 +185,8 @@ def _slotted_pieces(stream: DataFrame, shards: TrainingShards) -> DataFrame:
     def slot_of(sequences: pa.Array) -> pa.Array:
         return pa.array(shards.permutation.forward(sequences.to_numpy()))
 
-    slotted = pieces.withColumn("slot", F.arrow_udf(slot_of, "long")("sequence"))
+    # A filter cannot pass a generator, so choosing a wave does not compute the slots a second time.
+    slotted = pieces.withColumn("slot", F.explode(F.array(F.arrow_udf(slot_of, "long")("sequence"))))
     return slotted.withColumn("shard", F.expr(f"int(slot div {shards.sequences_per_shard})"))
 
 
