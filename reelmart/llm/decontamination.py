@@ -26,23 +26,23 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """An overlap is a stretch of ``window`` aligned words of which at most ``substitutions`` differ.
+    """An overlap is a stretch of ``window`` aligned words around a seed of which at least ``min_equal`` are equal.
 
-    The defaults extend the customary rule of 13 equal words by up to three replaced ones between them. Wherever
-    the three fall, one of the default masks avoids them all, so no overlap is missed. An item with fewer words than
-    that must occur whole, and one with fewer than ``min_item_words`` is too short to be evidence.
+    The defaults extend the customary rule of 13 equal words by up to seven replaced ones between them. Wherever three
+    of those fall, one of the masks avoids them all; the masks also fit if every third or fourth word is replaced.
+    Of a short item, four fifths are enough, but never fewer than ``min_item_words``.
     """
 
     masks: tuple[str, ...] = ("111111", "1110111", "11011011")
-    window: int = 16
-    substitutions: int = 3
+    window: int = 20
+    min_equal: int = 13
     min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"0", "1"} or mask != mask.strip("0") or not mask for mask in self.masks):
             raise ValueError("A mask consists of ones and zeros, and starts and ends with a one")
-        if not max(map(len, self.masks)) <= self.window <= 32 or not 0 <= self.substitutions < self.window:
-            raise ValueError("The window must hold every mask and all substitutions, and at most 32 words")
+        if not max(map(len, self.masks)) <= self.window <= 32 or not 0 < self.min_equal <= self.window:
+            raise ValueError("The window must hold every mask and the equal words, and at most 32 words")
 
     @property
     def reach(self) -> int:
@@ -126,7 +126,7 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per window around a hit in which enough words are equal. Bit ``i`` of ``equal`` is context word ``i``."""
     equal = " + ".join(f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in range(rule.reach + rule.window))
     windows = F.array(*(F.lit((2**rule.window - 1) << start).cast("long") for start in range(rule.reach + 1)))
-    needed = F.greatest(F.least("item_length", F.lit(rule.window - rule.substitutions)), F.lit(rule.min_item_words))
+    needed = F.expr(f"least({rule.min_equal}, greatest(item_length - item_length div 5, {rule.min_item_words}))")
     return (
         hits.withColumn("equal", F.expr(equal))
         .withColumn("window", F.explode(windows))

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -26,13 +27,19 @@ def benchmark(spark, rows):
     return table(spark, rows, "item_id long, text string")
 
 
+def seeds_among(equal: set[int]) -> list[int]:
+    """The positions from which some mask samples only equal words."""
+    offsets = [[offset for offset, used in enumerate(mask) if used == "1"] for mask in OverlapRule().masks]
+    return [start for start in equal if any(all(start + offset in equal for offset in mask) for mask in offsets)]
+
+
 def overlaps_by_all_alignments(docs, items) -> set[tuple[int, int]]:
     def split(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
 
     places, needed, found = defaultdict(list), {}, set()
     for item_id, text in items:
-        needed[item_id] = max(min(len(split(text)), 13), 8)
+        needed[item_id] = min(13, max(math.ceil(len(split(text)) * 4 / 5), 8))
         for place, word in enumerate(split(text)):
             places[word].append((item_id, place))
     for doc_id, text in docs:
@@ -41,21 +48,23 @@ def overlaps_by_all_alignments(docs, items) -> set[tuple[int, int]]:
             for item_id, place in places.get(word, ()):
                 diagonals[item_id, position - place].append(position)
         for (item_id, _), equal in diagonals.items():
-            if any(last - first < 16 for first, last in zip(equal, equal[needed[item_id] - 1 :], strict=False)):
+            if len(equal) >= needed[item_id] and any(
+                sum(start <= position < start + 20 for position in equal) >= needed[item_id]
+                for seed in seeds_among(set(equal))
+                for start in range(seed - 14, seed + 1)
+            ):
                 found.add((doc_id, item_id))
     return found
 
 
-@pytest.mark.parametrize("length", range(8, 17))
-def test_some_mask_avoids_any_allowed_set_of_substitutions(length):
-    rule = OverlapRule()
-    placements = [
-        {start + offset for offset, used in enumerate(mask) if used == "1"}
-        for mask in rule.masks
-        for start in range(length - len(mask) + 1)
-    ]
-    for replaced in combinations(range(length), max(length - (rule.window - rule.substitutions), 0)):
-        assert any(placement.isdisjoint(replaced) for placement in placements)
+def test_some_mask_avoids_any_three_substitutions_among_13_equal_words():
+    assert all(seeds_among(set(equal)) for equal in combinations(range(16), 13))
+
+
+def test_a_passage_is_found_although_up_to_every_third_word_is_replaced(spark):
+    docs = documents(spark, [(period, edited(ITEM, range(0, 40, period))) for period in range(2, 9)])
+    found = benchmark_overlaps(docs, benchmark(spark, [(1, ITEM)]))
+    assert sorted(row.doc_id for row in found.collect()) == [3, 4, 5, 6, 7, 8]
 
 
 def test_the_small_corpus_is_flagged_as_by_trying_all_alignments(spark, small_tables):
@@ -103,9 +112,9 @@ def test_odd_rows_are_flagged_with_their_spans(spark):
         [(row.doc_id, row.contaminated, [tuple(overlap) for overlap in row.overlaps]) for row in flagged.collect()],
         [
             *[(1, False, []), (2, False, []), (4, False, []), (None, False, [])],
-            (3, True, [(7, 100_000, 100_040, 13)]),
-            *[(4, True, [(7, 0, 40, 16)])] * 2,
-            (None, True, [(7, 1, 41, 16)]),
+            (3, True, [(7, 100_000, 100_040, 17)]),
+            *[(4, True, [(7, 0, 40, 20)])] * 2,
+            (None, True, [(7, 1, 41, 20)]),
         ],
     )
     assert_clashing_columns_kept(flagged)
