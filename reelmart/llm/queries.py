@@ -63,13 +63,16 @@ def training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's shard and slot, for shards of equal bytes that keep equal texts together."""
+    """Every document's shard and slot, for shards of equal bytes that keep equal texts together.
+
+    A null text has no bytes, so its size is 1 and its checksum 0.
+    """
     manifest = read_table(spark, tables_dir, "documents").select(
         "doc_id",
         "lang",
         "source",
         stored_size("text").alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     size = F.col("size")
