@@ -40,9 +40,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep exactly one row of each class of ``near_duplicate_classes``, one with its least id, with all columns."""
     head, place = unused_name(docs, "head"), unused_name(docs, "place")
     heads = _classes_of_texts(docs, similarity).where("head.digest = digest").select(F.col("head").alias(head))
-    kept = docs.withColumn(head, F.struct("doc_id", _digest().alias("digest"))).join(heads, head, "left_semi")
     repeats = Window.partitionBy(head).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(head, place)
+    # Spark applies the limit of one before the shuffle, so a row that is repeated endlessly burdens no task.
+    keyed = docs.withColumn(head, F.struct("doc_id", _digest().alias("digest")))
+    once = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    return once.join(heads, head).drop(head, place)
 
 
 def _digest() -> Column:

@@ -99,12 +99,11 @@ class _Postings:
 
 def _block_counts(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterator[pa.RecordBatch]:
     """Per block and range of hashes, the block's distinct shingles and the number of its texts that have each."""
-    range_starts = (np.arange(buckets, dtype=np.uint64) * ((2**64 - 1) // buckets) + 2**63).view(np.int64)
     for batch in batches:
         for block in pc.unique(batch["block"]).to_pylist():
             own_texts = batch["text"].filter(pc.equal(batch["block"], block))
             shingles, counts = np.unique(_Postings.of(own_texts, width).shingles, return_counts=True)
-            bucket, firsts = np.unique(np.searchsorted(range_starts, shingles, side="right"), return_index=True)
+            bucket, firsts = np.unique(shingles // ((2**64 - 1) // buckets), return_index=True)
             bounds = np.append(firsts, len(shingles))
             yield pa.record_batch(
                 {
