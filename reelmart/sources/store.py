@@ -77,7 +77,8 @@ class Snapshot:
 
     def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
         """The rows of these values of ``day_of``. The folders of other days are not even listed."""
-        return self._scan(table, [replace(part, days=sorted({*part.days} & {*days})) for part in self.parts(table)])
+        folders = (f"{part.path}/{DAY_FOLDER}={day}" for part in self.parts(table) for day in part.days if day in days)
+        return self._scan(table, list(map(Part, folders)))
 
     def select_text(self, table: Table) -> str:
         """``read`` as an SQL query that names the folders, so that any session can run it."""
@@ -107,15 +108,12 @@ class Snapshot:
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """Written folders never change, so their files are listed only once."""
-        paths = tuple(
-            self._locate(part) + subfolder
-            for part in parts
-            for subfolder in ([""] if part.days is None else [f"/{DAY_FOLDER}={day}" for day in part.days])
-        )
+        paths = tuple(map(self._locate, parts))
         if not paths:
             return no_rows(self.spark, table)
         if paths not in self._scans:
-            self._scans[paths] = self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
+            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", bool(table.day_column))
+            self._scans[paths] = reader.parquet(*paths).selectExpr(*table.columns)
         return self._scans[paths]
 
     def _locate(self, part: Part) -> str:
