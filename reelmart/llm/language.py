@@ -8,6 +8,7 @@ tells these apart. The features are hashed character 1- to 4-grams of the whole
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
@@ -22,11 +23,10 @@ from reelmart.functions.constants import constant_table
 from reelmart.llm.svm import OneVersusOne, fit_svm
 from reelmart.llm.words import folded_characters
 from reelmart.llm.workers import flat_values, owners_of, per_text
-from reelmart.session import shuffle_partitions
 
 UNDETERMINED = "und"
 
-# Language families by ISO 639-1 code. Any other label is a family of its own.
+# Language families by ISO 639-1 code. Any other code is a family of its own, with variants such as zh-Hant.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "la", "oc", "pt", "ro"),
@@ -154,13 +154,10 @@ def _examples(texts: Sequence[str]) -> list[list[dict[str, np.ndarray]]]:
 
 
 def _hash_limits(labelled: DataFrame, count: int) -> dict[str, int]:
-    """Per language, the last of its ``count`` least distinct hashes. Finding it first spares shuffling all texts."""
-    least = labelled.select("lang", "hash").distinct()
-    # Salted groups are cut down first, which keeps a dominant language out of a single task.
-    for salts in (shuffle_partitions(labelled.sparkSession), 1):
-        rank = F.row_number().over(Window.partitionBy("lang", F.pmod("hash", F.lit(salts))).orderBy("hash"))
-        least = least.withColumn("rank", rank).where(F.col("rank") <= count)
-    return dict(least.groupBy("lang").agg(F.max("hash")).take(MAX_MACHINES + 2))
+    """Per language, a hash up to which safely more than ``count`` distinct texts lie. Only these are shuffled."""
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("hash")).take(MAX_MACHINES + 2)
+    wanted = count * 4 // 3 + 50
+    return {lang: (2**64 - 1) * wanted // max(size, wanted) - 2**63 for lang, size in sizes}
 
 
 def _sample(labelled: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -178,7 +175,8 @@ def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]])
     family_of = {language: family for family, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
     for language in sorted(languages):
-        members.setdefault(family_of.get(language, language), []).append(language)
+        code = language if language in family_of else re.split("[-_]", language)[0]
+        members.setdefault(family_of.get(code, code), []).append(language)
     return members
 
 
