@@ -52,9 +52,12 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 def tfidf_vectors(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The vector, band buckets and sketch of each stored ``(node, text, size, block)`` that can have a near copy.
 
-    A shingle weighs ``tf * (1 + log10(texts / texts with the shingle))``. A text's similarity to any other is at
-    most ``shared / total``, the part of its weight that lies on shingles which occur elsewhere too, so a text below
-    the threshold there is left out without loss. For the same reason only the shared shingles are kept.
+    A shingle weighs ``(1 + log10(tf)) * (1 + log10(texts / texts with the shingle))``; the first logarithm keeps an
+    endlessly repeated line from outweighing the rest of its text.
+
+    A text's similarity to any other is at most ``shared / total``, the part of its weight that lies on shingles which
+    occur elsewhere too. So a text below the threshold there is left out without loss. For the same reason only
+    the shared shingles are kept.
     """
     text_count, size = texts.agg(F.count("*"), F.sum("size")).first()
     buckets = max(2 * shuffle_partitions(texts.sparkSession), math.ceil((size or 0) / BLOCK_BYTES))
@@ -138,7 +141,7 @@ def _document_frequencies(shingles: np.ndarray, corpus_counts: pa.Table) -> np.n
 def _vectors(block: pa.Table, corpus_counts: pa.Table, text_count: int, similarity: Similarity) -> pa.Table:
     postings = _Postings.of(block["text"], similarity.shingle_words)
     frequencies = _document_frequencies(postings.shingles, corpus_counts)
-    weights = (postings.repeats * (1 + np.log10(text_count / frequencies))).astype(np.float32)
+    weights = ((1 + np.log10(postings.repeats)) * (1 + np.log10(text_count / frequencies))).astype(np.float32)
     owners = owners_of(postings.bounds)
     total = np.bincount(owners, weights, len(block)).astype(np.float64)
     shared = np.bincount(owners, weights * (frequencies > 1), len(block)).astype(np.float64)
@@ -160,7 +163,7 @@ def _vectors(block: pa.Table, corpus_counts: pa.Table, text_count: int, similari
             "weights": list_array(weights[kept], bounds),
             "total": total[chosen],
             "shared": shared[chosen],
-            "rarity": total[chosen] / np.bincount(owners, postings.repeats, len(block))[chosen],
+            "rarity": total[chosen] / np.diff(postings.bounds)[chosen],
             "buckets": _row_lists(_band_keys(samples, similarity)),
             "sketch": _row_lists(_bit_planes(samples)),
         }

@@ -42,11 +42,15 @@ def classes_by_all_pairs(rows: list[tuple[int, str]]) -> dict[int, int]:
         counts[doc_id] = Counter(tuple(parts[i : i + 5]) for i in range(max(len(parts) - 4, 1)) if parts)
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log10(len(counts) / count) for shingle, count in frequency.items()}
-    totals = {doc_id: sum(count * idf[shingle] for shingle, count in own.items()) for doc_id, own in counts.items()}
+    weights = {
+        doc_id: {shingle: (1 + math.log10(count)) * idf[shingle] for shingle, count in own.items()}
+        for doc_id, own in counts.items()
+    }
+    totals = {doc_id: sum(own.values()) for doc_id, own in weights.items()}
     shared = {doc_id: {shingle for shingle in own if frequency[shingle] > 1} for doc_id, own in counts.items()}
     links = []
     for a, b in combinations(counts, 2):
-        overlap = sum(min(counts[a][shingle], counts[b][shingle]) * idf[shingle] for shingle in shared[a] & shared[b])
+        overlap = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in shared[a] & shared[b])
         if overlap and overlap / (totals[a] + totals[b] - overlap) >= 0.8:
             links.append((a, b))
     least = least_reachable(counts, links)
@@ -104,6 +108,11 @@ def test_rare_shingles_outweigh_shared_boilerplate(spark):
     assert class_ids(near_duplicate_classes(documents(spark, rows))) == {number: number for number in range(50)}
 
 
+def test_a_line_that_two_texts_repeat_endlessly_does_not_make_them_copies(spark):
+    rows = [(number, prose(30, number) + " buy now" * 1000) for number in range(2)]
+    assert class_ids(near_duplicate_classes(documents(spark, rows))) == {0: 0, 1: 1}
+
+
 ODD_ROWS = [
     *[(1, None), (1, None), (2, None), (None, None)],
     *[(3, ""), (4, ""), (5, "?!"), (6, "...")],
