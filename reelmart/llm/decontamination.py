@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import across_all_cores
 from reelmart.functions.values import unused_name
 from reelmart.operators.bloom import possibly_among
 from reelmart.operators.skew import look_up
@@ -61,7 +60,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     with staging(docs.sparkSession, "decontamination") as stage:
         items = _seeds(benchmark.select("item_id", "text"), rule).withColumn("item_context", _context(rule))
         items = stage(items.select("seed", "item_id", "item_context", F.col("length").alias("item_length")).distinct())
-        texts = across_all_cores(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
+        texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         likely = possibly_among(_seeds(texts, rule), items, "seed", items.count())
         likely = stage(likely.select("seed", "doc_id", "text_hash", "position", _context(rule).alias("context")))
         overlaps = _verified(look_up(likely, items, "seed", spread=F.hash("doc_id", "position")), rule)

@@ -45,7 +45,8 @@ def test_an_edited_and_reflowed_text_reports_its_coverage():
     text = textwrap.fill(" ".join(parts), 30, subsequent_indent="# ")
     [[match]] = INDEX.scan([text])
     assert match[:3] == (0, len(text), "MIT")
-    assert match.coverage == pytest.approx(1 - 5 / (len(parts) + 1))
+    # Of the template's 67 words, two were replaced and three left out.
+    assert match.coverage == pytest.approx(62 / 67)
 
 
 def test_look_alikes_and_fragments_are_not_reported():
