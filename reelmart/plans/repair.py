@@ -55,8 +55,13 @@ def _judged_movies(star: Tables) -> DataFrame:
 
 
 def _judged_pairs(star: Tables, survivors: DataFrame) -> DataFrame:
-    moved = star.read(BRIDGE).join(survivors, "movie_key", "left")
-    reason = _reasons(no_movie="survivor IS NULL", moved="survivor <> movie_key", unknown_genre="unknown_genre_key")
+    moved = star.read(BRIDGE).groupBy(*BRIDGE.columns).count().join(survivors, "movie_key", "left")
+    reason = _reasons(
+        no_movie="survivor IS NULL",
+        moved="survivor <> movie_key",
+        unknown_genre="unknown_genre_key",
+        stored_twice="count > 1",
+    )
     judged = _with_unknown(moved, star.read(DIM_GENRE), "genre_key", spread="movie_key")
     return judged.withColumns({"kept": F.expr("survivor IS NOT NULL AND NOT unknown_genre_key"), "reason": reason})
 
