@@ -80,8 +80,8 @@ def judge_urls(
     The tree learns from ``is_bad`` where that is not null, and otherwise from the rule's verdict. A page that no rule
     fits is blocked only if its template is rejected, so a host without any label is allowed.
 
-    A null URL, or one without ``://``, has an empty host and path and is judged like any other. A repeated row gets
-    the same verdict and its label counts again. An empty table gives no rows.
+    A null URL, or one without ``://``, has an empty host and path and is judged like any other. Rows with the
+    same host and path get the same verdict and count as one label, their mean. An empty table gives no rows.
     """
     page, key, learned = (unused_name(pages, stem) for stem in ("page", "address", "learned"))
     ruled = _with_rule(pages, rules, page)
@@ -89,7 +89,7 @@ def judge_urls(
     ruled = ruled.withColumn(key, F.struct(own["host"].alias("host"), own["path"].alias("path")))
     label = F.coalesce(F.lit(None) if is_bad is None else is_bad, own["rule"]["verdict"] == BLOCK)
     paths = ruled.groupBy(F.col(key).alias("address")).agg(
-        F.count(label).alias("labelled"), F.count_if(label).alias("bad")
+        F.signum(F.count(label)).alias("labelled"), F.coalesce(F.avg(label.cast("int")), F.lit(0.0)).alias("bad")
     )
     with staging(pages.sparkSession, "url-templates") as stage:
         templates = materialize(_scored_templates(_grow_tree(paths, settings, stage), settings))

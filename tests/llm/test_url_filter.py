@@ -46,6 +46,12 @@ def test_listed_pages_teach_their_template_but_a_rule_has_the_last_word(spark):
     )
 
 
+def test_one_bad_address_does_not_condemn_its_template_however_often_it_was_crawled(spark):
+    rows = [(n, f"http://a.example/post/{min(n, 6)}", n > 5 or None) for n in range(300)]
+    judged = judge_urls(table(spark, rows, PAGES), is_bad=F.col("spam"))
+    assert_same_rows(judged.select("template", "purity", "verdict").collect(), [("/post/{n}", 2 / 3, "allow")] * 300)
+
+
 def test_odd_urls(spark):
     deep = "/x" * 5000
     expected = [
