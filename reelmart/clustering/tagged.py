@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmart.clustering.geometry import Point, per_feature, pushed_on, ranks, squared_distance, with_nearest
+from reelmart.clustering.geometry import per_feature, pushed_on, ranks, squared_distance, with_nearest
 from reelmart.clustering.kmeans import MAX_PASSES, MOMENTA
 from reelmart.clustering.starts import band_starts
 from reelmart.functions.constants import constant_array

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import utc_now
-from reelmart.operators import dimensions, facts, merge, movies, ratings
+from reelmart.operators import dimensions, facts, movies, ratings
 from reelmart.plans.transform import Processed
 from reelmart.schemas import (
     BRIDGE,

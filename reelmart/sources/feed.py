@@ -50,7 +50,7 @@ def newest_cpi_series(feed: DataFrame) -> DataFrame:
 
 
 def _observations(responses: DataFrame) -> DataFrame:
-    # Nothing is moved through a generator, so each step is evaluated once and not again for every use of its result.
+    # Each step ends in a generator, which keeps the optimizer from evaluating it again for every use of its result.
     marked = F.explode(F.array(parsing.with_marked_scalars(F.col("raw_text"))))
     elements = parsing.whole_json_object(F.col("marked"), "`observations#`: array<string>")["observations#"]
     element = F.when(F.col("element").endswith("}"), F.col("element"))
