@@ -7,12 +7,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import shuffle_partitions
+
 # Counters kept per possible heavy hitter. The error is then at most 3.5 / 16 of the reporting threshold.
 COUNTERS_PER_HEAVY_HITTER = 16
 # Spark allows a sketch a million counters, so no smaller share can be asked for.
 MIN_SHARE = COUNTERS_PER_HEAVY_HITTER / 999_999
-# Task sketches are first merged in this many groups, so that no single task has to merge them all.
-MERGE_GROUPS = 64
+# Task sketches are first merged in groups, one per so many shuffle partitions, so that no task has to merge them all.
+PARTITIONS_PER_GROUP = 8
+MIN_GROUPS = 64
 
 
 def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
@@ -21,8 +24,9 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
     Every value with at least ``share`` of the rows is listed, and none with less than half that.
     """
     counters = math.ceil(COUNTERS_PER_HEAVY_HITTER / share)
+    groups = max(MIN_GROUPS, shuffle_partitions(rows.sparkSession) // PARTITIONS_PER_GROUP)
     partial = (
-        rows.selectExpr(f"{value} AS value", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
+        rows.selectExpr(f"{value} AS value", f"pmod(spark_partition_id(), {groups}) AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.count("*").alias("total"))
     )

@@ -56,9 +56,11 @@ class KeyedTable:
     def read(self, tables: Tables, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose first key occurs in that DataFrame."""
         versions = tables.read(self.versions)
-        if only is not None:
-            first = self.keys[0]
-            versions = skew_join(versions, only.select(first), first, "left_semi", spread=F.hash(*self.keys))
+        first, *others = self.keys
+        if only is not None and others:
+            versions = skew_join(versions, only.select(first), first, "left_semi", spread=F.hash(*others))
+        elif only is not None:
+            versions = versions.join(only.select(first), first, "left_semi")
         return latest_per_key(versions, self.keys, [EPOCH], self.values)
 
     def start_with(self, rows: DataFrame, tables: Transaction) -> None:
