@@ -31,7 +31,8 @@ NAMES = (
     ("LGPL-3.0", COPYLEFT, ("the GNU [Lesser General] Public License, version [3]",)),
     ("AGPL-3.0", COPYLEFT, ("the GNU [Affero General] Public License, version [3]",)),
 )
-LEAD_INS = ("licensed under", "released under", "distributed under")
+# Without "under", a text only mentions the license.
+LEAD_INS = ("licensed [under]", "released [under]", "distributed [under]")
 
 # Creative Commons variants: short form, long form and category. Each exists in the versions below.
 CREATIVE_COMMONS = (
@@ -65,7 +66,22 @@ GNU_HEADER = """is free software: you can redistribute it and/or modify it under
 License as published by the Free Software Foundation, either version [{version}] of the License, or (at your option)
 any later version."""
 
-TEMPLATES = (
+# The title lines with which the licenses' full texts begin.
+TITLES = (
+    ("Apache-2.0", PERMISSIVE, "[Apache] License Version [2].0, January [2004]"),
+    ("CC0-1.0", PERMISSIVE, "Creative Commons [Legal Code CC0] 1.0 Universal"),
+    ("GPL-2.0", COPYLEFT, "[GNU General] Public License Version [2], June [1991]"),
+    ("GPL-3.0", COPYLEFT, "[GNU General] Public License Version [3], 29 June [2007]"),
+    ("LGPL-2.0", COPYLEFT, "GNU [Library General] Public License Version [2], June [1991]"),
+    ("LGPL-2.1", COPYLEFT, "GNU [Lesser General] Public License Version [2.1], February [1999]"),
+    ("LGPL-3.0", COPYLEFT, "GNU [Lesser General] Public License Version [3], 29 June [2007]"),
+    ("AGPL-3.0", COPYLEFT, "GNU [Affero General] Public License Version [3], 19 November [2007]"),
+    ("GFDL-1.2", COPYLEFT, "GNU [Free Documentation] License Version [1.2], November 2002"),
+    ("GFDL-1.3", COPYLEFT, "GNU [Free Documentation] License Version [1.3], 3 November 2008"),
+)
+
+NOTICES = (
+    *(LicenseTemplate(*title) for title in TITLES),
     *(
         LicenseTemplate(spdx, category, f"{lead_in} {name}")
         for spdx, category, names in NAMES
@@ -73,7 +89,7 @@ TEMPLATES = (
         for lead_in in LEAD_INS
     ),
     *(
-        LicenseTemplate(f"CC-{short}-{version}", category, f"licensed under {name}")
+        LicenseTemplate(f"CC-{short}-{version}", category, f"licensed [under] {name}")
         for short, long, category in CREATIVE_COMMONS
         for version in CREATIVE_COMMONS_VERSIONS
         for name in (f"[CC {short} {version}]", f"a Creative Commons [{long} {version}] International License")
@@ -85,9 +101,12 @@ TEMPLATES = (
     LicenseTemplate("MPL-2.0", COPYLEFT, MPL_HEADER),
     LicenseTemplate("GPL-2.0", COPYLEFT, GNU_HEADER.format(kind="General", version="2")),
     LicenseTemplate("GPL-3.0", COPYLEFT, GNU_HEADER.format(kind="General", version="3")),
+    LicenseTemplate("LGPL-2.0", COPYLEFT, GNU_HEADER.format(kind="Library General", version="2")),
     LicenseTemplate("LGPL-2.1", COPYLEFT, GNU_HEADER.format(kind="Lesser General", version="2.1")),
     LicenseTemplate("LGPL-3.0", COPYLEFT, GNU_HEADER.format(kind="Lesser General", version="3")),
     LicenseTemplate("AGPL-3.0", COPYLEFT, GNU_HEADER.format(kind="Affero General", version="3")),
     LicenseTemplate("Unlicense", PERMISSIVE, UNLICENSE_GRANT),
     LicenseTemplate("LicenseRef-All-Rights-Reserved", RESTRICTED, "[All rights reserved]."),
 )
+SPDX_TAGS = dict.fromkeys(notice._replace(text=f"[SPDX-License-Identifier: {notice.license}]") for notice in NOTICES)
+TEMPLATES = (*NOTICES, *SPDX_TAGS)

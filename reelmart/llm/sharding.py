@@ -69,7 +69,8 @@ def assign_shards(
     Rows with the same ``group`` value, such as a hash of the text, take the metadata of one of them and stay
     together. A group is divided only where keeping it whole would miss a median by more than ``slack`` shards.
     Repeated rows always stay together and get consecutive slots. Null ids are allowed. With too few rows some shards
-    stay empty. The result does not depend on the order or partitioning of the rows.
+    stay empty, and an empty table gives no rows. A text is never cut, so one that is larger than a shard overfills its
+    own. The result does not depend on the order or partitioning of the rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive number for either shards or target_bytes")

@@ -49,8 +49,9 @@ def test_an_edited_and_reflowed_text_reports_its_coverage():
     assert match.coverage == pytest.approx(62 / 67)
 
 
-def test_look_alikes_and_fragments_are_not_reported():
+def test_look_alikes_fragments_and_mentions_are_not_reported():
     texts = ["Released under the XYZ License", "some rights reserved", plain(MIT_GRANT)[:150], "All rights", "reserved"]
+    texts.append("This essay is about the GNU General Public License, version 2.")
     assert INDEX.scan(texts) == [[]] * len(texts)
 
 
