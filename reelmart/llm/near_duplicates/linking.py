@@ -30,7 +30,7 @@ TEXTS_PER_SLICE = 1024
 
 def link_texts(vectors: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """``(node, other)`` for each text that has a near copy with a lower number: ``other`` names its class."""
-    members = stage(_bucket_members(vectors))
+    members = stage(_bucket_members(vectors, similarity))
     partners = stage(_likely_partners(members, similarity))
     closest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "other"))
     tried = stage(_unordered(partners.withColumn("rank", closest).where(F.col("rank") <= CLOSEST_PARTNERS)))
@@ -53,8 +53,13 @@ def with_class(texts: DataFrame, stars: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "node"))
 
 
-def _bucket_members(vectors: DataFrame) -> DataFrame:
-    """The texts in each bucket that has several. Its ``hub`` is the one whose shingles are the most common."""
+def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that can have a near copy in their bucket. Its ``hub`` is the one whose shingles are the most common.
+
+    A pair's union weighs at least either text's total plus the other's unshared weight. With the bucket's least values
+    for the partner's, that bound clears, without a single comparison, a bucket of texts that have a long
+    passage in common and a little of their own each.
+    """
     members = vectors.select(
         "node",
         "buckets",
@@ -65,10 +70,14 @@ def _bucket_members(vectors: DataFrame) -> DataFrame:
     next_buckets = F.slice(F.concat("buckets", "buckets"), F.col("band") + 2, 2)
     members = members.withColumn("next_buckets", next_buckets).drop("buckets", "band")
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min(F.struct("rarity", "text"))["text"].alias("hub")
+        F.count("*").alias("size"),
+        F.min(F.struct("rarity", "text"))["text"].alias("hub"),
+        F.expr("struct(min(text.total) AS total, min(text.total - text.shared) AS unshared) AS least"),
     )
-    shared = look_up(members.drop("rarity"), buckets.where("size > 1"), "bucket", spread="node")
-    return shared.withColumn("slices", _slice_count("size")).drop("size")
+    least_union = F.expr("text.total + greatest(least.unshared, least.total - text.shared)")
+    can_reach = F.col("text.shared") >= similarity.least * least_union
+    shared = look_up(members.drop("rarity"), buckets.where("size > 1"), "bucket", spread="node").where(can_reach)
+    return shared.withColumn("slices", _slice_count("size")).drop("size", "least")
 
 
 def _likely_partners(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -108,6 +108,19 @@ def test_rare_shingles_outweigh_shared_boilerplate(spark):
     assert class_ids(near_duplicate_classes(documents(spark, rows))) == {number: number for number in range(50)}
 
 
+def test_texts_that_share_a_long_passage_but_fall_short_are_never_paired(spark, monkeypatch):
+    left_over, remaining_pairs = [], linking._remaining_pairs
+
+    def counted(members, similarity):
+        left_over.append(members.count())
+        return remaining_pairs(members, similarity)
+
+    monkeypatch.setattr(linking, "_remaining_pairs", counted)
+    rows = [(number, f"{prose(100, 'passage')} {prose(6, number)}") for number in range(100)]
+    assert class_ids(near_duplicate_classes(documents(spark, rows))) == classes_by_all_pairs(rows)
+    assert left_over == [0]
+
+
 def test_a_line_that_two_texts_repeat_endlessly_does_not_make_them_copies(spark):
     rows = [(number, prose(30, number) + " buy now" * 1000) for number in range(2)]
     assert class_ids(near_duplicate_classes(documents(spark, rows))) == {0: 0, 1: 1}
