@@ -28,6 +28,9 @@ BLOCK_BYTES = 6 << 20
 BLOCK_ROWS = 50_000
 # So many low bits of each sample are kept, for estimating a pair's similarity before it is verified.
 SKETCH_BITS = 4
+# The IDF of a shingle in one text only, against 1 for one in all texts. It is the highest at which two texts with
+# nine tenths of their shingles in common always reach a similarity of 0.8.
+MAX_IDF = 2.25
 
 COUNTS = "bucket int, block long, shingles array<long>, counts array<float>"
 VECTORS = (
@@ -52,8 +55,8 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 def tfidf_vectors(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The vector, band buckets and sketch of each stored ``(node, text, size, block)`` that can have a near copy.
 
-    A shingle weighs ``(1 + log10(tf)) * (1 + log10(texts / texts with the shingle))``; the first logarithm keeps an
-    endlessly repeated line from outweighing the rest of its text.
+    A shingle weighs ``1 + log10(tf)`` times its ``inverse_frequency``. The logarithm keeps an endlessly repeated line
+    from outweighing the rest of its text.
 
     A text's similarity to any other is at most ``shared / total``, the part of its weight that lies on shingles which
     occur elsewhere too. So a text below the threshold there is left out without loss. For the same reason only
@@ -74,6 +77,15 @@ def tfidf_vectors(texts: DataFrame, similarity: Similarity, stage: Stage) -> Dat
     return blocks.cogroup(corpus_counts.groupBy("block")).applyInArrow(weigh, VECTORS)
 
 
+def inverse_frequency(frequencies: np.ndarray, text_count: int) -> np.ndarray:
+    """``log(texts / texts with the shingle)``, scaled to run from 1 to ``MAX_IDF`` in a corpus of any size.
+
+    Unscaled, the weight of an edit would grow with the corpus while that of a much copied text did not. The largest
+    groups of near copies would then be the first to fall apart.
+    """
+    return 1 + (MAX_IDF - 1) * np.log(text_count / frequencies) / math.log(max(text_count, 2))
+
+
 @dataclass(frozen=True)
 class _Postings:
     """Each text's distinct shingles in ascending order, and how often it has them."""
@@ -141,7 +153,7 @@ def _document_frequencies(shingles: np.ndarray, corpus_counts: pa.Table) -> np.n
 def _vectors(block: pa.Table, corpus_counts: pa.Table, text_count: int, similarity: Similarity) -> pa.Table:
     postings = _Postings.of(block["text"], similarity.shingle_words)
     frequencies = _document_frequencies(postings.shingles, corpus_counts)
-    weights = ((1 + np.log10(postings.repeats)) * (1 + np.log10(text_count / frequencies))).astype(np.float32)
+    weights = ((1 + np.log10(postings.repeats)) * inverse_frequency(frequencies, text_count)).astype(np.float32)
     owners = owners_of(postings.bounds)
     total = np.bincount(owners, weights, len(block)).astype(np.float64)
     shared = np.bincount(owners, weights * (frequencies > 1), len(block)).astype(np.float64)

@@ -12,6 +12,7 @@ from reelmart.llm import queries
 from reelmart.llm.near_duplicates import drop_near_duplicates, linking, near_duplicate_classes
 from reelmart.llm.near_duplicates.components import connected_components
 from reelmart.llm.near_duplicates.similarity import weighted_samples
+from reelmart.llm.near_duplicates.tfidf import inverse_frequency
 from reelmart.llm.words import mix
 from reelmart.scratch import staging
 from tests.llm.corpus import (
@@ -41,7 +42,7 @@ def classes_by_all_pairs(rows: list[tuple[int, str]]) -> dict[int, int]:
         parts = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
         counts[doc_id] = Counter(tuple(parts[i : i + 5]) for i in range(max(len(parts) - 4, 1)) if parts)
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log10(len(counts) / count) for shingle, count in frequency.items()}
+    idf = {shingle: 1 + 1.25 * math.log(len(counts) / count, len(counts)) for shingle, count in frequency.items()}
     weights = {
         doc_id: {shingle: (1 + math.log10(count)) * idf[shingle] for shingle, count in own.items()}
         for doc_id, own in counts.items()
@@ -102,6 +103,18 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * len(variants)
 
 
+@pytest.mark.parametrize("copies", [2, 30, 3000])
+def test_texts_that_share_nine_tenths_are_one_class_however_many_they_are(spark, copies):
+    rows = [(number, f"{prose(100, 'page')} {prose(5, number)}") for number in range(copies)]
+    assert set(class_ids(near_duplicate_classes(documents(spark, rows))).values()) == {0}
+
+
+@pytest.mark.parametrize("texts", [4, 10**4, 10**10])
+def test_an_edit_weighs_no_more_in_a_larger_corpus(texts):
+    frequencies = np.array([1, math.sqrt(texts), texts], np.float32)
+    assert inverse_frequency(frequencies, texts) == pytest.approx([2.25, 1.625, 1])
+
+
 def test_rare_shingles_outweigh_shared_boilerplate(spark):
     # Without weights any two of these texts would have a similarity of 0.83.
     rows = [(number, f"{prose(100, 'boilerplate')} {prose(10, number)}") for number in range(50)]
