@@ -12,7 +12,7 @@ from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import month_key, utc_time
 from reelmart.operators import merge
 from reelmart.operators.cpi import with_yoy_by_rows
-from reelmart.operators.skew import skew_join
+from reelmart.operators.skew import KeySketch, skew_join
 
 MOVIE_ATTRIBUTES = [name for name in schemas.DIM_MOVIE.columns if name not in ("movie_key", "movie_id", "created_at")]
 
@@ -32,7 +32,9 @@ def movie_attributes(movies: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def changed_movies(attributes: DataFrame, dim_movie: DataFrame, loaded_at: datetime, keys_above: int) -> DataFrame:
+def changed_movies(
+    attributes: DataFrame, dim_movie: DataFrame, loaded_at: datetime, keys_above: int, hot_ids: KeySketch | None = None
+) -> DataFrame:
     """The dimension's rows that the delivered attributes change or add. A repeated id is an error."""
     ids = attributes.select("movie_id", utc_time(loaded_at).alias("created_at"))
     _, complete = side_by_side(
@@ -40,7 +42,7 @@ def changed_movies(attributes: DataFrame, dim_movie: DataFrame, loaded_at: datet
         lambda: merge.require_unique(ids, "movie_id"),
         lambda: merge.extended(ids, dim_movie, "movie_id", "movie_key", keys_above),
     )
-    return merge.changed(attributes, complete, "movie_id", "movie_key")
+    return merge.changed(attributes, complete, "movie_id", "movie_key", hot_ids)
 
 
 def changed_cpi(series: DataFrame, dim_cpi: DataFrame) -> DataFrame:
@@ -82,11 +84,14 @@ def keys_by_month(dim_date: DataFrame, dim_cpi: DataFrame) -> DataFrame:
     return months.groupBy("year_month").agg(F.min("date_key").alias("date_key"), F.min("cpi_key").alias("cpi_key"))
 
 
-def delivered_pairs(movie_genres: DataFrame, dim_movie: DataFrame, dim_genre: DataFrame) -> DataFrame:
+def delivered_pairs(
+    movie_genres: DataFrame, dim_movie: DataFrame, dim_genre: DataFrame, hot_ids: KeySketch | None = None
+) -> DataFrame:
     """Delivered genres as distinct pairs of keys. An id that is stored under two keys gets pairs for both."""
     listed = skew_join(movie_genres, dim_genre, "genre_name", spread="movie_id")
     keys = dim_movie.select("movie_id", "movie_key")
-    return skew_join(keys, listed, "movie_id", spread="movie_key").select(*schemas.BRIDGE.columns).distinct()
+    pairs = skew_join(keys, listed, "movie_id", spread="movie_key", sketch=hot_ids)
+    return pairs.select(*schemas.BRIDGE.columns).distinct()
 
 
 def new_pairs(delivered: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -12,13 +12,15 @@ from reelmart.functions.dates import utc_time
 from reelmart.operators.dimensions import keys_by_month
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.ordering import with_position
-from reelmart.operators.skew import skew_join
+from reelmart.operators.skew import KeySketch, skew_join
 from reelmart.sources.tables import Tables
 
 LOAD_ORDER = ("loaded_at", "fact_key")
 
 
-def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime, keys_above: int) -> DataFrame:
+def new_batch(
+    movie_facts: DataFrame, star: Tables, loaded_at: datetime, keys_above: int, hot_ids: KeySketch | None = None
+) -> DataFrame:
     """Facts for processed movies, with their keys resolved in dimensions that are already loaded.
 
     They are numbered without gaps from ``keys_above`` on, in order of movie_key.
@@ -26,7 +28,7 @@ def new_batch(movie_facts: DataFrame, star: Tables, loaded_at: datetime, keys_ab
     months = keys_by_month(star.read(schemas.DIM_DATE), star.read(schemas.DIM_CPI))
     dated = skew_join(movie_facts, months, "year_month", "left", spread="movie_id")
     movie_keys = star.read(schemas.DIM_MOVIE).select("movie_id", "movie_key")
-    unnumbered = skew_join(movie_keys, dated, "movie_id", spread="movie_key").select(
+    unnumbered = skew_join(movie_keys, dated, "movie_id", spread="movie_key", sketch=hot_ids).select(
         "movie_key",
         "date_key",
         "cpi_key",

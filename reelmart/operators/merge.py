@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import with_position
-from reelmart.operators.skew import skew_join
+from reelmart.operators.skew import KeySketch, skew_join
 
 
 class RepeatedMergeKey(ValueError):
@@ -45,7 +45,7 @@ def extended(source: DataFrame, target: DataFrame, on: str, key: str, above: int
     return target.unionByName(added, allowMissingColumns=True)
 
 
-def changed(source: DataFrame, complete: DataFrame, on: str, key: str) -> DataFrame:
+def changed(source: DataFrame, complete: DataFrame, on: str, key: str, sketch: KeySketch | None = None) -> DataFrame:
     """The rows of an ``extended`` target that are new or differ from the source, with all its columns, nulls too.
 
     ``on`` must be unique in the source. An upsert is ``extended`` by the bare keys and then ``changed``,
@@ -53,6 +53,6 @@ def changed(source: DataFrame, complete: DataFrame, on: str, key: str) -> DataFr
     """
     attributes = [name for name in source.columns if name != on]
     values = f"struct({', '.join(attributes)})"
-    matched = skew_join(complete, source.selectExpr(on, f"{values} AS _change"), on, spread=key)
+    matched = skew_join(complete, source.selectExpr(on, f"{values} AS _change"), on, spread=key, sketch=sketch)
     columns = [f"_change.{name}" if name in attributes else name for name in complete.columns if name != "_is_new"]
     return matched.where(f"_is_new OR _change IS DISTINCT FROM {values}").selectExpr(*columns)

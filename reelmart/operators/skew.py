@@ -7,6 +7,7 @@ These joins do not count on it: either one side is small enough to broadcast, or
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,13 +29,19 @@ HOT_SHARE = 0.5
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Column | str,
+    sketch: KeySketch | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a table with few rows per key.
 
     ``spread`` deals out the rows of a hot key. It must differ between them, and be the same for a row
     when its task is run again; a surrogate key is ideal. If both sides are too large to broadcast, the keys
-    of ``rows`` are sketched right away.
+    of ``rows`` are sketched right away, unless a ``sketch`` that several joins share has them already.
 
     Both sides recognise a hot key by its hash. Key types whose equal values can have different hashes, such as
     collated text, are therefore refused at any size; ``look_up`` takes those.
@@ -42,12 +49,12 @@ def skew_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"A {how} join would return the table's repeated rows; use one of {JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if not _hash_alike(rows.schema[key].dataType, table.schema[key].dataType):
-            raise TypeError(f"Equal values of {key} may have different hashes, so it cannot be salted")
+    require_equal_hashes(rows, table, keys)
+    if sketch and sketch.keys != keys:
+        raise ValueError(f"A sketch of {sketch.keys} cannot salt a join on {keys}")
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
-    hot = HotKeys.find(rows, keys, shuffle_partitions(rows.sparkSession))
+    hot = (sketch or KeySketch(rows, *keys)).hot_keys()
     return hot.salt(rows, spread).join(hot.repeat(table), hot.join_keys, how).drop(SALT)
 
 
@@ -67,12 +74,43 @@ def look_up(
     return rows.withColumn(salt, drawn).join(repeated, [key, salt]).drop(salt)
 
 
+def require_equal_hashes(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``TypeError`` unless keys that a join finds equal have the same ``hash_of_keys`` on both sides."""
+    for key in keys:
+        if not _hash_alike(rows.schema[key].dataType, table.schema[key].dataType):
+            raise TypeError(f"Equal values of {key} may have different hashes, so it cannot be salted")
+
+
+def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for both sides of a join. A hash depends on the type, so the keys are hashed in the types of ``rows``."""
+    typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(typed_keys)})"
+
+
 def _hash_alike(first: T.DataType, second: T.DataType) -> bool:
     if isinstance(first, T.IntegralType) and isinstance(second, T.IntegralType):
         return True
     return first.simpleString() == second.simpleString() and " collate " not in first.simpleString()
 
 
+class KeySketch:
+    """A table's hot keys for all of its joins: sketched once, and only if some join is too large to broadcast.
+
+    The sketch decides how evenly a join is spread and never its result, so it may be of an earlier state of the table.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self.keys = rows, list(keys)
+        self._found: HotKeys | None = None
+        self._lock = threading.Lock()
+
+    def hot_keys(self) -> HotKeys:
+        with self._lock:
+            if self._found is None:
+                self._found = HotKeys.find(self.rows, self.keys, shuffle_partitions(self.rows.sparkSession))
+            return self._found
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot keys, as hashes listed under the number of slices that each is cut into.
@@ -88,9 +126,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], partitions: int) -> HotKeys:
         """Sketch the keys in one pass. Only a few per partition can be hot, however many rows there are."""
-        # A hash depends on the type, so the other side's keys are hashed in the types of this one.
-        typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
-        key_hash = f"xxhash64({', '.join(typed_keys)})"
+        key_hash = hash_of_keys(rows, keys)
         share, hashes_by_slices = max(HOT_SHARE / partitions, MIN_SHARE), defaultdict(list)
         for hot_hash, count, total in frequent_values(rows, key_hash, share).collect():
             slices = count / total * partitions * SLICES_PER_PARTITION

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.concurrency import side_by_side
 from reelmart.functions.dates import utc_now
 from reelmart.operators import dimensions, facts, movies, ratings
+from reelmart.operators.skew import KeySketch
 from reelmart.plans.transform import Processed
 from reelmart.schemas import (
     BRIDGE,
@@ -54,9 +55,11 @@ def load(
     with warehouse.transaction() as star:
         if afresh:
             _empty(star)
+        # A load adds each new id once, so the ids that are hot before it are the only ones in all of its joins.
+        hot_ids = KeySketch(star.read(DIM_MOVIE), "movie_id")
         side_by_side(
             star.spark,
-            lambda: merge_movies(star, processed.movie_facts, loaded_at),
+            lambda: merge_movies(star, processed.movie_facts, loaded_at, hot_ids=hot_ids),
             lambda: merge_cpi(star, processed.cpi),
             lambda: extend_dates(star, processed.movie_facts),
             lambda: extend_genres(star, processed.movie_genres),
@@ -64,8 +67,8 @@ def load(
         on_step(DIMENSIONS_STAGED)
         side_by_side(
             star.spark,
-            lambda: extend_bridge(star, delivered_pairs(star, processed.movie_genres)),
-            lambda: replace_facts(star, processed.movie_facts, batch_id, loaded_at),
+            lambda: extend_bridge(star, delivered_pairs(star, processed.movie_genres, hot_ids)),
+            lambda: replace_facts(star, processed.movie_facts, batch_id, loaded_at, hot_ids),
         )
         on_step(FACTS_STAGED)
         star.marks[LOADED_BATCHES] = sorted({*loaded_batches(star), batch_id})
@@ -79,12 +82,16 @@ def _empty(star: Transaction) -> None:
 
 
 def merge_movies(
-    star: Transaction, delivered: DataFrame, loaded_at: datetime, key_holders: Sequence[Table] = KEY_HOLDERS
+    star: Transaction,
+    delivered: DataFrame,
+    loaded_at: datetime,
+    key_holders: Sequence[Table] = KEY_HOLDERS,
+    hot_ids: KeySketch | None = None,
 ) -> None:
     """Upsert clean movies. New ones get keys above all that the ``key_holders`` have used, orphans included."""
     keys = KeyCounter(star, "movie_key", key_holders)
     attributes = dimensions.movie_attributes(delivered)
-    changed = materialize(dimensions.changed_movies(attributes, star.read(DIM_MOVIE), loaded_at, keys.highest))
+    changed = materialize(dimensions.changed_movies(attributes, star.read(DIM_MOVIE), loaded_at, keys.highest, hot_ids))
     if count := keys.count_in(changed):
         star.upsert(DIM_MOVIE, "movie_key", changed, count)
 
@@ -111,9 +118,9 @@ def _append_any(star: Transaction, table: Table, rows: DataFrame) -> None:
         star.append(table, rows)
 
 
-def delivered_pairs(star: Snapshot, movie_genres: DataFrame) -> DataFrame:
+def delivered_pairs(star: Snapshot, movie_genres: DataFrame, hot_ids: KeySketch | None = None) -> DataFrame:
     """The delivered genres as pairs of keys. Movies and genres must be loaded first."""
-    return dimensions.delivered_pairs(movie_genres, star.read(DIM_MOVIE), star.read(DIM_GENRE))
+    return dimensions.delivered_pairs(movie_genres, star.read(DIM_MOVIE), star.read(DIM_GENRE), hot_ids)
 
 
 def extend_bridge(star: Transaction, pairs: DataFrame) -> DataFrame:
@@ -121,11 +128,14 @@ def extend_bridge(star: Transaction, pairs: DataFrame) -> DataFrame:
     return star.append(BRIDGE, dimensions.new_pairs(pairs, star.read(BRIDGE)))
 
 
-def replace_facts(star: Transaction, movie_facts: DataFrame, batch_id: str, loaded_at: datetime) -> None:
+def replace_facts(
+    star: Transaction, movie_facts: DataFrame, batch_id: str, loaded_at: datetime, hot_ids: KeySketch | None = None
+) -> None:
     """Write the batch's facts in place of any that it had. All dimensions must be loaded first."""
     star.drop_batch(FACTS, batch_id)
     keys = KeyCounter(star, "fact_key", (FACTS, FACT_ARCHIVE))
-    keys.count_in(star.append_batch(FACTS, batch_id, facts.new_batch(movie_facts, star, loaded_at, keys.highest)))
+    batch = facts.new_batch(movie_facts, star, loaded_at, keys.highest, hot_ids)
+    keys.count_in(star.append_batch(FACTS, batch_id, batch))
 
 
 def load_files(processed_dir: str, warehouse: Warehouse, batch_id: str, on_step: StepListener = log.info) -> None:

@@ -5,6 +5,7 @@ import pytest
 
 from reelmart.functions.dates import utc_now
 from reelmart.operators.merge import RepeatedMergeKey
+from reelmart.operators.skew import HotKeys
 from reelmart.plans.load import DIMENSIONS_STAGED, FACTS_STAGED, catch_up, load, loaded_batches
 from reelmart.plans.transform import Processed
 from reelmart.queries import load as load_queries
@@ -101,6 +102,23 @@ def test_a_load_writes_only_the_dimension_rows_that_change(spark, warehouse):
     assert len(load_titles(**{f"movie_{number}": "Newest" for number in range(10)})) == 21
 
 
+@pytest.mark.usefixtures("like_a_large_cluster")
+def test_a_load_sketches_the_stored_ids_once_for_all_of_its_joins(spark, tmp_path, monkeypatch):
+    warehouse = warehouse_of(spark, tmp_path, dim_movie=[stored_movie(key, 10) for key in range(1, 31)])
+    processed = processed_of(delivery_of(spark, [movie(10), movie(20)]))
+    sketched, find = [], HotKeys.find
+
+    def counted(rows, keys, partitions):
+        sketched.extend(keys)
+        return find(rows, keys, partitions)
+
+    monkeypatch.setattr(HotKeys, "find", counted)
+    load(processed, warehouse, "today")
+    assert sketched.count("movie_id") == 1
+    for table in (FACTS, BRIDGE):
+        assert rows_of(warehouse.read(table).select("movie_key")) == [(key,) for key in range(1, 32)]
+
+
 @pytest.mark.parametrize("repeated", ["movie_facts", "cpi"])
 def test_a_repeated_merge_key_aborts_the_load(spark, warehouse, repeated):
     datasets = vars(processed_of(delivery_of(spark, [movie(20)])))
