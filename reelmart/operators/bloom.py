@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import hash_of_keys, require_equal_hashes, skew_join
+from reelmart.scratch import materialize
+from reelmart.session import fits_broadcast
+
 # The filter is a broadcast table of at most this many 64-bit cells. A larger set only lets more rows through.
 MAX_CELLS = 1 << 22
 BITS_PER_VALUE = 4
 
 
 def possibly_among(rows: DataFrame, known: DataFrame, hashed: str, known_count: int) -> DataFrame:
-    """All ``rows`` whose 64-bit hash, the SQL expression ``hashed``, occurs in ``known``, and a few others.
+    """All ``rows`` whose 64-bit hash, the SQL expression ``hashed``, occurs in ``known``, and a few others."""
+    return rows.join(*_filter_of(known, hashed, known_count), "left_semi")
+
+
+def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """An exact anti join that takes few rows out of a wide stored table, and leaves the others where they are.
 
-    This is a Bloom filter in which all bits of a value lie in one cell.
+    If ``known`` is too large to broadcast, the table is read twice, and only the rows that may be in it are shuffled.
     """
+    require_equal_hashes(rows, known, [key])
+    if fits_broadcast(known):
+        return rows.join(known, key, "left_anti")
+    cells, present = _filter_of(known, hash_of_keys(rows, [key]), known.count())
+    suspects = materialize(rows.join(cells, present, "left_semi"))
+    cleared = skew_join(suspects, known, key, "left_anti", spread=F.spark_partition_id())
+    return cleared.unionByName(rows.join(cells, present, "left_anti"))
+
+
+def _filter_of(known: DataFrame, hashed: str, known_count: int) -> tuple[DataFrame, Column]:
+    """A Bloom filter in which all bits of a value lie in one cell, and the condition on which a row passes it."""
     cell = F.expr(f"pmod({hashed}, {min(2 * known_count + 1, MAX_CELLS)})")
     shifts = (64 - 6 * number for number in range(1, BITS_PER_VALUE + 1))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) & 63))" for shift in shifts))
     cells = known.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    present = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(cells), present, "left_semi")
+    return F.broadcast(cells), (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)

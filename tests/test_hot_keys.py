@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators import ordering
+from reelmart.operators import bloom, ordering
 from reelmart.operators.ratings import join_movies
-from reelmart.operators.skew import look_up, skew_join
+from reelmart.operators.skew import KeySketch, look_up, skew_join
 from reelmart.quality.genres import spelling_variants
 from reelmart.session import sql_settings
 from tests.support import assert_same_rows, rows_of
@@ -82,6 +82,33 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, rows, table):
         assert largest_share(skew_join(rows, table, "key", "left", spread="id")) < 0.1
 
 
+def test_a_sketch_of_other_rows_changes_no_result_and_one_of_other_keys_is_refused(rows, table):
+    stale = KeySketch(rows.withColumn("key", F.col("key") + 1), "key")
+    assert rows_of(skew_join(rows, table, "key", spread="id", sketch=stale)) == rows_of(rows.join(table, "key"))
+    with pytest.raises(ValueError, match="sketch"):
+        skew_join(rows, table, "key", spread="id", sketch=KeySketch(rows, "id"))
+
+
+@pytest.mark.parametrize("key_type", ["long", "int"])
+@pytest.mark.parametrize("cells", [1, bloom.MAX_CELLS])
+def test_a_filtered_anti_join_equals_a_plain_one(rows, table, monkeypatch, cells, key_type):
+    monkeypatch.setattr(bloom, "MAX_CELLS", cells)
+    known = table.withColumn("key", F.col("key").cast(key_type))
+    assert rows_of(bloom.without_keys(rows, known, "key")) == rows_of(rows.join(known, "key", "left_anti"))
+
+
+def test_a_filtered_anti_join_shuffles_little_more_than_the_rows_that_go(spark, monkeypatch):
+    shuffled = []
+
+    def counted(suspects, *others, **settings):
+        shuffled.append(suspects.count())
+        return skew_join(suspects, *others, **settings)
+
+    monkeypatch.setattr(bloom, "skew_join", counted)
+    assert bloom.without_keys(spark.range(100_000), spark.range(0, 100_000, 100), "id").count() == 99_000
+    assert 1000 <= sum(shuffled) < 1100
+
+
 def test_exact_copies_of_a_vote_are_spread_too(spark):
     votes = spark.range(6000, numPartitions=48).selectExpr("if(id % 3 = 0, 7L, id) AS movie_id", "1L AS user_id")
     with sql_settings(spark, MANY_PARTITIONS):
