@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import unused_name
-from reelmart.operators.bloom import possibly_among
+from reelmart.operators.bloom import possibly_among, without_keys
 from reelmart.operators.skew import look_up
 from reelmart.scratch import materialize, staging
 
@@ -84,10 +84,13 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows of ``docs`` that overlap no benchmark item, unchanged. An empty benchmark drops nothing."""
-    key = unused_name(docs, "document")
-    found = benchmark_overlaps(docs, benchmark, rule).select(F.struct("doc_id", "text_hash").alias(key))
-    return docs.withColumn(key, _document_key()).join(found, key, "left_anti").drop(key)
+    """The rows of ``docs`` that overlap no benchmark item, unchanged. An empty benchmark drops nothing.
+
+    Clean texts are not shuffled, apart from the few that a Bloom filter mistakes for contaminated ones.
+    """
+    found = benchmark_overlaps(docs, benchmark, rule).select(F.struct("doc_id", "text_hash").alias("document"))
+    keyed = docs.select(F.struct("*").alias("row"), _document_key().alias("document"))
+    return without_keys(keyed, found.distinct(), "document").select("row.*")
 
 
 def _document_key() -> Column:

@@ -127,6 +127,18 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [ODD_DOCS[i] for i in (0, 1, 5, 7)])
 
 
+@pytest.mark.usefixtures("like_a_large_cluster")
+@pytest.mark.parametrize("cells", [1, bloom.MAX_CELLS])
+def test_the_same_rows_are_dropped_when_the_findings_are_too_many_to_broadcast(spark, monkeypatch, cells):
+    monkeypatch.setattr(bloom, "MAX_CELLS", cells)
+    clean = [(number, prose(9, number)) for number in range(100, 200)]
+    leaked = [(number, f"{number} {ITEM}") for number in range(200, 300)] + [(4, ITEM)] * 100
+    docs = with_clashing_columns(documents(spark, [*ODD_DOCS, *clean, *leaked]))
+    kept = drop_contaminated(docs, benchmark(spark, ODD_ITEMS))
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text").collect(), [*(ODD_DOCS[i] for i in (0, 1, 5, 7)), *clean])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), benchmark(spark, ODD_ITEMS)).count() == 0
