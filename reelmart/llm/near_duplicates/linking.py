@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.near_duplicates.components import connected_components
 from reelmart.llm.near_duplicates.similarity import Similarity, verified
-from reelmart.llm.near_duplicates.tfidf import SKETCH_BITS
+from reelmart.llm.near_duplicates.tfidf import PARITY_WORDS, SKETCH_BITS
 from reelmart.operators.skew import look_up
 from reelmart.scratch import Stage
 
@@ -63,7 +63,7 @@ def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     members = vectors.select(
         "node",
         "buckets",
-        F.struct("node", "total", "shared", "sketch").alias("text"),
+        F.struct("node", "total", "shared", "lightest", "sketch", "parity").alias("text"),
         "rarity",
         F.posexplode("buckets").alias("band", "bucket"),
     )
@@ -118,14 +118,25 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the pairs whose weights cannot reach the threshold, or whose samples are far too different."""
-    overlap_limit = F.least("text.shared", "partner.shared")
-    can_reach = overlap_limit >= similarity.least * (F.col("text.total") + F.col("partner.total") - overlap_limit)
+    totals = F.col("text.total") + F.col("partner.total")
+    can_reach = _overlap_limit() >= totals * (similarity.least / (1 + similarity.least))
     scored = pairs.where(can_reach).select(
         "text.node", F.col("partner.node").alias("other"), _agreement(similarity.samples).alias("agreement")
     )
     return scored.where(F.col("agreement") >= similarity.min_agreement)
 
 
+def _overlap_limit() -> Column:
+    """The most weight that ``text`` and ``partner`` can have in common.
+
+    Each bit in which their parities differ proves a shingle that only one of them has. That parts variants of one
+    text which were edited in different places, although their weights and samples are much alike.
+    """
+    flipped = (F.bit_count(F.expr(f"text.parity[{word}] ^ partner.parity[{word}]")) for word in range(PARITY_WORDS))
+    one_sided = reduce(add, flipped) * F.least("text.lightest", "partner.lightest")
+    return F.least("text.shared", "partner.shared", (F.col("text.shared") + F.col("partner.shared") - one_sided) / 2)
+
+
 def _agreement(samples: int) -> Column:
     """In how many samples the sketches of ``text`` and ``partner`` are equal."""
     words = samples // 64

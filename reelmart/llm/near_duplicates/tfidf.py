@@ -28,6 +28,8 @@ BLOCK_BYTES = 6 << 20
 BLOCK_ROWS = 50_000
 # So many low bits of each sample are kept, for estimating a pair's similarity before it is verified.
 SKETCH_BITS = 4
+# A text's shared shingles are folded into so many 64-bit words, for bounding that similarity.
+PARITY_WORDS = 8
 # The IDF of a shingle in one text only, against 1 for one in all texts. It is the highest at which two texts with
 # nine tenths of their shingles in common always reach a similarity of 0.8.
 MAX_IDF = 2.25
@@ -35,7 +37,7 @@ MAX_IDF = 2.25
 COUNTS = "bucket int, block long, shingles array<long>, counts array<float>"
 VECTORS = (
     "node long, shingles array<long>, weights array<float>, total double, shared double, rarity double, "
-    "buckets array<long>, sketch array<long>"
+    "lightest double, buckets array<long>, sketch array<long>, parity array<long>"
 )
 
 
@@ -86,6 +88,17 @@ def inverse_frequency(frequencies: np.ndarray, text_count: int) -> np.ndarray:
     return 1 + (MAX_IDF - 1) * np.log(text_count / frequencies) / math.log(max(text_count, 2))
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, a bitmap in which each of its shingles flips one bit (Sandes et al., 2020).
+
+    Common shingles cancel out, so two texts differ in at least as many shingles as their bitmaps do in bits.
+    """
+    word, bit = np.divmod(shingles % (64 * PARITY_WORDS), 64)
+    bitmaps = np.zeros((len(bounds) - 1, PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(bitmaps, (owners_of(bounds), word), 1 << bit)
+    return bitmaps
+
+
 @dataclass(frozen=True)
 class _Postings:
     """Each text's distinct shingles in ascending order, and how often it has them."""
@@ -176,8 +189,10 @@ def _vectors(block: pa.Table, corpus_counts: pa.Table, text_count: int, similari
             "total": total[chosen],
             "shared": shared[chosen],
             "rarity": total[chosen] / np.diff(postings.bounds)[chosen],
+            "lightest": np.minimum.reduceat(weights[kept], bounds[:-1]).astype(np.float64),
             "buckets": _row_lists(_band_keys(samples, similarity)),
             "sketch": _row_lists(_bit_planes(samples)),
+            "parity": _row_lists(parities(postings.shingles[kept], bounds)),
         }
     )
 

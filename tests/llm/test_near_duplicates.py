@@ -12,7 +12,7 @@ from reelmart.llm import queries
 from reelmart.llm.near_duplicates import drop_near_duplicates, linking, near_duplicate_classes
 from reelmart.llm.near_duplicates.components import connected_components
 from reelmart.llm.near_duplicates.similarity import weighted_samples
-from reelmart.llm.near_duplicates.tfidf import inverse_frequency
+from reelmart.llm.near_duplicates.tfidf import inverse_frequency, parities
 from reelmart.llm.words import mix
 from reelmart.scratch import staging
 from tests.llm.corpus import (
@@ -134,6 +134,33 @@ def test_texts_that_share_a_long_passage_but_fall_short_are_never_paired(spark,
     assert left_over == [0]
 
 
+def test_variants_that_just_miss_the_threshold_yield_few_pairs_and_lose_no_link(spark, monkeypatch):
+    left_over, remaining_pairs = [], linking._remaining_pairs
+
+    def counted(members, similarity):
+        pairs = remaining_pairs(members, similarity)
+        left_over.append(pairs.select("node", "other").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(linking, "_remaining_pairs", counted)
+    original = prose(220, "original")
+    rows = [(number, edited(original, random.Random(number).sample(range(5, 215), 2), number)) for number in range(300)]
+    expected = classes_by_all_pairs(rows)
+    assert 10 < len(set(expected.values())) < len(rows)
+    assert class_ids(near_duplicate_classes(documents(spark, rows))) == expected
+    assert sum(left_over) < 3 * len(rows)
+
+
+def test_parities_never_overstate_how_many_shingles_differ():
+    draw = np.random.default_rng(0)
+    shingles = mix(np.arange(1, 5001, dtype=np.uint64)).view(np.int64)
+    for missing in (0, 1, 10, 100, 4999):
+        fewer = draw.permutation(shingles)[missing:]
+        first, second = parities(np.concatenate([shingles, fewer]), np.array([0, 5000, 10_000 - missing]))
+        flipped = np.unpackbits((first ^ second).view(np.uint8)).sum()
+        assert min(missing, 100) * 0.7 <= flipped <= missing
+
+
 def test_a_line_that_two_texts_repeat_endlessly_does_not_make_them_copies(spark):
     rows = [(number, prose(30, number) + " buy now" * 1000) for number in range(2)]
     assert class_ids(near_duplicate_classes(documents(spark, rows))) == {0: 0, 1: 1}
