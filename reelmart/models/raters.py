@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +10,10 @@ from pyspark.sql import functions as F
 from reelmart.concurrency import side_by_side
 from reelmart.functions.values import RATING_SCALE, within_rating_scale
 from reelmart.models.evaluation import Evaluated, evaluate
+from reelmart.models.offsets import offset_model
 from reelmart.operators.ratings import join_movies, vote_spread
-from reelmart.operators.skew import HotKeys, skew_join
-from reelmart.scratch import cached, checkpoint, materialize
-from reelmart.session import fits_broadcast, partitions_for
+from reelmart.operators.skew import skew_join
+from reelmart.scratch import materialize
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
@@ -24,7 +21,8 @@ RANKING_DAMPING = 5
 FORECAST_DAMPING = 2
 RANKING_ITERATIONS = 10
 FORECAST_ITERATIONS = 2
-MAX_HASHED_OFFSETS = 2_000_000
+# Over many iterations it pays to send each movie's offset to few, large blocks of votes.
+RANKING_VOTES_PER_BLOCK = 8_000_000
 
 
 def usable_votes(ratings: DataFrame) -> DataFrame:
@@ -37,27 +35,13 @@ def adjusted_ratings(
 ) -> DataFrame:
     """Each movie's plain mean rating beside one corrected for its raters and for thin evidence.
 
-    The users' offsets given the movies' alternate with the movies' given the users'. The votes are laid out
-    by user, and also by movie if the movies are too many to broadcast; after that only offsets and partial
-    sums move. Each iteration ends in a checkpoint, so losing an executor never repeats more than one.
+    The users' offsets given the movies' alternate with the movies' given the users'.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    votes = usable_votes(ratings).select("movie_id", "user_id", "rating")
-    vote_count, mean, movies = _first_movie_offsets(votes, damping)
-    offset = _offset(mean, damping)
-    offsets = movies.select("movie_id", "offset")
-    few_movies, partitions = fits_broadcast(movies), partitions_for(ratings.sparkSession, vote_count)
-    with (
-        _laid_out(votes, partitions, "user_id", then_by="movie_id") as by_user,
-        nullcontext() if few_movies else _laid_out(votes, partitions, "movie_id", then_by="user_id") as by_movie,
-    ):
-        for _ in range(iterations - 1):
-            rated = by_user.votes.join(F.broadcast(offsets), "movie_id") if few_movies else by_movie.join(offsets)
-            users = rated.groupBy("user_id").agg(offset)
-            offsets = checkpoint(by_user.join(users).groupBy("movie_id").agg(offset))
-    adjusted = offsets.select("movie_id", (F.col("offset") + mean).alias("adjusted_rating"))
-    return movies.drop("offset").join(adjusted, "movie_id")
+    with offset_model(usable_votes(ratings), damping, RANKING_VOTES_PER_BLOCK) as model:
+        movies = model.fit_movies(iterations)
+    return movies.withColumn("adjusted_rating", F.col("offset") + model.mean).drop("offset")
 
 
 def predict_newest_month(
@@ -113,27 +97,3 @@ def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[int, float,
 def _offset(mean: float, damping: float) -> Column:
     """Aggregate: what a group of votes leaves unexplained by the mean and by the other side's ``offset``."""
     return (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)).alias("offset")
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Votes that stay partitioned by one side, hot keys salted, so that joining that side never moves them."""
-
-    votes: DataFrame
-    hot: HotKeys
-    keys_per_partition: float
-
-    def join(self, offsets: DataFrame) -> DataFrame:
-        """Hashing the offsets spares sorting the votes, but only a bounded number of them may be held in a task."""
-        repeated = self.hot.repeat(offsets)
-        strategy = "shuffle_hash" if self.keys_per_partition <= MAX_HASHED_OFFSETS else "merge"
-        return self.votes.join(repeated.hint(strategy), self.hot.join_keys, "left")
-
-
-@contextmanager
-def _laid_out(votes: DataFrame, partitions: int, key: str, then_by: str) -> Iterator[_Layout]:
-    """Partition by ``key`` and sort by the other side, so that a task finishes one sum before it starts the next."""
-    hot = HotKeys.find(votes, [key], partitions)
-    partitioned = hot.salt(votes, vote_spread()).repartition(partitions, *hot.join_keys)
-    with cached(partitioned.sortWithinPartitions(then_by)) as kept:
-        yield _Layout(kept, hot, kept.agg(F.approx_count_distinct(key)).first()[0] / partitions)
