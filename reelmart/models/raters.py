@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
 from reelmart.functions.values import RATING_SCALE, within_rating_scale
 from reelmart.models.evaluation import Evaluated, evaluate
 from reelmart.models.offsets import offset_model
-from reelmart.operators.ratings import join_movies, vote_spread
 from reelmart.operators.skew import skew_join
 from reelmart.scratch import materialize
+from reelmart.session import ROWS_PER_PARTITION, SHUFFLE_PARTITIONS, shuffle_partitions, sql_settings
 
 # An offset is pulled towards 0 as if it had this many more votes at the mean. A ranking should distrust
 # thin evidence more than a forecast needs to.
@@ -50,50 +51,30 @@ def predict_newest_month(
     """Learn from all earlier months and predict the newest, beside the error of the plain movie means.
 
     An iteration is one pass for the movies' offsets given the users', and one for the users' given the movies'.
+    More votes make more tasks and not larger ones, however few shuffle partitions the session has.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    votes = usable_votes(ratings)
-    newest_month = votes.agg(F.trunc(F.max("received_on"), "month").cast("string")).first()[0]
+    spark, votes = ratings.sparkSession, usable_votes(ratings)
+    count, newest_month = votes.agg(F.count("*"), F.trunc(F.max("received_on"), "month").cast("string")).first()
     held_out = F.col("received_on") >= F.lit(newest_month).cast("date")
-    train = votes.where(~held_out)
-    _, mean, movies = _first_movie_offsets(train, damping)
-    offset = _offset(mean, damping)
-
-    def user_offsets(movie_offsets: DataFrame) -> DataFrame:
-        return materialize(join_movies(train, movie_offsets).groupBy("user_id").agg(offset))
-
     pairs = votes.where(held_out).groupBy("movie_id", "user_id").agg(F.avg("rating").alias("actual_rating"))
-    users, actual = side_by_side(ratings.sparkSession, partial(user_offsets, movies), partial(materialize, pairs))
-    for _ in range(iterations - 1):
-        by_rater = skew_join(train, users, "user_id", spread=vote_spread())
-        movies = materialize(by_rater.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"), offset))
-        users = user_offsets(movies)
-
-    movies, users = movies.withColumnRenamed("offset", "movie_offset"), users.withColumnRenamed("offset", "user_offset")
-    with_movie = skew_join(actual, movies, "movie_id", "left", spread="user_id")
-    scored = materialize(
-        skew_join(with_movie, users, "user_id", "left", spread="movie_id").select(
-            *actual.columns,
-            within_rating_scale(F.expr("nvl(movie_offset, 0) + nvl(user_offset, 0)") + mean).alias("predicted_rating"),
-            F.coalesce("avg_rating", F.lit(mean)).alias("movie_mean"),
-        )
-    )
+    partitions = max(shuffle_partitions(spark), math.ceil(count / ROWS_PER_PARTITION))
+    with sql_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        with offset_model(votes.where(~held_out), damping, ROWS_PER_PARTITION) as model:
+            movies = model.fit_movies(iterations)
+            users, actual = side_by_side(spark, partial(model.fit_users, movies), partial(materialize, pairs))
+        scored = materialize(_scored(actual, movies, users, model.mean))
     errors = evaluate(scored, "actual_rating", "predicted_rating", "movie_mean")
     return Evaluated(scored.drop("movie_mean"), errors)
 
 
-def _first_movie_offsets(votes: DataFrame, damping: float) -> tuple[int, float, DataFrame]:
-    """The number and mean of all votes, and each movie's vote_count, avg_rating and offset while users have none."""
-    sums = [F.count("*").alias("vote_count"), F.sum("rating").alias("stars")]
-    totals = materialize(votes.groupBy("movie_id").agg(*sums))
-    count, stars = F.col("vote_count"), F.col("stars")
-    all_votes, all_stars = totals.selectExpr("nvl(sum(vote_count), 0)", "sum(stars)").first()
-    mean = all_stars / all_votes if all_votes else sum(RATING_SCALE) / 2
-    offset = ((stars - count * mean) / (count + damping)).alias("offset")
-    return all_votes, mean, totals.select("movie_id", count, (stars / count).alias("avg_rating"), offset)
-
-
-def _offset(mean: float, damping: float) -> Column:
-    """Aggregate: what a group of votes leaves unexplained by the mean and by the other side's ``offset``."""
-    return (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)).alias("offset")
+def _scored(pairs: DataFrame, movies: DataFrame, users: DataFrame, mean: float) -> DataFrame:
+    """The pairs with their predicted_rating and movie_mean. An unseen movie or user has no offset."""
+    movies, users = movies.withColumnRenamed("offset", "movie_offset"), users.withColumnRenamed("offset", "user_offset")
+    with_movie = skew_join(pairs, movies.drop("vote_count"), "movie_id", "left", spread="user_id")
+    return skew_join(with_movie, users, "user_id", "left", spread="movie_id").select(
+        *pairs.columns,
+        within_rating_scale(F.expr("nvl(movie_offset, 0) + nvl(user_offset, 0)") + mean).alias("predicted_rating"),
+        F.coalesce("avg_rating", F.lit(mean)).alias("movie_mean"),
+    )

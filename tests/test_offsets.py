@@ -4,13 +4,16 @@ import json
 from collections.abc import Callable
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
 from reelmart.models import raters
 from reelmart.queries import models, models_sql
+from reelmart.schemas import RAW_RATINGS
+from reelmart.session import ROWS_PER_PARTITION, SHUFFLE_PARTITIONS, sql_settings
 from tests.deliveries import vote
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, write_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_large_cluster")
 
@@ -66,3 +69,29 @@ def test_an_iteration_shuffles_a_few_numbers_per_movie_and_none_per_user(spark,
 def test_adjusted_ratings_are_exact_when_a_user_fills_several_blocks(spark, tmp_path):
     tables_dir = write_tables(tmp_path, raw_ratings=skewed_votes())
     assert_matches_sql(models.rater_adjusted_ratings(spark, tables_dir), tables_dir, models_sql.RATER_ADJUSTED_RATINGS)
+
+
+def test_no_task_of_a_forecast_gets_more_votes_than_fit_a_partition(spark, tmp_path):
+    votes = scattered_votes(spark, ROWS_PER_PARTITION * 6 // 5, movies=2000, users=2000)
+    with sql_settings(spark, {SHUFFLE_PARTITIONS: "1"}):
+        tasks = task_metrics(spark, tmp_path / "log", lambda: raters.predict_newest_month(votes, iterations=1))
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= ROWS_PER_PARTITION
+
+
+def test_forecasts_are_exact_when_a_user_fills_several_blocks(spark):
+    train = pd.DataFrame(skewed_votes())
+    mean = train.rating.mean()
+
+    def offsets(key: str, others: pd.Series | float) -> pd.Series:
+        residuals = (train.rating - mean - others).groupby(train[key])
+        return residuals.sum() / (residuals.size() + raters.FORECAST_DAMPING)
+
+    users = offsets("user_id", train.movie_id.map(offsets("movie_id", 0.0)))
+    movies = offsets("movie_id", train.user_id.map(users))
+    users = offsets("user_id", train.movie_id.map(movies))
+
+    pairs = [(movie, user) for movie in (3, 7, 999) for user in (-1, 5, 999)]
+    newest = [vote(movie, 4.0, user_id=user, received_on="2024-02-01") for movie, user in pairs]
+    predicted = raters.predict_newest_month(frame(spark, RAW_RATINGS, skewed_votes() + newest)).predictions
+    expected = [(movie, user, 4.0, mean + movies.get(movie, 0) + users.get(user, 0)) for movie, user in pairs]
+    assert_same_rows(predicted.collect(), expected)
